@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
+
 
 def instant(moment: datetime) -> Column:
     """A ``TIMESTAMP_NTZ`` literal. ``lit`` would read the moment in the machine's time zone."""

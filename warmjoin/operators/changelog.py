@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from warmjoin.functions.coordinates import is_complete
 from warmjoin.functions.times import instant
 from warmjoin.operators.ordered import with_neighbour
+from warmjoin.operators.sizes import reusable
 
 DELETED = "deleted"
 
@@ -46,9 +47,9 @@ def validity_periods(changelog: DataFrame, key: str, values: Sequence[str]) -> D
     """
     value = F.when(~F.col(DELETED), F.struct(*values)).alias("value")
     states = latest_by_key(changelog.select(key, "ts", "seq", value), [key, "ts"], ["seq"])
-    compared = with_neighbour(states, key, ["ts"], ["value"], "previous")
+    compared = with_neighbour(reusable(states), key, ["ts"], ["value"], "previous")
     turns = compared.where(~F.col("value").eqNullSafe(F.col("previous.value")))
-    bounded = with_neighbour(turns.select(key, "ts", "value"), key, ["ts"], [], "next", True)
+    bounded = with_neighbour(reusable(turns.drop("previous")), key, ["ts"], [], "next", following=True)
     return bounded.where(F.col("value").isNotNull()).select(
         key, F.col("ts").alias("valid_from"), F.col("next.ts").alias("valid_to"), "value.*"
     )

@@ -7,6 +7,7 @@ grows with the logarithm of a component's size, and no neighbourhood is ever col
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from warmjoin.operators.sizes import reusable
 from warmjoin.operators.skew import join_by_key
 from warmjoin.sources.scratch import materialize
 
@@ -20,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = materialize(links.where(F.col("node") != F.col("root")).distinct())
     while not _is_settled(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = materialize(_small_star(reusable(_large_star(links))))
     return links
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from warmjoin.operators import skew
+from warmjoin.operators.sizes import shuffle_partitions
 from warmjoin.sources.scratch import materialize
 
 MAX_RANGES = 65_536
@@ -36,7 +37,8 @@ def running(
     """Add ``name``: the aggregate of ``value`` over the strictly earlier rows of the same key.
 
     ``aggregate`` is ``sum``, ``min`` or ``max``; null values are skipped. ``order`` must tell
-    the rows of a key apart. Without a key, all rows form one sequence.
+    the rows of a key apart. Without a key, all rows form one sequence. Large ``rows`` are read
+    more than once, so pass a scan or something ``reusable``.
     """
     keys = [key] if key else []
     direction = F.desc if descending else F.asc
@@ -49,7 +51,7 @@ def running(
         window = Window.partitionBy(*keys).orderBy(*sort).rowsBetween(*earlier)
         return rows.withColumn(name, aggregate(name).over(window))
 
-    ranges = min(MAX_RANGES, _RANGES_PER_PARTITION * skew.shuffle_partitions(rows.sparkSession))
+    ranges = min(MAX_RANGES, _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     ranged = _cut_into_ranges(rows, [*keys, *order], hot, ranges)
     if descending:
         ranged = ranged.withColumn(_RANGE, ranges - 1 - F.col(_RANGE))

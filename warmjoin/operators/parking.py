@@ -12,6 +12,7 @@ nothing has to step through the records of a key one by one.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from warmjoin.functions.coordinates import is_complete
 from warmjoin.operators.changelog import latest_by_key, with_expiry
 from warmjoin.operators.enrichment import CACHE, EVENT_COUNT, LOOKUP, OUTCOME, PENDING, QUARANTINED
 from warmjoin.operators.ordered import join_as_of
+from warmjoin.operators.sizes import reusable
 from warmjoin.operators.skew import fetch, join_by_key
 from warmjoin.schemas import ADDRESS, COORDINATES
 from warmjoin.sources.scratch import materialize
@@ -85,13 +87,14 @@ class Exchange:
         )
         return keys.join(answers, key, "left").fillna({"releases": 0})
 
+    @cached_property
     def accepted(self) -> DataFrame:
         """The responses that count."""
         key = self.shape.key
         answered = self.keys.where(F.col("releases") > 0)
         starts = answered.select(key, F.col("first_answer.ts").alias("_from"), _RESPONSE_COUNT)
         joined = join_by_key(self.responses, starts, key, "inner", _RESPONSE_COUNT)
-        return joined.where(F.col("ts") >= F.col("_from")).drop("_from")
+        return reusable(joined.where(F.col("ts") >= F.col("_from")).drop("_from"))
 
     def cache_updates(self) -> DataFrame:
         """The final entry of every key that was answered."""
@@ -136,7 +139,7 @@ class Exchange:
             opening.otherwise(PENDING).alias(OUTCOME),
             F.col("first_answer.ts").alias("answer_ts"),
         )
-        updates = self.accepted().withColumn(OUTCOME, F.lit(CACHE))
+        updates = self.accepted.withColumn(OUTCOME, F.lit(CACHE))
         timeline = updates.unionByName(openings, allowMissingColumns=True)
         seen = join_as_of(self.events, timeline, key, self.shape.event_id, "_seen")
         outcome = F.coalesce(f"_seen.{OUTCOME}", F.lit(QUARANTINED))

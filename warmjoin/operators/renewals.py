@@ -3,22 +3,27 @@
 A key's first row starts one. The next starts with the first row at or after its end; rows in
 between extend nothing. Cache entries that expire and request throttles both follow this rule.
 Each step depends on the one before, so no window function can express it.
+
+The times of an ordinary key are folded in one array. A key too large for that is first thinned
+to the instants that can possibly renew, and these are then followed by pointer doubling.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from warmjoin.operators import skew
+from warmjoin.functions.times import EPOCH, instant, seconds_between
 from warmjoin.operators.ordered import join_as_of
+from warmjoin.operators.skew import hot_key_rows, hot_keys, join_by_key
 from warmjoin.sources.scratch import materialize
 
 LIFETIME = "lifetime"
 
 # Folding takes two numbers per row, so it copes with keys this many times over the hot threshold.
 _FOLD_FACTOR = 10
+_CHAIN = "chain"
 
 
 def renewals(rows: DataFrame, key: str, row_id: str, lifetimes: Sequence[timedelta]) -> DataFrame:
@@ -26,59 +31,90 @@ def renewals(rows: DataFrame, key: str, row_id: str, lifetimes: Sequence[timedel
 
     Rows are taken by ``ts`` and then ``row_id``, which must be unique. Keys must not be null.
     """
+    if min(lifetimes) <= timedelta(0):
+        raise ValueError("lifetimes must be positive")
     rows = rows.select(key, "ts", F.col(row_id).alias("seq"))
-    each_lifetime = F.explode(F.array(*map(F.lit, lifetimes))).alias(LIFETIME)
-    hot = skew.hot_keys(rows, key, _FOLD_FACTOR * skew.hot_key_rows(rows.sparkSession))
-    if hot is None:
-        found = _by_folding(rows, key, each_lifetime)
-    else:
-        found = _by_folding(rows.where(~hot), key, each_lifetime)
-        found = found.unionByName(_by_doubling(rows.where(hot), key, each_lifetime))
+    each_lifetime = F.explode(F.lit(sorted(set(lifetimes)))).alias(LIFETIME)
+    fold_limit = _FOLD_FACTOR * hot_key_rows(rows.sparkSession)
+
+    hot = hot_keys(rows, key, fold_limit)
+    found = _fold(rows if hot is None else rows.where(~hot), key, each_lifetime)
+    if hot is not None:
+        candidates = _possible_renewals(rows.where(hot), key, each_lifetime, fold_limit)
+        found = found.unionByName(_follow(candidates, fold_limit).select(f"{_CHAIN}.*", "ts", "seq"))
     return found.withColumnRenamed("seq", row_id)
 
 
-def _by_folding(rows: DataFrame, key: str, each_lifetime: Column) -> DataFrame:
+def _fold(rows: DataFrame, key: str, lifetime: Column) -> DataFrame:
     """Walk through each key's sorted times. Only for keys whose size has been checked."""
 
     def step(chosen: Column, row: Column) -> Column:
-        has_expired = row["ts"] >= F.element_at(chosen, -1)["ts"] + F.col(LIFETIME)
+        has_expired = row["at"] >= F.element_at(chosen, -1)["at"] + F.col(LIFETIME)
         return F.when(has_expired, F.concat(chosen, F.array(row))).otherwise(chosen)
 
-    histories = rows.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("ts", "seq"))).alias("rows"))
-    chosen = F.aggregate("rows", F.slice("rows", 1, 1), step)
-    return histories.select(key, "rows", each_lifetime).select(key, LIFETIME, F.inline_outer(chosen))
+    # Intervals add as plain numbers, whereas timestamps go through the calendar.
+    moment = F.struct((F.col("ts") - instant(EPOCH)).alias("at"), "seq")
+    histories = rows.groupBy(key).agg(F.sort_array(F.collect_list(moment)).alias("moments"))
+    chosen = F.inline_outer(F.aggregate("moments", F.slice("moments", 1, 1), step))
+    walked = histories.select(key, "moments", lifetime).select(key, LIFETIME, chosen)
+    return walked.select(key, LIFETIME, (instant(EPOCH) + F.col("at")).alias("ts"), "seq")
 
 
-def _by_doubling(rows: DataFrame, key: str, each_lifetime: Column) -> DataFrame:
-    """Follow the renewals of keys of any size by pointer doubling.
+def _possible_renewals(rows: DataFrame, key: str, each_lifetime: Column, cells: int) -> DataFrame:
+    """A superset of the renewals, as distinct instants per ``chain`` of key and lifetime.
 
-    Every instant points to the one that would renew it. Each pass follows these jumps from the
-    renewals found so far and then doubles their length, so n renewals take log n passes. Paths
-    merge quickly, and instants that nothing points to any more are dropped on the way.
+    Renewal n cannot come before n lifetimes have passed, nor after renewal n of any subset of the
+    rows. The subset used here is the first row in each of a fixed number of time cells.
     """
-    instants = materialize(rows.groupBy(key, "ts").agg(F.min("seq").alias("seq")))
-    expiries = instants.select("*", each_lifetime).withColumn("ts", F.col("ts") + F.col(LIFETIME))
-    jumps = (
-        join_as_of(expiries, instants, key, "seq", "next", forward=True)
-        .where(F.col("next").isNotNull())
-        .select(_node("seq").alias("node"), _node("next.seq").alias("target"))
+    spans = rows.groupBy(key).agg(F.min("ts").alias("start"), F.max("ts").alias("end"))
+    rows = join_by_key(rows, materialize(spans), key, "inner")
+    elapsed = seconds_between(F.col("start"), F.col("ts")).cast("double")
+    cell = F.floor(F.try_divide(elapsed * cells, seconds_between(F.col("start"), F.col("end"))))
+    subset = rows.groupBy(key, cell).agg(F.min("ts").alias("ts"), F.lit(0).alias("seq"))
+
+    chain = F.struct(key, LIFETIME).alias(_CHAIN)
+    number = F.row_number().over(Window.partitionBy(key, LIFETIME).orderBy("ts")).cast("long") - 1
+    limits = _fold(subset, key, each_lifetime).select(
+        F.struct(chain, number.alias("n")).alias("step"), F.col("ts").alias("limit")
     )
-    firsts = instants.groupBy(key).agg(F.min_by("seq", "ts").alias("seq"))
-    reached = firsts.select("seq", each_lifetime).select(_node("seq").alias("node"))
-    reached = materialize(reached)
+    lifetimes_passed = F.call_function("div", F.col("ts") - F.col("start"), F.col(LIFETIME))
+    steps = rows.select("*", each_lifetime).withColumn("step", F.struct(chain, lifetimes_passed.alias("n")))
+    bounded = join_by_key(steps, materialize(limits), "step")
+    possible = bounded.where(F.col("limit").isNull() | (F.col("ts") <= F.col("limit")))
+    return materialize(possible.groupBy(chain, "ts").agg(F.min("seq").alias("seq")))
+
+
+def _follow(instants: DataFrame, fold_limit: int) -> DataFrame:
+    """The renewals among the instants of each chain."""
+    hot = hot_keys(instants, _CHAIN, fold_limit)
+    lifetime = F.col(_CHAIN)[LIFETIME].alias(LIFETIME)
+    folded = _fold(instants if hot is None else instants.where(~hot), _CHAIN, lifetime).drop(LIFETIME)
+    return folded if hot is None else folded.unionByName(_double_pointers(instants.where(hot), lifetime))
+
+
+def _double_pointers(instants: DataFrame, lifetime: Column) -> DataFrame:
+    """Follow chains of any size, finding n renewals in log n passes.
+
+    Every instant points to the one that would renew it. Each pass follows these jumps from the
+    renewals found so far and then doubles their length. Paths merge quickly, and instants that
+    nothing points to any more are dropped on the way.
+    """
+
+    def node(seq: str) -> Column:
+        return F.struct(lifetime, F.col(seq).alias("seq")).alias("node")
+
+    expiries = instants.withColumn("ts", F.col("ts") + lifetime)
+    successors = join_as_of(expiries, instants, _CHAIN, "seq", "next", forward=True)
+    jumps = successors.where(F.col("next").isNotNull()).select(node("seq"), node("next.seq").alias("target"))
+    reached = materialize(instants.groupBy(_CHAIN).agg(F.min_by("seq", "ts").alias("seq")).select(node("seq")))
+    targets = F.col("target").alias("node")
 
     while True:
         jumps = materialize(jumps)
-        targets = F.col("target").alias("node")
         found = materialize(jumps.join(reached, "node", "left_semi").select(targets).distinct())
         if found.isEmpty():
-            return instants.join(reached.select("node.*"), "seq")
+            return instants.select("*", node("seq")).join(reached, "node", "left_semi").drop("node")
         reached = reached.unionByName(found)
         needed = jumps.select(targets).unionByName(reached).distinct()
-        first_half = jumps.join(needed, "node", "left_semi").toDF("start", "node")
-        jumps = skew.join_by_key(materialize(first_half), jumps, "node", "inner")
-        jumps = jumps.select(F.col("start").alias("node"), "target")
-
-
-def _node(seq: str) -> Column:
-    return F.struct(LIFETIME, F.col(seq).alias("seq"))
+        first_halves = materialize(jumps.join(needed, "node", "left_semi").toDF("start", "node"))
+        jumps = join_by_key(first_halves, jumps, "node", "inner").select(F.col("start").alias("node"), "target")

@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warmjoin.operators.sizes import fits_in_memory, reads_little, shuffle_partitions
+
 HOT_KEY_ROWS_SETTING = "spark.warmjoin.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Only this many keys are spread. Any other has under a thousandth of the rows.
+# The heaviest keys that are spread. Any further one has under a thousandth of the rows, and goes
+# through the ordinary shuffle like the rest.
 MAX_HOT_KEYS = 1000
 
 # How often a key at the threshold is expected in the sample that measures the keys.
@@ -14,25 +17,11 @@ _SAMPLE_HITS = 200
 _SALT = "_salt"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which a key is spread over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark puts ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    Without table statistics, Spark takes no credit for filters and aggregations, so the size
-    errs on the large side.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def sample_fraction(min_rows: int) -> float:
     """The share of the rows that is enough to measure groups of ``min_rows`` and more."""
     return min(1.0, _SAMPLE_HITS / min_rows)
@@ -43,7 +32,7 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int | None = None) -> Column |
 
     The keys are measured on a sample. That decides only how work is divided, never a result.
     """
-    if is_small(rows):
+    if reads_little(rows):
         return None
     min_rows = min_rows or hot_key_rows(rows.sparkSession)
     fraction = sample_fraction(min_rows)
@@ -63,9 +52,9 @@ def fetch(keys: DataFrame, table: DataFrame, key: str, how: str = "left") -> Dat
     A small table is broadcast. A few keys are broadcast to filter a large table at its scan,
     which Spark cannot do by itself for the outer side of a join. Otherwise both are shuffled.
     """
-    if is_small(table):
+    if fits_in_memory(table):
         table = F.broadcast(table)
-    elif is_small(wanted := keys.select(key)):
+    elif not reads_little(table) and fits_in_memory(wanted := keys.select(key)):
         table = table.join(F.broadcast(wanted), key, "left_semi")
     return keys.join(table, key, how)
 
@@ -76,19 +65,16 @@ def join_by_key(
     """Join arbitrarily skewed ``rows`` to a table with one row, or a few, per key.
 
     When neither side is small, the rows of hot and null keys are salted across all shuffle
-    partitions, and the table's row for each hot key is copied to every one of them. If the table
-    already knows how many rows each key has, naming that column in ``row_count`` saves the pass
-    that measures them. ``how`` is inner, left, left_semi or left_anti.
+    partitions, and the table's row for each hot key is copied to every one of them. Measuring
+    the keys takes a pass over ``rows``, unless the table has each key's number of rows in the
+    column ``row_count``. ``how`` is inner, left, left_semi or left_anti.
     """
     entries = table.drop(row_count) if row_count else table
-    if is_small(entries) or is_small(rows):
+    if reads_little(rows) or fits_in_memory(entries):
         return fetch(rows, entries, key, how)
 
     spark = rows.sparkSession
-    if row_count:
-        hot = _heaviest(table, key, row_count, hot_key_rows(spark))
-    else:
-        hot = hot_keys(rows, key)
+    hot = _heaviest(table, key, row_count, hot_key_rows(spark)) if row_count else hot_keys(rows, key)
     spread = F.col(key).isNull() if hot is None else F.col(key).isNull() | hot
     salts = shuffle_partitions(spark)
     # Unlike a random number, the input partition is the same when a lost task is run again;
@@ -96,4 +82,7 @@ def join_by_key(
     salted = rows.withColumn(_SALT, F.when(spread, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(spread, salts - 1).otherwise(0)
     copies = entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    if fits_in_memory(entries, parts=salts):
+        # Hashing each partition of the table saves sorting the rows.
+        copies = copies.hint("shuffle_hash")
     return salted.join(copies, [key, _SALT], how).drop(_SALT)

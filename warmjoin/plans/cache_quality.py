@@ -10,6 +10,7 @@ from warmjoin.operators.changelog import validity_periods
 from warmjoin.operators.components import connected_components
 from warmjoin.operators.enrichment import EVENT_COUNT, to_requests
 from warmjoin.operators.lookup import QUERY
+from warmjoin.operators.sizes import reusable
 from warmjoin.operators.skew import fetch, join_by_key
 from warmjoin.operators.spelling import nearest_spelling
 from warmjoin.schemas import ADDRESS, COORDINATES
@@ -40,11 +41,10 @@ def cache_drift(spark: SparkSession, data_dir: str, *, tolerance_m: float = 100.
 def normalize_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each spelling in the events to its normalized key, and count the spellings per key."""
     addresses = to_requests(Workspace(spark, data_dir).read("address_events"), ADDRESS)
-    spellings = addresses.select(
-        ADDRESS, keys.normalize_key(ADDRESS).alias("norm_key"), F.col(EVENT_COUNT).alias("events")
-    )
+    norm_key = keys.normalize_key(ADDRESS).alias("norm_key")
+    spellings = reusable(addresses.select(ADDRESS, norm_key, F.col(EVENT_COUNT).alias("events")))
     sizes = spellings.groupBy("norm_key").agg(F.count("*").alias("spellings"))
-    return join_by_key(spellings, sizes, "norm_key", "inner").select(*spellings.columns, "spellings")
+    return join_by_key(spellings, sizes, "norm_key").select(*spellings.columns, "spellings")
 
 
 def group_same_place(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,19 +54,17 @@ def group_same_place(spark: SparkSession, data_dir: str) -> DataFrame:
     group and the group's size.
     """
     is_placeholder = (F.col("lat") == 0) & (F.col("lng") == 0)
-    entries = geocoding.cache_entries(Workspace(spark, data_dir)).select(
-        ADDRESS,
-        keys.normalize_key(ADDRESS).alias("spelling"),
-        # Adding zero turns -0.0 into the 0.0 that it equals.
-        F.when(~is_placeholder, F.struct(*[(F.col(c) + 0.0).alias(c) for c in COORDINATES])).alias("point"),
-    )
+    spelling = keys.normalize_key(ADDRESS).alias("spelling")
+    point = F.when(~is_placeholder, F.struct(*COORDINATES)).alias("point")
+    entries = reusable(geocoding.cache_entries(Workspace(spark, data_dir)).select(ADDRESS, spelling, point))
     links = _link_to_smallest(entries, "spelling").union(_link_to_smallest(entries, "point"))
     roots = connected_components(links).toDF(ADDRESS, "canonical_address")
 
     members = fetch(entries.select(ADDRESS), roots, ADDRESS)
     members = members.withColumn("canonical_address", F.coalesce("canonical_address", ADDRESS))
     sizes = roots.groupBy("canonical_address").agg((F.count("*") + 1).alias("group_size"))
-    sized = join_by_key(members, sizes.withColumn("rows", F.col("group_size")), "canonical_address", row_count="rows")
+    sizes = reusable(sizes).withColumn("rows", F.col("group_size"))
+    sized = join_by_key(members, sizes, "canonical_address", row_count="rows")
     return sized.select(ADDRESS, "canonical_address", F.coalesce("group_size", F.lit(1)).alias("group_size"))
 
 
@@ -87,9 +85,10 @@ def suggest_cached_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     cache = geocoding.cache_entries(ws)
     queries = geocoding.missing_addresses(ws).withColumn(QUERY, keys.qualify_query(ADDRESS))
-    unknown = materialize(_by_digits(fetch(queries, ws.read("gazetteer").select(QUERY).distinct(), QUERY, "left_anti")))
+    unlisted = fetch(queries, ws.read("gazetteer").select(QUERY).distinct(), QUERY, "left_anti")
+    unknown = _by_digits(materialize(unlisted.select(ADDRESS)))
     known = join_by_key(_by_digits(cache), unknown.select("block").distinct(), "block", "left_semi")
-    nearest = nearest_spelling(unknown, known)
+    nearest = reusable(nearest_spelling(unknown, known))
     located = join_by_key(nearest, cache.withColumnRenamed(ADDRESS, "suggestion"), "suggestion", "inner")
     return located.select(F.col("text").alias(ADDRESS), "suggestion", "distance", *COORDINATES)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from warmjoin import geocoding
 from warmjoin.functions.coordinates import is_complete, is_possible
 from warmjoin.functions.keys import normalize_key
-from warmjoin.functions.times import instant
+from warmjoin.functions.times import EPOCH, instant
 from warmjoin.operators import changelog, records
 from warmjoin.operators.changelog import DELETED
 from warmjoin.operators.enrichment import EVENT_COUNT, to_requests
@@ -90,7 +90,7 @@ def evict_cache(
             F.coalesce(EVENT_COUNT, F.lit(0)).alias("uses"),
         )
     )
-    idle = entries.withColumn("idle", instant(SNAPSHOT_TIME) - F.col("last_used"))
+    idle = entries.withColumn("idle", instant(EPOCH) - F.col("last_used"))
     kept = with_rank(idle, ["idle", ADDRESS], "rank").where(F.col("rank") < entries.count() * keep_share)
     return ws.table("cache").write(kept.select(entries.columns))
 
@@ -155,7 +155,7 @@ def prewarm_top_addresses(
 
 def merge_spellings(entries: DataFrame) -> DataFrame:
     """One entry per ``norm_key``: the newest, ties going to the smallest address."""
-    age = (instant(SNAPSHOT_TIME) - F.col("ts")).alias("age")
+    age = (instant(EPOCH) - F.col("ts")).alias("age")
     disagree = (F.min("lat") != F.max("lat")) | (F.min("lng") != F.max("lng"))
     merged = entries.groupBy(normalize_key(ADDRESS).alias("norm_key")).agg(
         F.min(F.struct(age, ADDRESS, "ts", *COORDINATES)).alias("winner"),

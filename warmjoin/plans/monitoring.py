@@ -12,6 +12,7 @@ from warmjoin.functions.times import day_of, hour_of, seconds_between
 from warmjoin.operators.lookup import QUERY
 from warmjoin.operators.ordered import running
 from warmjoin.operators.parking import next_response
+from warmjoin.operators.sizes import reusable
 from warmjoin.operators.skew import fetch, join_by_key
 from warmjoin.schemas import ADDRESS, COORDINATES
 from warmjoin.sources.scratch import materialize
@@ -32,7 +33,7 @@ def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ws = Workspace(spark, data_dir)
     first_parked = ws.read("pending_log").groupBy(ADDRESS).agg(F.min("ts").alias("asked_ts"))
-    responses = join_by_key(ws.read("lookup_responses"), first_parked, ADDRESS)
+    responses = reusable(join_by_key(ws.read("lookup_responses"), first_parked, ADDRESS))
     was_asked = F.coalesce(F.col("ts") > F.col("asked_ts"), F.lit(False))
     if_accepted = F.when(is_complete() & was_asked, F.struct("ts", "seq", *COORDINATES))
     previous = F.col("previous")

@@ -7,9 +7,9 @@ from warmjoin import geocoding
 from warmjoin.operators import membership, probe
 from warmjoin.operators.changelog import DELETED, apply_changes, latest_by_key
 from warmjoin.operators.enrichment import EVENT_COUNT, to_requests
+from warmjoin.operators.sizes import reusable
 from warmjoin.operators.skew import join_by_key
 from warmjoin.schemas import ADDRESS, COORDINATES
-from warmjoin.sources.scratch import materialize
 from warmjoin.sources.workspace import Workspace
 
 
@@ -44,13 +44,12 @@ def restate_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     # For this purpose a value that still stands is as good as none: it needs no correction.
     still_stands = (F.col("old_lat") == F.col("lat")) & (F.col("old_lng") == F.col("lng"))
-    timeline = materialize(compared.withColumn(DELETED, F.col(DELETED) | still_stands))
-    corrected = timeline.where(~F.col(DELETED)).select(ADDRESS).distinct()
-    events = join_by_key(ws.read("address_events"), corrected, ADDRESS, "left_semi")
+    timeline = reusable(compared.withColumn(DELETED, F.col(DELETED) | still_stands))
 
     values = [*old.values(), *COORDINATES]
-    probed = probe.probe_as_of(events, timeline, ADDRESS, values, "event_id").where(F.col("entry").isNotNull())
-    corrections = probed.select("event_id", ADDRESS, "eventtype", *[f"entry.{name}" for name in values])
+    probed = probe.probe_as_of(ws.read("address_events"), timeline, ADDRESS, values, "event_id")
+    outdated = probed.where(F.col("entry").isNotNull())
+    corrections = outdated.select("event_id", ADDRESS, "eventtype", *[f"entry.{name}" for name in values])
     return ws.table("corrections").write(corrections)
 
 

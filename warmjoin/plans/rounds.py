@@ -14,6 +14,7 @@ from warmjoin.operators import enrichment, records
 from warmjoin.operators.enrichment import CACHE, LOOKUP, Enrichment
 from warmjoin.operators.ordered import join_as_of
 from warmjoin.operators.renewals import renewals
+from warmjoin.operators.sizes import reusable
 from warmjoin.operators.skew import fetch, join_by_key
 from warmjoin.plans.cache_upkeep import merge_spellings
 from warmjoin.schemas import ADDRESS, COORDINATES, EVENT_FIELDS
@@ -70,11 +71,19 @@ def enrich_normalized(spark: SparkSession, data_dir: str, out_dir: str | None =
     The provider is asked for the spelling that arrived first. Returns the enriched events.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    events = records.key_by(ws.read("address_events"), normalize_key(ADDRESS), "norm_key")
-    cache = merge_spellings(geocoding.cache_entries(ws, "ts"))
+    events, cache = ws.read("address_events"), merge_spellings(geocoding.cache_entries(ws, "ts"))
+
+    # The round runs on the distinct spellings, so each is normalized only once.
+    spellings = enrichment.to_requests(events, ADDRESS, {"event_id": F.min("event_id")})
+    spellings = materialize(records.key_by(spellings, normalize_key(ADDRESS), "norm_key"))
     first_spelling = {ADDRESS: F.min_by(ADDRESS, "event_id")}
-    result = enrichment.enrich(events, cache, geocoding.resolver(ws), "norm_key", COORDINATES, first_spelling)
-    enriched = enrichment.enriched_only(_store_round(ws, result)["enriched"])
+    by_key = enrichment.enrich(
+        spellings, cache, geocoding.resolver(ws), "norm_key", COORDINATES, first_spelling
+    )
+
+    values = ["norm_key", *COORDINATES]
+    outcomes = enrichment.project_enriched(events, reusable(by_key.events), ADDRESS, values)
+    enriched = enrichment.enriched_only(_store_round(ws, Enrichment(outcomes, by_key.answers))["enriched"])
     return enriched.select("event_id", ADDRESS, "norm_key", "eventtype", *COORDINATES, "via")
 
 
@@ -90,10 +99,11 @@ def enrich_with_ttl(
     events, start = geocoding.addressed_events(ws), geocoding.cache_entries(ws, "ts")
 
     expiries = start.select(ADDRESS, (F.col("ts") + F.lit(lifetime)).alias("expiry"))
-    uncovered = join_by_key(events, expiries, ADDRESS).where(F.col("expiry").isNull() | (F.col("ts") >= F.col("expiry")))
+    timed = join_by_key(events.drop("eventtype"), expiries, ADDRESS)
+    uncovered = reusable(timed.where(F.col("expiry").isNull() | (F.col("ts") >= F.col("expiry"))))
     due = materialize(renewals(uncovered, ADDRESS, "event_id", [lifetime]))
-    answers = geocoding.resolver(ws)(due.select(ADDRESS).distinct())
-    renewed = materialize(due.join(answers, ADDRESS).select(ADDRESS, "ts", F.col("event_id").alias("seq"), *COORDINATES))
+    answered = due.join(geocoding.resolver(ws)(due.select(ADDRESS).distinct()), ADDRESS)
+    renewed = materialize(answered.select(ADDRESS, "ts", F.col("event_id").alias("seq"), *COORDINATES))
 
     # A starting entry is in force from before all time, whatever its own stamp.
     stamp = F.when(is_complete(), F.col("ts"))

@@ -6,14 +6,14 @@ cannot take a micro-batch atomically, so after a crash records may be sent again
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.avro.functions import from_avro, to_avro
 
 from warmjoin.functions.frames import HEADER_BYTES, frame_header
-from warmjoin.functions.times import instant
+from warmjoin.functions.times import EPOCH, instant
 from warmjoin.sources.avro import RecordSchema
 from warmjoin.sources.store import as_struct
 
@@ -54,7 +54,7 @@ def from_records(records: DataFrame, layout: Layout, schema_id: int | None = Non
     since_epoch = F.lit(timedelta(microseconds=1)) * F.unix_micros("timestamp")
     columns = {
         layout.position: F.shiftleft("offset", _PARTITION_BITS) + F.col("partition"),
-        "ts": instant(datetime(1970, 1, 1)) + since_epoch,
+        "ts": instant(EPOCH) + since_epoch,
         "record_key": F.col("key").cast("string"),
         "frame": raw,
     }

@@ -10,6 +10,7 @@ from warmjoin import geocoding, schemas
 from warmjoin.operators import enrichment
 from warmjoin.operators.lookup import Resolver
 from warmjoin.operators.parking import Shape
+from warmjoin.operators.sizes import reusable
 from warmjoin.sources.keyed_table import KeyedTable
 from warmjoin.sources.scratch import materialize
 from warmjoin.sources.store import Log, side_by_side
@@ -47,7 +48,7 @@ class ClosedLoop:
     def process(self, events: DataFrame, batch_id: int) -> None:
         """Enrich one batch. Its answers are stored first, so a replay repeats no lookup."""
         key, values = self.shape.key, self.shape.values
-        requests = enrichment.to_requests(events, key)
+        requests = reusable(enrichment.to_requests(events, key))
         cached = self.cache.read_matching(requests.select(key), before=batch_id)
         answers = enrichment.answer_requests(requests, cached, self.resolver, key, values)
         answers = self.answers.append(answers, batch_id)
@@ -58,7 +59,7 @@ class ClosedLoop:
         side_by_side(
             events.sparkSession,
             partial(self.enriched.append, result.enriched.unionByName(released), batch_id),
-            partial(self.pending.update, result.unresolved, released, batch_id),
+            partial(self.pending.merge, self.pending.turnover(result.unresolved, released), batch_id),
             partial(self.cache.merge, result.cache_updates, batch_id),
             partial(self.quarantine.append, events.where(F.col(key).isNull()), batch_id),
         )

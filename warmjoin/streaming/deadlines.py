@@ -13,8 +13,8 @@ from warmjoin import schemas
 from warmjoin.functions.coordinates import is_complete
 from warmjoin.operators.ordered import running
 from warmjoin.operators.parking import next_response
+from warmjoin.operators.sizes import reusable
 from warmjoin.schemas import ADDRESS, COORDINATES
-from warmjoin.sources.scratch import materialize
 from warmjoin.sources.store import Log, Table, side_by_side, write_split
 from warmjoin.sources.workspace import Workspace
 from warmjoin.streaming.replay import DEFAULT_BATCHES, replay
@@ -105,7 +105,7 @@ class Deadlines:
             F.least(answer["ts"], deadline).alias("done_ts"),
             "requested",
         )
-        queued = running(materialize(matched), ADDRESS, ["ts", "seq"], "busy_until", F.max, F.col("done_ts"))
+        queued = running(reusable(matched), ADDRESS, ["ts", "seq"], "busy_until", F.max, F.col("done_ts"))
         was_idle = F.coalesce(F.col("requested"), F.col("busy_until") <= F.col("ts"), F.lit(True))
         return queued.withColumn("requested", was_idle).drop("busy_until")
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from warmjoin.operators.changelog import DELETED
 from warmjoin.operators.enrichment import LOOKUP
 from warmjoin.operators.parking import Shape
+from warmjoin.operators.sizes import reusable
 from warmjoin.operators.skew import join_by_key
 from warmjoin.sources.keyed_table import KeyedTable
 
@@ -21,12 +22,12 @@ class ParkedEvents(KeyedTable):
     def released_by(self, answers: DataFrame, batch_id: int) -> DataFrame:
         """The events from earlier batches that one answer per key sets free, now enriched."""
         key, values = self.shape.key, self.shape.values
-        waiting = self.read_matching(answers.select(key), before=batch_id)
+        waiting = reusable(self.read_matching(answers.select(key), before=batch_id))
         released = join_by_key(waiting, answers.select(key, *values), key, "inner")
         return released.select(*self.columns, *values, F.lit(LOOKUP).alias("via"))
 
-    def update(self, parked: DataFrame, released: DataFrame, batch_id: int) -> None:
-        """Add the events that start waiting and drop those that were released."""
+    def turnover(self, parked: DataFrame, released: DataFrame) -> DataFrame:
+        """The changes that add the events which start waiting and drop the released ones."""
         arrivals = parked.select(*self.columns, F.lit(False).alias(DELETED))
         departures = released.select(*self.columns, F.lit(True).alias(DELETED))
-        self.merge(arrivals.union(departures), batch_id)
+        return arrivals.union(departures)

@@ -1,19 +1,12 @@
 """The enrichment service, for answers that come back later through a response log.
 
-It emits hits at once, parks misses, requests their keys and releases them when answered. Two
-rules decide what happens when a key misses again before its answer is in:
-
-``all``
-    Every miss waits and the key is requested once. The first answer releases them all, so each
-    event is enriched exactly once.
-``latest``
-    Each miss replaces the parked event and is requested. Every answer emits the parked event
-    and leaves it parked. State stays at one event per key, but events can be lost or repeated.
+It emits hits at once, parks misses, requests their keys and releases them when answered. A
+*rule* decides what happens when a key misses again before its answer is in.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass, fields
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from warmjoin import schemas
 from warmjoin.functions.coordinates import is_complete
 from warmjoin.operators.changelog import DELETED
-from warmjoin.operators.enrichment import CACHE, LOOKUP, OUTCOME, PENDING, QUARANTINED, enriched_only
+from warmjoin.operators.enrichment import CACHE, LOOKUP, OUTCOME, PENDING, enriched_only
 from warmjoin.operators.parking import MISSED, Exchange, Shape, last_parked
 from warmjoin.operators.probe import to_pending
 from warmjoin.operators.records import encode_requests
@@ -42,6 +35,59 @@ KEEP_LATEST = "latest"
 BACKFILL_BATCH = -1
 
 
+class Decision(NamedTuple):
+    """What a rule makes of one batch."""
+
+    emitted: DataFrame
+    parked_changes: DataFrame
+    requesting: DataFrame
+
+
+class KeepAll:
+    """Every miss waits, and its key is requested once. No event is lost or enriched twice."""
+
+    def __init__(self, spark: SparkSession, path: str, event_schema: str, shape: Shape):
+        self.shape = shape
+        self.parked = ParkedEvents(spark, path, event_schema, shape)
+
+    def decide(self, exchange: Exchange, outcomes: DataFrame, misses: DataFrame, batch_id: int) -> Decision:
+        key = self.shape.key
+        released = self.parked.released_by(exchange.first_answers(), batch_id)
+        earliest = misses.groupBy(key).agg(F.min(F.struct("ts", self.shape.event_id)).alias("miss"))
+        return Decision(
+            emitted=enriched_only(outcomes).unionByName(released),
+            parked_changes=self.parked.turnover(outcomes.where(F.col(OUTCOME) == PENDING), released),
+            requesting=earliest.join(exchange.newly_missed(), key, "left_semi").select(key, "miss.*"),
+        )
+
+
+class KeepLatest:
+    """Each miss replaces the parked event and is requested; every answer emits that event again.
+
+    The state stays at one event per key, at the price that events can be lost or repeated.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, event_schema: str, shape: Shape):
+        self.shape = shape
+        self.parked = KeyedTable(spark, path, event_schema, [shape.key])
+
+    def decide(self, exchange: Exchange, outcomes: DataFrame, misses: DataFrame, batch_id: int) -> Decision:
+        key, values = self.shape.key, self.shape.values
+        latest = last_parked(misses, self.shape)
+        earlier = self.parked.read_matching(exchange.cache_updates().select(key), before=batch_id)
+        parked = latest.unionByName(earlier.join(latest, key, "left_anti"))
+        released = join_by_key(exchange.accepted.select(key, *values), parked, key, "inner")
+        hits = enriched_only(outcomes).where(F.col("via") == CACHE)
+        return Decision(
+            emitted=hits.unionByName(released.withColumn("via", F.lit(LOOKUP))),
+            parked_changes=latest,
+            requesting=misses,
+        )
+
+
+RULES = {KEEP_ALL: KeepAll, KEEP_LATEST: KeepLatest}
+
+
 @dataclass(frozen=True)
 class ServiceLogs:
     """Where the service writes."""
@@ -50,14 +96,18 @@ class ServiceLogs:
     pending: Log | Topic
     requests: Log | Topic
     cache_changes: Log | Topic
-    bad_events: Log | Topic
+    bad_events: Log
+
+    @classmethod
+    def from_config(cls, config: Config) -> "ServiceLogs":
+        return cls(**{field.name: config.log(field.name) for field in fields(cls)})
 
 
 class EnrichmentService:
     """Keeps its checkpoint, its cache and its parked events under ``state_folder``.
 
     Batch N reads only the state that earlier batches left and writes everything under the number
-    N, so a batch that is cut short and run again gives the same result.
+    N, so a batch that is cut short and run again gives the same result. Keys are strings.
     """
 
     def __init__(
@@ -70,31 +120,30 @@ class EnrichmentService:
         event_schema: str = schemas.EVENTS,
         value_schema: str = schemas.COORDINATES_SCHEMA,
     ):
-        if rule not in (KEEP_ALL, KEEP_LATEST):
-            raise ValueError(f"rule must be {KEEP_ALL!r} or {KEEP_LATEST!r}, not {rule!r}")
+        if rule not in RULES:
+            raise ValueError(f"the rule must be one of {sorted(RULES)}, not {rule!r}")
         self.spark = spark
         self.logs = logs
-        self.rule = rule
         self.shape = shape
         self.value_schema = value_schema
         self.checkpoint = f"{state_folder}/checkpoint"
+        self.rule = RULES[rule](spark, f"{state_folder}/parked", event_schema, shape)
         key_schema = f"{shape.key} STRING, {value_schema}, {MISSED} BOOLEAN"
         self.keys = KeyedTable(spark, f"{state_folder}/keys", key_schema, [shape.key])
-        if rule == KEEP_ALL:
-            self.parked = ParkedEvents(spark, f"{state_folder}/parked", event_schema, shape)
-        else:
-            self.parked = KeyedTable(spark, f"{state_folder}/parked", event_schema, [shape.key])
 
     @classmethod
     def from_config(cls, config: Config) -> "EnrichmentService":
-        logs = ServiceLogs(**{field.name: config.log(field.name) for field in fields(ServiceLogs)})
         rule = config.section("service").get("rule", KEEP_ALL)
-        return cls(config.spark, config.state_folder("service"), logs, rule)
+        return cls(config.spark, config.state_folder("service"), ServiceLogs.from_config(config), rule)
 
     def cache(self) -> DataFrame:
         """The current cache."""
         return self.keys.read().where(is_complete(self.shape.values)).drop(MISSED)
 
+    def parked(self) -> DataFrame:
+        """The events that are parked now."""
+        return self.rule.parked.read()
+
     def load_cache(self, cache: DataFrame) -> None:
         """Start from these entries. A service that has run before keeps its own."""
         self.keys.seed(cache.where(is_complete(self.shape.values)).withColumn(MISSED, F.lit(False)))
@@ -113,51 +162,24 @@ class EnrichmentService:
 
     def process(self, events: DataFrame, responses: DataFrame, batch_id: int) -> None:
         """Apply one batch of events and responses."""
-        key = self.shape.key
+        key, logs = self.shape.key, self.logs
         touched = events.select(key).union(responses.select(key)).distinct()
         exchange = Exchange(events, responses, self.keys.read_matching(touched, batch_id), self.shape)
         outcomes = materialize(exchange.outcomes().drop("emitted_ts"))
         misses = outcomes.where(F.col(OUTCOME).isin(LOOKUP, PENDING)).select(events.columns)
-        keyless = outcomes.where(F.col(OUTCOME) == QUARANTINED).select(events.columns)
-        apply_rule = self._keep_all if self.rule == KEEP_ALL else self._keep_latest
-
-        side_by_side(
-            self.spark,
-            *apply_rule(exchange, outcomes, misses, batch_id),
-            partial(self.keys.merge, exchange.changed_keys(), batch_id),
-            partial(self.logs.pending.append, to_pending(misses, self.value_schema), batch_id),
-            partial(self.logs.cache_changes.append, exchange.accepted().withColumn(DELETED, F.lit(False)), batch_id),
-            partial(self.logs.bad_events.append, keyless, batch_id),
-        )
-        # Requests go out last, so no answer can come before its event is parked.
-        asking = self._first_misses(exchange, misses) if self.rule == KEEP_ALL else misses
-        self.logs.requests.append(encode_requests(asking, key, self.shape.event_id), batch_id)
-
-    def _keep_all(self, exchange: Exchange, outcomes: DataFrame, _: DataFrame, batch_id: int) -> list[Callable]:
-        released = self.parked.released_by(exchange.first_answers(), batch_id)
-        still_waiting = outcomes.where(F.col(OUTCOME) == PENDING)
-        return [
-            partial(self.logs.enriched.append, enriched_only(outcomes).unionByName(released), batch_id),
-            partial(self.parked.update, still_waiting, released, batch_id),
+        decision = self.rule.decide(exchange, outcomes, misses, batch_id)
+
+        writes = [
+            (self.keys.merge, exchange.changed_keys()),
+            (self.rule.parked.merge, decision.parked_changes),
+            (logs.enriched.append, decision.emitted),
+            (logs.pending.append, to_pending(misses, self.value_schema)),
+            (logs.cache_changes.append, exchange.accepted.withColumn(DELETED, F.lit(False))),
+            (logs.bad_events.append, events.where(F.col(key).isNull())),
         ]
-
-    def _keep_latest(self, exchange: Exchange, outcomes: DataFrame, misses: DataFrame, batch_id: int) -> list[Callable]:
-        key, values = self.shape.key, self.shape.values
-
-        def park_and_emit() -> None:
-            self.parked.merge(last_parked(misses, self.shape), batch_id)
-            parked = self.parked.read_matching(exchange.cache_updates().select(key), batch_id + 1)
-            released = join_by_key(exchange.accepted().select(key, *values), parked, key, "inner")
-            hits = enriched_only(outcomes).where(F.col("via") == CACHE)
-            self.logs.enriched.append(hits.unionByName(released.withColumn("via", F.lit(LOOKUP))), batch_id)
-
-        return [park_and_emit]
-
-    def _first_misses(self, exchange: Exchange, misses: DataFrame) -> DataFrame:
-        """The very first miss of each key that had none in earlier batches."""
-        key = self.shape.key
-        earliest = misses.groupBy(key).agg(F.min(F.struct("ts", self.shape.event_id)).alias("miss"))
-        return earliest.join(exchange.newly_missed(), key, "left_semi").select(key, "miss.*")
+        side_by_side(self.spark, *[partial(write, rows, batch_id) for write, rows in writes])
+        # Requests go out last, so no answer can come before its event is parked.
+        logs.requests.append(encode_requests(decision.requesting, key, self.shape.event_id), batch_id)
 
 
 def run_service(spark: SparkSession, config_file: str, interval: str | None = None) -> StreamingQuery:

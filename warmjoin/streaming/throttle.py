@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from warmjoin import schemas
 from warmjoin.operators.renewals import renewals
+from warmjoin.operators.sizes import reusable
 from warmjoin.operators.skew import join_by_key
 from warmjoin.sources.store import Log, Table
 from warmjoin.sources.workspace import Workspace
@@ -32,7 +33,7 @@ def throttle(
     def step(batch: DataFrame, batch_id: int) -> None:
         earlier = waits.read(batch_id - 1)
         keyed = join_by_key(batch.where(F.col(KEY).isNotNull()), earlier, KEY)
-        due = keyed.where(blocked_until.isNull() | (F.col("ts") >= blocked_until))
+        due = reusable(keyed.where(blocked_until.isNull() | (F.col("ts") >= blocked_until)).drop("frame"))
         chosen = batch.join(renewals(due, KEY, "seq", [gap]).select("seq"), "seq", "left_semi")
         passed = output.append(batch.where(F.col(KEY).isNull()).unionByName(chosen), batch_id)
 
