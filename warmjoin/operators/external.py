@@ -1,7 +1,4 @@
-"""Calling a lookup service from the executors, within a rate limit.
-
-This is the only place where the library runs Python on the executors.
-"""
+"""Calling a lookup service from the executors, within a rate limit."""
 
 import time
 from collections.abc import Callable, Iterator, Sequence

@@ -9,7 +9,7 @@ accepted response, then hits. So a few aggregates per key settle the fate of all
 nothing has to step through the records of a key one by one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import cached_property
@@ -42,23 +42,28 @@ class Shape:
 class Exchange:
     """What a stretch of events and responses does to a cache.
 
-    ``known`` is the state before it: one row per key with the values, null unless cached, and
-    optionally ``missed``, telling whether the key has missed before.
+    ``state_of`` is given the distinct keys that occur and returns at least their earlier state:
+    one row per known key with the values, null unless cached, and whether it has ``missed``.
+    ``keys`` is the stored summary, with one row per key that occurs.
     """
 
-    def __init__(self, events: DataFrame, responses: DataFrame, known: DataFrame, shape: Shape = Shape()):
+    def __init__(
+        self,
+        events: DataFrame,
+        responses: DataFrame,
+        state_of: Callable[[DataFrame], DataFrame],
+        shape: Shape = Shape(),
+    ):
         key, values = shape.key, shape.values
         self.shape = shape
         self.events = events
         self.responses = responses.where(is_complete([key, *values])).select(key, "ts", "seq", *values)
-        if MISSED not in known.columns:
-            known = known.withColumn(MISSED, F.lit(False))
-        self.keys = materialize(self._summarize(known))
+        self.keys = materialize(self._with_answers(self._traffic(state_of)))
 
-    def _summarize(self, known: DataFrame) -> DataFrame:
-        """One row per key that occurs, with its earlier state and its accepted responses."""
+    def _traffic(self, state_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Each key's counts and first event, its earlier cache ``entry`` and ``missed``."""
         key, values = self.shape.key, self.shape.values
-        traffic = (
+        traffic = reusable(
             self.events.where(F.col(key).isNotNull())
             .select(key, "ts")
             .unionByName(self.responses.select(key), allowMissingColumns=True)
@@ -70,8 +75,12 @@ class Exchange:
             )
         )
         entry = F.when(is_complete(values), F.struct(*values)).alias("entry")
-        keys = materialize(fetch(traffic, known.select(key, entry, MISSED), key).fillna({MISSED: False}))
+        known = state_of(traffic.select(key)).select(key, entry, MISSED)
+        return materialize(fetch(traffic, known, key).fillna({MISSED: False}))
 
+    def _with_answers(self, keys: DataFrame) -> DataFrame:
+        """Add each key's first and last accepted response, and their number as ``releases``."""
+        key, values = self.shape.key, self.shape.values
         listening = keys.where((F.col(_RESPONSE_COUNT) > 0) & (F.col(MISSED) | F.col("entry").isNull()))
         listening = listening.select(key, MISSED, "first_ts", _RESPONSE_COUNT)
         response = F.struct("ts", "seq", *values)

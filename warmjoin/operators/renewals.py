@@ -4,26 +4,32 @@ A key's first row starts one. The next starts with the first row at or after its
 between extend nothing. Cache entries that expire and request throttles both follow this rule.
 Each step depends on the one before, so no window function can express it.
 
-The times of an ordinary key are folded in one array. A key too large for that is first thinned
-to the instants that can possibly renew, and these are then followed by pointer doubling.
+Ordinary keys are sorted by Spark and scanned batch by batch. A key too large for one task is
+thinned to the instants that can possibly renew, and what is still too large after that is
+followed by pointer doubling. All three ways are exact.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from warmjoin.functions.times import EPOCH, instant, seconds_between
+from warmjoin.functions.times import seconds_between
 from warmjoin.operators.ordered import join_as_of
 from warmjoin.operators.skew import hot_key_rows, hot_keys, join_by_key
 from warmjoin.sources.scratch import materialize
 
 LIFETIME = "lifetime"
 
-# Folding takes two numbers per row, so it copes with keys this many times over the hot threshold.
-_FOLD_FACTOR = 10
-_CHAIN = "chain"
+# A scan moves three narrow columns, so it copes with keys this many times over the hot threshold.
+_SCAN_FACTOR = 10
+_MICROSECOND = timedelta(microseconds=1)
 
 
 def renewals(rows: DataFrame, key: str, row_id: str, lifetimes: Sequence[timedelta]) -> DataFrame:
@@ -31,90 +37,140 @@ def renewals(rows: DataFrame, key: str, row_id: str, lifetimes: Sequence[timedel
 
     Rows are taken by ``ts`` and then ``row_id``, which must be unique. Keys must not be null.
     """
-    if min(lifetimes) <= timedelta(0):
+    lifetimes = sorted(set(lifetimes))
+    if lifetimes[0] <= timedelta(0):
         raise ValueError("lifetimes must be positive")
     rows = rows.select(key, "ts", F.col(row_id).alias("seq"))
-    each_lifetime = F.explode(F.lit(sorted(set(lifetimes)))).alias(LIFETIME)
-    fold_limit = _FOLD_FACTOR * hot_key_rows(rows.sparkSession)
+    scan_limit = _SCAN_FACTOR * hot_key_rows(rows.sparkSession)
 
-    hot = hot_keys(rows, key, fold_limit)
-    found = _fold(rows if hot is None else rows.where(~hot), key, each_lifetime)
+    ordinary, hot = _split_hot(rows, key, scan_limit)
+    found = [_scan(ordinary, key, lifetimes)]
     if hot is not None:
-        candidates = _possible_renewals(rows.where(hot), key, each_lifetime, fold_limit)
-        found = found.unionByName(_follow(candidates, fold_limit).select(f"{_CHAIN}.*", "ts", "seq"))
-    return found.withColumnRenamed("seq", row_id)
+        candidates = _possible_renewals(hot, key, lifetimes, cells=scan_limit)
+        for lifetime in lifetimes:
+            instants = candidates.where(F.col(LIFETIME) == F.lit(lifetime)).drop(LIFETIME)
+            few, many = _split_hot(instants, key, scan_limit)
+            found.append(_scan(few, key, [lifetime]))
+            if many is not None:
+                found.append(_double_pointers(many, key, lifetime))
+    return reduce(DataFrame.unionByName, found).withColumnRenamed("seq", row_id)
 
 
-def _fold(rows: DataFrame, key: str, lifetime: Column) -> DataFrame:
-    """Walk through each key's sorted times. Only for keys whose size has been checked."""
+def _split_hot(rows: DataFrame, key: str, min_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    hot = hot_keys(rows, key, min_rows)
+    return (rows, None) if hot is None else (rows.where(~hot), rows.where(hot))
 
-    def step(chosen: Column, row: Column) -> Column:
-        has_expired = row["at"] >= F.element_at(chosen, -1)["at"] + F.col(LIFETIME)
-        return F.when(has_expired, F.concat(chosen, F.array(row))).otherwise(chosen)
 
-    # Intervals add as plain numbers, whereas timestamps go through the calendar.
-    moment = F.struct((F.col("ts") - instant(EPOCH)).alias("at"), "seq")
-    histories = rows.groupBy(key).agg(F.sort_array(F.collect_list(moment)).alias("moments"))
-    chosen = F.inline_outer(F.aggregate("moments", F.slice("moments", 1, 1), step))
-    walked = histories.select(key, "moments", lifetime).select(key, LIFETIME, chosen)
-    return walked.select(key, LIFETIME, (instant(EPOCH) + F.col("at")).alias("ts"), "seq")
+def _scan(rows: DataFrame, key: str, lifetimes: Sequence[timedelta]) -> DataFrame:
+    """Hop through sorted partitions. Only the open key's expiries are kept between batches."""
 
+    def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_key, expiries = None, {}
+        for batch in filter(len, batches):
+            keys, times = batch[key], _micros(batch["ts"])
+            if keys[0].as_py() != open_key:
+                expiries = {}
+            open_key = keys[-1].as_py()
+            starts_key = pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)
+            hops = _hopper(np.concatenate([[0], np.cumsum(starts_key)]), times)
+            for lifetime in lifetimes:
+                span = lifetime // _MICROSECOND
+                if chosen := hops(span, expiries.get(lifetime, times[0])):
+                    expiries[lifetime] = times[chosen[-1]] + span
+                    renewing = batch.take(np.array(chosen))
+                    yield renewing.append_column(LIFETIME, pa.repeat(lifetime, len(chosen)))
 
-def _possible_renewals(rows: DataFrame, key: str, each_lifetime: Column, cells: int) -> DataFrame:
-    """A superset of the renewals, as distinct instants per ``chain`` of key and lifetime.
+    schema = rows.withColumn(LIFETIME, F.lit(lifetimes[0])).schema
+    return rows.repartition(key).sortWithinPartitions(key, "ts", "seq").mapInArrow(scan_partition, schema)
 
-    Renewal n cannot come before n lifetimes have passed, nor after renewal n of any subset of the
-    rows. The subset used here is the first row in each of a fixed number of time cells.
+
+def _micros(timestamps: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return timestamps.cast(pa.int64()).to_numpy()
+
+
+def _hopper(groups: np.ndarray, times: np.ndarray) -> Callable[[int, int], list[int]]:
+    """A function that finds the renewing positions among rows sorted by group and time.
+
+    Group and time are merged into one ascending number. A hop past the end of a group then lands
+    on the first row of the next, which renews as well.
     """
-    spans = rows.groupBy(key).agg(F.min("ts").alias("start"), F.max("ts").alias("end"))
-    rows = join_by_key(rows, materialize(spans), key, "inner")
-    elapsed = seconds_between(F.col("start"), F.col("ts")).cast("double")
-    cell = F.floor(F.try_divide(elapsed * cells, seconds_between(F.col("start"), F.col("end"))))
-    subset = rows.groupBy(key, cell).agg(F.min("ts").alias("ts"), F.lit(0).alias("seq"))
-
-    chain = F.struct(key, LIFETIME).alias(_CHAIN)
-    number = F.row_number().over(Window.partitionBy(key, LIFETIME).orderBy("ts")).cast("long") - 1
-    limits = _fold(subset, key, each_lifetime).select(
-        F.struct(chain, number.alias("n")).alias("step"), F.col("ts").alias("limit")
-    )
-    lifetimes_passed = F.call_function("div", F.col("ts") - F.col("start"), F.col(LIFETIME))
-    steps = rows.select("*", each_lifetime).withColumn("step", F.struct(chain, lifetimes_passed.alias("n")))
-    bounded = join_by_key(steps, materialize(limits), "step")
-    possible = bounded.where(F.col("limit").isNull() | (F.col("ts") <= F.col("limit")))
-    return materialize(possible.groupBy(chain, "ts").agg(F.min("seq").alias("seq")))
-
-
-def _follow(instants: DataFrame, fold_limit: int) -> DataFrame:
-    """The renewals among the instants of each chain."""
-    hot = hot_keys(instants, _CHAIN, fold_limit)
-    lifetime = F.col(_CHAIN)[LIFETIME].alias(LIFETIME)
-    folded = _fold(instants if hot is None else instants.where(~hot), _CHAIN, lifetime).drop(LIFETIME)
-    return folded if hot is None else folded.unionByName(_double_pointers(instants.where(hot), lifetime))
-
-
-def _double_pointers(instants: DataFrame, lifetime: Column) -> DataFrame:
-    """Follow chains of any size, finding n renewals in log n passes.
+    clock, ticks = np.unique(times, return_inverse=True)
+    offsets = groups * (len(clock) + 1)
+    order = offsets + ticks
+
+    def hops(span: int, first_due: int) -> list[int]:
+        due_ticks = np.searchsorted(clock, clock + span)[ticks]
+        successors = np.searchsorted(order, offsets + due_ticks).tolist()
+        chosen, position = [], int(np.searchsorted(order, np.searchsorted(clock, first_due)))
+        while position < len(successors):
+            chosen.append(position)
+            position = successors[position]
+        return chosen
+
+    return hops
+
+
+def _possible_renewals(rows: DataFrame, key: str, lifetimes: Sequence[timedelta], cells: int) -> DataFrame:
+    """For each ``lifetime``, distinct instants that are certain to include all renewals.
+
+    A key's time is cut into a fixed number of cells, of which only the first and last instant are
+    gathered. That is enough to rule out most cells.
+    """
+
+    def mark_cells(summary: pa.Table) -> pa.Table:
+        summary = summary.sort_by("first")
+        firsts, lasts = _micros(summary["first"]), _micros(summary["last"])
+        marked = []
+        for lifetime in lifetimes:
+            kept = summary.select(["cell"]).filter(_reachable(firsts, lasts, lifetime // _MICROSECOND))
+            marked.append(kept.append_column(LIFETIME, pa.repeat(lifetime, len(kept))))
+        return pa.concat_tables(marked)
+
+    spans = materialize(rows.groupBy(key).agg(F.min("ts").alias("start"), F.max("ts").alias("end")))
+    elapsed, duration = (seconds_between(F.col("start"), F.col(c)).cast("double") for c in ("ts", "end"))
+    cell = F.struct(key, F.floor(F.when(duration > 0, elapsed / duration).otherwise(0) * cells).alias("n"))
+    rows = join_by_key(rows, spans, key).withColumn("cell", cell)
+
+    summaries = rows.groupBy(key, "cell").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    schema = summaries.select("cell", F.lit(lifetimes[0]).alias(LIFETIME)).schema
+    marked = materialize(summaries.groupBy(key).applyInArrow(mark_cells, schema))
+    possible = join_by_key(rows, marked, "cell", "inner")
+    return materialize(possible.groupBy(key, "ts", LIFETIME).agg(F.min("seq").alias("seq")))
+
+
+def _reachable(firsts: np.ndarray, lasts: np.ndarray, span: int) -> np.ndarray:
+    """Flag the cells that may hold a renewal, by tracking the earliest and latest each can be due."""
+    reachable = np.zeros(len(firsts), bool)
+    earliest = latest = firsts[0]
+    while earliest <= lasts[-1]:
+        low, high = np.searchsorted(lasts, [earliest, latest])
+        reachable[low : high + 1] = True
+        if high == len(lasts):
+            break
+        earliest = max(earliest, firsts[low]) + span
+        latest = (firsts[high] if latest <= firsts[high] else lasts[high]) + span
+    return reachable
+
+
+def _double_pointers(instants: DataFrame, key: str, lifetime: timedelta) -> DataFrame:
+    """Follow keys of any size, finding n renewals in log n passes.
 
     Every instant points to the one that would renew it. Each pass follows these jumps from the
     renewals found so far and then doubles their length. Paths merge quickly, and instants that
     nothing points to any more are dropped on the way.
     """
-
-    def node(seq: str) -> Column:
-        return F.struct(lifetime, F.col(seq).alias("seq")).alias("node")
-
-    expiries = instants.withColumn("ts", F.col("ts") + lifetime)
-    successors = join_as_of(expiries, instants, _CHAIN, "seq", "next", forward=True)
-    jumps = successors.where(F.col("next").isNotNull()).select(node("seq"), node("next.seq").alias("target"))
-    reached = materialize(instants.groupBy(_CHAIN).agg(F.min_by("seq", "ts").alias("seq")).select(node("seq")))
-    targets = F.col("target").alias("node")
+    expiries = instants.withColumn("ts", F.col("ts") + F.lit(lifetime))
+    successors = join_as_of(expiries, instants, key, "seq", "next", forward=True)
+    jumps = successors.select("seq", F.col("next.seq").alias("target")).dropna()
+    reached = materialize(instants.groupBy(key).agg(F.min_by("seq", "ts").alias("seq")).select("seq"))
+    targets = F.col("target").alias("seq")
 
     while True:
         jumps = materialize(jumps)
-        found = materialize(jumps.join(reached, "node", "left_semi").select(targets).distinct())
+        found = materialize(jumps.join(reached, "seq", "left_semi").select(targets))
         if found.isEmpty():
-            return instants.select("*", node("seq")).join(reached, "node", "left_semi").drop("node")
-        reached = reached.unionByName(found)
-        needed = jumps.select(targets).unionByName(reached).distinct()
-        first_halves = materialize(jumps.join(needed, "node", "left_semi").toDF("start", "node"))
-        jumps = join_by_key(first_halves, jumps, "node", "inner").select(F.col("start").alias("node"), "target")
+            return instants.join(reached, "seq", "left_semi").withColumn(LIFETIME, F.lit(lifetime))
+        reached = reached.union(found)
+        needed = jumps.select(targets).union(reached).distinct()
+        first_halves = materialize(jumps.join(needed, "seq", "left_semi").toDF("start", "seq"))
+        jumps = join_by_key(first_halves, jumps, "seq", "inner").select(F.col("start").alias("seq"), "target")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from warmjoin import geocoding
 from warmjoin.operators.enrichment import EVENT_COUNT
-from warmjoin.operators.parking import Exchange
+from warmjoin.operators.parking import MISSED, Exchange
 from warmjoin.operators.skew import join_by_key
 from warmjoin.plans.rounds import store_outcomes
 from warmjoin.schemas import ADDRESS, COORDINATES
@@ -17,7 +17,8 @@ from warmjoin.sources.workspace import Workspace
 
 
 def _whole_history(ws: Workspace) -> Exchange:
-    return Exchange(ws.read("address_events"), ws.read("lookup_responses"), geocoding.cache_entries(ws))
+    start = geocoding.cache_entries(ws).withColumn(MISSED, F.lit(False))
+    return Exchange(ws.read("address_events"), ws.read("lookup_responses"), lambda keys: start)
 
 
 def _final_cache(ws: Workspace, history: Exchange) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from warmjoin.operators.sizes import reusable
 from warmjoin.sources.scratch import scratch_scope
 
 Step = Callable[[DataFrame, int], object]
@@ -51,5 +52,8 @@ def merge_streams(**streams: DataFrame) -> DataFrame:
 
 
 def part_of(batch: DataFrame, name: str) -> DataFrame:
-    """The rows of one of the streams in a batch of :func:`merge_streams`."""
-    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+    """The rows of one of the streams in a batch of :func:`merge_streams`.
+
+    Every use of a micro-batch reads all of its sources in full, so a large part is stored once.
+    """
+    return reusable(batch.where(F.col(name).isNotNull()).select(f"{name}.*"))

@@ -163,8 +163,7 @@ class EnrichmentService:
     def process(self, events: DataFrame, responses: DataFrame, batch_id: int) -> None:
         """Apply one batch of events and responses."""
         key, logs = self.shape.key, self.logs
-        touched = events.select(key).union(responses.select(key)).distinct()
-        exchange = Exchange(events, responses, self.keys.read_matching(touched, batch_id), self.shape)
+        exchange = Exchange(events, responses, partial(self.keys.read_matching, before=batch_id), self.shape)
         outcomes = materialize(exchange.outcomes().drop("emitted_ts"))
         misses = outcomes.where(F.col(OUTCOME).isin(LOOKUP, PENDING)).select(events.columns)
         decision = self.rule.decide(exchange, outcomes, misses, batch_id)
