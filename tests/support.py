@@ -15,7 +15,6 @@ from warmjoin import schemas
 from warmjoin.catalog import reference_sql
 from warmjoin.operators.skew import HOT_KEY_ROWS_SETTING
 from warmjoin.sources.files import OwnFolder
-from warmjoin.sources.store import as_struct
 
 LARGE_INPUT_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "12"}
 REFERENCE_SQL = reference_sql()
@@ -43,7 +42,7 @@ def settings(spark, values: dict[str, str]):
 
 
 def _arrow_table(rows, schema: str) -> pa.Table:
-    arrow_schema = to_arrow_schema(as_struct(schema))
+    arrow_schema = to_arrow_schema(schemas.as_struct(schema))
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
 
 

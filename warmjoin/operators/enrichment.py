@@ -58,9 +58,9 @@ def enriched_only(events: DataFrame) -> DataFrame:
     return events.where(F.col(OUTCOME).isin(CACHE, LOOKUP)).withColumnRenamed(OUTCOME, "via")
 
 
-def destination() -> Column:
+def destination(outcome_column: str = OUTCOME) -> Column:
     """The output an event belongs in: ``enriched``, ``pending`` or ``quarantine``."""
-    outcome = F.col(OUTCOME)
+    outcome = F.col(outcome_column)
     routed = F.when(outcome == PENDING, "pending").when(outcome == QUARANTINED, "quarantine")
     return routed.otherwise("enriched")
 

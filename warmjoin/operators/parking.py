@@ -76,7 +76,7 @@ class Exchange:
         )
         entry = F.when(is_complete(values), F.struct(*values)).alias("entry")
         known = state_of(traffic.select(key)).select(key, entry, MISSED)
-        return materialize(fetch(traffic, known, key).fillna({MISSED: False}))
+        return reusable(fetch(traffic, known, key).fillna({MISSED: False}))
 
     def _with_answers(self, keys: DataFrame) -> DataFrame:
         """Add each key's first and last accepted response, and their number as ``releases``."""

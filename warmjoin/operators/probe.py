@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from warmjoin.operators.changelog import DELETED
 from warmjoin.operators.ordered import join_as_of
 from warmjoin.operators.skew import join_by_key
-from warmjoin.sources.store import as_struct
+from warmjoin.schemas import as_struct
 
 HIT = "hit"
 

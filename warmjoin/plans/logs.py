@@ -12,10 +12,10 @@ from warmjoin.functions.times import instant
 from warmjoin.operators import changelog, records
 from warmjoin.operators.changelog import DELETED
 from warmjoin.operators.ordered import with_rank
-from warmjoin.schemas import ADDRESS, COORDINATES, EVENT_FIELDS
+from warmjoin.schemas import ADDRESS, COORDINATES, EVENT_FIELDS, no_rows
 from warmjoin.sources.avro import RecordSchema, read_avro, write_avro
 from warmjoin.sources.scratch import materialize
-from warmjoin.sources.store import no_rows, side_by_side
+from warmjoin.sources.store import side_by_side
 from warmjoin.sources.workspace import Workspace
 
 RETAINED_LOGS = ("address_events", "lookup_responses", "pending_log", "cache_log")

@@ -4,6 +4,10 @@ Every log has a position (``event_id``, ``line_id``, ``seq`` or ``call_id``) tha
 rises with arrival, and a sender's timestamp ``ts`` in UTC that need not follow the position.
 """
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 ADDRESS = "address"
 COORDINATES = ("lat", "lng")
 COORDINATES_SCHEMA = "lat DOUBLE, lng DOUBLE"
@@ -13,6 +17,7 @@ EVENT_LINES = "line_id BIGINT, ts TIMESTAMP_NTZ, line STRING"
 REQUESTS = "seq BIGINT, ts TIMESTAMP_NTZ, record_key STRING, frame BINARY"
 RESPONSES = f"seq BIGINT, ts TIMESTAMP_NTZ, address STRING, {COORDINATES_SCHEMA}"
 PENDING = "seq BIGINT, ts TIMESTAMP_NTZ, address STRING, eventtype STRING"
+CACHE_SNAPSHOT = f"address STRING, ts TIMESTAMP_NTZ, eventtype STRING, {COORDINATES_SCHEMA}"
 CACHE_CHANGES = f"{PENDING}, {COORDINATES_SCHEMA}, deleted BOOLEAN"
 GAZETTEER = f"query_text STRING, pos INT, {COORDINATES_SCHEMA}"
 ENRICHED = f"{EVENTS}, {COORDINATES_SCHEMA}, via STRING"
@@ -26,7 +31,7 @@ TABLES = {
     "lookup_requests": REQUESTS,
     "lookup_responses": RESPONSES,
     "pending_log": PENDING,
-    "cache_snapshot": f"address STRING, ts TIMESTAMP_NTZ, eventtype STRING, {COORDINATES_SCHEMA}",
+    "cache_snapshot": CACHE_SNAPSHOT,
     "cache_log": CACHE_CHANGES,
     "cache_imports": "row_id BIGINT, address STRING, lat STRING, lng STRING",
     "gazetteer": GAZETTEER,
@@ -38,3 +43,13 @@ TABLES = {
     "orders": "o_orderkey BIGINT, o_custkey BIGINT, o_totalprice DOUBLE, o_orderdate TIMESTAMP_NTZ",
     "lineitem": "l_orderkey BIGINT, l_linenumber INT, l_extendedprice DOUBLE",
 }
+
+
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema given as DDL text or as a ``StructType``."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(1).select(F.lit(None).cast(as_struct(schema)).alias("row")).select("row.*").limit(0)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
 from warmjoin.functions.coordinates import is_complete
-from warmjoin.sources.store import Log, as_struct
+from warmjoin.schemas import as_struct
+from warmjoin.sources.store import Log
 
 # The class ships with Spark; only the short name "avro" needs the spark-avro package.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -33,10 +34,12 @@ class RecordSchema:
 
     @property
     def fields(self) -> list[str]:
+        """The names of all fields, in order."""
         return as_struct(self.ddl).fieldNames()
 
     @property
     def required(self) -> list[str]:
+        """The names of the fields that must not be null."""
         return [field.name for field in as_struct(self.ddl) if not field.nullable]
 
     def to_json(self) -> str:

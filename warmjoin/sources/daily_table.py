@@ -5,9 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from warmjoin.schemas import no_rows
 from warmjoin.sources import files
 from warmjoin.sources.files import OwnFolder
-from warmjoin.sources.store import STAGING, Table, no_rows
+from warmjoin.sources.store import STAGING, Table
 
 DAY = "run_day"
 
@@ -22,22 +23,20 @@ class DailyTable:
 
     def days(self) -> list[date]:
         """The days that have been written in full, oldest first."""
-        names = (name.partition("=") for name in files.list_names(self.spark, self.path))
-        days = sorted(date.fromisoformat(day) for label, _, day in names if label == DAY)
+        days = sorted(map(date.fromisoformat, files.partition_values(self.spark, self.path, DAY)))
         return [day for day in days if self._day(day).numbers()]
 
     def write(self, rows: DataFrame, days: Sequence[date]) -> None:
         """Replace ``days`` by ``rows`` in one Spark job. The days appear oldest first."""
         staged = OwnFolder(self.spark, self.path, STAGING)
         rows.write.partitionBy(DAY).parquet(staged.path)
-        filled = set(files.list_names(self.spark, staged.path))
+        filled = set(files.partition_values(self.spark, staged.path, DAY))
         for day in sorted(days):
             table = self._day(day)
-            target = table.folder(table.next_number())
-            if f"{DAY}={day}" in filled:
-                staged.publish_child(f"{DAY}={day}", target)
+            if str(day) in filled:
+                table.publish(staged.child(f"{DAY}={day}"), table.next_number())
             else:
-                files.make_folder(self.spark, target)
+                files.make_folder(self.spark, table.folder(table.next_number()))
         staged.remove()
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:

@@ -23,12 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly under a folder; none if the folder is missing."""
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The value of each subfolder named ``<column>=<value>``; none if the folder is missing."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    names = (status.getPath().getName().partition("=") for status in system.listStatus(location))
+    return [value for label, _, value in names if label == column]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -66,6 +67,7 @@ class OwnFolder:
 
     @property
     def path(self) -> str:
+        """Where the folder is now."""
         return self._path
 
     def publish(self, target: str) -> None:
@@ -78,11 +80,10 @@ class OwnFolder:
             raise OSError(f"could not rename {self._path} to {target}")
         self._path = target
 
-    def publish_child(self, name: str, target: str) -> "OwnFolder":
-        """Give one finished subfolder its final name, which must be free."""
+    def child(self, name: str) -> "OwnFolder":
+        """A subfolder that this process wrote, to be published on its own."""
         child = copy(self)
         child._path = f"{self._path}/{name}"
-        child.publish(target)
         return child
 
     def remove(self) -> None:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from warmjoin.operators.changelog import DELETED, latest_by_key
+from warmjoin.operators.sizes import fits_in_memory
 from warmjoin.operators.skew import join_by_key
-from warmjoin.sources.store import Log, Table, as_struct
+from warmjoin.schemas import as_struct
+from warmjoin.sources.store import Log, Table
 
 # The version of the starting content, below every batch including that of a backfill.
 _SEED = -1
@@ -72,15 +74,18 @@ class KeyedTable:
         return untouched.select(self.columns).unionByName(self._fold(changes))
 
     def read_matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Like :meth:`read`, for the rows that match ``keys``: distinct values of a key column.
+        """Like :meth:`read`, for at least the rows that match ``keys``: distinct values of a key column.
 
-        Other rows are dropped at the scan, so a small batch does not shuffle a large table.
+        A large table drops the other rows at the scan, so a small batch does not shuffle it.
         """
         version, batch_ids = self._layers(before)
-        base = self.snapshots.read(version).withColumns({DELETED: F.lit(False), Log.label: F.lit(version - 1)})
+        before_all_changes = {DELETED: F.lit(False), Log.label: F.lit(version - 1)}
+        base = self.snapshots.read(version).withColumns(before_all_changes)
         history = base.unionByName(self.changes.read_batches(batch_ids))
-        (column,) = keys.columns
-        return self._fold(join_by_key(history, keys, column, "left_semi"))
+        if not fits_in_memory(history):
+            (column,) = keys.columns
+            history = join_by_key(history, keys, column, "left_semi")
+        return self._fold(history) if batch_ids else history.select(self.columns)
 
     def _layers(self, before: int | None) -> tuple[int, list[int]]:
         """The snapshot version and the later batches that make up the table."""

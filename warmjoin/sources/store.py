@@ -5,6 +5,7 @@ it is renamed when complete, so a reader sees all of it or nothing. Nothing is o
 writing a number that is already there does nothing, which makes a replayed micro-batch harmless.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -15,24 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from warmjoin.schemas import as_struct, no_rows
 from warmjoin.sources import files
 from warmjoin.sources.files import OwnFolder
 
+logger = logging.getLogger(__name__)
+
 STAGING = "_staged"
 _ROUTE = "route_to"
 
 
-def as_struct(schema: StructType | str) -> StructType:
-    """A schema given as DDL text or as a ``StructType``."""
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_struct(schema)]
-    return spark.range(1).select(columns).limit(0)
-
-
 class NumberedFolders:
     """What tables and logs share: write-once subfolders named ``<label>=<number>``."""
 
@@ -57,34 +50,43 @@ class NumberedFolders:
         self._written: dict[int, OwnFolder] = {}
 
     def folder(self, number: int) -> str:
+        """Where the subfolder of this number is, or would be."""
         return f"{self.path}/{self.label}={number}"
 
     def has(self, number: int) -> bool:
+        """Whether this number has been written in full."""
         return files.exists(self.spark, self.folder(number))
 
     def numbers(self) -> list[int]:
         """The numbers of the complete subfolders, lowest first."""
-        names = (name.partition("=") for name in files.list_names(self.spark, self.path))
-        return sorted(int(number) for label, _, number in names if label == self.label)
+        return sorted(map(int, files.partition_values(self.spark, self.path, self.label)))
 
     def next_number(self) -> int:
+        """The number after the highest one written, or 0."""
         return max(self.numbers(), default=-1) + 1
 
-    def retire(self, below: int) -> None:
-        """Remove superseded subfolders, but only those that this very object wrote."""
-        for number in [number for number in self._written if number < below]:
-            self._written.pop(number).remove()
+    def publish(self, staged: OwnFolder, number: int) -> None:
+        """Make a finished folder of files appear as ``number``."""
+        staged.publish(self.folder(number))
+        self._written[number] = staged
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("stored %d rows in %s", self._load([number]).count(), staged.path)
 
-    def _store(self, rows: DataFrame, number: int) -> DataFrame:
+    def put(self, rows: DataFrame, number: int) -> DataFrame:
+        """Store ``rows`` unless ``number`` is already there, and return what it holds."""
         self.schema = self.schema or rows.schema
         if not self.has(number):
             staged = OwnFolder(self.spark, self.path, STAGING)
             writer = rows.write.format(self.file_format).options(**self.options)
             writer.save(staged.path, partitionBy=self.partition_by or None)
-            staged.publish(self.folder(number))
-            self._written[number] = staged
+            self.publish(staged, number)
         return self._load([number]).drop(self.label)
 
+    def retire(self, below: int) -> None:
+        """Remove superseded subfolders, but only those that this very object wrote."""
+        for number in [number for number in self._written if number < below]:
+            self._written.pop(number).remove()
+
     def _load(self, numbers: Sequence[int]) -> DataFrame:
         if not numbers:
             if self.schema is None:
@@ -102,7 +104,7 @@ class Table(NumberedFolders):
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``rows`` as the given or else the next version, and return the stored copy."""
-        return self._store(rows, self.next_number() if version is None else version)
+        return self.put(rows, self.next_number() if version is None else version)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current content, or the content as it stood at ``version``."""
@@ -117,7 +119,7 @@ class Log(NumberedFolders):
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Append ``rows`` unless this batch is already there, and return the stored batch."""
-        return self._store(rows, batch_id)
+        return self.put(rows, batch_id)
 
     def read(self) -> DataFrame:
         """Every record in the log."""
@@ -147,31 +149,28 @@ def write_split(
     Each gets ``number`` as its batch or version, by default its next one; they appear in the
     order given. Returns what is stored under that number in each target.
     """
-    numbers = {
-        name: target.next_number() if number is None else number for name, target in targets.items()
-    }
+    numbers = {name: target.next_number() if number is None else number for name, target in targets.items()}
     missing = [name for name, target in targets.items() if not target.has(numbers[name])]
     if missing:
         spark = rows.sparkSession
         staged = OwnFolder(spark, targets[missing[0]].path, STAGING)
         rows.withColumn(_ROUTE, route).write.partitionBy(_ROUTE).parquet(staged.path)
-        children = (child.partition("=") for child in files.list_names(spark, staged.path))
-        routed = {name for label, _, name in children if label == _ROUTE}
+        routed = set(files.partition_values(spark, staged.path, _ROUTE))
         if strays := routed - targets.keys():
             raise ValueError(f"rows were routed to unknown targets: {sorted(strays)}")
         for name in missing:
-            target, slot = targets[name], numbers[name]
             if name in routed:
-                target._written[slot] = staged.publish_child(f"{_ROUTE}={name}", target.folder(slot))
+                targets[name].publish(staged.child(f"{_ROUTE}={name}"), numbers[name])
             else:
-                target._store(no_rows(spark, rows.schema), slot)
+                targets[name].put(no_rows(spark, rows.schema), numbers[name])
         staged.remove()
-    return {name: target._store(rows, numbers[name]) for name, target in targets.items()}
+    return {name: target.put(rows, numbers[name]) for name, target in targets.items()}
 
 
 def side_by_side(spark: SparkSession, *writes: Callable[[], Any]) -> list[Any]:
     """Run independent writes as concurrent Spark jobs and return their results in order."""
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(writes)) as pool:
-        running = [pool.submit(copy_context().run, inherit(write)) for write in writes]
+    # Each thread needs its own copy of the job properties, since Spark alters them while it runs.
+    targets = [inheritable_thread_target(spark)(write) for write in writes]
+    with ThreadPoolExecutor(len(targets)) as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [write.result() for write in running]

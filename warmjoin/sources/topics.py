@@ -14,8 +14,8 @@ from pyspark.sql.avro.functions import from_avro, to_avro
 
 from warmjoin.functions.frames import HEADER_BYTES, frame_header
 from warmjoin.functions.times import EPOCH, instant
+from warmjoin.schemas import as_struct
 from warmjoin.sources.avro import RecordSchema
-from warmjoin.sources.store import as_struct
 
 # Offsets are unique only within a partition, so a position keeps this many bits for the partition.
 _PARTITION_BITS = 16
@@ -90,7 +90,8 @@ class Topic:
         records = self.spark.readStream.format("kafka").options(**settings).load()
         return from_records(records, self.layout, self.schema_id)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Send the rows. A topic keeps no batch numbers."""
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Send the rows and return them. A topic keeps no batch numbers."""
         writer = to_records(rows, self.layout, self.schema_id).write.format("kafka")
         writer.options(**self.options, topic=self.name).save()
+        return rows

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from warmjoin import schemas
 from warmjoin.sources import files
+from warmjoin.sources.inbox import Inbox
 from warmjoin.sources.keyed_table import KeyedTable
 from warmjoin.sources.scratch import scratch_folder
 from warmjoin.sources.store import Log, Table
@@ -25,26 +26,29 @@ class Workspace:
         self.out_dir = files.absolute(spark, str(out_dir or scratch_folder(spark)))
 
     def input_path(self, name: str) -> str:
+        """Where an input table is."""
         return f"{self.data_dir}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """An input table under its declared schema."""
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.input_path(name))
+        return Inbox(self.spark, self.input_path(name), schemas.TABLES[name]).read()
 
     def read_stream(self, name: str) -> DataFrame:
         """An input table as a stream of its files, including those added later."""
-        # The file source takes a plain path for a folder; a pattern may also match one file.
-        pattern = f"{self.data_dir}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(schemas.TABLES[name]).parquet(pattern)
+        return Inbox(self.spark, self.input_path(name), schemas.TABLES[name]).read_stream()
 
     def path(self, name: str) -> str:
+        """Where an output goes."""
         return f"{self.out_dir}/{name}"
 
     def table(self, name: str, schema: StructType | str | None = None) -> Table:
+        """An output that each run replaces."""
         return Table(self.spark, self.path(name), schema)
 
     def log(self, name: str, schema: StructType | str | None = None) -> Log:
+        """An output that runs append to."""
         return Log(self.spark, self.path(name), schema)
 
     def keyed_table(self, name: str, schema: StructType | str, key: Sequence[str]) -> KeyedTable:
+        """An output that runs merge changes into."""
         return KeyedTable(self.spark, self.path(name), schema, key)

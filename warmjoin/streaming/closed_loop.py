@@ -1,9 +1,6 @@
 """Enriching a stream while its misses are looked up on the spot."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from warmjoin import geocoding, schemas
@@ -12,8 +9,7 @@ from warmjoin.operators.lookup import Resolver
 from warmjoin.operators.parking import Shape
 from warmjoin.operators.sizes import reusable
 from warmjoin.sources.keyed_table import KeyedTable
-from warmjoin.sources.scratch import materialize
-from warmjoin.sources.store import Log, side_by_side
+from warmjoin.sources.store import Log, side_by_side, write_split
 from warmjoin.sources.workspace import Workspace
 from warmjoin.streaming.parked import ParkedEvents
 from warmjoin.streaming.replay import DEFAULT_BATCHES, replay
@@ -27,7 +23,9 @@ class ClosedLoop:
     occurs, and a success then releases all that wait. Everything is kept under ``folder``.
     """
 
-    def __init__(self, events: DataFrame, cache: DataFrame, resolver: Resolver, folder: str, shape: Shape = Shape()):
+    def __init__(
+        self, events: DataFrame, cache: DataFrame, resolver: Resolver, folder: str, shape: Shape = Shape()
+    ):
         spark = events.sparkSession
         self.events = events
         self.resolver = resolver
@@ -37,6 +35,7 @@ class ClosedLoop:
         self.cache.seed(cache)
         self.pending = ParkedEvents(spark, f"{folder}/pending", events.schema, shape)
         self.answers = Log(spark, f"{folder}/answers")
+        self.unresolved = Log(spark, f"{folder}/unresolved", events.schema)
         self.quarantine = Log(spark, f"{folder}/quarantine", events.schema)
         values = cache.select(*shape.values).schema.toDDL()
         self.enriched = Log(spark, f"{folder}/enriched", f"{events.schema.toDDL()}, {values}, via STRING")
@@ -52,18 +51,22 @@ class ClosedLoop:
         cached = self.cache.read_matching(requests.select(key), before=batch_id)
         answers = enrichment.answer_requests(requests, cached, self.resolver, key, values)
         answers = self.answers.append(answers, batch_id)
-        outcomes = materialize(enrichment.project_enriched(events, answers, key, values))
-        result = enrichment.Enrichment(outcomes, answers)
-
-        released = self.pending.released_by(result.cache_updates, batch_id)
+        result = enrichment.Enrichment(enrichment.project_enriched(events, answers, key, values), answers)
         side_by_side(
             events.sparkSession,
-            partial(self.enriched.append, result.enriched.unionByName(released), batch_id),
-            partial(self.pending.merge, self.pending.turnover(result.unresolved, released), batch_id),
-            partial(self.cache.merge, result.cache_updates, batch_id),
-            partial(self.quarantine.append, events.where(F.col(key).isNull()), batch_id),
+            lambda: self._store_events(result, batch_id),
+            lambda: self.cache.merge(result.cache_updates, batch_id),
         )
         self.answers.retire(below=batch_id)
+        self.unresolved.retire(below=batch_id)
+
+    def _store_events(self, result: enrichment.Enrichment, batch_id: int) -> None:
+        """Write the batch's events and those it releases, each once, and update what is parked."""
+        released = self.pending.released_by(result.cache_updates, batch_id)
+        events = result.events.withColumnRenamed(enrichment.OUTCOME, "via").unionByName(released)
+        logs = {"quarantine": self.quarantine, "pending": self.unresolved, "enriched": self.enriched}
+        stored = write_split(events, enrichment.destination("via"), logs, batch_id)
+        self.pending.merge(self.pending.turnover(stored["pending"], released), batch_id)
 
 
 def enrich_stream(

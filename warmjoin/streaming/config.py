@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from warmjoin import schemas
 from warmjoin.sources import files
 from warmjoin.sources.avro import RecordSchema, avro_log
+from warmjoin.sources.inbox import Inbox
 from warmjoin.sources.store import Log
 from warmjoin.sources.topics import Layout, Topic
 
@@ -31,7 +32,7 @@ LAYOUTS = {
     "enriched": Layout(schemas.ENRICHED, "event_id", "address", _ENRICHED),
 }
 
-# The raw feed and the records that were set aside. These are always Parquet folders.
+# The raw feed and the records that were set aside. These are always Parquet files.
 FOLDER_LOGS = {
     "lines": schemas.EVENT_LINES,
     "bad_lines": f"{schemas.EVENT_LINES}, reason STRING",
@@ -54,27 +55,30 @@ class Config:
             raise ValueError(f"{path} names unknown logs: {sorted(unknown)}")
 
     def section(self, name: str) -> dict[str, Any]:
+        """The settings under a heading; none if the file leaves it out."""
         return self.settings.get(name, {})
 
     def locate(self, location: str) -> str:
+        """A location from the file as a path or URI that Spark can open."""
         return location if ":" in location else posixpath.join(self.folder, location)
 
     def state_folder(self, job: str) -> str:
         """Where a job keeps its checkpoint and its tables."""
         return self.locate(self.section(job).get("state", f"{job}_state"))
 
-    def log(self, name: str) -> Log | Topic:
+    def log(self, name: str) -> Log | Topic | Inbox:
         """Open a log where the file puts it, by default in a folder of its own name."""
-        entry = self._entry(name)
-        if "topic" in entry:
-            broker = self.section("broker")
-            return Topic(self.spark, entry["topic"], LAYOUTS[name], broker, entry.get("schema_id"))
-        path = self.locate(entry["path"])
-        if name in FOLDER_LOGS:
-            return Log(self.spark, path, FOLDER_LOGS[name])
-        if entry.get("format") == "avro":
-            return avro_log(self.spark, path, _file_record(name))
-        return Log(self.spark, path, LAYOUTS[name].schema)
+        schema = FOLDER_LOGS.get(name) or LAYOUTS[name].schema
+        match entry := self._entry(name):
+            case {"inbox": path}:
+                return Inbox(self.spark, self.locate(path), schema)
+            case {"topic": topic} if name in LAYOUTS:
+                return Topic(self.spark, topic, LAYOUTS[name], self.section("broker"), entry.get("schema_id"))
+            case {"path": path, "format": "avro"} if name in LAYOUTS:
+                return avro_log(self.spark, self.locate(path), _file_record(name))
+            case {"path": path} if entry.get("format", "parquet") == "parquet":
+                return Log(self.spark, self.locate(path), schema)
+        raise ValueError(f"the log {name} cannot be kept as {entry}")
 
     def read_stream(self, name: str) -> DataFrame:
         """Follow a log from its earliest record, with the reader ``options`` given for it."""

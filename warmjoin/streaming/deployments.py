@@ -100,19 +100,20 @@ def backfill_then_stream(
     return log.read_batches(log.numbers()).withColumn("phase", phase).drop("ts", log.label)
 
 
-def resolve_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
+def resolve_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the request log through the worker, answering from the gazetteer.
 
     Returns the response log. Unreadable requests and failed lookups go to logs of their own.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    config_file = create_config(spark, ws.out_dir, worker={"gazetteer": ws.input_path("gazetteer")})
-    config = Config(spark, config_file)
-    for _ in replay({config.log("requests"): ws.read("lookup_requests")}, "seq", batches):
-        run_worker(spark, config_file)
-    responses = config.log("responses").read()
+    config_file = create_config(
+        spark,
+        ws.out_dir,
+        logs={"requests": {"inbox": ws.input_path("lookup_requests")}},
+        worker={"gazetteer": ws.input_path("gazetteer")},
+    )
+    run_worker(spark, config_file)
+    responses = Config(spark, config_file).log("responses").read()
     return responses.select(F.col("seq").alias("request_seq"), "record_key", ADDRESS, *COORDINATES)
 
 
@@ -162,7 +163,9 @@ def enrich_with_worker(
 
 
 @contextmanager
-def live_system(spark: SparkSession, config_file: str, interval: str) -> Iterator[tuple[StreamingQuery, StreamingQuery]]:
+def live_system(
+    spark: SparkSession, config_file: str, interval: str
+) -> Iterator[tuple[StreamingQuery, StreamingQuery]]:
     """Keep the service and the worker running side by side until the block ends."""
     with ExitStack() as running:
         service = run_service(spark, config_file, interval)

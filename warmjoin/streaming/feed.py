@@ -9,32 +9,35 @@ from pyspark.sql.streaming import StreamingQuery
 from warmjoin.operators.records import decode_records, quarantine
 from warmjoin.schemas import EVENT_FIELDS
 from warmjoin.sources.scratch import materialize
-from warmjoin.sources.store import side_by_side
+from warmjoin.sources.store import Log, side_by_side
+from warmjoin.sources.topics import Topic
 from warmjoin.sources.workspace import Workspace
 from warmjoin.streaming.config import Config, create_config
 from warmjoin.streaming.runner import run_batches
 
 
-def feed_events(lines: DataFrame, config: Config, interval: str | None = None) -> StreamingQuery:
+def feed_events(
+    lines: DataFrame, event_log: Log | Topic, bad_lines: Log, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Append each line to the event log if it fits the event schema, else to ``bad_lines``."""
-    event_log, bad_lines = config.log("events"), config.log("bad_lines")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         good, bad = quarantine(materialize(decode_records(batch, "line", EVENT_FIELDS)))
         events = good.select(F.col("line_id").alias("event_id"), "ts", *EVENT_FIELDS)
         side_by_side(
-            config.spark,
+            batch.sparkSession,
             partial(event_log.append, events, batch_id),
             partial(bad_lines.append, bad.drop(*EVENT_FIELDS), batch_id),
         )
 
-    return run_batches(lines, step, f"{config.state_folder('feed')}/checkpoint", interval)
+    return run_batches(lines, step, checkpoint, interval)
 
 
 def run_feed(spark: SparkSession, config_file: str, interval: str | None = None) -> StreamingQuery:
     """Run the feed job on the logs that a configuration file names."""
     config = Config(spark, config_file)
-    return feed_events(config.read_stream("lines"), config, interval)
+    lines, checkpoint = config.read_stream("lines"), f"{config.state_folder('feed')}/checkpoint"
+    return feed_events(lines, config.log("events"), config.log("bad_lines"), checkpoint, interval)
 
 
 def ingest_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,7 +46,7 @@ def ingest_events(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Every line ends up in the log or in the quarantine, once, however often the job is restarted.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    in_avro = {"events": {"path": "events", "format": "avro"}}
-    config = Config(spark, create_config(spark, ws.out_dir, logs=in_avro))
-    feed_events(ws.read_stream("event_lines"), config)
-    return config.log("events").read().withColumnRenamed("event_id", "line_id")
+    logs = {"lines": {"inbox": ws.input_path("event_lines")}, "events": {"path": "events", "format": "avro"}}
+    config_file = create_config(spark, ws.out_dir, logs=logs)
+    run_feed(spark, config_file)
+    return Config(spark, config_file).log("events").read().withColumnRenamed("event_id", "line_id")

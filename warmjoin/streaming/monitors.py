@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from warmjoin import geocoding, schemas
+from warmjoin import geocoding
 from warmjoin.functions.times import hour_of
 from warmjoin.operators.skew import fetch
 from warmjoin.schemas import ADDRESS
 from warmjoin.sources.store import Table
 from warmjoin.sources.workspace import Workspace
-from warmjoin.streaming.replay import DEFAULT_BATCHES, replay
 from warmjoin.streaming.runner import consume, run_batches
 
 HOURS = "hour_start TIMESTAMP_NTZ, hits BIGINT, misses BIGINT, invalid BIGINT, hit_ratio DOUBLE"
@@ -35,9 +34,10 @@ def count_hits(
         # Counting first leaves a hot address one row per hour in the join.
         counts = fetch(batch.groupBy(ADDRESS, hour_of("ts").alias("hour_start")).count(), cached, ADDRESS)
         kind = F.when(F.col(ADDRESS).isNull(), "invalid").otherwise(F.coalesce("kind", F.lit("misses")))
-        added = counts.select("hour_start", *[F.when(kind == k, F.col("count")).otherwise(0).alias(k) for k in kinds])
+        by_kind = [F.when(kind == name, F.col("count")).otherwise(0).alias(name) for name in kinds]
+        added = counts.select("hour_start", *by_kind)
         earlier = hours.read(batch_id - 1).select(added.columns)
-        totals = added.union(earlier).groupBy("hour_start").agg(*[F.sum(k).alias(k) for k in kinds])
+        totals = added.union(earlier).groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in kinds])
         hit_ratio = F.try_divide("hits", F.col("hits") + F.col("misses"))
         hours.write(totals.withColumn("hit_ratio", hit_ratio), batch_id)
         hours.retire(below=batch_id - 1)
@@ -52,34 +52,34 @@ def track_hot_addresses(
 
     The state is a fixed number of frequent-items sketches, however many addresses there are.
     """
-    addressed = events.where(F.col(ADDRESS).isNotNull())
+    addressed, counters = events.where(F.col(ADDRESS).isNotNull()), F.lit(_TRACKED_ADDRESSES)
     sketches = addressed.groupBy((F.spark_partition_id() % _SKETCHES).alias("lane")).agg(
-        F.call_function("approx_top_k_accumulate", F.col(ADDRESS), F.lit(_TRACKED_ADDRESSES)).alias("sketch"),
+        F.call_function("approx_top_k_accumulate", F.col(ADDRESS), counters).alias("sketch"),
         F.count("*").alias("events"),
     )
 
     def step(lanes: DataFrame, batch_id: int) -> None:
         if report.has(batch_id):
             consume(lanes)
-        combined = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_TRACKED_ADDRESSES))
+        combined = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
         # Grouping by a constant gives no row, and so no empty sketch, before the first address.
         merged = lanes.groupBy(F.lit("all")).agg(combined.alias("sketch"), F.sum("events").alias("events"))
         top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / min_share)))
         hot = merged.select("events", F.inline(top)).where(F.col("count") >= F.col("events") * min_share)
-        report.write(hot.select(F.col("item").alias(ADDRESS), F.col("count").alias("approx_events")), batch_id)
+        report.write(hot.select("item", "count").toDF(ADDRESS, "approx_events"), batch_id)
         report.retire(below=batch_id - 1)
 
     return run_batches(sketches, step, checkpoint, interval, "complete")
 
 
-def stream_hit_ratio(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
-    """Stream the events past a fixed cache, and return the stored table of hourly hit ratios."""
+def stream_hit_ratio(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the events past a fixed cache, and return the stored table of hourly hit ratios.
+
+    The files are followed as they arrive, and a late event is added to its own hour.
+    """
     ws = Workspace(spark, data_dir, out_dir)
-    source, hours = ws.log("events", schemas.EVENTS), ws.table("hours", HOURS)
-    for _ in replay({source: ws.read("address_events")}, "event_id", batches):
-        count_hits(source.read_stream(), geocoding.cache_entries(ws), hours, ws.path("checkpoint"))
+    hours = ws.table("hours", HOURS)
+    count_hits(ws.read_stream("address_events"), geocoding.cache_entries(ws), hours, ws.path("checkpoint"))
     return hours.read()
 
 

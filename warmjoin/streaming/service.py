@@ -15,13 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from warmjoin import schemas
 from warmjoin.functions.coordinates import is_complete
 from warmjoin.operators.changelog import DELETED
-from warmjoin.operators.enrichment import CACHE, LOOKUP, OUTCOME, PENDING, enriched_only
+from warmjoin.operators.enrichment import CACHE, LOOKUP, enriched_only
 from warmjoin.operators.parking import MISSED, Exchange, Shape, last_parked
 from warmjoin.operators.probe import to_pending
 from warmjoin.operators.records import encode_requests
+from warmjoin.operators.sizes import reusable
 from warmjoin.operators.skew import join_by_key
+from warmjoin.sources.inbox import Inbox
 from warmjoin.sources.keyed_table import KeyedTable
-from warmjoin.sources.scratch import materialize
 from warmjoin.sources.store import Log, side_by_side
 from warmjoin.sources.topics import Topic
 from warmjoin.streaming.config import Config
@@ -43,6 +44,11 @@ class Decision(NamedTuple):
     requesting: DataFrame
 
 
+def _enriched_in(exchange: Exchange) -> DataFrame:
+    """The batch's own events that hit the cache or are answered within the batch."""
+    return enriched_only(exchange.outcomes()).drop("emitted_ts")
+
+
 class KeepAll:
     """Every miss waits, and its key is requested once. No event is lost or enriched twice."""
 
@@ -50,13 +56,15 @@ class KeepAll:
         self.shape = shape
         self.parked = ParkedEvents(spark, path, event_schema, shape)
 
-    def decide(self, exchange: Exchange, outcomes: DataFrame, misses: DataFrame, batch_id: int) -> Decision:
-        key = self.shape.key
-        released = self.parked.released_by(exchange.first_answers(), batch_id)
+    def decide(self, exchange: Exchange, misses: DataFrame, batch_id: int) -> Decision:
+        """Release all that wait for an answered key, and park the other misses."""
+        key, answers = self.shape.key, exchange.first_answers()
+        released = self.parked.released_by(answers, batch_id)
+        unanswered = join_by_key(misses, answers.select(key), key, "left_anti")
         earliest = misses.groupBy(key).agg(F.min(F.struct("ts", self.shape.event_id)).alias("miss"))
         return Decision(
-            emitted=enriched_only(outcomes).unionByName(released),
-            parked_changes=self.parked.turnover(outcomes.where(F.col(OUTCOME) == PENDING), released),
+            emitted=_enriched_in(exchange).unionByName(released),
+            parked_changes=self.parked.turnover(unanswered, released),
             requesting=earliest.join(exchange.newly_missed(), key, "left_semi").select(key, "miss.*"),
         )
 
@@ -71,13 +79,14 @@ class KeepLatest:
         self.shape = shape
         self.parked = KeyedTable(spark, path, event_schema, [shape.key])
 
-    def decide(self, exchange: Exchange, outcomes: DataFrame, misses: DataFrame, batch_id: int) -> Decision:
+    def decide(self, exchange: Exchange, misses: DataFrame, batch_id: int) -> Decision:
+        """Emit each key's last miss once per answer, and leave it parked."""
         key, values = self.shape.key, self.shape.values
-        latest = last_parked(misses, self.shape)
+        latest = reusable(last_parked(misses, self.shape))
         earlier = self.parked.read_matching(exchange.cache_updates().select(key), before=batch_id)
         parked = latest.unionByName(earlier.join(latest, key, "left_anti"))
         released = join_by_key(exchange.accepted.select(key, *values), parked, key, "inner")
-        hits = enriched_only(outcomes).where(F.col("via") == CACHE)
+        hits = _enriched_in(exchange).where(F.col("via") == CACHE)
         return Decision(
             emitted=hits.unionByName(released.withColumn("via", F.lit(LOOKUP))),
             parked_changes=latest,
@@ -100,6 +109,7 @@ class ServiceLogs:
 
     @classmethod
     def from_config(cls, config: Config) -> "ServiceLogs":
+        """The logs of these names in a configuration."""
         return cls(**{field.name: config.log(field.name) for field in fields(cls)})
 
 
@@ -133,6 +143,7 @@ class EnrichmentService:
 
     @classmethod
     def from_config(cls, config: Config) -> "EnrichmentService":
+        """The service for address events that a configuration describes."""
         rule = config.section("service").get("rule", KEEP_ALL)
         return cls(config.spark, config.state_folder("service"), ServiceLogs.from_config(config), rule)
 
@@ -162,23 +173,24 @@ class EnrichmentService:
 
     def process(self, events: DataFrame, responses: DataFrame, batch_id: int) -> None:
         """Apply one batch of events and responses."""
-        key, logs = self.shape.key, self.logs
+        key, event_id, logs = self.shape.key, self.shape.event_id, self.logs
         exchange = Exchange(events, responses, partial(self.keys.read_matching, before=batch_id), self.shape)
-        outcomes = materialize(exchange.outcomes().drop("emitted_ts"))
-        misses = outcomes.where(F.col(OUTCOME).isin(LOOKUP, PENDING)).select(events.columns)
-        decision = self.rule.decide(exchange, outcomes, misses, batch_id)
-
-        writes = [
-            (self.keys.merge, exchange.changed_keys()),
-            (self.rule.parked.merge, decision.parked_changes),
-            (logs.enriched.append, decision.emitted),
-            (logs.pending.append, to_pending(misses, self.value_schema)),
-            (logs.cache_changes.append, exchange.accepted.withColumn(DELETED, F.lit(False))),
-            (logs.bad_events.append, events.where(F.col(key).isNull())),
-        ]
-        side_by_side(self.spark, *[partial(write, rows, batch_id) for write, rows in writes])
-        # Requests go out last, so no answer can come before its event is parked.
-        logs.requests.append(encode_requests(decision.requesting, key, self.shape.event_id), batch_id)
+        pending, *_ = side_by_side(
+            self.spark,
+            lambda: logs.pending.append(to_pending(exchange.misses(), self.value_schema), batch_id),
+            lambda: logs.bad_events.append(events.where(F.col(key).isNull()), batch_id),
+            lambda: logs.cache_changes.append(exchange.accepted.withColumn(DELETED, F.lit(False)), batch_id),
+            lambda: self.keys.merge(exchange.changed_keys(), batch_id),
+        )
+        # No answer can overtake its event: requests go out only once the misses are in the pending
+        # log, and answers are read by a later batch, which starts when this one is complete.
+        decision = self.rule.decide(exchange, pending.select(events.columns), batch_id)
+        side_by_side(
+            self.spark,
+            lambda: logs.enriched.append(decision.emitted, batch_id),
+            lambda: self.rule.parked.merge(decision.parked_changes, batch_id),
+            lambda: logs.requests.append(encode_requests(decision.requesting, key, event_id), batch_id),
+        )
 
 
 def run_service(spark: SparkSession, config_file: str, interval: str | None = None) -> StreamingQuery:
@@ -186,6 +198,5 @@ def run_service(spark: SparkSession, config_file: str, interval: str | None = No
     config = Config(spark, config_file)
     service = EnrichmentService.from_config(config)
     if starting_cache := config.section("service").get("starting_cache"):
-        reader = spark.read.schema(schemas.TABLES["cache_snapshot"])
-        service.load_cache(reader.parquet(config.locate(starting_cache)))
+        service.load_cache(Inbox(spark, config.locate(starting_cache), schemas.CACHE_SNAPSHOT).read())
     return service.run(config.read_stream("events"), config.read_stream("responses"), interval)

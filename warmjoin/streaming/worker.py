@@ -13,8 +13,10 @@ from warmjoin.operators.enrichment import EVENT_COUNT, to_requests
 from warmjoin.operators.external import CallPolicy, client_resolver
 from warmjoin.operators.lookup import Resolver, gazetteer_resolver, split_failures, to_responses
 from warmjoin.operators.records import decode_requests, quarantine
+from warmjoin.operators.sizes import reusable
 from warmjoin.operators.skew import join_by_key
 from warmjoin.schemas import ADDRESS, COORDINATES, GAZETTEER
+from warmjoin.sources.inbox import Inbox
 from warmjoin.sources.store import Log, side_by_side
 from warmjoin.sources.topics import Topic
 from warmjoin.streaming.config import Config
@@ -37,6 +39,7 @@ class WorkerLogs:
 
     @classmethod
     def from_config(cls, config: Config) -> "WorkerLogs":
+        """The logs of these names in a configuration."""
         return cls(**{field.name: config.log(field.name) for field in fields(cls)})
 
 
@@ -66,7 +69,7 @@ class LookupWorker:
         readable, unreadable = quarantine(decode_requests(requests))
         answers = self.answers.append(self.resolver(to_requests(readable, ADDRESS)), batch_id)
         results = join_by_key(readable.drop("frame"), answers, ADDRESS, "inner", EVENT_COUNT)
-        answered, failed = split_failures(results)
+        answered, failed = split_failures(reusable(results))
         responses = to_responses(answered.withColumn("ts", F.col("ts") + F.lit(_RESPONSE_DELAY)), "seq")
         side_by_side(
             self.spark,
@@ -81,8 +84,7 @@ def configured_resolver(config: Config) -> Resolver:
     """The gazetteer if the file names one, else the geocoding client."""
     settings = config.section("worker")
     if "gazetteer" in settings:
-        path = config.locate(settings["gazetteer"])
-        return gazetteer_resolver(config.spark.read.schema(GAZETTEER).parquet(path))
+        return gazetteer_resolver(Inbox(config.spark, config.locate(settings["gazetteer"]), GAZETTEER).read())
     factory = partial(resolve_name(settings.get("client", DEFAULT_CLIENT)), **config.section("client"))
     return client_resolver(factory, CallPolicy(**config.section("calls")))
 
