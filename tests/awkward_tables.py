@@ -16,21 +16,31 @@ ADDRESSES = [
     " ",
     "null",
     "heißer  weg 1,\t11111 ALTDORF ",
-    "Heißer Weg 1, 11111 Altdorf",
+    "Heißer\xa0Weg 1, 11111 Altdorf",
     "Heiser Weg 1, 11111 Altdorf",
     "Mühlgasse 2, 22222 Neudorf",
-    "Mühlgasse 2, 22222 Neudorf",
+    "Mu\u0308hlgasse 2, 22222 Neudorf",
     "MÜHLGASSE 2,\x0b22222\nNEUDORF",
     "Mühlgasse 2, 22222 Neudorf,Germany",
     "📍 Treffpunkt 3",
     "📌 Treffpunkt 3",
     "Am Hang 4 " + "hinten links " * 30,
-    *(f"{street}weg {number}, 33333 Oberdorf" for street in ("Ahorn", "Ahron", "Birken") for number in range(9)),
+    *(f"{tree}weg {house}, 33333 Oberdorf" for tree in ("Ahorn", "Ahron", "Birken") for house in range(9)),
 ]
 
-POINTS = [(50.0, 10.0), (50.0, 10.0005), (50.5, 10.0), (0.0, 0.0), (-0.0, 7.0), (0.0, 7.0), (91.0, 5.0), (-90.0, 180.0)]
+POINTS = [
+    (50.0, 10.0),
+    (50.0, 10.0005),
+    (50.5, 10.0),
+    (0.0, 0.0),
+    (-0.0, 7.0),
+    (0.0, 7.0),
+    (91.0, 5.0),
+    (-90.0, 180.0),
+]
 INCOMPLETE_POINTS = [(None, 10.0), (50.0, None), (None, None)]
-NUMBER_TEXTS = [None, "", " 50.5 ", "+5e1", "-0", "90", "90.0001", "50,5", "50.", ".5", "1e999", "NaN", "5d", "7\n", "٥"]
+NEAR_NUMBERS = ["50,5", "50.", ".5", "1e999", "NaN", "5d", "7\n", "٥"]
+NUMBER_TEXTS = [None, "", " 50.5 ", "+5e1", "-0", "90", "90.0001", *NEAR_NUMBERS]
 
 ODD_LINES = [
     None,
@@ -96,7 +106,8 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
 
     def moment():
         day = datetime(2024, 4, pick([1, 1, 2, 4, 7, 8, 15, 21, 24, 26, 30]))
-        return day + timedelta(minutes=pick([0, 0, 5, 10, 15, 20, 60, 70, 120]), microseconds=pick([0, 0, 0, 1]))
+        minutes = pick([0, 0, 5, 10, 15, 20, 60, 70, 120])
+        return day + timedelta(minutes=minutes, microseconds=pick([0, 0, 0, 1]))
 
     def log(count, row):
         return [(position, moment(), *row()) for position in rng.sample(range(2**33, 2**33 + 5000), count)]
@@ -116,10 +127,13 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
 
     def call():
         error = pick([None, None, None, "timeout", "timeout", "denied", ""])
-        return address() + pick([",Germany", ",Germany", ""]), error, maybe([candidate() for _ in range(pick([0, 1, 2]))])
+        query = address() + pick([",Germany", ",Germany", ""])
+        return query, error, maybe([candidate() for _ in range(pick([0, 1, 2]))])
 
     def line():
-        return (pick(ODD_LINES) if rng.random() < 0.6 else f'{{"address": "{address()}", "eventtype": "fire"}}',)
+        if rng.random() < 0.6:
+            return (pick(ODD_LINES),)
+        return (f'{{"address": "{address()}", "eventtype": "fire"}}',)
 
     written = [datetime(2024, 3, 2), datetime(2024, 3, 25), datetime(2024, 1, 1), datetime(2024, 4, 8)]
     imports = [(row_id, maybe(address()), pick(NUMBER_TEXTS), pick(NUMBER_TEXTS)) for row_id in range(300)]
@@ -141,7 +155,10 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
         "cache_imports": imports + imports[:40],
         "gazetteer": gazetteer + gazetteer[::3],
         "provider_calls": log(250, call),
-        "customer": [(key, maybe(f"Customer {key}"), pick(["A", None])) for key in range(10)] + [(10, None, None)],
+        "customer": [
+            *((key, maybe(f"Customer {key}"), pick(["A", None])) for key in range(10)),
+            (10, None, None),
+        ],
         "orders": [(key, maybe(pick([0, rng.randrange(14)])), maybe(1.5), pick(years)) for key in range(60)],
         "lineitem": items,
     }

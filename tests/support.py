@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -9,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from warmjoin import schemas
@@ -51,11 +53,24 @@ def frame(spark, rows, schema: str):
     return spark.createDataFrame(_arrow_table(rows, schema), schema)
 
 
+def stored_frame(spark, folder: Path, rows, schema: str, files: int = 8):
+    """A DataFrame of tuples that is read from several Parquet files, as a real input is."""
+    folder.mkdir(exist_ok=True)
+    for number in range(files):
+        deliver(folder / f"{number}.parquet", rows[number::files], schema)
+    return spark.read.schema(schema).parquet(str(folder))
+
+
+def deliver(file: Path, rows, schema: str) -> None:
+    """Write tuples as one Parquet file."""
+    pq.write_table(_arrow_table(rows, schema), file)
+
+
 def write_tables(folder: Path, **rows) -> str:
     """Write all input tables from tuples. Those not given are empty."""
     folder.mkdir(exist_ok=True)
     for name, schema in schemas.TABLES.items():
-        pq.write_table(_arrow_table(rows.get(name, []), schema), folder / f"{name}.parquet")
+        deliver(folder / f"{name}.parquet", rows.get(name, []), schema)
     return str(folder)
 
 
@@ -79,30 +94,59 @@ def bag(rows) -> Counter:
 
 
 def assert_matches_sql(result, tables: str, job: str) -> None:
+    """Hold a result to the job's reference SQL, in column names and rows."""
     columns, rows = run_sql(tables, REFERENCE_SQL[job])
     assert result.columns == columns
     assert bag(result) == bag(rows)
 
 
 def plan_of(rows) -> str:
+    """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task_share(rows) -> float:
+    """The share of the rows that the busiest task of the last stage puts out."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(tasks.values()) / tasks.total()
+
+
 @contextmanager
-def crash_before(path_suffix: str):
-    """Expect the block to die just before a folder whose name ends like this would appear."""
-    publish = OwnFolder.publish
+def running_ahead(request, check):
+    """Futures of ``check(job)`` for each job that the calling module's selected tests name.
+
+    A job on small tables mostly waits for Spark's planner, so several are run at a time.
+    """
+    tests = (item for item in request.session.items if item.module is request.module)
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {job: pool.submit(check, job) for job in jobs}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def crashes_before(*path_suffixes: str):
+    """Die once just before each folder whose path ends like this would appear."""
+    publish, armed = OwnFolder.publish, dict.fromkeys(path_suffixes, True)
 
     def publish_or_crash(folder, target):
-        if target.endswith(path_suffix):
+        if any(target.endswith(suffix) and armed.pop(suffix, False) for suffix in path_suffixes):
             raise OSError("crash injected by the test")
         publish(folder, target)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="crash injected"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(OwnFolder, "publish", publish_or_crash)
         yield
 
 
+def raises_injected_crash():
+    """Expect the block to die of :func:`crashes_before`."""
+    return pytest.raises(Exception, match="crash injected")
+
+
 def request_frame(text: str | bytes) -> bytes:
     """A request frame, encoded without the library."""
     body = text.encode() if isinstance(text, str) else text

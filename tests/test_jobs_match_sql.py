@@ -2,24 +2,28 @@
 
 import pytest
 
-from tests.support import REFERENCE_SQL, assert_matches_sql, settings
+from tests.support import LARGE_INPUT_PLANS, REFERENCE_SQL, assert_matches_sql, running_ahead, settings
 from warmjoin.catalog import JOBS
 
-each_job = pytest.mark.parametrize("job", sorted(REFERENCE_SQL))
+SETTINGS_BY_TABLES = {
+    "sample_tables": {},
+    # Clocks in this zone skipped the first hour of 26 April 2024, which the tables use.
+    "awkward_tables": {**LARGE_INPUT_PLANS, "spark.sql.session.timeZone": "Africa/Cairo"},
+    "empty_tables": {},
+}
 
 
-@each_job
-def test_on_sample_tables(spark, sample_tables, job):
-    assert_matches_sql(JOBS[job](spark, sample_tables), sample_tables, job)
+@pytest.fixture(scope="module", params=SETTINGS_BY_TABLES)
+def comparisons(request, spark):
+    tables = request.getfixturevalue(request.param)
 
+    def compare(job):
+        assert_matches_sql(JOBS[job](spark, tables), tables, job)
 
-@each_job
-def test_on_awkward_tables_with_large_input_plans(spark, awkward_tables, large_input_plans, job):
-    # Clocks in this zone skipped the first hour of 26 April 2024, which the tables use.
-    with settings(spark, {"spark.sql.session.timeZone": "Africa/Cairo"}):
-        assert_matches_sql(JOBS[job](spark, awkward_tables), awkward_tables, job)
+    with settings(spark, SETTINGS_BY_TABLES[request.param]), running_ahead(request, compare) as futures:
+        yield futures
 
 
-@each_job
-def test_on_empty_tables(spark, empty_tables, job):
-    assert_matches_sql(JOBS[job](spark, empty_tables), empty_tables, job)
+@pytest.mark.parametrize("job", sorted(REFERENCE_SQL))
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()

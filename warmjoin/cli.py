@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
@@ -14,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from warmjoin.catalog import JOBS
 from warmjoin.session import build_session
 from warmjoin.sources.scratch import scratch_scope
+from warmjoin.streaming.config import read_log
 from warmjoin.streaming.deployments import live_system
 from warmjoin.streaming.feed import run_feed
 from warmjoin.streaming.service import run_service
 from warmjoin.streaming.worker import run_worker
 
 _PARTS = {"feed": run_feed, "service": run_service, "worker": run_worker}
+_ONE_OFF = {"show": read_log, **JOBS}
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -54,10 +57,17 @@ def _add_command(commands: Any, name: str, function: Callable) -> argparse.Argum
     return commands.add_parser(name, help=summary, description=text, formatter_class=formatter)
 
 
+def _add_config_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--config", dest="config_file", required=True, help="the TOML configuration")
+
+
 def _add_job(commands: Any, name: str, job: Callable) -> None:
     command = _add_command(commands, name, job)
     parameters = inspect.signature(job).parameters
-    command.add_argument("--data", dest="data_dir", required=True, help="folder of the input tables")
+    if "data_dir" in parameters:
+        command.add_argument("--data", dest="data_dir", required=True, help="folder of the input tables")
+    else:
+        _add_config_option(command)
     if "out_dir" in parameters:
         command.add_argument("--out", dest="out_dir", required=True, help="folder for the job's outputs")
     command.add_argument("--save", help="new folder for the result as Parquet; else its first rows are shown")
@@ -76,16 +86,17 @@ def _add_job(commands: Any, name: str, job: Callable) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The parser. A job's options are the keyword arguments of its function."""
     parser = argparse.ArgumentParser(prog="warmjoin", description=__doc__)
+    parser.add_argument("--verbose", action="store_true", help="log the row count of every stored output")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, part in {**_PARTS, "live": live_system}.items():
         command = _add_command(commands, name, part)
-        command.add_argument("--config", dest="config_file", required=True, help="the TOML configuration")
+        _add_config_option(command)
         command.add_argument(
             "--interval",
             required=part is live_system,
             help='keep running, with a batch this often ("10 seconds"); else stop once all is read',
         )
-    for name, job in JOBS.items():
+    for name, job in _ONE_OFF.items():
         _add_job(commands, name, job)
     return parser
 
@@ -103,6 +114,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
+    if options.pop("verbose"):
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("warmjoin").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     if command == "live":
         with live_system(spark, **options):
@@ -110,4 +124,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif command in _PARTS:
         _PARTS[command](spark, **options).awaitTermination()
     else:
-        _run_job(spark, JOBS[command], **options)
+        _run_job(spark, _ONE_OFF[command], **options)

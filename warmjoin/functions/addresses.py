@@ -30,6 +30,12 @@ def town(simplified: str) -> Column:
     return F.regexp_substr(simplified, F.lit(r"(?<!\p{L})\p{L}++(?=(, ?germany)*+$)"))
 
 
+def letter_triples(simplified: str) -> Column:
+    """The distinct runs of three letters, where the edge of a word counts as a letter."""
+    padded = F.concat(F.lit(" "), simplified)
+    return F.array_distinct(F.regexp_extract_all(padded, F.lit(r"(?=([\p{L} ]\p{L}[\p{L} ,]))")))
+
+
 def outline(address: Column | str) -> Column:
     """The text with each run of words as ``a`` and each number as ``9``: ``a9, 9 a``."""
     worded = F.regexp_replace(address, r"[\p{L}\p{M}][\p{L}\p{M} ]*", "a")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warmjoin.functions.coordinates import is_complete
+from warmjoin.functions.times import day_of
 from warmjoin.operators.changelog import usable_changes
-from warmjoin.operators.enrichment import answer_requests, to_requests
+from warmjoin.operators.enrichment import Enrichment, answer_requests, enrich, to_requests
 from warmjoin.operators.lookup import Resolver, gazetteer_resolver
 from warmjoin.operators.skew import fetch
 from warmjoin.schemas import ADDRESS, COORDINATES
@@ -27,6 +28,11 @@ def addressed_events(ws: Workspace) -> DataFrame:
     return ws.read("address_events").where(F.col(ADDRESS).isNotNull())
 
 
+def daily_visits(ws: Workspace) -> DataFrame:
+    """The ``count`` of events for each address and ``event_day``."""
+    return addressed_events(ws).groupBy(ADDRESS, day_of("ts").alias("event_day")).count()
+
+
 def complete_responses(ws: Workspace) -> DataFrame:
     """The responses that carry both coordinates."""
     return ws.read("lookup_responses").where(is_complete())
@@ -46,3 +52,8 @@ def resolver(ws: Workspace) -> Resolver:
 def answer(ws: Workspace, addresses: DataFrame) -> DataFrame:
     """Coordinates and ``outcome`` for distinct addresses, from the cache or else the gazetteer."""
     return answer_requests(addresses, cache_entries(ws), resolver(ws), ADDRESS, COORDINATES)
+
+
+def locate(ws: Workspace, events: DataFrame) -> Enrichment:
+    """One round that gives events their coordinates, from the cache or else the gazetteer."""
+    return enrich(events, cache_entries(ws), resolver(ws), ADDRESS, COORDINATES)

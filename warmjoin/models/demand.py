@@ -27,7 +27,8 @@ def forecast_lookup_demand(
     of the recent working days or weekend days, which a single storm does not move. Returns each
     hour with its true ``requests`` and the ``forecast``.
     """
-    counts = Workspace(spark, data_dir).read("lookup_requests").groupBy(hour_of("ts").alias("hour_start")).count()
+    requests = Workspace(spark, data_dir).read("lookup_requests")
+    counts = requests.groupBy(hour_of("ts").alias("hour_start")).count()
     first_hour = instant(datetime.combine(train_from, time.min))
     calendar = spark.range(24 * ((forecast_from - train_from).days + horizon_days), numPartitions=1)
     hours = materialize(
@@ -51,6 +52,7 @@ def forecast_lookup_demand(
     shares = past.select(near, F.try_divide("requests", "volume").alias("share"))
     profile = shares.groupBy("hour").agg(F.avg("share").alias("share"))
 
-    future = hours.where(F.col("day") >= forecast_from).join(volumes, "is_weekend", "left").join(profile, "hour", "left")
+    future = hours.where(F.col("day") >= forecast_from)
+    future = future.join(volumes, "is_weekend", "left").join(profile, "hour", "left")
     forecast = F.coalesce(F.col("volume") * F.col("share"), F.lit(0.0))
     return future.select("hour_start", "requests", forecast.alias("forecast"))

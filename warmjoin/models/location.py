@@ -19,8 +19,8 @@ _MEDIAN_ACCURACY = 1000
 def _areas(plain: str) -> Column:
     """The areas that an address names, narrowest first; null where a part is missing."""
     street, postcode, town = addresses.street(plain), addresses.postcode(plain), addresses.town(plain)
-    separator = F.lit("|")
-    return F.array(F.concat(street, separator, postcode), F.concat(street, separator, town), postcode, town, F.lit("*"))
+    streets = [F.concat(street, F.lit("|"), district) for district in (postcode, town)]
+    return F.array(*streets, postcode, town, F.lit("*"))
 
 
 def _by_area(rows: DataFrame) -> DataFrame:

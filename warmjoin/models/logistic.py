@@ -45,5 +45,6 @@ class Logistic:
 
     @classmethod
     def from_frame(cls, stored: DataFrame) -> "Logistic":
+        """The model that :meth:`to_frame` stored."""
         terms = stored.first().asDict()
         return cls(terms.pop("intercept"), terms)

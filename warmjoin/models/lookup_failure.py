@@ -39,8 +39,8 @@ class FailureModel:
         counts_table, weights_table = _tables(spark, folder)
         version = counts_table.next_number()
         traits = _traits(examples)
-        counts = traits.groupBy("trait").agg(F.count_if(~F.col(LABEL)).alias("found"), F.count_if(LABEL).alias("failed"))
-        counts = counts_table.write(counts, version)
+        record = F.count_if(~F.col(LABEL)).alias("found"), F.count_if(LABEL).alias("failed")
+        counts = counts_table.write(traits.groupBy("trait").agg(*record), version)
 
         # Each example is described by the record of the others only, as a new text will be.
         failure = F.col(LABEL).cast("int")
@@ -71,10 +71,11 @@ def _tables(spark: SparkSession, folder: str) -> tuple[Table, Table]:
 
 def _traits(texts: DataFrame) -> DataFrame:
     """One row per text and trait, with the trait's ``kind`` as an index into ``_KINDS``."""
-    parts = texts.withColumn("plain", addresses.simplify(QUERY)).withColumn("street", addresses.street("plain"))
-    whole = F.array("street", F.concat_ws(" ", "street", addresses.postcode("plain")), addresses.outline(QUERY))
-    triples = F.array_distinct(F.regexp_extract_all(F.concat(F.lit(" "), "plain"), F.lit(r"(?=([\p{L} ]\p{L}[\p{L} ,]))")))
-    listed = parts.select(*texts.columns, F.posexplode(F.concat(whole, triples)).alias("index", "value"))
+    parts = texts.withColumn("plain", addresses.simplify(QUERY))
+    parts = parts.withColumn("street", addresses.street("plain"))
+    place = F.concat_ws(" ", "street", addresses.postcode("plain"))
+    traits = F.concat(F.array("street", place, addresses.outline(QUERY)), addresses.letter_triples("plain"))
+    listed = parts.select(*texts.columns, F.posexplode(traits).alias("index", "value"))
     kind = F.least("index", F.lit(len(_KINDS) - 1))
     return listed.select(*texts.columns, kind.alias("kind"), F.xxhash64(kind, "value").alias("trait"))
 
@@ -92,7 +93,11 @@ def _features(records: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def predict_lookup_failure(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, train_until: datetime = datetime(2024, 4, 21)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    train_until: datetime = datetime(2024, 4, 21),
 ) -> DataFrame:
     """Learn from the replies before ``train_until`` which texts are not found; score the later ones.
 

@@ -31,8 +31,8 @@ def predict_address_reuse(
     activity = materialize(events.groupBy(ADDRESS, day).count())
 
     examples = materialize(_profiles(activity.where(F.col("day") < 0), -horizon_days, horizon_days))
-    probability = Logistic.fit(examples, _FEATURES, "reused").probability()
-    return _profiles(activity, 0, horizon_days).select(ADDRESS, "past_events", "reused", probability.alias("probability"))
+    probability = Logistic.fit(examples, _FEATURES, "reused").probability().alias("probability")
+    return _profiles(activity, 0, horizon_days).select(ADDRESS, "past_events", "reused", probability)
 
 
 def _profiles(activity: DataFrame, today: int, horizon_days: int) -> DataFrame:

@@ -3,6 +3,7 @@
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,8 @@ class CallPolicy:
     def __post_init__(self):
         if self.callers < 1 or (self.calls_per_second is not None and self.calls_per_second <= 0):
             raise ValueError("callers and calls_per_second must be positive")
+        if self.retries < 0:
+            raise ValueError("retries must not be negative")
 
 
 class PacedClient:
@@ -59,13 +62,14 @@ class PacedClient:
         self._next_call = clock.monotonic() + self._gap_s
 
     def __call__(self, query: str) -> Sequence[Sequence]:
-        for attempt in range(self._policy.retries):
+        for attempt in count():
             try:
                 return self._call(query)
             except Throttled as throttled:
                 pause = max(throttled.retry_after_s, self._policy.backoff_s * 2**attempt)
                 self._next_call = max(self._next_call, self._clock.monotonic() + pause)
-        return self._call(query)
+                if attempt == self._policy.retries:
+                    raise
 
     def _call(self, query: str) -> Sequence[Sequence]:
         if (wait := self._next_call - self._clock.monotonic()) > 0:

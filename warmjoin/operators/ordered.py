@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from warmjoin.operators import skew
-from warmjoin.operators.sizes import shuffle_partitions
+from warmjoin.operators.sizes import task_count
 from warmjoin.sources.scratch import materialize
 
-MAX_RANGES = 65_536
-_RANGES_PER_PARTITION = 4
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
+_KEY_HASH = "_key_hash"
 _RANGE = "_range"
 _CARRIED = "_carried"
 _POSITION = "_position"
@@ -40,39 +40,29 @@ def running(
     the rows of a key apart. Without a key, all rows form one sequence. Large ``rows`` are read
     more than once, so pass a scan or something ``reusable``.
     """
-    keys = [key] if key else []
-    direction = F.desc if descending else F.asc
-    sort = [direction(column) for column in order]
-    earlier = (Window.unboundedPreceding, -1)
-    rows = rows.withColumn(name, value)
+    # Spark compares the first eight bytes of a sort key fastest, and texts often share those.
+    group = [_KEY_HASH, key] if key else [_KEY_HASH]
+    rows = rows.withColumns({name: value, _KEY_HASH: F.xxhash64(key) if key else F.lit(0)})
+    sort = [F.desc(column) if descending else F.asc(column) for column in order]
 
     hot = skew.hot_keys(rows, key) if key else F.lit(True)
     if hot is None:
-        window = Window.partitionBy(*keys).orderBy(*sort).rowsBetween(*earlier)
-        return rows.withColumn(name, aggregate(name).over(window))
-
-    ranges = min(MAX_RANGES, _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    ranged = _cut_into_ranges(rows, [*keys, *order], hot, ranges)
-    if descending:
-        ranged = ranged.withColumn(_RANGE, ranges - 1 - F.col(_RANGE))
-
-    totals = ranged.where(hot & F.col(name).isNotNull()).groupBy(*keys, _RANGE)
-    across = Window.partitionBy(*keys).orderBy(_RANGE)
-    carried = (
-        totals.agg(aggregate(name).alias(name))
-        .select(
-            *keys,
-            aggregate(name).over(across).alias(name),
-            F.sequence(F.col(_RANGE) + 1, F.lead(_RANGE, 1, ranges).over(across)).alias(_RANGE),
-        )
-        .select(*keys, name, F.explode(_RANGE).alias(_RANGE), F.lit(True).alias(_CARRIED))
-    )
-    within = Window.partitionBy(*keys, _RANGE).orderBy(F.desc_nulls_last(_CARRIED), *sort)
+        window = Window.partitionBy(*group).orderBy(*sort).rowsBetween(*_EARLIER_ROWS)
+        return rows.withColumn(name, aggregate(name).over(window)).drop(_KEY_HASH)
+
+    tasks = task_count(rows)
+    ranged = _cut_into_ranges(rows, [_KEY_HASH, *order], hot, tasks)
+    in_order = tasks - 1 - F.col(_RANGE) if descending else F.col(_RANGE)
+    ranged = ranged.withColumn(_RANGE, F.when(hot, in_order).otherwise(F.pmod(_KEY_HASH, tasks).cast("int")))
+    carried = _carry_over(ranged.where(hot), group, name, aggregate, tasks)
+
+    window = Window.partitionBy(*group, _RANGE).orderBy(F.desc_nulls_last(_CARRIED), *sort)
     return (
         ranged.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, aggregate(name).over(within.rowsBetween(*earlier)))
+        .repartitionById(tasks, _RANGE)
+        .withColumn(name, aggregate(name).over(window.rowsBetween(*_EARLIER_ROWS)))
         .where(F.col(_CARRIED).isNull())
-        .drop(_RANGE, _CARRIED)
+        .drop(_KEY_HASH, _RANGE, _CARRIED)
     )
 
 
@@ -104,6 +94,17 @@ def _cut_into_ranges(rows: DataFrame, order: Sequence[str], hot: Column, ranges:
     return rows.drop(_POSITION)
 
 
+def _carry_over(
+    ranged: DataFrame, group: Sequence[str], name: str, aggregate: Callable[[str], Column], ranges: int
+) -> DataFrame:
+    """One opening row per group and range, holding the aggregate over the group's earlier ranges."""
+    totals = ranged.where(F.col(name).isNotNull()).groupBy(*group, _RANGE).agg(aggregate(name).alias(name))
+    across = Window.partitionBy(*group).orderBy(_RANGE)
+    up_to_next_total = F.sequence(F.col(_RANGE) + 1, F.lead(_RANGE, 1, ranges).over(across))
+    so_far = totals.select(*group, aggregate(name).over(across).alias(name), up_to_next_total.alias(_RANGE))
+    return so_far.select(*group, name, F.explode(_RANGE).alias(_RANGE), F.lit(True).alias(_CARRIED))
+
+
 def with_rank(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows 0, 1, 2, ... in ascending ``order``, which must have no ties."""
     counted = running(rows, None, order, name, F.sum, F.lit(1).cast("long"))

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from warmjoin.sources.scratch import materialize
 
+_INPUT_BYTES_PER_TASK = 16 * 2**20
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle may be divided among."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _memory_limit(spark: SparkSession) -> int:
@@ -28,11 +31,21 @@ def fits_in_memory(table: DataFrame, parts: int = 1) -> bool:
     return size <= parts * _memory_limit(table.sparkSession)
 
 
+def _input_sizes(rows: DataFrame) -> list[int]:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size())]
+
+
 def reads_little(rows: DataFrame) -> bool:
     """Whether ``rows`` comes from so little input that no key in it can overload a task."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return max(sizes) <= _memory_limit(rows.sparkSession)
+    return max(_input_sizes(rows)) <= _memory_limit(rows.sparkSession)
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to divide ``rows`` among, in a shuffle that Spark cannot resize by itself."""
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, sum(_input_sizes(rows)) // _INPUT_BYTES_PER_TASK)
+    return min(wanted, shuffle_partitions(spark))
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warmjoin.operators.sizes import fits_in_memory, reads_little, shuffle_partitions
+from warmjoin.functions.keys import shard_of
+from warmjoin.operators.sizes import fits_in_memory, reads_little, shuffle_partitions, task_count
 
 HOT_KEY_ROWS_SETTING = "spark.warmjoin.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# The heaviest keys that are spread. Any further one has under a thousandth of the rows, and goes
-# through the ordinary shuffle like the rest.
-MAX_HOT_KEYS = 1000
+# So many of the heaviest keys are spread, per shuffle partition. Any further key has less than half
+# of a partition's fair share of the rows, and is shuffled whole like the rest.
+_HOT_KEYS_PER_PARTITION = 2
 
 # How often a key at the threshold is expected in the sample that measures the keys.
 _SAMPLE_HITS = 200
@@ -42,7 +43,8 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int | None = None) -> Column |
 
 def _heaviest(counts: DataFrame, key: str, count: str, threshold: float) -> Column | None:
     heavy = counts.where(F.col(count) >= threshold).select(F.xxhash64(key).alias("hash"), count)
-    found = heavy.orderBy(F.desc(count)).limit(MAX_HOT_KEYS).collect()
+    most = _HOT_KEYS_PER_PARTITION * shuffle_partitions(counts.sparkSession)
+    found = heavy.orderBy(F.desc(count)).limit(most).collect()
     return F.xxhash64(key).isin([row["hash"] for row in found]) if found else None
 
 
@@ -64,10 +66,10 @@ def join_by_key(
 ) -> DataFrame:
     """Join arbitrarily skewed ``rows`` to a table with one row, or a few, per key.
 
-    When neither side is small, the rows of hot and null keys are salted across all shuffle
-    partitions, and the table's row for each hot key is copied to every one of them. Measuring
-    the keys takes a pass over ``rows``, unless the table has each key's number of rows in the
-    column ``row_count``. ``how`` is inner, left, left_semi or left_anti.
+    When neither side is small, the rows of hot and null keys are salted across all tasks, and
+    the table's row for each hot key is copied to every one of them. Measuring the keys takes a
+    pass over ``rows``, unless the table has each key's number of rows in the column
+    ``row_count``. ``how`` is inner, left, left_semi or left_anti.
     """
     entries = table.drop(row_count) if row_count else table
     if reads_little(rows) or fits_in_memory(entries):
@@ -76,13 +78,17 @@ def join_by_key(
     spark = rows.sparkSession
     hot = _heaviest(table, key, row_count, hot_key_rows(spark)) if row_count else hot_keys(rows, key)
     spread = F.col(key).isNull() if hot is None else F.col(key).isNull() | hot
-    salts = shuffle_partitions(spark)
+    tasks = task_count(rows.select(key).union(entries.select(key)))
+    home = shard_of(key, tasks)
     # Unlike a random number, the input partition is the same when a lost task is run again;
     # unlike a hash of the row, it also separates identical copies.
-    salted = rows.withColumn(_SALT, F.when(spread, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(spread, salts - 1).otherwise(0)
-    copies = entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    if fits_in_memory(entries, parts=salts):
+    salted = rows.withColumn(_SALT, F.when(spread, F.spark_partition_id() % tasks).otherwise(home))
+    salts = F.when(spread, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(home))
+    copies = entries.withColumn(_SALT, F.explode(salts))
+    if hot is not None:
+        # Hashing would give some tasks several salts of a hot key and others none.
+        salted, copies = salted.repartitionById(tasks, _SALT), copies.repartitionById(tasks, _SALT)
+    if fits_in_memory(entries, parts=tasks):
         # Hashing each partition of the table saves sorting the rows.
         copies = copies.hint("shuffle_hash")
     return salted.join(copies, [key, _SALT], how).drop(_SALT)

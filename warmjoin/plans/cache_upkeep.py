@@ -65,7 +65,7 @@ def refresh_cache(
     entries = table.read()
 
     is_fresh = is_complete() & (F.col("ts") > instant(as_of - max_age))
-    due = entries.where(~is_fresh).select(ADDRESS, F.col("lat").alias("old_lat"), F.col("lng").alias("old_lng"))
+    due = entries.where(~is_fresh).select(ADDRESS, *COORDINATES).toDF(ADDRESS, "old_lat", "old_lng")
     unchanged = (F.col("lat") == F.col("old_lat")) & (F.col("lng") == F.col("old_lng"))
     action = F.when(~is_complete(), "removed").when(unchanged, "confirmed").otherwise("updated")
     stamp = F.when(is_complete(), instant(as_of))
@@ -107,7 +107,8 @@ def warm_cache(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     ``quarantine`` as they came, with a reason.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    start = geocoding.cache_entries(ws).withColumns({"origin": F.lit("cache"), "row_id": F.lit(None).cast("long")})
+    not_imported = {"origin": F.lit("cache"), "row_id": F.lit(None).cast("long")}
+    start = geocoding.cache_entries(ws).withColumns(not_imported)
     table = ws.keyed_table("cache", start.schema, [ADDRESS])
     table.seed(start)
 
@@ -118,13 +119,15 @@ def warm_cache(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         .when(~is_complete(), "missing_coordinate")
         .when(~is_possible(), "out_of_range")
     )
-    valid, invalid = records.quarantine(records.coerce_fields(raw, COORDINATES).withColumn(records.ERROR, error))
+    checked = records.coerce_fields(raw, COORDINATES).withColumn(records.ERROR, error)
+    valid, invalid = records.quarantine(checked)
+    as_they_came = invalid.select("row_id", ADDRESS, "raw.*", "reason").distinct()
     newest = changelog.latest_by_key(valid.select(ADDRESS, *COORDINATES, "row_id"), [ADDRESS], ["row_id"])
     new = fetch(newest, table.read().select(ADDRESS), ADDRESS, "left_anti")
     side_by_side(
         spark,
         partial(table.merge, new.withColumn("origin", F.lit("import"))),
-        partial(ws.table("quarantine").write, invalid.select("row_id", ADDRESS, "raw.*", "reason").distinct()),
+        partial(ws.table("quarantine").write, as_they_came),
     )
     return table.read()
 

@@ -18,8 +18,7 @@ _SKETCH_BITS = 14
 
 def cache_warmup_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show day by day how an empty cache would grow, and the best hit ratio it could reach."""
-    events = geocoding.addressed_events(Workspace(spark, data_dir))
-    visits = events.groupBy(ADDRESS, day_of("ts").alias("event_day")).count()
+    visits = geocoding.daily_visits(Workspace(spark, data_dir))
     # Both windows see one row per day.
     is_new = F.col("event_day") == F.min("event_day").over(Window.partitionBy(ADDRESS))
     days = visits.withColumn("is_new", is_new).groupBy("event_day").agg(
@@ -35,7 +34,9 @@ def cache_warmup_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ttl_tradeoff(spark: SparkSession, data_dir: str, *, ttl_hours: Sequence[int] = (1, 24, 168, 720)) -> DataFrame:
+def ttl_tradeoff(
+    spark: SparkSession, data_dir: str, *, ttl_hours: Sequence[int] = (1, 24, 168, 720)
+) -> DataFrame:
     """Work out exactly how many lookups each candidate cache lifetime would have cost."""
     events = geocoding.addressed_events(Workspace(spark, data_dir))
     lookups = renewals(events, ADDRESS, "event_id", [timedelta(hours=hours) for hours in ttl_hours])
@@ -48,7 +49,8 @@ def ttl_tradeoff(spark: SparkSession, data_dir: str, *, ttl_hours: Sequence[int]
     ]
     total = events.agg(F.count("*")).scalar()
     costs = lookups.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
-    return costs.withColumn("hits", total - F.col("lookups")).withColumn("hit_ratio", F.try_divide("hits", total))
+    hits = total - F.col("lookups")
+    return costs.withColumns({"hits": hits, "hit_ratio": F.try_divide(hits, total)})
 
 
 def approx_distinct_addresses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

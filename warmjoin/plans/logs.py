@@ -61,7 +61,8 @@ def scan_log(
         log = _in_common_form(ws, name)
         key = F.lit(None).cast("string") if name == "address_events" else F.col(ADDRESS)
         value = [F.when(~F.col(DELETED), F.col(f)).alias(f) for f in (*EVENT_FIELDS, *COORDINATES)]
-        return log.where(F.col("seq") >= start_of(log)).select("log_name", "seq", "ts", key.alias("record_key"), *value)
+        from_start = log.where(F.col("seq") >= start_of(log))
+        return from_start.select("log_name", "seq", "ts", key.alias("record_key"), *value)
 
     return reduce(DataFrame.union, side_by_side(spark, *[partial(export, name) for name in logs]))
 
@@ -96,7 +97,8 @@ def append_requests(
     ws = Workspace(spark, data_dir, out_dir)
     log = ws.log("requests")
     missing = geocoding.missing_addresses(ws, event_id=F.min("event_id"), ts=F.min_by("ts", "event_id"))
-    missing, _ = side_by_side(spark, partial(materialize, missing), partial(log.append, ws.read("lookup_requests"), 0))
+    copy_input = partial(log.append, ws.read("lookup_requests"), 0)
+    missing, _ = side_by_side(spark, partial(materialize, missing), copy_input)
 
     next_seq = log.read().agg(F.coalesce(F.max("seq") + 1, F.lit(0))).scalar()
     numbered = with_rank(missing, ["event_id"], "rank").withColumn("seq", F.col("rank") + next_seq)

@@ -78,18 +78,24 @@ def retry_lookups(
     """
     ws = Workspace(spark, data_dir, out_dir)
     error = F.col("error")
-    replies = lookup.read_replies(ws.read("provider_calls")).select(QUERY, "call_id", "error", STATUS, *COORDINATES)
+    replies = lookup.read_replies(ws.read("provider_calls"))
     # Spark applies a limit on a row number before the shuffle, so a hot query sends few rows.
     attempt = F.row_number().over(Window.partitionBy(QUERY).orderBy("call_id"))
     attempts = replies.withColumn("attempts", attempt).where(F.col("attempts") <= max_attempts)
 
     reply = F.struct("attempts", "call_id", "error", STATUS, *COORDINATES)
     first_final = F.min(F.when(error.isNull() | (error == DENIED), reply))
-    last = attempts.groupBy(QUERY).agg(F.coalesce(first_final, F.max(reply)).alias("last")).select(QUERY, "last.*")
+    last = attempts.groupBy(QUERY).agg(F.coalesce(first_final, F.max(reply)).alias("last"))
 
     is_ok = F.col(STATUS) == OK
-    status = F.when(error == DENIED, DENIED).when(error.isNotNull(), "gave_up").when(is_ok, OK).otherwise(lookup.NOT_FOUND)
-    results = last.withColumns({STATUS: status, **{name: F.when(is_ok, F.col(name)) for name in COORDINATES}})
+    status = (
+        F.when(error == DENIED, DENIED)
+        .when(error.isNotNull(), "gave_up")
+        .when(is_ok, OK)
+        .otherwise(lookup.NOT_FOUND)
+    )
+    found = {name: F.when(is_ok, F.col(name)) for name in COORDINATES}
+    results = last.select(QUERY, "last.*").withColumns({STATUS: status, **found})
     route = F.when(error.isNull(), "settled").otherwise("abandoned")
     stored = write_split(results, route, {name: ws.table(name) for name in ("abandoned", "settled")})
     return stored["settled"].union(stored["abandoned"]).drop("error")
@@ -102,7 +108,8 @@ def lookup_within_budget(spark: SparkSession, data_dir: str, *, spread_over_days
     for the next day, and unused quota lapses. Returns each address's ``lookup_day``.
     """
     missing = geocoding.missing_addresses(Workspace(spark, data_dir), first_ts=F.min("ts"))
-    queue = materialize(missing.select(ADDRESS, "first_ts", F.unix_date(day_of("first_ts")).cast("long").alias("day")))
+    arrival_day = F.unix_date(day_of("first_ts")).cast("long")
+    queue = materialize(missing.select(ADDRESS, "first_ts", arrival_day.alias("day")))
     quota = max(1, math.ceil(queue.count() / spread_over_days))
 
     # Number the lookups that all days offer, ``quota`` a day. An address gets the one at its rank

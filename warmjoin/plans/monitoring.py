@@ -111,7 +111,8 @@ def provider_outages(spark: SparkSession, data_dir: str, *, min_failures: int =
     )
     last_successes = calls.where(~has_failed).groupBy(QUERY).agg(F.max("ts").alias("success_ts"))
     recovered = F.coalesce(F.col("success_ts") > F.col("failed_ts"), F.lit(False))
-    left_behind = fetch(last_failures, last_successes, QUERY).groupBy("run").agg(F.count_if(~recovered).alias("unrecovered"))
+    failed_queries = fetch(last_failures, last_successes, QUERY)
+    left_behind = failed_queries.groupBy("run").agg(F.count_if(~recovered).alias("unrecovered"))
 
     runs = bad_hours.groupBy("run").agg(
         F.min("hour").alias("start_ts"),

@@ -1,6 +1,7 @@
 """On-demand enrichment away from addresses: orders, their line items and their customers."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from warmjoin.operators import enrichment
 from warmjoin.operators.enrichment import CACHE, LOOKUP, OUTCOME
 from warmjoin.operators.lookup import Resolver, table_resolver
 from warmjoin.sources.scratch import materialize
+from warmjoin.sources.store import side_by_side
 from warmjoin.sources.workspace import Workspace
 
 
@@ -32,7 +34,8 @@ def enrich_any_key(
     """
     ws = Workspace(spark, data_dir, out_dir)
     orders = ws.read("orders").select("o_orderkey", key, *payload, F.year("o_orderdate").alias("year"))
-    result = enrichment.enrich_by_period(orders, None, _customer_resolver(ws, key, values), key, values, "year")
+    find_customer = _customer_resolver(ws, key, values)
+    result = enrichment.enrich_by_period(orders, None, find_customer, key, values, "year")
     ws.table("cache").write(result.cache_updates.select(key, *values))
     via = F.when(F.col(OUTCOME).isin(CACHE, LOOKUP), F.col(OUTCOME)).otherwise("failed")
     return result.events.withColumn("via", via).drop("year", OUTCOME)
@@ -50,17 +53,22 @@ def enrich_chained(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     orders = ws.read("orders").select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey")
     segment = ["c_mktsegment"]
 
-    by_order = enrichment.enrich(items, None, table_resolver(orders, "l_orderkey"), "l_orderkey", ["o_custkey"])
-    ws.table("order_cache").write(by_order.cache_updates)
+    find_order = table_resolver(orders, "l_orderkey")
+    by_order = enrichment.enrich(items, None, find_order, "l_orderkey", ["o_custkey"])
 
     answers = by_order.answers.withColumnRenamed(OUTCOME, "order_outcome")
-    by_customer = enrichment.enrich(answers, None, _customer_resolver(ws, "o_custkey", segment), "o_custkey", segment)
-    ws.table("customer_cache").write(by_customer.cache_updates)
+    find_customer = _customer_resolver(ws, "o_custkey", segment)
+    by_customer = enrichment.enrich(answers, None, find_customer, "o_custkey", segment)
 
     outcome = (
         F.when(F.col("order_outcome") != LOOKUP, "no_order")
         .when(F.col(OUTCOME) != LOOKUP, "no_customer")
         .otherwise("enriched")
     )
-    chains = materialize(by_customer.events.withColumn(OUTCOME, outcome))
+    chains, *_ = side_by_side(
+        spark,
+        partial(materialize, by_customer.events.withColumn(OUTCOME, outcome)),
+        partial(ws.table("order_cache").write, by_order.cache_updates),
+        partial(ws.table("customer_cache").write, by_customer.cache_updates),
+    )
     return enrichment.project_enriched(items, chains, "l_orderkey", ["o_custkey", *segment])

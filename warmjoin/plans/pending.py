@@ -80,8 +80,8 @@ def redrive_pending(
     so repeating a run adds nothing. Returns each stuck event as ``released`` or ``failed``.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    stuck = materialize(parking.clear_resolved(ws.read("pending_log"), geocoding.complete_responses(ws), ADDRESS))
-    result = enrichment.enrich(stuck, None, geocoding.resolver(ws), ADDRESS, COORDINATES)
+    stuck = parking.clear_resolved(ws.read("pending_log"), geocoding.complete_responses(ws), ADDRESS)
+    result = enrichment.enrich(materialize(stuck), None, geocoding.resolver(ws), ADDRESS, COORDINATES)
     events = result.events.withColumn("outcome", F.when(is_complete(), "released").otherwise("failed"))
     targets = {"released": ws.log("enriched"), "failed": ws.table("pending")}
     stored, _ = side_by_side(

@@ -27,8 +27,10 @@ def cache_probe_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 def probe_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each event to the cache as it stood at the event's own time, starting from empty."""
     ws = Workspace(spark, data_dir)
-    probed = probe.probe_as_of(ws.read("address_events"), geocoding.cache_changes(ws), ADDRESS, COORDINATES, "event_id")
-    return probed.select("event_id", ADDRESS, "eventtype", F.col("entry.seq").alias("cache_seq"), "entry.lat", "entry.lng")
+    events, changes = ws.read("address_events"), geocoding.cache_changes(ws)
+    return probe.probe_as_of(events, changes, ADDRESS, COORDINATES, "event_id").select(
+        "event_id", ADDRESS, "eventtype", F.col("entry.seq").alias("cache_seq"), "entry.lat", "entry.lng"
+    )
 
 
 def restate_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,7 +40,8 @@ def restate_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     ws = Workspace(spark, data_dir, out_dir)
     changes = geocoding.cache_changes(ws)
-    finals = latest_by_key(changes, [ADDRESS], ["ts", "seq"]).where(~F.col(DELETED)).select(ADDRESS, *COORDINATES)
+    finals = latest_by_key(changes, [ADDRESS], ["ts", "seq"])
+    finals = finals.where(~F.col(DELETED)).select(ADDRESS, *COORDINATES)
     old = {name: f"old_{name}" for name in COORDINATES}
     compared = join_by_key(changes.withColumnsRenamed(old), finals, ADDRESS, "inner")
 

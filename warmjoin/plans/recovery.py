@@ -29,7 +29,8 @@ def _final_cache(ws: Workspace, history: Exchange) -> DataFrame:
 def _last_misses(misses: DataFrame) -> DataFrame:
     """Each address's last miss, and in ``requests`` how many it had."""
     last = F.max(F.struct("ts", "event_id", "eventtype")).alias("last")
-    return misses.groupBy(ADDRESS).agg(last, F.count("*").alias("requests")).select(ADDRESS, "last.*", "requests")
+    per_address = misses.groupBy(ADDRESS).agg(last, F.count("*").alias("requests"))
+    return per_address.select(ADDRESS, "last.*", "requests")
 
 
 def backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from warmjoin import geocoding
 from warmjoin.functions.coordinates import is_complete, is_possible
 from warmjoin.functions.keys import normalize_key
-from warmjoin.functions.times import day_of
 from warmjoin.operators import enrichment, records
 from warmjoin.operators.enrichment import CACHE, LOOKUP, Enrichment
 from warmjoin.operators.ordered import join_as_of
@@ -46,8 +45,7 @@ def enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Da
     enriched events.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    events, cache = ws.read("address_events"), geocoding.cache_entries(ws)
-    result = enrichment.enrich(events, cache, geocoding.resolver(ws), ADDRESS, COORDINATES)
+    result = geocoding.locate(ws, ws.read("address_events"))
     return enrichment.enriched_only(_store_round(ws, result)["enriched"]).drop("ts")
 
 
@@ -60,8 +58,7 @@ def enrich_from_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     decoded = records.decode_records(ws.read("event_lines"), "line", EVENT_FIELDS)
     bad_line = F.when(F.col(records.ERROR).isNotNull(), F.col("line"))
     events = materialize(decoded.withColumn("line", bad_line).withColumnRenamed(records.ERROR, "reason"))
-    result = enrichment.enrich(events, geocoding.cache_entries(ws), geocoding.resolver(ws), ADDRESS, COORDINATES)
-    stored = reduce(DataFrame.unionByName, _store_round(ws, result).values())
+    stored = reduce(DataFrame.unionByName, _store_round(ws, geocoding.locate(ws, events)).values())
     return stored.select("line_id", *EVENT_FIELDS, *COORDINATES, enrichment.OUTCOME)
 
 
@@ -111,10 +108,11 @@ def enrich_with_ttl(
         start.withColumnRenamed("ts", "entry_ts"), allowMissingColumns=True
     )
     newest = F.max(F.struct(F.col("entry_ts").alias("ts"), *COORDINATES)).alias("entry")
-    ws.table("cache").write(timeline.where(is_complete()).groupBy(ADDRESS).agg(newest).select(ADDRESS, "entry.*"))
+    final_entries = timeline.where(is_complete()).groupBy(ADDRESS).agg(newest)
+    ws.table("cache").write(final_entries.select(ADDRESS, "entry.*"))
 
-    entry = F.col("entry")
-    via = F.when(entry["entry_ts"].isNull(), "failed").when(entry["seq"] == F.col("event_id"), LOOKUP).otherwise(CACHE)
+    made_entry = F.col("entry.seq") == F.col("event_id")
+    via = F.when(F.col("entry.entry_ts").isNull(), "failed").when(made_entry, LOOKUP).otherwise(CACHE)
     return join_as_of(events, timeline, ADDRESS, "event_id", "entry").select(
         "event_id", ADDRESS, "eventtype", "entry.lat", "entry.lng", via.alias("via"), "entry.entry_ts"
     )
@@ -133,9 +131,9 @@ def enriched_grid_counts(spark: SparkSession, data_dir: str, *, cells_per_degree
     Events are counted per address and day first, so no single event is ever joined.
     """
     ws = Workspace(spark, data_dir)
-    visits = materialize(geocoding.addressed_events(ws).groupBy(ADDRESS, day_of("ts").alias("event_day")).count())
+    visits = materialize(geocoding.daily_visits(ws))
     places = geocoding.answer(ws, visits.select(ADDRESS).distinct()).where(is_possible())
-    cells = [F.floor(F.col(name) * cells_per_degree).cast("int").alias(f"cell_{name}") for name in COORDINATES]
+    cells = [F.floor(F.col(c) * cells_per_degree).cast("int").alias(f"cell_{c}") for c in COORDINATES]
     return (
         fetch(visits, places, ADDRESS, "inner")
         .groupBy("event_day", *cells)

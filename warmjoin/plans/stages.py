@@ -61,7 +61,8 @@ def to_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qualify_query(spark: SparkSession, data_dir: str, *, suffix: str = keys.COUNTRY_SUFFIX) -> DataFrame:
     """The exact text that the provider is sent for each uncached address."""
-    return to_requests(spark, data_dir).select(ADDRESS, keys.qualify_query(ADDRESS, suffix).alias(lookup.QUERY))
+    query = keys.qualify_query(ADDRESS, suffix)
+    return to_requests(spark, data_dir).select(ADDRESS, query.alias(lookup.QUERY))
 
 
 def to_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +83,12 @@ def merge_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of a round: every event with its coordinates and ``outcome``, and no table written."""
     ws = Workspace(spark, data_dir)
-    events, cache = ws.read("address_events"), geocoding.cache_entries(ws)
-    return enrichment.enrich(events, cache, geocoding.resolver(ws), ADDRESS, COORDINATES).events
+    return geocoding.locate(ws, ws.read("address_events")).events
 
 
-def append_log(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_id: int = 0) -> DataFrame:
+def append_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_id: int = 0
+) -> DataFrame:
     """Append the cache hits to the log ``enriched`` ahead of any lookup, and return the log."""
     log = Workspace(spark, data_dir, out_dir).log("enriched")
     log.append(cache_hits(spark, data_dir).withColumn("via", F.lit(enrichment.CACHE)), batch_id)

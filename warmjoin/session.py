@@ -11,6 +11,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets a task write a few outputs side by side instead of sorting its rows by output first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A micro-batch compiles more classes than the default cache keeps for the next one.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Keeps streaming state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

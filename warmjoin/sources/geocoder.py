@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from http import HTTPStatus
 from urllib.error import HTTPError
@@ -20,12 +20,14 @@ class HttpGeocoder:
 
     ``url`` has the placeholder ``{query}`` and may have ``{key}``. The key is read on the executor
     from the environment variable ``key_variable``, so it is in no configuration file or plan.
-    A provider that signals throttling in the reply's ``status`` is served by ``throttled_status``.
+    Some providers refuse a call in the reply's ``status`` rather than by HTTP code; name those
+    values in ``throttled_status`` and ``error_statuses``.
     """
 
     url: str
     key_variable: str | None = None
     throttled_status: str | None = None
+    error_statuses: Sequence[str] = ()
     timeout_s: float = 20.0
     open_url: Callable = urlopen
 
@@ -42,6 +44,8 @@ class HttpGeocoder:
             raise Throttled(float(pause) if pause.isdigit() else 0.0) from error
         if self.throttled_status and reply.get("status") == self.throttled_status:
             raise Throttled()
+        if reply.get("status") in self.error_statuses:
+            raise OSError(f"the provider replied {reply['status']}")
         return [_location(result) for result in reply.get("results") or []]
 
 

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from warmjoin import schemas
 from warmjoin.sources import files
@@ -89,6 +90,15 @@ class Config:
         return {"path": entry} if isinstance(entry, str) else entry
 
 
+def read_log(
+    spark: SparkSession, config_file: str, *, log: str, from_position: int | None = None
+) -> DataFrame:
+    """The records in any log of a deployment, from the earliest or from a position on."""
+    records = Config(spark, config_file).log(log).read()
+    position = F.col(records.columns[0])
+    return records if from_position is None else records.where(position >= from_position)
+
+
 def _file_record(name: str) -> RecordSchema:
     """A log's whole row as an Avro record, requiring what its broker value requires."""
     layout = LAYOUTS[name]
@@ -104,12 +114,16 @@ def create_config(spark: SparkSession, folder: str, **sections: Mapping[str, Any
         logs = {name: name for name in (*LAYOUTS, *FOLDER_LOGS)} | dict(sections.get("logs", {}))
         lines = []
         for title, settings in {**sections, "logs": logs}.items():
-            lines += [f"[{title}]", *(f"{key} = {_toml(value)}" for key, value in settings.items()), ""]
+            lines += [f"[{title}]", *_assignments(settings), ""]
         files.create_text(spark, path, "\n".join(lines))
     return path
 
 
+def _assignments(settings: Mapping[str, Any]) -> list[str]:
+    return [f"{key if key.isidentifier() else _toml(key)} = {_toml(item)}" for key, item in settings.items()]
+
+
 def _toml(value: Any) -> str:
     if isinstance(value, Mapping):
-        return "{ " + ", ".join(f"{key} = {_toml(item)}" for key, item in value.items()) + " }"
+        return "{ " + ", ".join(_assignments(value)) + " }"
     return json.dumps(value, ensure_ascii=False)

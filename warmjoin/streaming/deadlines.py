@@ -1,6 +1,5 @@
 """Waiting for answers in a stream, but not for ever."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -23,6 +22,9 @@ from warmjoin.streaming.runner import merge_streams, part_of, run_batches
 # The batch in which all deadlines pass, above any number that a stream will reach.
 END_OF_STREAM = 2**31 - 1
 
+_SETTLEMENT = f"{schemas.COORDINATES_SCHEMA}, done_ts TIMESTAMP_NTZ, requested BOOLEAN"
+_PROGRESS = "waiting TIMESTAMP_NTZ, responses TIMESTAMP_NTZ"
+
 
 @dataclass(frozen=True)
 class Patience:
@@ -53,12 +55,12 @@ class Deadlines:
         self.columns = waiting.columns
         self.patience = patience
         self.checkpoint = f"{folder}/checkpoint"
-        settled = f"{waiting.schema.toDDL()}, {schemas.COORDINATES_SCHEMA}, done_ts TIMESTAMP_NTZ, requested BOOLEAN"
+        settled = f"{waiting.schema.toDDL()}, {_SETTLEMENT}"
         self.released = Log(spark, f"{folder}/released", settled)
         self.expired = Log(spark, f"{folder}/expired", settled)
         self.unsettled = Table(spark, f"{folder}/state/unsettled", settled)
         self.recent_responses = Table(spark, f"{folder}/state/responses", responses.schema)
-        self.progress = Table(spark, f"{folder}/state/progress", "waiting TIMESTAMP_NTZ, responses TIMESTAMP_NTZ")
+        self.progress = Table(spark, f"{folder}/state/progress", _PROGRESS)
 
     def run(self, interval: str | None = None) -> StreamingQuery:
         """Follow the two streams."""
@@ -69,13 +71,14 @@ class Deadlines:
         if self.unsettled.has(END_OF_STREAM):
             raise RuntimeError("records arrived after the streams were declared finished")
         now = self._advance_time(batch, batch_id)
-        responses = self.recent_responses.read(batch_id - 1).unionByName(part_of(batch, "responses").where(is_complete()))
+        new_responses = part_of(batch, "responses").where(is_complete())
+        responses = self.recent_responses.read(batch_id - 1).unionByName(new_responses)
         carried = self.unsettled.read(batch_id - 1).select(*self.columns, "requested")
         waiting = carried.unionByName(part_of(batch, "waiting"), allowMissingColumns=True)
         still_useful = responses.where(F.coalesce(F.col("ts") >= now, F.lit(True)))
         side_by_side(
             batch.sparkSession,
-            self._settle(self._match(waiting, responses), F.col("done_ts") < now, batch_id),
+            partial(self._settle, self._match(waiting, responses), F.col("done_ts") < now, batch_id),
             partial(self.recent_responses.write, still_useful, batch_id),
         )
         for table in (self.unsettled, self.recent_responses, self.progress):
@@ -83,7 +86,7 @@ class Deadlines:
 
     def finish(self) -> None:
         """Declare that no more records will come, which lets all deadlines pass."""
-        self._settle(self.unsettled.read(END_OF_STREAM - 1), F.lit(True), END_OF_STREAM)()
+        self._settle(self.unsettled.read(END_OF_STREAM - 1), F.lit(True), END_OF_STREAM)
 
     def _advance_time(self, batch: DataFrame, batch_id: int) -> Column:
         """Record how far each stream has come; return the time before which all is known."""
@@ -109,10 +112,11 @@ class Deadlines:
         was_idle = F.coalesce(F.col("requested"), F.col("busy_until") <= F.col("ts"), F.lit(True))
         return queued.withColumn("requested", was_idle).drop("busy_until")
 
-    def _settle(self, matched: DataFrame, is_final: Column, batch_id: int) -> Callable:
+    def _settle(self, matched: DataFrame, is_final: Column, batch_id: int) -> None:
+        """Store the records whose end is final under their outcome, and the others as unsettled."""
         outcome = F.when(is_complete(), "released").otherwise("expired")
         targets = {"released": self.released, "expired": self.expired, "unsettled": self.unsettled}
-        return partial(write_split, matched, F.when(is_final, outcome).otherwise("unsettled"), targets, batch_id)
+        write_split(matched, F.when(is_final, outcome).otherwise("unsettled"), targets, batch_id)
 
 
 def stream_pending_timeout(
@@ -131,7 +135,8 @@ def stream_pending_timeout(
     ws = Workspace(spark, data_dir, out_dir)
     pending, responses = ws.log("pending", schemas.PENDING), ws.log("responses", schemas.RESPONSES)
     deadlines = Deadlines(pending.read_stream(), responses.read_stream(), Patience(timeout), ws.out_dir)
-    for _ in replay({pending: ws.read("pending_log"), responses: ws.read("lookup_responses")}, "ts", batches):
+    feeds = {pending: ws.read("pending_log"), responses: ws.read("lookup_responses")}
+    for _ in replay(feeds, "ts", batches):
         deadlines.run()
     deadlines.finish()
     released = deadlines.released.read().withColumn("outcome", F.lit("released"))
@@ -155,7 +160,8 @@ def stream_unanswered_requests(
     requests, responses = ws.log("requests", schemas.REQUESTS), ws.log("responses", schemas.RESPONSES)
     keyed = requests.read_stream().select("seq", "ts", F.col("record_key").alias(ADDRESS)).dropna()
     deadlines = Deadlines(keyed, responses.read_stream(), Patience(timeout, inclusive=True), ws.out_dir)
-    for _ in replay({requests: ws.read("lookup_requests"), responses: ws.read("lookup_responses")}, "ts", batches):
+    feeds = {requests: ws.read("lookup_requests"), responses: ws.read("lookup_responses")}
+    for _ in replay(feeds, "ts", batches):
         deadlines.run()
     deadlines.finish()
     alerts = deadlines.expired.read()

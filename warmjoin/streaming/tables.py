@@ -18,7 +18,9 @@ from warmjoin.streaming.replay import DEFAULT_BATCHES, replay
 from warmjoin.streaming.runner import consume, run_batches
 
 
-def keep_latest(records: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def keep_latest(
+    records: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep each key's record with the highest ``seq`` in ``table``, in whatever order they come."""
 
     def step(updates: DataFrame, batch_id: int) -> None:
@@ -73,7 +75,9 @@ def drop_resent(
     return run_batches(groups, step, checkpoint, interval, "update")
 
 
-def read_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, log: str = "address_events") -> DataFrame:
+def read_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, log: str = "address_events"
+) -> DataFrame:
     """Mirror an input log from its earliest record, and return the mirror.
 
     A later run adds only the files that have arrived since.
