@@ -107,6 +107,22 @@ def test_the_command_line_takes_lines_through_a_whole_deployment(spark, tmp_path
     assert bag(shown) == bag([("fire", 53.5, "lookup"), ("storm", 53.5, "lookup")])
 
 
+def test_a_redrive_rescues_events_whose_lookup_failed(spark, tmp_path):
+    config_file = create_config(spark, str(tmp_path), worker={"gazetteer": "places"})
+    config = Config(spark, config_file)
+    config.log("events").append(frame(spark, [(1, at(0), "Markt 1", "fire")], schemas.EVENTS), 0)
+    (tmp_path / "places").mkdir()
+    for part in ("service", "worker"):
+        main([part, "--config", config_file])
+    assert config.log("failed_lookups").read().count() == 1
+
+    deliver(tmp_path / "places/new.parquet", GAZETTEER, schemas.GAZETTEER)
+    for part in ("redrive", "worker", "service", "redrive"):
+        main([part, "--config", config_file])
+    assert bag(config.log("enriched").read().select("event_id", "lat")) == bag([(1, 53.5)])
+    assert config.log("requests").read().count() == 2
+
+
 def test_a_live_system_drains_and_stops(spark, tmp_path):
     events = [(0, at(0), "Markt 1", "lost"), (1, at(1), "Markt 1", "fire"), (9, at(9), "Markt 1", "storm")]
     tables = write_tables(tmp_path, address_events=events, gazetteer=GAZETTEER)

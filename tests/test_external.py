@@ -9,7 +9,7 @@ from urllib.error import HTTPError
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bag, frame, write_tables
+from tests.support import at, bag, crashes_before, frame, raises_injected_crash, write_tables
 from warmjoin import CallPolicy, Throttled, lookup_external
 from warmjoin.operators.external import PacedClient
 from warmjoin.plans import lookups
@@ -114,6 +114,19 @@ def test_stored_answers_are_not_asked_for_again(spark, tmp_path):
     assert calls.value == 2
 
 
+def test_a_crash_repeats_only_the_calls_of_one_step(spark, tmp_path):
+    tables = write_tables(tmp_path / "in", address_events=[(n, at(n), str(n), "fire") for n in range(90)])
+    calls = spark.sparkContext.accumulator(0)
+    options = {"client": lambda: lambda query: calls.add(1), "callers": 2, "calls_per_task": 15}
+
+    with crashes_before("answers/batch_id=2"), raises_injected_crash():
+        lookups.lookup_external(spark, tables, str(tmp_path), **options)
+    unstored = 90 - spark.read.parquet(str(tmp_path / "answers")).count()
+    answers = lookups.lookup_external(spark, tables, str(tmp_path), **options)
+    assert bag(answers.select("address")) == bag((str(n),) for n in range(90))
+    assert calls.value == 90 + unstored < 135
+
+
 def replying(reply: dict, urls: list[str] | None = None):
     def open_url(url, timeout):
         if urls is not None:

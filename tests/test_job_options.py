@@ -44,14 +44,14 @@ def test_a_scan_from_a_position_skips_at_the_files(spark, awkward_tables):
 
 
 def test_moving_the_cut_of_a_backfill_changes_only_the_phase(spark, awkward_tables):
-    moved = backfill_then_stream(spark, awkward_tables, cut=datetime(2024, 4, 1, 0, 10), batches=1)
+    moved = backfill_then_stream(spark, awkward_tables, cut=datetime(2024, 4, 1, 0, 10), min_batches=1)
     at_default_cut = sql_rows(awkward_tables, REFERENCE_SQL["backfill_then_stream"])
     assert bag(moved.drop("phase")) == bag(row[:-1] for row in at_default_cut)
 
 
 def test_an_aging_cache_forgets_addresses_that_never_come_again(spark, tmp_path):
     changes = [(1, at(0), "once", "old", 1.0, 1.0, False), (2, at(9000), "recent", "old", 2.0, 2.0, False)]
-    stream_cache_aging(spark, write_tables(tmp_path / "in", cache_log=changes), str(tmp_path), batches=2)
+    stream_cache_aging(spark, write_tables(tmp_path / "in", cache_log=changes), str(tmp_path), min_batches=2)
     state = KeyedTable(spark, str(tmp_path / "state/cache"), "address STRING, lat DOUBLE", ["address"])
     assert bag(state.read()) == bag([("recent", 2.0)])
 

@@ -5,13 +5,18 @@ from warmjoin.operators.external import CallPolicy, Throttled, client_resolver,
 from warmjoin.operators.lookup import Resolver, gazetteer_resolver, table_resolver
 from warmjoin.operators.parking import Shape
 from warmjoin.session import build_session
+from warmjoin.sources.keyed_table import KeyedTable
 from warmjoin.sources.scratch import scratch_scope
+from warmjoin.sources.store import Log, Table
 
 __all__ = [
     "CallPolicy",
     "Enrichment",
+    "KeyedTable",
+    "Log",
     "Resolver",
     "Shape",
+    "Table",
     "Throttled",
     "build_session",
     "client_resolver",

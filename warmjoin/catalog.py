@@ -67,6 +67,7 @@ _ALL = (
     logs.decode_requests,
     logs.append_requests,
     logs.avro_round_trip,
+    logs.read_avro,
     logs.compact_table,
     monitoring.response_audit,
     monitoring.redundant_requests,

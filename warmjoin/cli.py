@@ -18,11 +18,11 @@ from warmjoin.sources.scratch import scratch_scope
 from warmjoin.streaming.config import read_log
 from warmjoin.streaming.deployments import live_system
 from warmjoin.streaming.feed import run_feed
-from warmjoin.streaming.service import run_service
+from warmjoin.streaming.service import redrive_service, run_service
 from warmjoin.streaming.worker import run_worker
 
 _PARTS = {"feed": run_feed, "service": run_service, "worker": run_worker}
-_ONE_OFF = {"show": read_log, **JOBS}
+_ONE_OFF = {"show": read_log, "redrive": redrive_service, **JOBS}
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 

@@ -6,17 +6,12 @@ every operator take the plan it would take on huge inputs.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from warmjoin.session import shuffle_partitions
 from warmjoin.sources.scratch import materialize
 
 _INPUT_BYTES_PER_TASK = 16 * 2**20
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks a shuffle may be divided among."""
-    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _memory_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
@@ -36,6 +31,11 @@ def _input_sizes(rows: DataFrame) -> list[int]:
     return [inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size())]
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the files that ``rows`` is computed from."""
+    return sum(_input_sizes(rows))
+
+
 def reads_little(rows: DataFrame) -> bool:
     """Whether ``rows`` comes from so little input that no key in it can overload a task."""
     return max(_input_sizes(rows)) <= _memory_limit(rows.sparkSession)
@@ -44,7 +44,7 @@ def reads_little(rows: DataFrame) -> bool:
 def task_count(rows: DataFrame) -> int:
     """How many tasks to divide ``rows`` among, in a shuffle that Spark cannot resize by itself."""
     spark = rows.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, sum(_input_sizes(rows)) // _INPUT_BYTES_PER_TASK)
+    wanted = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // _INPUT_BYTES_PER_TASK)
     return min(wanted, shuffle_partitions(spark))
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warmjoin.functions.keys import shard_of
-from warmjoin.operators.sizes import fits_in_memory, reads_little, shuffle_partitions, task_count
+from warmjoin.operators.sizes import fits_in_memory, reads_little, task_count
+from warmjoin.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.warmjoin.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000

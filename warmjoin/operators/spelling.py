@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from warmjoin.operators.sizes import shuffle_partitions
 from warmjoin.operators.skew import join_by_key
+from warmjoin.session import shuffle_partitions
 from warmjoin.sources.scratch import materialize
 
 MAX_DISTANCE = 2

@@ -31,20 +31,21 @@ def enrich_daily(
     """
     ws = Workspace(spark, data_dir, out_dir)
     enriched = DailyTable(spark, ws.path("enriched"), schemas.ENRICHED)
-    additions = DailyTable(spark, ws.path("cache"), f"{ADDRESS} STRING, {COORDINATES_SCHEMA}")
+    additions = ws.log("cache_updates", f"{ADDRESS} STRING, {COORDINATES_SCHEMA}, {DAY} DATE")
     events = ws.read("address_events").withColumn(DAY, day_of("ts"))
 
     in_range = events.where(_within(first_day, last_day)).select(DAY).distinct()
     days = sorted(row[DAY] for row in in_range.collect())
     finished = set() if first_day else set(enriched.days())
     if due := list(dropwhile(lambda day: day in finished, days)):
-        added = additions.read([day for day in additions.days() if day < due[0]])
-        cache = geocoding.cache_entries(ws).unionByName(latest_by_key(added, [ADDRESS], [DAY]).drop(DAY))
+        added = latest_by_key(additions.read().where(F.col(DAY) < due[0]), [ADDRESS], [DAY]).drop(DAY)
+        cache = geocoding.cache_entries(ws).join(added, ADDRESS, "left_anti").unionByName(added)
         result = enrichment.enrich_by_period(
             events.where(_within(due[0], due[-1])), cache, geocoding.resolver(ws), ADDRESS, COORDINATES, DAY
         )
         # A day is finished once its output is there, so its cache entries are stored first.
-        additions.write(result.cache_updates.withColumnRenamed(enrichment.FIRST_PERIOD, DAY), due)
+        entries = result.cache_updates.withColumnRenamed(enrichment.FIRST_PERIOD, DAY)
+        additions.append(entries, additions.next_number())
         enriched.write(result.enriched, due)
     return enriched.read(days).select("event_id", DAY, ADDRESS, "eventtype", *COORDINATES, "via")
 

@@ -13,7 +13,8 @@ from warmjoin.operators import changelog, records
 from warmjoin.operators.changelog import DELETED
 from warmjoin.operators.ordered import with_rank
 from warmjoin.schemas import ADDRESS, COORDINATES, EVENT_FIELDS, no_rows
-from warmjoin.sources.avro import RecordSchema, read_avro, write_avro
+from warmjoin.sources import avro
+from warmjoin.sources.avro import RecordSchema
 from warmjoin.sources.scratch import materialize
 from warmjoin.sources.store import side_by_side
 from warmjoin.sources.workspace import Workspace
@@ -27,6 +28,10 @@ ARCHIVED_EVENT = RecordSchema(
 )
 # A wider version of the same record, so that it can read the files of both.
 ARCHIVED_ENRICHED = RecordSchema("ArchivedEvent", f"{ARCHIVED_EVENT.ddl}, {schemas.COORDINATES_SCHEMA}")
+ARCHIVED_RESPONSE = RecordSchema(
+    "ArchivedResponse",
+    f"seq BIGINT NOT NULL, ts TIMESTAMP_NTZ NOT NULL, address STRING NOT NULL, {schemas.COORDINATES_SCHEMA}",
+)
 
 
 def _in_common_form(ws: Workspace, name: str) -> DataFrame:
@@ -116,11 +121,18 @@ def avro_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     entries = _in_common_form(ws, "cache_log").where(~F.col(DELETED))
     rejects = side_by_side(
         spark,
-        partial(write_avro, _in_common_form(ws, "address_events"), archive, ARCHIVED_EVENT, 0),
-        partial(write_avro, entries, archive, ARCHIVED_ENRICHED, 1),
+        partial(avro.write_avro, _in_common_form(ws, "address_events"), archive, ARCHIVED_EVENT, 0),
+        partial(avro.write_avro, entries, archive, ARCHIVED_ENRICHED, 1),
     )
     ws.table("rejected").write(reduce(DataFrame.union, rejects).drop(DELETED))
-    return read_avro(spark, archive, ARCHIVED_ENRICHED)
+    return avro.read_avro(spark, archive, ARCHIVED_ENRICHED)
+
+
+def read_avro(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read the responses from their Avro ``archive``, which the first run makes from the log."""
+    ws = Workspace(spark, data_dir, out_dir)
+    archive = avro.avro_log(spark, ws.path("archive"), ARCHIVED_RESPONSE)
+    return archive.append(ws.read("lookup_responses"), 0)
 
 
 def compact_table(

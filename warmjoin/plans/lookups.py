@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warmjoin import geocoding
+from warmjoin.functions.keys import shard_of
 from warmjoin.functions.times import day_of
 from warmjoin.operators import lookup
 from warmjoin.operators.external import CallPolicy, ClientFactory, client_resolver
@@ -20,6 +21,9 @@ from warmjoin.sources.workspace import Workspace
 # The one error that asking again cannot cure.
 DENIED = "denied"
 
+# Wanted addresses are stored in the order of so many lots, so that each step reads only its own.
+_LOTS = 2**30
+
 
 def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up all the events' addresses in the gazetteer, showing the unknown and the ambiguous.
@@ -38,17 +42,25 @@ def lookup_external(
     out_dir: str | None = None,
     *,
     client: ClientFactory,
-    callers: int = CallPolicy.callers,
+    callers: int | None = None,
+    calls_per_task: int = 100_000,
 ) -> DataFrame:
-    """Call a client for every uncached address, from ``callers`` tasks at once.
+    """Call a client for every uncached address, from ``callers`` tasks at once or else every core.
 
     The answers, failures included, are appended to the log ``answers``, and an address that is
-    already in it is not asked for again. Returns that log.
+    already in it is not asked for again. That happens after about ``calls_per_task`` calls of each
+    caller, which bounds what a lost executor or a crash makes the job pay twice. Returns the log.
     """
     ws = Workspace(spark, data_dir, out_dir)
     answers = ws.log("answers", "address STRING, status STRING, lat DOUBLE, lng DOUBLE, error STRING")
     wanted = geocoding.missing_addresses(ws).select(ADDRESS).join(answers.read(), ADDRESS, "left_anti")
-    answers.append(client_resolver(client, CallPolicy(callers))(wanted), answers.next_number())
+    wanted = materialize(wanted.withColumn("lot", shard_of(ADDRESS, _LOTS)).sortWithinPartitions("lot"))
+
+    policy = CallPolicy(spark.sparkContext.defaultParallelism if callers is None else callers)
+    steps = math.ceil(wanted.count() / (policy.callers * calls_per_task))
+    for step in range(steps):
+        due = wanted.where(F.col("lot").between(_LOTS * step // steps, _LOTS * (step + 1) // steps - 1))
+        answers.append(client_resolver(client, policy)(due.drop("lot")), answers.next_number())
     return answers.read().drop("error")
 
 

@@ -98,14 +98,12 @@ def provider_outages(spark: SparkSession, data_dir: str, *, min_failures: int =
 
     hours = calls.groupBy("hour").agg(F.count("*").alias("calls"), F.count_if(has_failed).alias("failed"))
     bad_hours = hours.where((F.col("failed") >= min_failures) & (F.col("failed") * 2 > F.col("calls")))
-    # Consecutive hours keep the same distance from their row number. There is one row per hour,
-    # which also bounds the broadcast below.
+    # Consecutive hours keep the same distance from their row number. The window sees one row per hour.
     run = F.col("hour") - one_hour * F.row_number().over(Window.orderBy("hour"))
     bad_hours = materialize(bad_hours.withColumn("run", run))
 
     last_failures = (
-        calls.where(has_failed)
-        .join(F.broadcast(bad_hours.select("hour", "run")), "hour")
+        join_by_key(calls.where(has_failed), bad_hours.select("hour", "run"), "hour", "inner")
         .groupBy("run", QUERY)
         .agg(F.max("ts").alias("failed_ts"))
     )

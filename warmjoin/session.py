@@ -1,4 +1,4 @@
-"""The Spark session that the command line and the tests run on."""
+"""The Spark session that the command line runs on, and the capacity that its settings give."""
 
 from collections.abc import Mapping
 
@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A micro-batch compiles more classes than the default cache keeps for the next one.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression slows the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keeps streaming state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,6 +22,8 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_MICRO_BATCH_BYTES_PER_TASK = 256 * 2**20
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` beat the cluster's configuration, which beats the defaults."""
@@ -28,3 +32,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         conf.setIfMissing(name, value)
     conf.setAll(list((settings or {}).items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle may be divided among."""
+    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def micro_batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog one micro-batch takes, so that a crash repeats only that much."""
+    return _MICRO_BATCH_BYTES_PER_TASK * shuffle_partitions(spark)

@@ -5,9 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from warmjoin.operators.sizes import shuffle_partitions
-
-_BATCH_BYTES_PER_TASK = 256 * 2**20
+from warmjoin.session import micro_batch_bytes
 
 
 @dataclass(frozen=True)
@@ -25,11 +23,10 @@ class Inbox:
     def read_stream(self, **options: str) -> DataFrame:
         """Follow the files in order of delivery, including those that come later.
 
-        Unless ``options`` bound a batch, a backlog is worked off in batches sized to the cluster,
-        so that a crash repeats one of them rather than all.
+        Unless ``options`` bound a batch, a backlog is worked off in batches sized to the cluster.
         """
         if not options.keys() & {"maxFilesPerTrigger", "maxBytesPerTrigger"}:
-            options["maxBytesPerTrigger"] = str(_BATCH_BYTES_PER_TASK * shuffle_partitions(self.spark))
+            options["maxBytesPerTrigger"] = str(micro_batch_bytes(self.spark))
         # The file source takes a plain path for a folder; a pattern may also match one file.
         folder, name = posixpath.split(self.path.rstrip("/"))
         pattern = posixpath.join(folder, f"{{{name}}}")

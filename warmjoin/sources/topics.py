@@ -90,8 +90,12 @@ class Topic:
         records = self.spark.readStream.format("kafka").options(**settings).load()
         return from_records(records, self.layout, self.schema_id)
 
+    def next_number(self) -> int:
+        """Any number will do, as a topic keeps none."""
+        return 0
+
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Send the rows and return them. A topic keeps no batch numbers."""
+        """Send the rows, even if this batch was sent before, and return them."""
         writer = to_records(rows, self.layout, self.schema_id).write.format("kafka")
         writer.options(**self.options, topic=self.name).save()
         return rows

@@ -12,7 +12,7 @@ from warmjoin.sources.keyed_table import KeyedTable
 from warmjoin.sources.store import Log, side_by_side, write_split
 from warmjoin.sources.workspace import Workspace
 from warmjoin.streaming.parked import ParkedEvents
-from warmjoin.streaming.replay import DEFAULT_BATCHES, replay
+from warmjoin.streaming.replay import replay
 from warmjoin.streaming.runner import run_batches
 
 
@@ -70,7 +70,7 @@ class ClosedLoop:
 
 
 def enrich_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_batches: int = 3
 ) -> DataFrame:
     """Stream the events through a closed loop with the gazetteer, and return the enriched log.
 
@@ -79,6 +79,6 @@ def enrich_stream(
     ws = Workspace(spark, data_dir, out_dir)
     source = ws.log("events", schemas.EVENTS)
     loop = ClosedLoop(source.read_stream(), geocoding.cache_entries(ws), geocoding.resolver(ws), ws.out_dir)
-    for _ in replay({source: ws.read("address_events")}, "event_id", batches):
+    for _ in replay({source: ws.read("address_events")}, "event_id", min_batches):
         loop.run()
     return loop.enriched.read().drop("ts")

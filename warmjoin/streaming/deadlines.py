@@ -16,7 +16,7 @@ from warmjoin.operators.sizes import reusable
 from warmjoin.schemas import ADDRESS, COORDINATES
 from warmjoin.sources.store import Log, Table, side_by_side, write_split
 from warmjoin.sources.workspace import Workspace
-from warmjoin.streaming.replay import DEFAULT_BATCHES, replay
+from warmjoin.streaming.replay import replay
 from warmjoin.streaming.runner import merge_streams, part_of, run_batches
 
 # The batch in which all deadlines pass, above any number that a stream will reach.
@@ -125,7 +125,7 @@ def stream_pending_timeout(
     out_dir: str | None = None,
     *,
     timeout: timedelta = timedelta(hours=1),
-    batches: int = DEFAULT_BATCHES,
+    min_batches: int = 2,
 ) -> DataFrame:
     """Stream parked events and responses, releasing each event in time or letting it expire.
 
@@ -136,7 +136,7 @@ def stream_pending_timeout(
     pending, responses = ws.log("pending", schemas.PENDING), ws.log("responses", schemas.RESPONSES)
     deadlines = Deadlines(pending.read_stream(), responses.read_stream(), Patience(timeout), ws.out_dir)
     feeds = {pending: ws.read("pending_log"), responses: ws.read("lookup_responses")}
-    for _ in replay(feeds, "ts", batches):
+    for _ in replay(feeds, "ts", min_batches):
         deadlines.run()
     deadlines.finish()
     released = deadlines.released.read().withColumn("outcome", F.lit("released"))
@@ -150,7 +150,7 @@ def stream_unanswered_requests(
     out_dir: str | None = None,
     *,
     timeout: timedelta = timedelta(minutes=15),
-    batches: int = DEFAULT_BATCHES,
+    min_batches: int = 2,
 ) -> DataFrame:
     """Watch requests and responses, and return an alert for each request not answered in time.
 
@@ -161,7 +161,7 @@ def stream_unanswered_requests(
     keyed = requests.read_stream().select("seq", "ts", F.col("record_key").alias(ADDRESS)).dropna()
     deadlines = Deadlines(keyed, responses.read_stream(), Patience(timeout, inclusive=True), ws.out_dir)
     feeds = {requests: ws.read("lookup_requests"), responses: ws.read("lookup_responses")}
-    for _ in replay(feeds, "ts", batches):
+    for _ in replay(feeds, "ts", min_batches):
         deadlines.run()
     deadlines.finish()
     alerts = deadlines.expired.read()

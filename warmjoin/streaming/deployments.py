@@ -19,12 +19,12 @@ from warmjoin.operators.lookup import OK, STATUS
 from warmjoin.schemas import ADDRESS, COORDINATES
 from warmjoin.sources.workspace import Workspace
 from warmjoin.streaming.config import Config, create_config
-from warmjoin.streaming.replay import DEFAULT_BATCHES, replay
+from warmjoin.streaming.replay import replay
 from warmjoin.streaming.service import BACKFILL_BATCH, KEEP_ALL, KEEP_LATEST, EnrichmentService, run_service
 from warmjoin.streaming.worker import LookupWorker, WorkerLogs, run_worker
 
 
-def _serve_history(ws: Workspace, rule: str, batches: int) -> Config:
+def _serve_history(ws: Workspace, rule: str, min_batches: int) -> Config:
     settings = {"rule": rule, "starting_cache": ws.input_path("cache_snapshot")}
     config_file = create_config(ws.spark, ws.out_dir, service=settings)
     config = Config(ws.spark, config_file)
@@ -32,32 +32,32 @@ def _serve_history(ws: Workspace, rule: str, batches: int) -> Config:
         config.log("events"): ws.read("address_events"),
         config.log("responses"): ws.read("lookup_responses"),
     }
-    for _ in replay(feeds, "ts", batches):
+    for _ in replay(feeds, "ts", min_batches):
         run_service(ws.spark, config_file)
     return config
 
 
 def enrich_stream_latest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_batches: int = 2
 ) -> DataFrame:
     """Stream events and responses through the service, parking one event per address.
 
     Returns the enriched log. An event that was replaced while parked is missing from it, and one
     that was answered several times is in it as often.
     """
-    config = _serve_history(Workspace(spark, data_dir, out_dir), KEEP_LATEST, batches)
+    config = _serve_history(Workspace(spark, data_dir, out_dir), KEEP_LATEST, min_batches)
     return config.log("enriched").read().drop("ts")
 
 
 def enrich_stream_async(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_batches: int = 2
 ) -> DataFrame:
     """Stream events and responses through the service, parking every miss and losing none.
 
     Returns all that it emitted by ``kind``: ``cache`` and ``lookup`` for enriched events, and
     ``request`` for the event whose miss asked for an address.
     """
-    config = _serve_history(Workspace(spark, data_dir, out_dir), KEEP_ALL, batches)
+    config = _serve_history(Workspace(spark, data_dir, out_dir), KEEP_ALL, min_batches)
     enriched = config.log("enriched").read().withColumnRenamed("via", "kind")
     requests = config.log("requests").read().select(F.col("seq").alias("event_id"))
     asking = config.log("pending").read().join(requests, "event_id", "left_semi")
@@ -71,7 +71,7 @@ def backfill_then_stream(
     out_dir: str | None = None,
     *,
     cut: datetime = datetime(2024, 4, 21),
-    batches: int = 2,
+    min_batches: int = 2,
 ) -> DataFrame:
     """Work off the records before ``cut`` in batch, then stream the rest from the state it left.
 
@@ -92,7 +92,7 @@ def backfill_then_stream(
         config.log("events"): events.where(~is_history),
         config.log("responses"): responses.where(~is_history),
     }
-    for _ in replay(feeds, "ts", batches):
+    for _ in replay(feeds, "ts", min_batches):
         run_service(spark, config_file)
 
     log = config.log("enriched")
@@ -143,7 +143,7 @@ def lookup_rate_limited(
 
 
 def enrich_with_worker(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_batches: int = 2
 ) -> DataFrame:
     """Run the service and the worker from an empty cache, joined only by their logs.
 
@@ -154,7 +154,7 @@ def enrich_with_worker(
     worker = {"gazetteer": ws.input_path("gazetteer")}
     config_file = create_config(spark, ws.out_dir, service={"rule": KEEP_ALL}, worker=worker)
     config = Config(spark, config_file)
-    for _ in replay({config.log("events"): ws.read("address_events")}, "event_id", batches):
+    for _ in replay({config.log("events"): ws.read("address_events")}, "event_id", min_batches):
         run_service(spark, config_file)
         run_worker(spark, config_file)
     # Only responses are left, and those cause no further requests.
@@ -181,7 +181,7 @@ def enrich_with_live_service(
     *,
     config_file: str,
     interval: str = "100 milliseconds",
-    batches: int = 2,
+    min_batches: int = 2,
 ) -> DataFrame:
     """Send the events to a service and a worker that run continuously, and let them drain.
 
@@ -191,7 +191,7 @@ def enrich_with_live_service(
     config = Config(spark, config_file)
     events = Workspace(spark, data_dir).read("address_events")
     with live_system(spark, config_file, interval) as (service, worker):
-        for _ in replay({config.log("events"): events}, "event_id", batches):
+        for _ in replay({config.log("events"): events}, "event_id", min_batches):
             service.processAllAvailable()
             worker.processAllAvailable()
         service.processAllAvailable()

@@ -16,7 +16,7 @@ from warmjoin.schemas import ADDRESS, COORDINATES_SCHEMA
 from warmjoin.sources.keyed_table import KeyedTable
 from warmjoin.sources.store import Log, side_by_side, write_split
 from warmjoin.sources.workspace import Workspace
-from warmjoin.streaming.replay import DEFAULT_BATCHES, replay
+from warmjoin.streaming.replay import replay
 from warmjoin.streaming.runner import merge_streams, part_of, run_batches
 
 PROBED = f"{schemas.EVENTS}, {COORDINATES_SCHEMA}, hit BOOLEAN"
@@ -105,7 +105,7 @@ def stream_cache_aging(
     out_dir: str | None = None,
     *,
     lifetime: timedelta = timedelta(hours=72),
-    batches: int = DEFAULT_BATCHES,
+    min_batches: int = 2,
 ) -> DataFrame:
     """Stream the events past a cache that follows its changelog and forgets old entries.
 
@@ -114,6 +114,6 @@ def stream_cache_aging(
     ws = Workspace(spark, data_dir, out_dir)
     events, changes = ws.log("events", schemas.EVENTS), ws.log("changes", schemas.CACHE_CHANGES)
     output = ws.log("probed", PROBED)
-    for _ in replay({events: ws.read("address_events"), changes: ws.read("cache_log")}, "ts", batches):
+    for _ in replay({events: ws.read("address_events"), changes: ws.read("cache_log")}, "ts", min_batches):
         probe_aging_cache(events.read_stream(), changes.read_stream(), lifetime, output, ws.path("state"))
     return output.read().drop("ts")

@@ -1,30 +1,72 @@
-"""Feeding retained history to a streaming job in order."""
+"""Feeding retained history to a streaming job in order.
 
+Spark's file source follows files, whose rows may be in any order. A job that needs its records
+by time or by position gets them through a log that is filled one slice at a time.
+"""
+
+import math
 from collections.abc import Iterator, Mapping
+from datetime import datetime
 from functools import partial, reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from warmjoin.functions.times import instant
+from warmjoin.operators.sizes import input_bytes
+from warmjoin.session import micro_batch_bytes
 from warmjoin.sources.store import Log, side_by_side
+from warmjoin.sources.topics import Topic
 
-DEFAULT_BATCHES = 3
+Point = int | datetime
 
 
-def replay(feeds: Mapping[Log, DataFrame], order_by: str, batches: int = DEFAULT_BATCHES) -> Iterator[int]:
-    """Append each table to its log in equally wide slices of ``order_by``, pausing after each.
+def replay(feeds: Mapping[Log | Topic, DataFrame], order_by: str, min_batches: int) -> Iterator[None]:
+    """Append to each log what it lacks of its table, in slices of ``order_by``, pausing after each.
 
     The caller lets its stream catch up at every pause. All logs are cut at the same points, so
-    none runs ahead of another and rows that tie stay together.
+    none runs ahead of another and rows that tie stay together. Large tables get more than
+    ``min_batches`` slices. A table's first column is its position, which rises with arrival.
+
+    Called again, after a crash or when the tables have grown, it goes on where the logs end.
     """
-    positions = reduce(DataFrame.union, (rows.select(order_by) for rows in feeds.values()))
-    low, high = positions.agg(F.min(order_by), F.max(order_by)).first()
-    cuts = [] if low is None else [low + (high - low) * step // batches for step in range(1, batches)]
-    bounds = [F.lit(str(cut)).cast(positions.schema[0].dataType) for cut in cuts]
-
-    for number, (start, end) in enumerate(zip([None, *bounds], [*bounds, None])):
-        in_slice = F.lit(True) if start is None else F.col(order_by) >= start
-        in_slice = in_slice if end is None else in_slice & (F.col(order_by) < end)
-        appends = [partial(log.append, rows.where(in_slice), number) for log, rows in feeds.items()]
-        side_by_side(positions.sparkSession, *appends)
-        yield number
+    backlogs, log_ends = zip(*(_backlog(log, rows, order_by) for log, rows in feeds.items()))
+    points = reduce(DataFrame.union, (rows.select(order_by) for rows in backlogs))
+    spark = points.sparkSession
+    slices = max(min_batches, math.ceil(input_bytes(points) / micro_batch_bytes(spark)))
+    shares = [(number + 1) / slices for number in range(slices)]
+    slice_ends = points.agg(F.percentile_approx(order_by, shares)).first()[0]
+    if slice_ends is None:
+        # The stream may still have a batch to finish.
+        yield
+        return
+
+    # A crash can leave one log ahead. The first slice must bring the others level with it.
+    cuts = {cut for cut in slice_ends[:-1] if all(end is None or cut >= end for end in log_ends)}
+    for after, up_to in pairwise([None, *sorted(cuts), None]):
+        in_slice = F.lit(True) if after is None else F.col(order_by) > _literal(after)
+        in_slice &= F.lit(True) if up_to is None else F.col(order_by) <= _literal(up_to)
+        appends = [
+            partial(log.append, rows.where(in_slice), log.next_number()) for log, rows in zip(feeds, backlogs)
+        ]
+        side_by_side(spark, *appends)
+        yield
+
+
+def _backlog(log: Log | Topic, rows: DataFrame, order_by: str) -> tuple[DataFrame, Point | None]:
+    """The rows that the log lacks, and how far it has come.
+
+    A topic gives its records new positions and times, so it is taken to lack them all.
+    """
+    if isinstance(log, Topic) or not log.numbers():
+        return rows, None
+    position = rows.columns[0]
+    end, last_position = log.read().agg(F.max(order_by), F.max(position)).first()
+    if end is None:
+        return rows, None
+    return rows.where((F.col(order_by) > _literal(end)) | (F.col(position) > last_position)), end
+
+
+def _literal(point: Point) -> Column:
+    return instant(point) if isinstance(point, datetime) else F.lit(point)

@@ -20,7 +20,7 @@ from warmjoin.operators.parking import MISSED, Exchange, Shape, last_parked
 from warmjoin.operators.probe import to_pending
 from warmjoin.operators.records import encode_requests
 from warmjoin.operators.sizes import reusable
-from warmjoin.operators.skew import join_by_key
+from warmjoin.operators.skew import fetch, join_by_key
 from warmjoin.sources.inbox import Inbox
 from warmjoin.sources.keyed_table import KeyedTable
 from warmjoin.sources.store import Log, side_by_side
@@ -171,6 +171,15 @@ class EnrichmentService:
 
         return run_batches(merge_streams(events=events, responses=responses), step, self.checkpoint, interval)
 
+    def redrive(self) -> DataFrame:
+        """Request again each key that has parked events and no answer, and return the requests."""
+        key, requests = self.shape.key, self.logs.requests
+        waiting = fetch(last_parked(self.parked(), self.shape), self.cache().select(key), key, "left_anti")
+        # These batches count downwards, out of the way of the running stream's.
+        taken = requests.numbers() if isinstance(requests, Log) else []
+        batch_id = min([BACKFILL_BATCH, *taken]) - 1
+        return requests.append(encode_requests(waiting, key, self.shape.event_id), batch_id)
+
     def process(self, events: DataFrame, responses: DataFrame, batch_id: int) -> None:
         """Apply one batch of events and responses."""
         key, event_id, logs = self.shape.key, self.shape.event_id, self.logs
@@ -200,3 +209,8 @@ def run_service(spark: SparkSession, config_file: str, interval: str | None = No
     if starting_cache := config.section("service").get("starting_cache"):
         service.load_cache(Inbox(spark, config.locate(starting_cache), schemas.CACHE_SNAPSHOT).read())
     return service.run(config.read_stream("events"), config.read_stream("responses"), interval)
+
+
+def redrive_service(spark: SparkSession, config_file: str) -> DataFrame:
+    """Request again all that a deployment still waits for, as after an outage of the provider."""
+    return EnrichmentService.from_config(Config(spark, config_file)).redrive()

@@ -14,7 +14,7 @@ from warmjoin.schemas import ADDRESS, COORDINATES
 from warmjoin.sources.keyed_table import KeyedTable
 from warmjoin.sources.store import Log, side_by_side
 from warmjoin.sources.workspace import Workspace
-from warmjoin.streaming.replay import DEFAULT_BATCHES, replay
+from warmjoin.streaming.replay import replay
 from warmjoin.streaming.runner import consume, run_batches
 
 
@@ -89,19 +89,19 @@ def read_stream(
 
 
 def stream_to_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_batches: int = 3
 ) -> DataFrame:
     """Stream the pending log into a table of the latest parked event per address, and return it."""
     ws = Workspace(spark, data_dir, out_dir)
     source = ws.log("pending_log", schemas.PENDING)
     table = ws.keyed_table("pending", schemas.PENDING, [ADDRESS])
-    for _ in replay({source: ws.read("pending_log")}, "seq", batches):
+    for _ in replay({source: ws.read("pending_log")}, "seq", min_batches):
         keep_latest(source.read_stream(), table, ws.path("checkpoint"))
     return table.read().select(ADDRESS, "seq", "ts", "eventtype")
 
 
 def upsert_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_batches: int = 3
 ) -> DataFrame:
     """Store the cache, merge its changelog into it batch by batch, and return the table.
 
@@ -113,13 +113,13 @@ def upsert_table(
     table.seed(start)
     source = ws.log("cache_log", schemas.CACHE_CHANGES)
     rejected = ws.log("rejected", schemas.CACHE_CHANGES)
-    for _ in replay({source: ws.read("cache_log")}, "seq", batches):
+    for _ in replay({source: ws.read("cache_log")}, "seq", min_batches):
         merge_changes(source.read_stream(), COORDINATES, table, rejected, ws.path("checkpoint"))
     return table.read()
 
 
 def stream_drop_resent_events(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_batches: int = 2
 ) -> DataFrame:
     """Stream the events in order of arrival, dropping those that were sent before.
 
@@ -127,6 +127,6 @@ def stream_drop_resent_events(
     """
     ws = Workspace(spark, data_dir, out_dir)
     source, output = ws.log("events", schemas.EVENTS), ws.log("passed", schemas.EVENTS)
-    for _ in replay({source: ws.read("address_events")}, "event_id", batches):
+    for _ in replay({source: ws.read("address_events")}, "event_id", min_batches):
         drop_resent(source.read_stream(), "event_id", output, ws.path("checkpoint"))
     return output.read()

@@ -12,7 +12,7 @@ from warmjoin.operators.sizes import reusable
 from warmjoin.operators.skew import join_by_key
 from warmjoin.sources.store import Log, Table
 from warmjoin.sources.workspace import Workspace
-from warmjoin.streaming.replay import DEFAULT_BATCHES, replay
+from warmjoin.streaming.replay import replay
 from warmjoin.streaming.runner import run_batches
 
 KEY = "record_key"
@@ -50,11 +50,11 @@ def stream_throttle_requests(
     out_dir: str | None = None,
     *,
     gap: timedelta = timedelta(minutes=10),
-    batches: int = DEFAULT_BATCHES,
+    min_batches: int = 2,
 ) -> DataFrame:
     """Stream the requests through a throttle of one per key and ``gap``; return those that pass."""
     ws = Workspace(spark, data_dir, out_dir)
     source, output = ws.log("requests", schemas.REQUESTS), ws.log("passed", schemas.REQUESTS)
-    for _ in replay({source: ws.read("lookup_requests")}, "ts", batches):
+    for _ in replay({source: ws.read("lookup_requests")}, "ts", min_batches):
         throttle(source.read_stream(), gap, output, ws.path("state"))
     return output.read().drop("frame")
