@@ -2,7 +2,9 @@
 
 import pytest
 
-from tests.support import bag, largest_task_share, plan_of, settings, stored_frame
+from tests.support import at, bag, frame, largest_task_share, plan_of, settings, stored_frame
+from warmjoin import schemas
+from warmjoin.operators.parking import Exchange
 from warmjoin.operators.skew import fetch, hot_keys, join_by_key
 
 # The rows of the hot key are identical copies, which no hash of their content could separate.
@@ -37,6 +39,21 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(rows, table, large_input_pl
     assert largest_task_share(join_by_key(rows, table, "key")) < 1 / 5
 
 
+def test_a_hot_key_from_a_single_file_is_spread_too(spark, tmp_path, table, large_input_plans):
+    burst = [("hot", number) for number in range(4000)]
+    rows = stored_frame(spark, tmp_path / "burst", burst, "key STRING, id BIGINT", files=1)
+    assert largest_task_share(join_by_key(rows, table, "key")) < 1 / 5
+
+
+def test_a_hot_key_is_spread_even_where_being_cached_rules_its_rows_out(spark, large_input_plans):
+    events = frame(spark, [(n, at(n), "hot", "fire") for n in range(50)], schemas.EVENTS)
+    responses = frame(spark, [(n, at(n), "hot", 1.0, 1.0) for n in range(50)], schemas.RESPONSES)
+    state = frame(spark, [("hot", 2.0, 2.0, False)], "address STRING, lat DOUBLE, lng DOUBLE, missed BOOLEAN")
+    exchange = Exchange(events, responses, lambda keys: state)
+    assert exchange.misses().isEmpty() and exchange.accepted.isEmpty()
+    assert "direct_shuffle_partition_id" in plan_of(exchange.misses())
+
+
 def test_only_heavy_keys_count_as_hot(rows, table, large_input_plans):
     assert {row.key for row in rows.where(hot_keys(rows, "key")).collect()} == {"hot", None}
     assert hot_keys(table, "key") is None

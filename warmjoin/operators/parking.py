@@ -81,12 +81,12 @@ class Exchange:
     def _with_answers(self, keys: DataFrame) -> DataFrame:
         """Add each key's first and last accepted response, and their number as ``releases``."""
         key, values = self.shape.key, self.shape.values
-        listening = keys.where((F.col(_RESPONSE_COUNT) > 0) & (F.col(MISSED) | F.col("entry").isNull()))
-        listening = listening.select(key, MISSED, "first_ts", _RESPONSE_COUNT)
+        first_miss = F.when(F.col("entry").isNull(), F.col("first_ts")).alias("first_miss")
+        addressed = keys.where(F.col(_RESPONSE_COUNT) > 0).select(key, MISSED, first_miss, _RESPONSE_COUNT)
         response = F.struct("ts", "seq", *values)
         answers = (
-            join_by_key(self.responses, listening, key, "inner", _RESPONSE_COUNT)
-            .where(F.col(MISSED) | (F.col("ts") > F.col("first_ts")))
+            join_by_key(self.responses, addressed, key, "inner", _RESPONSE_COUNT)
+            .where(F.col(MISSED) | (F.col("ts") > F.col("first_miss")))
             .groupBy(key)
             .agg(
                 F.min(response).alias("first_answer"),
@@ -100,8 +100,7 @@ class Exchange:
     def accepted(self) -> DataFrame:
         """The responses that count."""
         key = self.shape.key
-        answered = self.keys.where(F.col("releases") > 0)
-        starts = answered.select(key, F.col("first_answer.ts").alias("_from"), _RESPONSE_COUNT)
+        starts = self.keys.select(key, F.col("first_answer.ts").alias("_from"), _RESPONSE_COUNT)
         joined = join_by_key(self.responses, starts, key, "inner", _RESPONSE_COUNT)
         return reusable(joined.where(F.col("ts") >= F.col("_from")).drop("_from"))
 
@@ -128,11 +127,11 @@ class Exchange:
     def misses(self) -> DataFrame:
         """The events that found their key uncached."""
         key = self.shape.key
-        uncached = self.keys.where(F.col("entry").isNull())
-        ends = uncached.select(key, F.col("first_answer.ts").alias("_until"), EVENT_COUNT)
+        uncached = F.col("entry").isNull().alias("_uncached")
+        ends = self.keys.select(key, uncached, F.col("first_answer.ts").alias("_until"), EVENT_COUNT)
         joined = join_by_key(self.events, ends, key, "inner", EVENT_COUNT)
         waiting = F.col("_until").isNull() | (F.col("ts") < F.col("_until"))
-        return joined.where(waiting).select(self.events.columns)
+        return joined.where(F.col("_uncached") & waiting).select(self.events.columns)
 
     def outcomes(self) -> DataFrame:
         """Every event with its values, ``outcome`` and ``emitted_ts``, if no miss is dropped.

@@ -69,8 +69,9 @@ def join_by_key(
 
     When neither side is small, the rows of hot and null keys are salted across all tasks, and
     the table's row for each hot key is copied to every one of them. Measuring the keys takes a
-    pass over ``rows``, unless the table has each key's number of rows in the column
-    ``row_count``. ``how`` is inner, left, left_semi or left_anti.
+    pass over ``rows``, unless the table's column ``row_count`` has the number of rows of every
+    frequent key; so filter such a table after the join, not before. ``how`` is inner, left,
+    left_semi or left_anti.
     """
     entries = table.drop(row_count) if row_count else table
     if reads_little(rows) or fits_in_memory(entries):
@@ -81,9 +82,7 @@ def join_by_key(
     spread = F.col(key).isNull() if hot is None else F.col(key).isNull() | hot
     tasks = task_count(rows.select(key).union(entries.select(key)))
     home = shard_of(key, tasks)
-    # Unlike a random number, the input partition is the same when a lost task is run again;
-    # unlike a hash of the row, it also separates identical copies.
-    salted = rows.withColumn(_SALT, F.when(spread, F.spark_partition_id() % tasks).otherwise(home))
+    salted = rows.withColumn(_SALT, F.when(spread, _any_task(rows, tasks)).otherwise(home))
     salts = F.when(spread, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(home))
     copies = entries.withColumn(_SALT, F.explode(salts))
     if hot is not None:
@@ -93,3 +92,12 @@ def join_by_key(
         # Hashing each partition of the table saves sorting the rows.
         copies = copies.hint("shuffle_hash")
     return salted.join(copies, [key, _SALT], how).drop(_SALT)
+
+
+def _any_task(rows: DataFrame, tasks: int) -> Column:
+    """Scatter rows by their ids, and identical copies by their input partition.
+
+    Unlike a random number, this is the same when a lost task is run again.
+    """
+    ids = [name for name, data_type in rows.dtypes if data_type == "bigint"]
+    return (shard_of(F.struct(*ids), tasks) + F.spark_partition_id()) % tasks
