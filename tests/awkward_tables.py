@@ -156,9 +156,11 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
         "gazetteer": gazetteer + gazetteer[::3],
         "provider_calls": log(250, call),
         "customer": [
-            *((key, maybe(f"Customer {key}"), pick(["A", None])) for key in range(10)),
-            (10, None, None),
+            *((key, maybe(f"Customer {key}"), 1, 0.5, pick(["A", None])) for key in range(10)),
+            (10, None, None, None, None),
+        ],
+        "orders": [
+            (key, maybe(pick([0, rng.randrange(14)])), "O", maybe(1.5), pick(years), "1") for key in range(60)
         ],
-        "orders": [(key, maybe(pick([0, rng.randrange(14)])), maybe(1.5), pick(years)) for key in range(60)],
         "lineitem": items,
     }

@@ -9,6 +9,8 @@ from warmjoin import schemas
 from warmjoin.plans.cache_upkeep import refresh_cache, warm_cache
 from warmjoin.plans.daily import enrich_daily
 from warmjoin.plans.logs import scan_log
+from warmjoin.plans.orders import enrich_any_key
+from warmjoin.plans.rounds import enrich
 from warmjoin.sources.keyed_table import KeyedTable
 from warmjoin.streaming.deployments import backfill_then_stream
 from warmjoin.streaming.monitors import approx_hot_addresses, stream_hit_ratio
@@ -24,6 +26,21 @@ def test_daily_runs_in_stages_equal_one_run(spark, awkward_tables, tmp_path):
     assert [folder.parent.name for folder in tmp_path.glob("enriched/*/version=1")] == ["run_day=2024-04-02"]
 
 
+def test_a_run_hits_what_an_earlier_run_looked_up(spark, awkward_tables, tmp_path):
+    first = enrich(spark, awkward_tables, str(tmp_path))
+    second = enrich(spark, awkward_tables, earlier_runs=[str(tmp_path)])
+    assert bag(second) == bag(first.withColumn("via", F.lit("cache")))
+
+
+def test_orders_take_other_payload_and_value_columns(spark, sample_tables):
+    enriched = enrich_any_key(spark, sample_tables, payload=["o_orderstatus"], values=["c_acctbal"])
+    plain_join = """
+        SELECT o_orderkey, o_custkey, o_orderstatus, c_acctbal
+        FROM orders LEFT JOIN customer ON c_custkey = o_custkey
+    """
+    assert bag(enriched.drop("via")) == bag(sql_rows(sample_tables, plain_join))
+
+
 def test_a_second_refresh_finds_nothing_due(spark, awkward_tables, tmp_path):
     first = refresh_cache(spark, awkward_tables, str(tmp_path))
     remaining = first.where(F.col("action") != "removed").withColumn("action", F.lit("kept"))

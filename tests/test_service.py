@@ -5,12 +5,13 @@ and "?" a response that lacks one. "x1" is the event x, enriched from the respon
 that starts with "seeded" is cached as 7 from the start.
 """
 
+from dataclasses import fields
 from typing import NamedTuple
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bag, frame
+from tests.support import at, bag, crashes_before, frame, raises_injected_crash
 from warmjoin import Shape, schemas
 from warmjoin.operators.records import decode_requests
 from warmjoin.sources.store import Log
@@ -85,8 +86,7 @@ def test_scenarios(spark, tmp_path, rule, steps_per_batch):
 
 def test_the_service_takes_other_key_payload_and_value_columns(spark, tmp_path):
     clicks = "click BIGINT, ts TIMESTAMP_NTZ, device STRING, page INT"
-    names = ("enriched", "pending", "requests", "cache_changes", "bad_events")
-    logs = ServiceLogs(**{name: Log(spark, str(tmp_path / name)) for name in names})
+    logs = ServiceLogs(*(Log(spark, str(tmp_path / field.name)) for field in fields(ServiceLogs)))
     shape = Shape(key="device", values=["maker"], event_id="click")
     service = EnrichmentService(spark, str(tmp_path), logs, KEEP_ALL, shape, clicks, "maker STRING")
     service.backfill(
@@ -97,6 +97,31 @@ def test_the_service_takes_other_key_payload_and_value_columns(spark, tmp_path):
     assert bag(emitted) == bag([(1, "d", 10, "m", "lookup"), (2, "d", 20, "m", "cache")])
 
 
+@pytest.mark.parametrize("rule", [KEEP_LATEST, KEEP_ALL])
+def test_retention_drops_old_entries_and_gives_up_long_waits(spark, tmp_path, rule):
+    limits = {"cache_lifetime": "2h", "max_wait": "1h", "sweep_every": 1}
+    config = Config(spark, create_config(spark, str(tmp_path), service={"rule": rule}, retention=limits))
+    service = EnrichmentService.from_config(config)
+
+    misses = [(0, "aged"), (0, "fresh"), (70, "abandoned"), (71, "awaited")]
+    service.backfill(
+        frame(spark, [(n, at(time), key, "early") for n, (time, key) in enumerate(misses)], schemas.EVENTS),
+        frame(spark, [(0, at(10), "aged", 1.0, 1.0), (1, at(11), "fresh", 1.0, 1.0)], schemas.RESPONSES),
+    )
+    again = frame(spark, [(n, at(130), key, "late") for n, (_, key) in enumerate(misses, 4)], schemas.EVENTS)
+    silence = frame(spark, [], schemas.RESPONSES)
+    with crashes_before("keys/snapshot/version=0"), raises_injected_crash():
+        service.process(again, silence, 0)
+    service.process(again, silence, 0)
+
+    assert bag(config.log("expired").read().select("address", "eventtype")) == bag([("abandoned", "early")])
+    assert bag(service.cache().select("address")) == bag([("fresh",)])
+    waiting = service.parked().where(F.col("address").isin("aged", "abandoned"))
+    assert bag(waiting.select("eventtype")) == bag([("late",)] * 2)
+    asked = {row.record_key for row in config.log("requests").read_batches([0]).collect()}
+    assert asked == {"aged", "abandoned"} | ({"awaited"} if rule == KEEP_LATEST else set())
+
+
 def test_an_unknown_rule_is_refused(spark, tmp_path):
     config = Config(spark, create_config(spark, str(tmp_path), service={"rule": "some"}))
     with pytest.raises(ValueError, match="rule must be"):

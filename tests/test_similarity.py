@@ -41,9 +41,11 @@ def test_components_of_a_chain_a_star_and_a_tangle(spark):
 def test_nearest_spelling_misses_nothing(spark, crowd_factor):
     rng = random.Random(5)
 
+    def text_of(length):
+        return "".join(rng.choices("ab📍 ", k=length))
+
     def texts(count):
-        drawn = ((rng.choice("12"), "".join(rng.choices("ab📍 ", k=rng.randrange(9)))) for _ in range(count))
-        return sorted(set(drawn))
+        return sorted({(rng.choice("12"), text_of(rng.randrange(9))) for _ in range(count)})
 
     known, unknown, expected = texts(150), texts(250), []
     for block, text in unknown:

@@ -3,7 +3,6 @@
 import argparse
 import inspect
 import logging
-import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from pkgutil import resolve_name
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from warmjoin.catalog import JOBS
 from warmjoin.session import build_session
 from warmjoin.sources.scratch import scratch_scope
-from warmjoin.streaming.config import read_log
+from warmjoin.streaming.config import duration, read_log
 from warmjoin.streaming.deployments import live_system
 from warmjoin.streaming.feed import run_feed
 from warmjoin.streaming.service import redrive_service, run_service
@@ -23,17 +22,6 @@ from warmjoin.streaming.worker import run_worker
 
 _PARTS = {"feed": run_feed, "service": run_service, "worker": run_worker}
 _ONE_OFF = {"show": read_log, "redrive": redrive_service, **JOBS}
-_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
-
-
-def duration(text: str) -> timedelta:
-    """Read a duration such as ``90s``, ``15m``, ``72h`` or ``7d``."""
-    match = re.fullmatch(r"([0-9]+)([smhd])", text)
-    if not match:
-        raise ValueError(f"not a duration: {text}")
-    return timedelta(**{_UNITS[match[2]]: int(match[1])})
-
-
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, timedelta: duration}
 
 

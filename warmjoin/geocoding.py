@@ -1,5 +1,7 @@
 """The address tables as the geocoding jobs see them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +56,17 @@ def answer(ws: Workspace, addresses: DataFrame) -> DataFrame:
     return answer_requests(addresses, cache_entries(ws), resolver(ws), ADDRESS, COORDINATES)
 
 
-def locate(ws: Workspace, events: DataFrame) -> Enrichment:
-    """One round that gives events their coordinates, from the cache or else the gazetteer."""
-    return enrich(events, cache_entries(ws), resolver(ws), ADDRESS, COORDINATES)
+def locate(ws: Workspace, events: DataFrame, earlier_runs: Sequence[str] = ()) -> Enrichment:
+    """One round that gives events their coordinates, from the cache or else the gazetteer.
+
+    The cache is the snapshot plus the updates in the output folders ``earlier_runs``, oldest first.
+    """
+    cache = cache_entries(ws)
+    for folder in earlier_runs:
+        cache = with_updates(cache, Workspace(ws.spark, ws.data_dir, folder).table("cache_updates").read())
+    return enrich(events, cache, resolver(ws), ADDRESS, COORDINATES)
+
+
+def with_updates(cache: DataFrame, updates: DataFrame) -> DataFrame:
+    """The cache with some entries added or replaced."""
+    return cache.join(updates, ADDRESS, "left_anti").unionByName(updates.select(cache.columns))

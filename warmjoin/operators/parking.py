@@ -119,10 +119,11 @@ class Exchange:
         return new.select(self.shape.key, F.col("first_ts").alias("ts"))
 
     def changed_keys(self) -> DataFrame:
-        """The new state of each key that missed for the first time or was answered."""
+        """The new state of each key that missed for the first time or was answered, and its ``ts``."""
         changed = self.keys.where(_misses_first_time() | (F.col("releases") > 0))
         values = [f"last_answer.{name}" for name in self.shape.values]
-        return changed.select(self.shape.key, *values, F.lit(True).alias(MISSED))
+        changed_at = F.coalesce("last_answer.ts", "first_ts").alias("ts")
+        return changed.select(self.shape.key, changed_at, *values, F.lit(True).alias(MISSED))
 
     def misses(self) -> DataFrame:
         """The events that found their key uncached."""

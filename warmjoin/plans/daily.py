@@ -38,8 +38,8 @@ def enrich_daily(
     days = sorted(row[DAY] for row in in_range.collect())
     finished = set() if first_day else set(enriched.days())
     if due := list(dropwhile(lambda day: day in finished, days)):
-        added = latest_by_key(additions.read().where(F.col(DAY) < due[0]), [ADDRESS], [DAY]).drop(DAY)
-        cache = geocoding.cache_entries(ws).join(added, ADDRESS, "left_anti").unionByName(added)
+        added = latest_by_key(additions.read().where(F.col(DAY) < due[0]), [ADDRESS], [DAY])
+        cache = geocoding.with_updates(geocoding.cache_entries(ws), added)
         result = enrichment.enrich_by_period(
             events.where(_within(due[0], due[-1])), cache, geocoding.resolver(ws), ADDRESS, COORDINATES, DAY
         )

@@ -1,5 +1,6 @@
 """Giving events their coordinates in one batch round."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial, reduce
 
@@ -37,15 +38,17 @@ def _store_round(ws: Workspace, result: Enrichment) -> dict[str, DataFrame]:
     return stored
 
 
-def enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def enrich(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, earlier_runs: Sequence[str] = ()
+) -> DataFrame:
     """Give every event its coordinates, looking up only the addresses that are not cached.
 
     Each event is stored exactly once: in ``enriched``, in ``pending`` if its lookup failed, or in
-    ``quarantine`` if it has no address. New cache entries go to ``cache_updates``. Returns the
-    enriched events.
+    ``quarantine`` if it has no address. New cache entries go to ``cache_updates``; a later run
+    starts from them if it names this output folder in ``earlier_runs``. Returns the enriched events.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    result = geocoding.locate(ws, ws.read("address_events"))
+    result = geocoding.locate(ws, ws.read("address_events"), earlier_runs)
     return enrichment.enriched_only(_store_round(ws, result)["enriched"]).drop("ts")
 
 

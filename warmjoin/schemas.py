@@ -39,8 +39,11 @@ TABLES = {
         "call_id BIGINT, ts TIMESTAMP_NTZ, query_text STRING, error STRING, results ARRAY<STRUCT<"
         "accuracy: STRING, geometry: STRUCT<location: STRUCT<lat: DOUBLE, lng: DOUBLE>>>>"
     ),
-    "customer": "c_custkey BIGINT, c_name STRING, c_mktsegment STRING",
-    "orders": "o_orderkey BIGINT, o_custkey BIGINT, o_totalprice DOUBLE, o_orderdate TIMESTAMP_NTZ",
+    "customer": "c_custkey BIGINT, c_name STRING, c_nationkey INT, c_acctbal DOUBLE, c_mktsegment STRING",
+    "orders": (
+        "o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_totalprice DOUBLE, "
+        "o_orderdate TIMESTAMP_NTZ, o_orderpriority STRING"
+    ),
     "lineitem": "l_orderkey BIGINT, l_linenumber INT, l_extendedprice DOUBLE",
 }
 

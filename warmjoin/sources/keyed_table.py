@@ -12,6 +12,8 @@ from warmjoin.operators.skew import fetch, join_by_key
 from warmjoin.schemas import as_struct
 from warmjoin.sources.store import Log, Table
 
+COMPACT_EVERY = 20
+
 # The version of the starting content, below every batch including that of a backfill.
 _SEED = -1
 
@@ -29,7 +31,7 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         key: Sequence[str],
-        compact_every: int = 20,
+        compact_every: int = COMPACT_EVERY,
     ):
         schema = as_struct(schema)
         self.key = list(key)
@@ -54,15 +56,15 @@ class KeyedTable:
             changes = changes.withColumn(DELETED, F.lit(False))
         self.changes.append(changes.select(*self.columns, DELETED), batch_id)
         if len(self._layers(batch_id)[1]) >= self.compact_every:
-            self.compact(before=batch_id)
+            self.replace(self.read(before=batch_id), before=batch_id)
 
-    def compact(self, before: int) -> None:
-        """Fold the batches below ``before`` into a snapshot.
+    def replace(self, rows: DataFrame, before: int) -> None:
+        """Store a snapshot that stands for all batches below ``before``.
 
         The snapshot it replaces stays for readers that are under way; older files may go.
         """
         previous, _ = self._layers(before)
-        self.snapshots.write(self.read(before), before)
+        self.snapshots.write(rows.select(self.columns), before)
         self.snapshots.retire(below=previous)
         self.changes.retire(below=previous)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.avro.functions import from_avro, to_avro
 
-from warmjoin.functions.frames import HEADER_BYTES, frame_header
+from warmjoin.functions.frames import HEADER_BYTES, frame_header, header_error
 from warmjoin.functions.times import EPOCH, instant
 from warmjoin.schemas import as_struct
 from warmjoin.sources.avro import RecordSchema
@@ -62,7 +62,8 @@ def from_records(records: DataFrame, layout: Layout, schema_id: int | None = Non
         if schema_id is None:
             value = F.from_json(raw.cast("string"), layout.value.ddl)
         else:
-            body = raw.substr(F.lit(HEADER_BYTES + 1), F.length(raw))
+            has_header = header_error(raw, schema_id).isNull()
+            body = F.when(has_header, raw.substr(F.lit(HEADER_BYTES + 1), F.length(raw)))
             value = from_avro(body, layout.value.to_json(), {"mode": "PERMISSIVE"})
         columns |= {name: value[name] for name in layout.value.fields}
     fields = as_struct(layout.schema)

@@ -26,7 +26,7 @@ class ClosedLoop:
     def __init__(
         self, events: DataFrame, cache: DataFrame, resolver: Resolver, folder: str, shape: Shape = Shape()
     ):
-        spark = events.sparkSession
+        spark, cache = events.sparkSession, cache.select(shape.key, *shape.values)
         self.events = events
         self.resolver = resolver
         self.shape = shape

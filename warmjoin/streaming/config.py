@@ -5,8 +5,10 @@
 
 import json
 import posixpath
+import re
 import tomllib
 from collections.abc import Mapping
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,9 @@ from warmjoin.sources.avro import RecordSchema, avro_log
 from warmjoin.sources.inbox import Inbox
 from warmjoin.sources.store import Log
 from warmjoin.sources.topics import Layout, Topic
+from warmjoin.streaming.retention import Retention
+
+_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 _EVENT = RecordSchema("Event", "address STRING NOT NULL, eventtype STRING NOT NULL")
 _RESPONSE = RecordSchema("Response", f"address STRING NOT NULL, {schemas.COORDINATES_SCHEMA}")
@@ -38,6 +43,7 @@ FOLDER_LOGS = {
     "lines": schemas.EVENT_LINES,
     "bad_lines": f"{schemas.EVENT_LINES}, reason STRING",
     "bad_events": schemas.EVENTS,
+    "expired": schemas.EVENTS,
     "bad_requests": f"{schemas.REQUESTS}, reason STRING",
     "failed_lookups": (
         "seq BIGINT, ts TIMESTAMP_NTZ, record_key STRING, address STRING, status STRING, error STRING"
@@ -45,6 +51,14 @@ FOLDER_LOGS = {
 }
 
 
+def duration(text: str) -> timedelta:
+    """Read a duration such as ``90s``, ``15m``, ``72h`` or ``7d``."""
+    match = re.fullmatch(r"([0-9]+)([smhd])", text)
+    if not match:
+        raise ValueError(f"not a duration: {text}")
+    return timedelta(**{_UNITS[match[2]]: int(match[1])})
+
+
 class Config:
     """A parsed configuration file. Relative locations are taken from the file's own folder."""
 
@@ -67,6 +81,12 @@ class Config:
         """Where a job keeps its checkpoint and its tables."""
         return self.locate(self.section(job).get("state", f"{job}_state"))
 
+    def retention(self) -> Retention:
+        """The limits on the service's state."""
+        settings = self.section("retention")
+        limits = {name: duration(text) for name, text in settings.items() if name != "sweep_every"}
+        return Retention(**settings | limits)
+
     def log(self, name: str) -> Log | Topic | Inbox:
         """Open a log where the file puts it, by default in a folder of its own name."""
         schema = FOLDER_LOGS.get(name) or LAYOUTS[name].schema

@@ -27,6 +27,7 @@ from warmjoin.sources.store import Log, side_by_side
 from warmjoin.sources.topics import Topic
 from warmjoin.streaming.config import Config
 from warmjoin.streaming.parked import ParkedEvents
+from warmjoin.streaming.retention import Retention
 from warmjoin.streaming.runner import merge_streams, part_of, run_batches
 
 KEEP_ALL = "all"
@@ -106,6 +107,7 @@ class ServiceLogs:
     requests: Log | Topic
     cache_changes: Log | Topic
     bad_events: Log
+    expired: Log
 
     @classmethod
     def from_config(cls, config: Config) -> "ServiceLogs":
@@ -129,6 +131,7 @@ class EnrichmentService:
         shape: Shape = Shape(),
         event_schema: str = schemas.EVENTS,
         value_schema: str = schemas.COORDINATES_SCHEMA,
+        retention: Retention = Retention(),
     ):
         if rule not in RULES:
             raise ValueError(f"the rule must be one of {sorted(RULES)}, not {rule!r}")
@@ -136,16 +139,18 @@ class EnrichmentService:
         self.logs = logs
         self.shape = shape
         self.value_schema = value_schema
+        self.retention = retention
         self.checkpoint = f"{state_folder}/checkpoint"
         self.rule = RULES[rule](spark, f"{state_folder}/parked", event_schema, shape)
-        key_schema = f"{shape.key} STRING, {value_schema}, {MISSED} BOOLEAN"
+        key_schema = f"{shape.key} STRING, ts TIMESTAMP_NTZ, {value_schema}, {MISSED} BOOLEAN"
         self.keys = KeyedTable(spark, f"{state_folder}/keys", key_schema, [shape.key])
 
     @classmethod
     def from_config(cls, config: Config) -> "EnrichmentService":
         """The service for address events that a configuration describes."""
         rule = config.section("service").get("rule", KEEP_ALL)
-        return cls(config.spark, config.state_folder("service"), ServiceLogs.from_config(config), rule)
+        logs = ServiceLogs.from_config(config)
+        return cls(config.spark, config.state_folder("service"), logs, rule, retention=config.retention())
 
     def cache(self) -> DataFrame:
         """The current cache."""
@@ -156,7 +161,9 @@ class EnrichmentService:
         return self.rule.parked.read()
 
     def load_cache(self, cache: DataFrame) -> None:
-        """Start from these entries. A service that has run before keeps its own."""
+        """Start from these entries, which age only if they have a ``ts``. A used service keeps its own."""
+        if "ts" not in cache.columns:
+            cache = cache.withColumn("ts", F.lit(None).cast("timestamp_ntz"))
         self.keys.seed(cache.where(is_complete(self.shape.values)).withColumn(MISSED, F.lit(False)))
 
     def backfill(self, events: DataFrame, responses: DataFrame) -> None:
@@ -183,6 +190,11 @@ class EnrichmentService:
     def process(self, events: DataFrame, responses: DataFrame, batch_id: int) -> None:
         """Apply one batch of events and responses."""
         key, event_id, logs = self.shape.key, self.shape.event_id, self.logs
+        if self.retention.is_due(batch_id):
+            # By the batch's earliest time, nothing goes that one of its records could still use.
+            now = events.select("ts").union(responses.select("ts")).agg(F.min("ts")).scalar()
+            self.retention.sweep(self.keys, self.rule.parked, logs.expired, self.shape, now, batch_id)
+
         exchange = Exchange(events, responses, partial(self.keys.read_matching, before=batch_id), self.shape)
         pending, *_ = side_by_side(
             self.spark,
