@@ -8,6 +8,7 @@ from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import bag, crashes_before, frame, raises_injected_crash
@@ -16,6 +17,7 @@ from warmjoin.sources.daily_table import DailyTable
 from warmjoin.sources.keyed_table import KeyedTable
 from warmjoin.sources.scratch import materialize, scratch_scope, shared_folder
 from warmjoin.sources.store import Log, Table, side_by_side, write_split
+from warmjoin.streaming.runner import run_batches
 
 
 def ids(rows) -> list[int]:
@@ -40,6 +42,15 @@ def test_a_log_ignores_a_repeated_batch_and_is_plain_parquet(spark, tmp_path):
     assert ids(log.read()) == ids(spark.read.parquet(log.path)) == [10, 20]
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_losing_its_output(spark, tmp_path):
+    source, copy = (Log(spark, str(tmp_path / name), "id BIGINT") for name in ("source", "copy"))
+    source.append(spark.range(2), 0)
+    run_batches(source.read_stream(), copy.append, str(tmp_path / "checkpoint"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        run_batches(source.read_stream(), copy.append, str(tmp_path / "new_checkpoint"))
+    assert ids(spark.read.parquet(copy.path)) == [0, 1]
+
+
 def test_only_what_this_run_wrote_is_ever_removed(spark, tmp_path):
     Table(spark, str(tmp_path)).write(spark.range(1))
     later_run = Table(spark, str(tmp_path))

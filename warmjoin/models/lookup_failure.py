@@ -15,6 +15,7 @@ from warmjoin.functions import addresses
 from warmjoin.functions.times import instant
 from warmjoin.models.logistic import Logistic
 from warmjoin.operators.lookup import QUERY
+from warmjoin.operators.sizes import task_count
 from warmjoin.operators.skew import join_by_key
 from warmjoin.sources.scratch import materialize
 from warmjoin.sources.store import Table
@@ -71,7 +72,8 @@ def _tables(spark: SparkSession, folder: str) -> tuple[Table, Table]:
 
 def _traits(texts: DataFrame) -> DataFrame:
     """One row per text and trait, with the trait's ``kind`` as an index into ``_KINDS``."""
-    parts = texts.withColumn("plain", addresses.simplify(QUERY))
+    # Each text becomes dozens of rows, which the size of its file does not tell Spark.
+    parts = texts.repartition(task_count(texts), QUERY).withColumn("plain", addresses.simplify(QUERY))
     parts = parts.withColumn("street", addresses.street("plain"))
     place = F.concat_ws(" ", "street", addresses.postcode("plain"))
     traits = F.concat(F.array("street", place, addresses.outline(QUERY)), addresses.letter_triples("plain"))

@@ -12,7 +12,6 @@ followed by pointer doubling. All three ways are exact.
 from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
 from functools import reduce
-from operator import or_
 
 import numpy as np
 import pyarrow as pa

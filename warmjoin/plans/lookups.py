@@ -12,7 +12,6 @@ from warmjoin.operators import lookup
 from warmjoin.operators.external import CallPolicy, ClientFactory, client_resolver
 from warmjoin.operators.lookup import OK, QUERY, STATUS
 from warmjoin.operators.ordered import with_rank
-from warmjoin.operators.skew import fetch
 from warmjoin.schemas import ADDRESS, COORDINATES
 from warmjoin.sources.scratch import materialize
 from warmjoin.sources.store import write_split

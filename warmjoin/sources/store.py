@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from warmjoin.schemas import as_struct, no_rows
+from warmjoin.schemas import no_rows
 from warmjoin.sources import files
 from warmjoin.sources.files import OwnFolder
 
@@ -24,6 +24,8 @@ logger = logging.getLogger(__name__)
 
 STAGING = "_staged"
 _ROUTE = "route_to"
+# The job property in which Spark names the running stream. It lasts as long as the checkpoint.
+_STREAM_ID = "sql.streaming.queryId"
 
 
 class NumberedFolders:
@@ -74,6 +76,7 @@ class NumberedFolders:
 
     def put(self, rows: DataFrame, number: int) -> DataFrame:
         """Store ``rows`` unless ``number`` is already there, and return what it holds."""
+        self._admit_only_one_stream()
         self.schema = self.schema or rows.schema
         if not self.has(number):
             staged = OwnFolder(self.spark, self.path, STAGING)
@@ -87,6 +90,15 @@ class NumberedFolders:
         for number in [number for number in self._written if number < below]:
             self._written.pop(number).remove()
 
+    def _admit_only_one_stream(self) -> None:
+        """Another stream would count from 0 again, and its batches would be taken for repeats."""
+        if stream := self.spark.sparkContext.getLocalProperty(_STREAM_ID):
+            writers = files.partition_values(self.spark, f"{self.path}/_writer", "stream")
+            if not writers:
+                files.make_folder(self.spark, f"{self.path}/_writer/stream={stream}")
+            elif writers != [stream]:
+                raise RuntimeError(f"{self.path} is written by a stream with another checkpoint")
+
     def _load(self, numbers: Sequence[int]) -> DataFrame:
         if not numbers:
             if self.schema is None:

@@ -88,7 +88,7 @@ def probe_aging_cache(
             hit.alias(probe.HIT),
         )
 
-        now = batch.agg(F.max(F.coalesce("events.ts", "changes.ts"))).scalar()
+        now = arrivals.select("ts").union(changes.select("ts")).agg(F.max("ts")).scalar()
         is_expired = F.col("ts") + F.lit(lifetime) <= now
         expired = cache.read(before=batch_id).where(is_expired).withColumn(DELETED, F.lit(True))
         updates = latest_by_key(changes.unionByName(expired), [key], ["ts", "seq"])
