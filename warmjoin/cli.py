@@ -11,6 +11,7 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+import warmjoin
 from warmjoin.catalog import JOBS
 from warmjoin.session import build_session
 from warmjoin.sources.scratch import scratch_scope
@@ -22,7 +23,7 @@ from warmjoin.streaming.worker import run_worker
 
 _PARTS = {"feed": run_feed, "service": run_service, "worker": run_worker}
 _ONE_OFF = {"show": read_log, "redrive": redrive_service, **JOBS}
-_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, timedelta: duration}
+_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def _option_for(annotation: Any) -> dict[str, Any]:
@@ -35,6 +36,8 @@ def _option_for(annotation: Any) -> dict[str, Any]:
         return {"nargs": "+", **_option_for(get_args(annotation)[0])}
     if get_origin(annotation) is Callable:
         return {"type": resolve_name, "metavar": "MODULE:NAME"}
+    if annotation is timedelta:
+        return {"type": duration, "metavar": "N{s,m,h,d}"}
     return {"type": _READERS.get(annotation, annotation)}
 
 
@@ -73,7 +76,7 @@ def _add_job(commands: Any, name: str, job: Callable) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser. A job's options are the keyword arguments of its function."""
-    parser = argparse.ArgumentParser(prog="warmjoin", description=__doc__)
+    parser = argparse.ArgumentParser(prog="warmjoin", description=warmjoin.__doc__)
     parser.add_argument("--verbose", action="store_true", help="log the row count of every stored output")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, part in {**_PARTS, "live": live_system}.items():

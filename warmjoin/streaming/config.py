@@ -113,7 +113,7 @@ class Config:
 def read_log(
     spark: SparkSession, config_file: str, *, log: str, from_position: int | None = None
 ) -> DataFrame:
-    """The records in any log of a deployment, from the earliest or from a position on."""
+    """Read any log of a deployment, from its earliest record or from a position on."""
     records = Config(spark, config_file).log(log).read()
     position = F.col(records.columns[0])
     return records if from_position is None else records.where(position >= from_position)

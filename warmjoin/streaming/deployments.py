@@ -166,7 +166,10 @@ def enrich_with_worker(
 def live_system(
     spark: SparkSession, config_file: str, interval: str
 ) -> Iterator[tuple[StreamingQuery, StreamingQuery]]:
-    """Keep the service and the worker running side by side until the block ends."""
+    """Keep the service and the worker running side by side.
+
+    Both are stopped when the ``with`` block ends.
+    """
     with ExitStack() as running:
         service = run_service(spark, config_file, interval)
         running.callback(service.stop)
