@@ -23,24 +23,30 @@ def forecast_lookup_demand(
 ) -> DataFrame:
     """Forecast the requests of each hour from ``forecast_from`` on, using only the hours before.
 
-    A forecast is a day's volume times the hour's usual share of a day. The volume is the median
-    of the recent working days or weekend days, which a single storm does not move. Returns each
-    hour with its true ``requests`` and the ``forecast``.
+    Returns each hour with its true ``requests`` and the ``forecast``.
     """
     requests = Workspace(spark, data_dir).read("lookup_requests")
-    counts = requests.groupBy(hour_of("ts").alias("hour_start")).count()
-    first_hour = instant(datetime.combine(train_from, time.min))
-    calendar = spark.range(24 * ((forecast_from - train_from).days + horizon_days), numPartitions=1)
-    hours = materialize(
-        calendar.select((first_hour + F.lit(timedelta(hours=1)) * F.col("id")).alias("hour_start"))
-        .join(counts, "hour_start", "left")
-        .select(
-            "hour_start",
-            F.coalesce("count", F.lit(0)).alias("requests"),
-            day_of("hour_start").alias("day"),
-            F.hour("hour_start").alias("hour"),
-            (F.weekday("hour_start") >= 5).alias("is_weekend"),
-        )
+    hours = materialize(hourly_requests(requests, train_from, forecast_from + timedelta(days=horizon_days)))
+    return forecast_hours(hours, forecast_from)
+
+
+def hourly_requests(requests: DataFrame, start: date, end: date) -> DataFrame:
+    """The number of ``requests`` in every hour from ``start`` up to ``end``, quiet ones included."""
+    counts = requests.groupBy(hour_of("ts").alias("hour_start")).agg(F.count("*").alias("requests"))
+    hour_start = instant(datetime.combine(start, time.min)) + F.lit(timedelta(hours=1)) * F.col("id")
+    calendar = requests.sparkSession.range(24 * (end - start).days, numPartitions=1)
+    return calendar.select(hour_start.alias("hour_start")).join(counts, "hour_start", "left").fillna(0)
+
+
+def forecast_hours(hours: DataFrame, forecast_from: date) -> DataFrame:
+    """Forecast the later ``hours`` from the earlier ones.
+
+    A forecast is a day's volume times the hour's usual share of a day. The volume is the median
+    of the recent working days or weekend days, which a single storm does not move.
+    """
+    is_weekend = F.weekday("hour_start") >= 5
+    hours = hours.withColumns(
+        {"day": day_of("hour_start"), "hour": F.hour("hour_start"), "is_weekend": is_weekend}
     )
     past = hours.where(F.col("day") < forecast_from)
     past = past.withColumn("volume", F.sum("requests").over(Window.partitionBy("day")))

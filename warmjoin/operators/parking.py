@@ -9,8 +9,7 @@ accepted response, then hits. So a few aggregates per key settle the fate of all
 nothing has to step through the records of a key one by one.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import cached_property
 
@@ -23,22 +22,13 @@ from warmjoin.operators.enrichment import CACHE, EVENT_COUNT, LOOKUP, OUTCOME, P
 from warmjoin.operators.ordered import join_as_of
 from warmjoin.operators.sizes import reusable
 from warmjoin.operators.skew import fetch, join_by_key
-from warmjoin.schemas import ADDRESS, COORDINATES
+from warmjoin.schemas import Shape
 from warmjoin.sources.scratch import materialize
 
 MISSED = "missed"
 _RESPONSE_COUNT = "response_count"
 
 
-@dataclass(frozen=True)
-class Shape:
-    """The roles of the columns. Events also have ``ts``; responses have ``ts`` and ``seq``."""
-
-    key: str = ADDRESS
-    values: Sequence[str] = COORDINATES
-    event_id: str = "event_id"
-
-
 class Exchange:
     """What a stretch of events and responses does to a cache.
 

@@ -53,10 +53,15 @@ def group_same_place(spark: SparkSession, data_dir: str) -> DataFrame:
     The placeholder (0, 0) links nothing. Returns each entry with the smallest address of its
     group and the group's size.
     """
+    return group_places(geocoding.cache_entries(Workspace(spark, data_dir)))
+
+
+def group_places(cache: DataFrame) -> DataFrame:
+    """The ``canonical_address`` and ``group_size`` of each entry of a cache."""
     is_placeholder = (F.col("lat") == 0) & (F.col("lng") == 0)
     spelling = keys.normalize_key(ADDRESS).alias("spelling")
     point = F.when(~is_placeholder, F.struct(*COORDINATES)).alias("point")
-    entries = reusable(geocoding.cache_entries(Workspace(spark, data_dir)).select(ADDRESS, spelling, point))
+    entries = reusable(cache.select(ADDRESS, spelling, point))
     links = _link_to_smallest(entries, "spelling").union(_link_to_smallest(entries, "point"))
     roots = connected_components(links).toDF(ADDRESS, "canonical_address")
 

@@ -88,8 +88,15 @@ def retry_lookups(
     ``gave_up``, are stored in ``abandoned`` with their last error, the others in ``settled``.
     """
     ws = Workspace(spark, data_dir, out_dir)
+    results = last_attempts(lookup.read_replies(ws.read("provider_calls")), max_attempts)
+    route = F.when(F.col("error").isNull(), "settled").otherwise("abandoned")
+    stored = write_split(results, route, {name: ws.table(name) for name in ("abandoned", "settled")})
+    return stored["settled"].union(stored["abandoned"]).drop("error")
+
+
+def last_attempts(replies: DataFrame, max_attempts: int) -> DataFrame:
+    """Each query's first reply that is final, or else the last one that it is allowed."""
     error = F.col("error")
-    replies = lookup.read_replies(ws.read("provider_calls"))
     # Spark applies a limit on a row number before the shuffle, so a hot query sends few rows.
     attempt = F.row_number().over(Window.partitionBy(QUERY).orderBy("call_id"))
     attempts = replies.withColumn("attempts", attempt).where(F.col("attempts") <= max_attempts)
@@ -106,10 +113,7 @@ def retry_lookups(
         .otherwise(lookup.NOT_FOUND)
     )
     found = {name: F.when(is_ok, F.col(name)) for name in COORDINATES}
-    results = last.select(QUERY, "last.*").withColumns({STATUS: status, **found})
-    route = F.when(error.isNull(), "settled").otherwise("abandoned")
-    stored = write_split(results, route, {name: ws.table(name) for name in ("abandoned", "settled")})
-    return stored["settled"].union(stored["abandoned"]).drop("error")
+    return last.select(QUERY, "last.*").withColumns({STATUS: status, **found})
 
 
 def lookup_within_budget(spark: SparkSession, data_dir: str, *, spread_over_days: int = 30) -> DataFrame:
@@ -119,12 +123,18 @@ def lookup_within_budget(spark: SparkSession, data_dir: str, *, spread_over_days
     for the next day, and unused quota lapses. Returns each address's ``lookup_day``.
     """
     missing = geocoding.missing_addresses(Workspace(spark, data_dir), first_ts=F.min("ts"))
-    arrival_day = F.unix_date(day_of("first_ts")).cast("long")
-    queue = materialize(missing.select(ADDRESS, "first_ts", arrival_day.alias("day")))
-    quota = max(1, math.ceil(queue.count() / spread_over_days))
+    queue = materialize(missing.select(ADDRESS, "first_ts"))
+    return serve_in_order(queue, quota=max(1, math.ceil(queue.count() / spread_over_days)))
+
 
-    # Number the lookups that all days offer, ``quota`` a day. An address gets the one at its rank
-    # in the queue plus all those that lapsed before it came, which one row per day is enough to find.
+def serve_in_order(queue: DataFrame, quota: int) -> DataFrame:
+    """The ``lookup_day`` and ``wait_days`` of distinct addresses that each wait from ``first_ts`` on.
+
+    Number the lookups that all days offer, ``quota`` a day. An address gets the one at its rank in
+    the queue plus all those that lapsed before it came. One row per calendar day is enough to find
+    those, and only these rows pass a single window and are broadcast.
+    """
+    queue = queue.withColumn("day", F.unix_date(day_of("first_ts")).cast("long"))
     by_day = Window.orderBy("day")
     arrived_before = F.sum("count").over(by_day) - F.col("count")
     idle = queue.groupBy("day").count().withColumn("idle", F.col("day") * quota - arrived_before)

@@ -18,6 +18,7 @@ from warmjoin.schemas import ADDRESS, COORDINATES
 from warmjoin.sources.scratch import materialize
 from warmjoin.sources.workspace import Workspace
 
+_HOUR = timedelta(hours=1)
 _LATENCY_QUANTILES = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
 
 
@@ -94,14 +95,28 @@ def provider_outages(spark: SparkSession, data_dir: str, *, min_failures: int =
     ``unrecovered`` counts the queries that failed in a run and never got through afterwards.
     """
     calls = Workspace(spark, data_dir).read("provider_calls").withColumn("hour", hour_of("ts"))
-    has_failed, one_hour = F.col("error").isNotNull(), F.lit(timedelta(hours=1))
+    bad_hours = materialize(_bad_hours(calls, min_failures))
+    runs = bad_hours.groupBy("run").agg(
+        F.min("hour").alias("start_ts"),
+        (F.max("hour") + F.lit(_HOUR)).alias("end_ts"),
+        F.sum("calls").alias("calls"),
+        F.sum("failed").alias("failed_calls"),
+    )
+    return runs.join(_left_behind(calls, bad_hours), "run").drop("run")
+
 
-    hours = calls.groupBy("hour").agg(F.count("*").alias("calls"), F.count_if(has_failed).alias("failed"))
+def _bad_hours(calls: DataFrame, min_failures: int) -> DataFrame:
+    """The hours in which most calls failed. Consecutive ones share their ``run``."""
+    hours = calls.groupBy("hour").agg(F.count("*").alias("calls"), F.count("error").alias("failed"))
     bad_hours = hours.where((F.col("failed") >= min_failures) & (F.col("failed") * 2 > F.col("calls")))
     # Consecutive hours keep the same distance from their row number. The window sees one row per hour.
-    run = F.col("hour") - one_hour * F.row_number().over(Window.orderBy("hour"))
-    bad_hours = materialize(bad_hours.withColumn("run", run))
+    run = F.col("hour") - F.lit(_HOUR) * F.row_number().over(Window.orderBy("hour"))
+    return bad_hours.withColumn("run", run)
+
 
+def _left_behind(calls: DataFrame, bad_hours: DataFrame) -> DataFrame:
+    """For each run, how many queries never succeeded after their last failure in it."""
+    has_failed = F.col("error").isNotNull()
     last_failures = (
         join_by_key(calls.where(has_failed), bad_hours.select("hour", "run"), "hour", "inner")
         .groupBy("run", QUERY)
@@ -110,15 +125,7 @@ def provider_outages(spark: SparkSession, data_dir: str, *, min_failures: int =
     last_successes = calls.where(~has_failed).groupBy(QUERY).agg(F.max("ts").alias("success_ts"))
     recovered = F.coalesce(F.col("success_ts") > F.col("failed_ts"), F.lit(False))
     failed_queries = fetch(last_failures, last_successes, QUERY)
-    left_behind = failed_queries.groupBy("run").agg(F.count_if(~recovered).alias("unrecovered"))
-
-    runs = bad_hours.groupBy("run").agg(
-        F.min("hour").alias("start_ts"),
-        (F.max("hour") + one_hour).alias("end_ts"),
-        F.sum("calls").alias("calls"),
-        F.sum("failed").alias("failed_calls"),
-    )
-    return runs.join(left_behind, "run").drop("run")
+    return failed_queries.groupBy("run").agg(F.count_if(~recovered).alias("unrecovered"))
 
 
 def event_lateness(

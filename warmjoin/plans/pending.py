@@ -99,7 +99,12 @@ def pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     waits = parking.next_response(
         ws.read("pending_log").select(timing), geocoding.complete_responses(ws).select(timing), ADDRESS
     )
-    moves = waits.select(hour_of("ts").alias("parked"), hour_of("answer.ts").alias("released"))
+    return hourly_backlog(waits, parked_ts="ts", released_ts="answer.ts")
+
+
+def hourly_backlog(waits: DataFrame, parked_ts: str, released_ts: str) -> DataFrame:
+    """Per hour, the waits that began, ended and are still open. A null end never comes."""
+    moves = waits.select(hour_of(parked_ts).alias("parked"), hour_of(released_ts).alias("released"))
     busy_hours = (
         moves.unpivot([], moves.columns, "move", "hour")
         .where(F.col("hour").isNotNull())

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warmjoin import geocoding
-from warmjoin.functions.coordinates import is_complete, is_possible
+from warmjoin.functions.coordinates import is_possible
 from warmjoin.functions.keys import normalize_key
 from warmjoin.operators import enrichment, records
-from warmjoin.operators.enrichment import CACHE, LOOKUP, Enrichment
-from warmjoin.operators.ordered import join_as_of
-from warmjoin.operators.renewals import renewals
+from warmjoin.operators.enrichment import Enrichment
+from warmjoin.operators.expiring import enrich_expiring
 from warmjoin.operators.sizes import reusable
-from warmjoin.operators.skew import fetch, join_by_key
+from warmjoin.operators.skew import fetch
 from warmjoin.plans.cache_upkeep import merge_spellings
 from warmjoin.schemas import ADDRESS, COORDINATES, EVENT_FIELDS
 from warmjoin.sources.scratch import materialize
@@ -97,28 +96,9 @@ def enrich_with_ttl(
     """
     ws = Workspace(spark, data_dir, out_dir)
     events, start = geocoding.addressed_events(ws), geocoding.cache_entries(ws, "ts")
-
-    expiries = start.select(ADDRESS, (F.col("ts") + F.lit(lifetime)).alias("expiry"))
-    timed = join_by_key(events.drop("eventtype"), expiries, ADDRESS)
-    uncovered = reusable(timed.where(F.col("expiry").isNull() | (F.col("ts") >= F.col("expiry"))))
-    due = materialize(renewals(uncovered, ADDRESS, "event_id", [lifetime]))
-    answered = due.join(geocoding.resolver(ws)(due.select(ADDRESS).distinct()), ADDRESS)
-    renewed = materialize(answered.select(ADDRESS, "ts", F.col("event_id").alias("seq"), *COORDINATES))
-
-    # A starting entry is in force from before all time, whatever its own stamp.
-    stamp = F.when(is_complete(), F.col("ts"))
-    timeline = renewed.withColumn("entry_ts", stamp).unionByName(
-        start.withColumnRenamed("ts", "entry_ts"), allowMissingColumns=True
-    )
-    newest = F.max(F.struct(F.col("entry_ts").alias("ts"), *COORDINATES)).alias("entry")
-    final_entries = timeline.where(is_complete()).groupBy(ADDRESS).agg(newest)
-    ws.table("cache").write(final_entries.select(ADDRESS, "entry.*"))
-
-    made_entry = F.col("entry.seq") == F.col("event_id")
-    via = F.when(F.col("entry.entry_ts").isNull(), "failed").when(made_entry, LOOKUP).otherwise(CACHE)
-    return join_as_of(events, timeline, ADDRESS, "event_id", "entry").select(
-        "event_id", ADDRESS, "eventtype", "entry.lat", "entry.lng", via.alias("via"), "entry.entry_ts"
-    )
+    enriched, final_cache = enrich_expiring(events, start, geocoding.resolver(ws), lifetime)
+    ws.table("cache").write(final_cache)
+    return enriched.drop("ts")
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,9 @@ Every log has a position (``event_id``, ``line_id``, ``seq`` or ``call_id``) tha
 rises with arrival, and a sender's timestamp ``ts`` in UTC that need not follow the position.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,6 +51,15 @@ TABLES = {
 }
 
 
+@dataclass(frozen=True)
+class Shape:
+    """The roles of the columns. Events also have ``ts``; responses have ``ts`` and ``seq``."""
+
+    key: str = ADDRESS
+    values: Sequence[str] = COORDINATES
+    event_id: str = "event_id"
+
+
 def as_struct(schema: StructType | str) -> StructType:
     """A schema given as DDL text or as a ``StructType``."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from warmjoin import geocoding, schemas
 from warmjoin.operators import enrichment
 from warmjoin.operators.lookup import Resolver
-from warmjoin.operators.parking import Shape
 from warmjoin.operators.sizes import reusable
+from warmjoin.schemas import Shape
 from warmjoin.sources.keyed_table import KeyedTable
 from warmjoin.sources.store import Log, side_by_side, write_split
 from warmjoin.sources.workspace import Workspace

@@ -6,9 +6,9 @@ from pyspark.sql.types import StructType
 
 from warmjoin.operators.changelog import DELETED
 from warmjoin.operators.enrichment import LOOKUP
-from warmjoin.operators.parking import Shape
 from warmjoin.operators.sizes import reusable
 from warmjoin.operators.skew import join_by_key
+from warmjoin.schemas import Shape
 from warmjoin.sources.keyed_table import KeyedTable
 
 

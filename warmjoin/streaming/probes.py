@@ -11,8 +11,7 @@ from warmjoin import geocoding, schemas
 from warmjoin.functions.keys import shard_of
 from warmjoin.operators import probe
 from warmjoin.operators.changelog import DELETED, latest_by_key, usable_changes
-from warmjoin.operators.parking import Shape
-from warmjoin.schemas import ADDRESS, COORDINATES_SCHEMA
+from warmjoin.schemas import ADDRESS, COORDINATES_SCHEMA, Shape
 from warmjoin.sources.keyed_table import KeyedTable
 from warmjoin.sources.store import Log, side_by_side, write_split
 from warmjoin.sources.workspace import Workspace

@@ -7,9 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from warmjoin.functions.coordinates import is_complete
-from warmjoin.operators.parking import Shape
 from warmjoin.operators.sizes import reusable
 from warmjoin.operators.skew import join_by_key
+from warmjoin.schemas import Shape
 from warmjoin.sources.keyed_table import COMPACT_EVERY, KeyedTable
 from warmjoin.sources.store import Log
 

@@ -16,11 +16,12 @@ from warmjoin import schemas
 from warmjoin.functions.coordinates import is_complete
 from warmjoin.operators.changelog import DELETED
 from warmjoin.operators.enrichment import CACHE, LOOKUP, enriched_only
-from warmjoin.operators.parking import MISSED, Exchange, Shape, last_parked
+from warmjoin.operators.parking import MISSED, Exchange, last_parked
 from warmjoin.operators.probe import to_pending
 from warmjoin.operators.records import encode_requests
 from warmjoin.operators.sizes import reusable
 from warmjoin.operators.skew import fetch, join_by_key
+from warmjoin.schemas import Shape
 from warmjoin.sources.inbox import Inbox
 from warmjoin.sources.keyed_table import KeyedTable
 from warmjoin.sources.store import Log, side_by_side
