@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tests.folder_broker import FolderBroker, records_in
 from tests.support import assert_matches_sql, at, bag, deliver, frame, request_frame, write_tables
 from warmjoin import schemas
 from warmjoin.catalog import JOBS
@@ -14,8 +15,8 @@ from warmjoin.cli import build_parser, main
 from warmjoin.sources.topics import Topic, from_records, to_records
 from warmjoin.streaming.config import FOLDER_LOGS, LAYOUTS, Config, create_config
 from warmjoin.streaming.deployments import enrich_with_live_service, lookup_rate_limited
-from warmjoin.streaming.service import EnrichmentService
-from warmjoin.streaming.worker import configured_resolver
+from warmjoin.streaming.service import EnrichmentService, run_service
+from warmjoin.streaming.worker import configured_resolver, run_worker
 
 ROOT = Path(__file__).parent.parent
 GAZETTEER = [("Markt 1,Germany", 0, 53.5, 10.0)]
@@ -69,6 +70,34 @@ def test_rows_survive_the_way_through_broker_records(spark, log, values):
     assert bag(from_records(as_received(sent), layout)) == bag([(2**49 + 3, at(1), *values)])
 
 
+def test_service_and_worker_talk_through_topics(spark, tmp_path):
+    spark.dataSource.register(FolderBroker)
+    deliver(tmp_path / "places.parquet", GAZETTEER, schemas.GAZETTEER)
+    config_file = create_config(
+        spark,
+        str(tmp_path),
+        logs={name: {"topic": name} for name in LAYOUTS},
+        broker={"connector": FolderBroker.name(), "folder": str(tmp_path)},
+        worker={"gazetteer": "places.parquet"},
+    )
+    config = Config(spark, config_file)
+
+    def send(*events):
+        config.log("events").append(frame(spark, events, "address STRING, eventtype STRING"), 0)
+
+    send(("Markt 1", "fire"), ("Markt 1", "storm"), ("nowhere", "fire"), (None, None))
+    run_service(spark, config_file)
+    run_worker(spark, config_file)
+    send(("Markt 1", "flood"))
+    run_service(spark, config_file)
+
+    enriched = config.log("enriched").read().select("eventtype", "lat")
+    assert bag(enriched) == bag((kind, 53.5) for kind in ("fire", "storm", "flood"))
+    assert [key for key, *_ in records_in(tmp_path / "enriched")] == [b"Markt 1"] * 3
+    assert sorted(key for key, *_ in records_in(tmp_path / "requests")) == [b"Markt 1", b"nowhere"]
+    assert config.log("bad_events").read().count() == 1
+
+
 def test_an_unreadable_broker_record_becomes_an_event_without_an_address(spark):
     records = as_received(frame(spark, [(None, b"\xff{"), (None, None)], "key BINARY, value BINARY"))
     assert bag(from_records(records, LAYOUTS["events"]).select("address")) == bag([(None,)] * 2)

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import at, bag, frame, largest_task_share, plan_of, settings, stored_frame
-from warmjoin import schemas
+from warmjoin import gazetteer_resolver, schemas
 from warmjoin.operators.parking import Exchange
 from warmjoin.operators.skew import fetch, hot_keys, join_by_key
 
@@ -75,3 +75,9 @@ def test_a_few_keys_filter_a_large_table_before_it_is_shuffled(spark):
     found = fetch(spark.range(-1, 2), table, "id")
     assert "LeftSemi, BuildRight" in plan_of(found)
     assert bag(found) == bag([(-1, None), (0, 0), (1, 2)])
+
+
+def test_a_large_gazetteer_is_filtered_before_its_candidates_are_ranked(spark):
+    gazetteer = spark.range(10**9).selectExpr("string(id) query_text", "int(id) pos", "1d lat", "2d lng")
+    plan = plan_of(gazetteer_resolver(gazetteer)(spark.range(3).selectExpr("string(id) address")))
+    assert plan.index("partial_min") < plan.index("LeftSemi, BuildRight")

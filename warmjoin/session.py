@@ -34,6 +34,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def activate(spark: SparkSession) -> None:
+    """Make a session the calling thread's own. Spark finds registered data sources through it."""
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle may be divided among."""
     before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

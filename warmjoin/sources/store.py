@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from warmjoin.schemas import no_rows
+from warmjoin.session import activate
 from warmjoin.sources import files
 from warmjoin.sources.files import OwnFolder
 
@@ -181,8 +183,13 @@ def write_split(
 
 def side_by_side(spark: SparkSession, *writes: Callable[[], Any]) -> list[Any]:
     """Run independent writes as concurrent Spark jobs and return their results in order."""
+
+    def run(write: Callable[[], Any]) -> Any:
+        activate(spark)
+        return write()
+
     # Each thread needs its own copy of the job properties, since Spark alters them while it runs.
-    targets = [inheritable_thread_target(spark)(write) for write in writes]
+    targets = [partial(inheritable_thread_target(spark)(run), write) for write in writes]
     with ThreadPoolExecutor(len(targets)) as pool:
         running = [pool.submit(copy_context().run, target) for target in targets]
         return [write.result() for write in running]

@@ -79,16 +79,17 @@ class Topic:
     layout: Layout
     options: Mapping[str, str]
     schema_id: int | None = None
+    connector: str = "kafka"
 
     def read(self) -> DataFrame:
         """Every record that the topic retains."""
-        records = self.spark.read.format("kafka").options(**self.options, subscribe=self.name).load()
+        records = self.spark.read.format(self.connector).options(**self.options, subscribe=self.name).load()
         return from_records(records, self.layout, self.schema_id)
 
     def read_stream(self, **options: str) -> DataFrame:
         """Follow the topic from its earliest record."""
         settings = {"startingOffsets": "earliest", **self.options, **options, "subscribe": self.name}
-        records = self.spark.readStream.format("kafka").options(**settings).load()
+        records = self.spark.readStream.format(self.connector).options(**settings).load()
         return from_records(records, self.layout, self.schema_id)
 
     def next_number(self) -> int:
@@ -97,6 +98,6 @@ class Topic:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Send the rows, even if this batch was sent before, and return them."""
-        writer = to_records(rows, self.layout, self.schema_id).write.format("kafka")
+        writer = to_records(rows, self.layout, self.schema_id).write.format(self.connector).mode("append")
         writer.options(**self.options, topic=self.name).save()
         return rows

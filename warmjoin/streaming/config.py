@@ -94,7 +94,9 @@ class Config:
             case {"inbox": path}:
                 return Inbox(self.spark, self.locate(path), schema)
             case {"topic": topic} if name in LAYOUTS:
-                return Topic(self.spark, topic, LAYOUTS[name], self.section("broker"), entry.get("schema_id"))
+                options = dict(self.section("broker"))
+                connector = options.pop("connector", Topic.connector)
+                return Topic(self.spark, topic, LAYOUTS[name], options, entry.get("schema_id"), connector)
             case {"path": path, "format": "avro"} if name in LAYOUTS:
                 return avro_log(self.spark, self.locate(path), _file_record(name))
             case {"path": path} if entry.get("format", "parquet") == "parquet":
