@@ -8,12 +8,13 @@ from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import bag, crashes_before, frame, raises_injected_crash
 from warmjoin.sources.avro import RecordSchema, avro_log
 from warmjoin.sources.daily_table import DailyTable
+from warmjoin.sources.inbox import Inbox
 from warmjoin.sources.keyed_table import KeyedTable
 from warmjoin.sources.scratch import materialize, scratch_scope, shared_folder
 from warmjoin.sources.store import Log, Table, side_by_side, write_split
@@ -24,6 +25,20 @@ def ids(rows) -> list[int]:
     return sorted(row.id for row in rows.collect())
 
 
+def test_a_partitioned_input_has_its_declared_columns_in_batch_and_stream(spark, tmp_path):
+    delivered = spark.range(3).selectExpr("id", "id > 0 AS late", "id % 2 AS day")
+    delivered.write.partitionBy("day", "late").parquet(str(tmp_path / "in"))
+    inbox = Inbox(spark, str(tmp_path / "in"), "late BOOLEAN, id BIGINT")
+    copy = Log(spark, str(tmp_path / "copy"))
+    run_batches(inbox.read_stream(), copy.append, str(tmp_path / "checkpoint"))
+    assert bag(inbox.read()) == bag(copy.read()) == bag([(False, 0), (True, 1), (True, 2)])
+
+
+def test_a_missing_input_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        Inbox(spark, str(tmp_path / "missing"), "id BIGINT").read_stream()
+
+
 def test_a_table_shows_its_last_complete_version(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.write(spark.range(1))
@@ -34,12 +49,13 @@ def test_a_table_shows_its_last_complete_version(spark, tmp_path):
     assert ids(table.read(version=0)) == [0]
 
 
-def test_a_log_ignores_a_repeated_batch_and_is_plain_parquet(spark, tmp_path):
+def test_a_log_ignores_a_repeated_batch_and_is_plain_parquet(spark, tmp_path, caplog):
     log = Log(spark, str(tmp_path / "log"), "id BIGINT")
     assert ids(log.read()) == []
     for batch_id, start in [(0, 10), (1, 20), (1, 30)]:
         log.append(spark.range(start, start + 1), batch_id)
     assert ids(log.read()) == ids(spark.read.parquet(log.path)) == [10, 20]
+    assert caplog.text.count("is already there") == 1
 
 
 def test_a_stream_that_lost_its_checkpoint_fails_instead_of_losing_its_output(spark, tmp_path):

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The value of each subfolder named ``<column>=<value>``; none if the folder is missing."""
     system, location = _locate(spark, folder)

@@ -5,12 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from warmjoin.schemas import as_struct
 from warmjoin.session import micro_batch_bytes
+from warmjoin.sources import files
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A single file or a folder of files, under a declared schema."""
+    """A single file or a folder, which may be partitioned. Only the declared columns are read."""
 
     spark: SparkSession
     path: str
@@ -18,7 +20,7 @@ class Inbox:
 
     def read(self) -> DataFrame:
         """Every row delivered so far."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self._declared(self.spark.read.schema(self.schema).parquet(self.path))
 
     def read_stream(self, **options: str) -> DataFrame:
         """Follow the files in order of delivery, including those that come later.
@@ -27,7 +29,12 @@ class Inbox:
         """
         if not options.keys() & {"maxFilesPerTrigger", "maxBytesPerTrigger"}:
             options["maxBytesPerTrigger"] = str(micro_batch_bytes(self.spark))
-        # The file source takes a plain path for a folder; a pattern may also match one file.
-        folder, name = posixpath.split(self.path.rstrip("/"))
-        pattern = posixpath.join(folder, f"{{{name}}}")
-        return self.spark.readStream.schema(self.schema).options(**options).parquet(pattern)
+        source = self.path
+        if files.is_file(self.spark, source):
+            # The file source takes a plain path for a folder, but a pattern may match one file.
+            folder, name = posixpath.split(source)
+            source = posixpath.join(folder, f"{{{name}}}")
+        return self._declared(self.spark.readStream.schema(self.schema).options(**options).parquet(source))
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.select(as_struct(self.schema).fieldNames())

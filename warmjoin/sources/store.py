@@ -61,6 +61,13 @@ class NumberedFolders:
         """Whether this number has been written in full."""
         return files.exists(self.spark, self.folder(number))
 
+    def accepts(self, number: int) -> bool:
+        """Whether the caller still has to write this number."""
+        self._admit_only_one_stream()
+        if is_repeat := self.has(number):
+            logger.warning("%s is already there and stays as it is", self.folder(number))
+        return not is_repeat
+
     def numbers(self) -> list[int]:
         """The numbers of the complete subfolders, lowest first."""
         return sorted(map(int, files.partition_values(self.spark, self.path, self.label)))
@@ -74,17 +81,20 @@ class NumberedFolders:
         staged.publish(self.folder(number))
         self._written[number] = staged
         if logger.isEnabledFor(logging.INFO):
-            logger.info("stored %d rows in %s", self._load([number]).count(), staged.path)
+            logger.info("stored %d rows in %s", self.get(number).count(), staged.path)
 
     def put(self, rows: DataFrame, number: int) -> DataFrame:
         """Store ``rows`` unless ``number`` is already there, and return what it holds."""
-        self._admit_only_one_stream()
         self.schema = self.schema or rows.schema
-        if not self.has(number):
+        if self.accepts(number):
             staged = OwnFolder(self.spark, self.path, STAGING)
             writer = rows.write.format(self.file_format).options(**self.options)
             writer.save(staged.path, partitionBy=self.partition_by or None)
             self.publish(staged, number)
+        return self.get(number)
+
+    def get(self, number: int) -> DataFrame:
+        """The rows stored as ``number``."""
         return self._load([number]).drop(self.label)
 
     def retire(self, below: int) -> None:
@@ -164,8 +174,9 @@ def write_split(
     order given. Returns what is stored under that number in each target.
     """
     numbers = {name: target.next_number() if number is None else number for name, target in targets.items()}
-    missing = [name for name, target in targets.items() if not target.has(numbers[name])]
-    if missing:
+    for target in targets.values():
+        target.schema = target.schema or rows.schema
+    if missing := [name for name, target in targets.items() if target.accepts(numbers[name])]:
         spark = rows.sparkSession
         staged = OwnFolder(spark, targets[missing[0]].path, STAGING)
         rows.withColumn(_ROUTE, route).write.partitionBy(_ROUTE).parquet(staged.path)
@@ -178,7 +189,7 @@ def write_split(
             else:
                 targets[name].put(no_rows(spark, rows.schema), numbers[name])
         staged.remove()
-    return {name: target.put(rows, numbers[name]) for name, target in targets.items()}
+    return {name: target.get(numbers[name]) for name, target in targets.items()}
 
 
 def side_by_side(spark: SparkSession, *writes: Callable[[], Any]) -> list[Any]:
