@@ -122,6 +122,16 @@ def test_retention_drops_old_entries_and_gives_up_long_waits(spark, tmp_path, ru
     assert asked == {"aged", "abandoned"} | ({"awaited"} if rule == KEEP_LATEST else set())
 
 
+def test_a_finished_backfill_does_not_read_history_again(spark, tmp_path):
+    config = Config(spark, create_config(spark, str(tmp_path)))
+    events = frame(spark, [(1, at(0), "a", "fire")], schemas.EVENTS)
+    silence = frame(spark, [], schemas.RESPONSES)
+    EnrichmentService.from_config(config).backfill(events, silence)
+    unreadable = events.withColumn("address", F.raise_error("history was read").cast("string"))
+    EnrichmentService.from_config(config).backfill(unreadable, silence)
+    assert config.log("pending").read().count() == 1
+
+
 def test_an_unknown_rule_is_refused(spark, tmp_path):
     config = Config(spark, create_config(spark, str(tmp_path), service={"rule": "some"}))
     with pytest.raises(ValueError, match="rule must be"):

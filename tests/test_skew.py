@@ -34,6 +34,12 @@ def test_join_by_key_is_a_plain_join(rows, table, both_plans, how):
     assert bag(join_by_key(rows, table, "key", how)) == bag(JOINED[how])
 
 
+def test_keys_of_different_widths_still_match(spark, both_plans):
+    rows = frame(spark, [(1,)] * 30 + [(key,) for key in range(2, 20)], "key INT")
+    table = frame(spark, [(key,) for key in range(20)], "key BIGINT")
+    assert bag(join_by_key(rows, table, "key", "inner")) == bag(rows)
+
+
 def test_hot_and_null_keys_are_spread_over_the_tasks(rows, table, large_input_plans):
     assert largest_task_share(rows.join(table, "key", "left")) > 1 / 3
     assert largest_task_share(join_by_key(rows, table, "key")) < 1 / 5

@@ -73,6 +73,7 @@ def join_by_key(
     frequent key; so filter such a table after the join, not before. ``how`` is inner, left,
     left_semi or left_anti.
     """
+    rows, table = _with_one_key_type(rows, table, key)
     entries = table.drop(row_count) if row_count else table
     if reads_little(rows) or fits_in_memory(entries):
         return fetch(rows, entries, key, how)
@@ -94,6 +95,14 @@ def join_by_key(
     return salted.join(copies, [key, _SALT], how).drop(_SALT)
 
 
+def _with_one_key_type(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Widen the narrower key, since equal values of different types hash differently."""
+    if rows.schema[key].dataType == table.schema[key].dataType:
+        return rows, table
+    widened = F.col(key).cast(rows.select(key).union(table.select(key)).schema[key].dataType)
+    return rows.withColumn(key, widened), table.withColumn(key, widened)
+
+
 def _any_task(rows: DataFrame, tasks: int) -> Column:
     """Scatter rows by their ids, and identical copies by their input partition.
 

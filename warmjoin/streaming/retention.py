@@ -30,7 +30,7 @@ class Retention:
     def is_due(self, batch_id: int) -> bool:
         """Whether a sweep comes before this batch."""
         has_limit = self.cache_lifetime is not None or self.max_wait is not None
-        return has_limit and batch_id % self.sweep_every == 0
+        return has_limit and batch_id >= 0 and batch_id % self.sweep_every == 0
 
     def sweep(
         self, keys: KeyedTable, parked: KeyedTable, expired: Log, shape: Shape, now: Column, batch_id: int

@@ -22,6 +22,7 @@ from warmjoin.operators.records import encode_requests
 from warmjoin.operators.sizes import reusable
 from warmjoin.operators.skew import fetch, join_by_key
 from warmjoin.schemas import Shape
+from warmjoin.sources import files
 from warmjoin.sources.inbox import Inbox
 from warmjoin.sources.keyed_table import KeyedTable
 from warmjoin.sources.store import Log, side_by_side
@@ -142,6 +143,7 @@ class EnrichmentService:
         self.value_schema = value_schema
         self.retention = retention
         self.checkpoint = f"{state_folder}/checkpoint"
+        self._backfill_marker = f"{state_folder}/backfilled"
         self.rule = RULES[rule](spark, f"{state_folder}/parked", event_schema, shape)
         key_schema = f"{shape.key} STRING, ts TIMESTAMP_NTZ, {value_schema}, {MISSED} BOOLEAN"
         self.keys = KeyedTable(spark, f"{state_folder}/keys", key_schema, [shape.key])
@@ -168,8 +170,10 @@ class EnrichmentService:
         self.keys.seed(cache.where(is_complete(self.shape.values)).withColumn(MISSED, F.lit(False)))
 
     def backfill(self, events: DataFrame, responses: DataFrame) -> None:
-        """Work off history in batch. The stream then starts from the state that this leaves."""
-        self.process(events, responses, BACKFILL_BATCH)
+        """Work off history in batch, once. The stream then starts from the state that this leaves."""
+        if not files.exists(self.spark, self._backfill_marker):
+            self.process(events, responses, BACKFILL_BATCH)
+            files.make_folder(self.spark, self._backfill_marker)
 
     def run(self, events: DataFrame, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Serve two streams. Within a batch ``ts`` orders the records; across batches, arrival."""
