@@ -193,9 +193,18 @@ def enrich_with_live_service(
     """
     config = Config(spark, config_file)
     events = Workspace(spark, data_dir).read("address_events")
-    with live_system(spark, config_file, interval) as (service, worker):
+    with live_system(spark, config_file, interval) as queries:
         for _ in replay({config.log("events"): events}, "event_id", min_batches):
-            service.processAllAvailable()
-            worker.processAllAvailable()
-        service.processAllAvailable()
+            _drain(*queries)
     return config.log("enriched").read().drop("ts")
+
+
+def _drain(*queries: StreamingQuery) -> None:
+    """Wait until streams that feed each other have all had a turn without reading anything."""
+    earlier, offsets = None, []
+    while offsets != earlier:
+        earlier, offsets = offsets, []
+        for query in queries:
+            query.processAllAvailable()
+            progress = query.lastProgress
+            offsets.append([source.endOffset for source in progress.sources] if progress else None)
