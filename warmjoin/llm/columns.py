@@ -6,7 +6,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHITE_SPACE = r"[\x20\x09-\x0D]"
 _UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -17,7 +16,8 @@ def whole_text() -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space, unchanged."""
-    return F.array_remove(F.split(text, _WHITE_SPACE), "")
+    # Java splits at a single character without running a regular expression.
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from warmjoin.llm.columns import bind, indexes, running
-from warmjoin.llm.rows import group_key, store
+from warmjoin.llm.columns import bind, running
+from warmjoin.llm.rows import group_key, spare_name, store
 from warmjoin.operators.sizes import input_bytes
 from warmjoin.operators.skew import join_by_key
 from warmjoin.session import shuffle_partitions
@@ -67,6 +67,23 @@ def repetition_rates(
     return sizes.withColumns({"share": share, "rate": share * epochs * (total_size or 0) / F.col("size")})
 
 
+def _shuffled_copies(docs: DataFrame, draw: Column, tasks: int, is_lopsided: bool) -> DataFrame:
+    """Repeat each row as its ``draw`` of [seed, count] says, and put all copies in a random order."""
+    seed, count = draw[0], draw[1]
+    lots = docs.where(count > 0).withColumn("copy", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_LOT))))
+    if is_lopsided:
+        # The few tasks that read a small source would otherwise write all of its many copies.
+        lots = lots.repartition(tasks, seed, "copy")
+    first = F.col("copy")
+    copies = lots.withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_LOT, count) - 1)))
+    # Uniform keys fill equal ranges evenly, so the global order needs no sampling pass.
+    return (
+        copies.withColumn("shuffle_key", _uniform(seed, "copy"))
+        .repartitionById(tasks, (F.col("shuffle_key") * tasks).cast("int"))
+        .sortWithinPartitions("shuffle_key")
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
@@ -88,32 +105,15 @@ def mix_sources(
     Null is a source of its own, which ``weights`` may name as None. Null and empty texts count as
     one character. Repeated rows draw alike, so their copies tie. No rows give no rows.
     """
-    spark = docs.sparkSession
     rates = repetition_rates(docs, weights, smoothing=smoothing, epochs=epochs).where("rate > 0")
-    tables = store(rates.select(group_key("source").alias("key"), "rate", poisson_table(F.col("rate")).alias("table")))
-    seeded = docs.select(
-        group_key("source").alias("key"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("seed"),
-        F.struct("*").alias("doc"),
-    )
-    drawn = join_by_key(seeded, tables, "key", "inner").select(
-        "doc", "seed", "rate", invert_poisson(F.col("table"), _uniform("seed")).alias("copies")
-    )
+    key = group_key("source").alias("key")
+    tables = store(rates.select(key, "rate", poisson_table(F.col("rate")).alias("table")))
+    seeded = docs.select(key, F.xxhash64(F.lit(seed), "doc_id", "text").alias("seed"), F.struct("*").alias("doc"))
+    draw = F.array("seed", invert_poisson(F.col("table"), _uniform("seed"))).alias(name := spare_name(docs))
+    passed_on = (F.col("doc")[column].alias(column) for column in docs.columns if column.lower() not in _ADDED)
+    drawn = join_by_key(seeded, tables, "key", "inner").select(*passed_on, "rate", draw)
 
+    spark = docs.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, int(epochs * input_bytes(docs)) // _BYTES_PER_TASK)
-    tasks = min(wanted, shuffle_partitions(spark))
-    lots = drawn.withColumn("lot", F.explode(indexes(F.ceil(F.col("copies") / _COPIES_PER_LOT).cast("int"))))
-    if not tables.where(F.col("rate") > _COPIES_PER_LOT).isEmpty():
-        # The few tasks that read a small source would otherwise write all of its many copies.
-        lots = lots.repartition(tasks, "seed", "lot")
-    first = F.col("lot").cast("long") * _COPIES_PER_LOT
-    copies = lots.withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_LOT, "copies") - 1)))
-
-    # Uniform keys fill equal ranges evenly, so the global order needs no sampling pass.
-    shuffled = (
-        copies.withColumn("shuffle_key", _uniform("seed", "copy"))
-        .repartitionById(tasks, (F.col("shuffle_key") * tasks).cast("int"))
-        .sortWithinPartitions("shuffle_key")
-    )
-    passed_on = (F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in _ADDED)
-    return shuffled.select(*passed_on, *_ADDED)
+    is_lopsided = not tables.where(F.col("rate") > _COPIES_PER_LOT).isEmpty()
+    return _shuffled_copies(drawn, F.col(name), min(wanted, shuffle_partitions(spark)), is_lopsided).drop(name)
