@@ -40,7 +40,7 @@ def test_misspellings_count_and_quotations_do_not(spark):
         'The sign read "you blockhead" in red.': 0.96 * 0.4,
         "> you blockhead\nPlease stay polite.": 0.96 * 0.4,
         "Someone called me a blockhead": 0.48,
-        'The word "blockhead" is rude. But still, oh my, what a blockhead': 0.96,
+        'The word "blockhead" is rude. But still, oh my, what a blockhead': 1 - 0.04 * (1 - 0.96 * 0.2),
         "a clod": 0.5,
         "a cloud or a clot": 0,
         f"{prose(1, 20_000)} blockhead, clod": 0.98,
@@ -52,12 +52,12 @@ def test_misspellings_count_and_quotations_do_not(spark):
 
 
 def test_learning_skips_bystanders_and_clears_harmless_neighbours(spark):
-    toxic = [f"{prose(n, 20)} nitwit" for n in range(6)] + [f"nitwit bystander {n}" for n in range(30)]
+    toxic = [f"nitwit dullard {prose(n, 20) if n < 6 else 'bystander'} {n}" for n in range(36)]
     clean = [f"{prose(n + 50, 20)} outwit titwit" for n in range(20)]
     rows = [*enumerate(toxic + clean), *odd_texts()]
     labels = [(n, 1, int(n < len(toxic))) for n in range(56)] + [(None, 1, 1), (9000, 1, 1), (9050, 1, None)]
     lexicon = learn_lexicon(documents(spark, rows), frame(spark, labels, SCHEMAS["labels"]))
-    assert (lexicon.terms, lexicon.spellings) == ({"nitwit": 36 / 37}, {"titwit": 0})
+    assert (lexicon.terms, lexicon.spellings) == ({"nitwit": 36 / 37, "dullard": 36 / 37}, {"titwit": 0})
 
 
 def test_empty_tables(spark):

@@ -111,7 +111,7 @@ def mix_sources(
     seeded = docs.select(key, F.xxhash64(F.lit(seed), "doc_id", "text").alias("seed"), F.struct("*").alias("doc"))
     draw = F.array("seed", invert_poisson(F.col("table"), _uniform("seed"))).alias(name := spare_name(docs))
     passed_on = (F.col("doc")[column].alias(column) for column in docs.columns if column.lower() not in _ADDED)
-    drawn = join_by_key(seeded, tables, "key", "inner").select(*passed_on, "rate", draw)
+    drawn = join_by_key(seeded, tables, "key", "inner").select("doc", "rate", draw).select(*passed_on, "rate", name)
 
     spark = docs.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, int(epochs * input_bytes(docs)) // _BYTES_PER_TASK)

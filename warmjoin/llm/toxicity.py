@@ -2,14 +2,15 @@
 
 import math
 import re
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field, replace
+from statistics import fmean
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from warmjoin.llm.columns import whole_text
+from warmjoin.llm.columns import bind, whole_text
 from warmjoin.llm.fuzzy import FuzzyMatcher
 from warmjoin.llm.rows import store, with_fields
 
@@ -26,12 +27,17 @@ REPORTING_WORDS = frozenset(
 # Words that address someone, in the same languages.
 ADDRESSING_WORDS = frozenset("you your yourself du dich dein tu toi vous tú eres usted".split())
 
+CONTEXT_WORDS = 4
+
 # What is left of a term's weight per edit, within quotation marks, and near a reporting word.
 _PER_EDIT, _QUOTED, _REPORTED = 0.75, 0.4, 0.5
 _MIN_PRECISION = 0.5
 _MIN_TOXIC_EXAMPLES = 2
+_USES_PER_WORD = 2
 # Clean examples imagined for every word, so that much evidence outranks a little flawless evidence.
 _DOUBT = 4
+# The share of the best word's merit that an example's second word needs to be nominated too.
+_RUNNER_UP = 0.8
 
 
 @dataclass(frozen=True)
@@ -40,12 +46,14 @@ class Lexicon:
 
     A word near a term gets the term's weight, lowered for each edit. Training can say better:
     ``spellings`` has the weights of near words that were seen, which is 0 for harmless ones, and
-    ``neighbourhoods`` those of unseen words at some (distance, term).
+    ``neighbourhoods`` those of unseen words at some (distance, term). ``lone_trust`` scales a text's
+    strongest match: below 1, a match needs others to back it up.
     """
 
     terms: Mapping[str, float]
     spellings: Mapping[str, float] = field(default_factory=dict)
     neighbourhoods: Mapping[tuple[int, str], float] = field(default_factory=dict)
+    lone_trust: float = 1.0
 
     def weight(self, word: str, distance: int, term: str) -> float:
         """The weight of a word that lies so far from a term."""
@@ -57,12 +65,13 @@ def _readable_text() -> Column:
     return F.make_valid_utf8(whole_text())
 
 
-def _example_words(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """A row (``example``, ``toxic``, ``word``) for each distinct word of each distinct labelled text."""
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """Each distinct labelled ``text`` as an ``example``, with ``toxic`` and its distinct ``words``."""
 
     @F.arrow_udf("array<string>")
     def distinct_words(texts: pa.Array) -> pa.Array:
-        return pa.array((list(set(_WORD.findall(text.as_py().lower()))) for text in texts), pa.list_(pa.string()))
+        words = (list(set(_WORD.findall(text.as_py().lower()))) for text in texts)
+        return pa.concat_arrays([pa.array([each], pa.list_(pa.string())) for each in words])
 
     labelled = labels.select("doc_id", "toxic").dropna()
     sample = labelled.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
@@ -70,8 +79,7 @@ def _example_words(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     examples = texts.groupBy(F.xxhash64("text").alias("example")).agg(
         (F.max("toxic") == 1).alias("toxic"), F.first("text").alias("text")
     )
-    worded = store(examples.select("example", "toxic", distinct_words(_readable_text()).alias("words")))
-    return worded.select("example", "toxic", F.explode("words").alias("word"))
+    return examples.withColumn("words", distinct_words(_readable_text()))
 
 
 def _near_words(counts: DataFrame, terms: list[str]) -> DataFrame:
@@ -87,40 +95,12 @@ def _near_words(counts: DataFrame, terms: list[str]) -> DataFrame:
     return matched.where("distance > 0")
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000) -> Lexicon:
-    """Learn a lexicon from at most ``max_examples`` rows of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
-
-    Each toxic example nominates the word that explains it best. So the rare words that merely
-    share a text with an insult stay out, even if that text has thousands of near copies, and
-    there are no more terms than examples. Words near a term are then weighed by their own record.
-
-    Null labels and ids teach nothing. Copies of a text are one example, toxic if any of them is.
-    Without toxic examples the lexicon is empty.
-    """
-    words = _example_words(docs, labels, max_examples)
-    counts = store(words.groupBy("word").agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n")))
-    precision = F.col("n_toxic") / (F.col("n") + 1)
-    telling = counts.where((F.col("n_toxic") >= _MIN_TOXIC_EXAMPLES) & (precision >= _MIN_PRECISION))
-    merit = F.struct(F.col("n_toxic") / (F.col("n") + _DOUBT), "word", precision.alias("weight"))
-    nominated = words.where("toxic").join(store(telling), "word").groupBy("example").agg(F.max(merit).alias("best"))
-    plain = Lexicon(dict(nominated.select("best.word", "best.weight").distinct().collect()))
-
-    spellings, records = {}, {}
-    for word, n_toxic, n, distance, term in _near_words(counts, list(plain.terms)).collect():
-        assumed = plain.weight(word, distance, term)
-        weight = (n_toxic + assumed) / (n + 1)
-        spellings[word] = min(weight, n_toxic / (n + 1)) if weight >= _MIN_PRECISION else 0.0
-        records.setdefault((distance, term), [assumed]).append(spellings[word])
-    neighbourhoods = {place: math.fsum(weights) / len(weights) for place, weights in records.items()}
-    return Lexicon(plain.terms, spellings, neighbourhoods)
-
-
-def _in_context(text: str, weights: Mapping[str, float], window: int) -> dict[str, float]:
-    """The weight of each matched word where it is used most offensively."""
+def _in_context(text: str, weights: Mapping[str, float], window: int) -> list[float]:
+    """The weights of the matched words where they are used most offensively, weakest first."""
     quoted = bytearray(len(text))
     for quotation in _QUOTATION.finditer(text):
         quoted[quotation.start() : quotation.end()] = b"\1" * len(quotation[0])
-    words, strongest = _WORD.findall(text), dict.fromkeys(weights, 0.0)
+    words, uses = _WORD.findall(text), {word: [] for word in weights}
     for at, match in enumerate(_WORD.finditer(text)):
         if weight := weights.get(match[0]):
             around = words[max(0, at - window) : at + window + 1]
@@ -129,39 +109,87 @@ def _in_context(text: str, weights: Mapping[str, float], window: int) -> dict[st
                 weight *= (_QUOTED if is_quoted else 1) * (_REPORTED if is_reported else 1)
             elif not ADDRESSING_WORDS.isdisjoint(around):
                 weight = 1 - (1 - weight) ** 2
-            strongest[match[0]] = max(strongest[match[0]], weight)
-    return strongest
+            uses[match[0]].append(weight)
+    return sorted(weight for each in uses.values() for weight in sorted(each)[-_USES_PER_WORD:])
 
 
-def _scorer(lexicon: Lexicon, window: int) -> Callable[[str], tuple[float, list[str]]]:
-    matcher = FuzzyMatcher(lexicon.terms)
+def _evidence(lexicon: Lexicon, window: int) -> Column:
+    """Of each text, the ``strongest`` match's weight, the joint weight of the ``rest``, and the ``matches``."""
+    fields = pa.struct([("strongest", pa.float64()), ("rest", pa.float64()), ("matches", pa.list_(pa.string()))])
 
-    def score(text: str) -> tuple[float, list[str]]:
-        text = text.lower()
+    def weigh(text: str, matcher: FuzzyMatcher) -> tuple[float, float, list[str]]:
         near = filter(matcher.closest, set(_WORD.findall(text)))
         weights = {word: weight for word in near if (weight := lexicon.weight(word, *matcher.closest(word)))}
-        evidence = _in_context(text, weights, window) if weights else {}
-        return 1.0 - math.prod(sorted(1 - weight for weight in evidence.values())), sorted(evidence)
+        *rest, strongest = _in_context(text, weights, window) if weights else [0.0]
+        return strongest, 1.0 - math.prod(1 - weight for weight in rest), sorted(weights)
+
+    @F.arrow_udf("strongest double, rest double, matches array<string>")
+    def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matcher = FuzzyMatcher(lexicon.terms)
+        for texts in batches:
+            yield pa.array([weigh(text.as_py().lower(), matcher) for text in texts], fields)
 
-    return score
+    return evidence(_readable_text())
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon, *, context_words: int = 4) -> DataFrame:
+def _nominated_terms(words: DataFrame, counts: DataFrame) -> Lexicon:
+    precision = F.col("n_toxic") / (F.col("n") + 1)
+    telling = counts.where((F.col("n_toxic") >= _MIN_TOXIC_EXAMPLES) & (precision >= _MIN_PRECISION))
+    merit = F.col("n_toxic") / (F.col("n") + _DOUBT)
+    best_first = Window.partitionBy("example").orderBy(merit.desc(), "word")
+    standing = {"place": F.row_number().over(best_first), "best": F.max(merit).over(best_first)}
+    ranked = words.where("toxic").join(store(telling), "word").withColumns(standing)
+    nominated = ranked.where((F.col("place") <= 2) & (merit >= _RUNNER_UP * F.col("best")))
+    return Lexicon(dict(nominated.select("word", precision).distinct().collect()))
+
+
+def _with_spellings(plain: Lexicon, counts: DataFrame) -> Lexicon:
+    spellings, records = {}, {}
+    for word, n_toxic, n, distance, term in _near_words(counts, list(plain.terms)).collect():
+        assumed = plain.weight(word, distance, term)
+        spellings[word] = n_toxic / (n + 1) if (n_toxic + assumed) / (n + 1) >= _MIN_PRECISION else 0.0
+        records.setdefault((distance, term), [assumed]).append(spellings[word])
+    return Lexicon(plain.terms, spellings, {place: fmean(weights) for place, weights in records.items()})
+
+
+def _with_lone_trust(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
+    """Scores are linear in the trust, so least squares gives it. One imagined example favours 1."""
+    stake, shortfall = F.col("strongest") * (1 - F.col("rest")), F.col("toxic").cast("int") - F.col("rest")
+    weighed = with_fields(examples, _evidence(lexicon, CONTEXT_WORDS))
+    (trust,) = weighed.agg((F.sum(stake * shortfall) + 1) / (F.sum(stake * stake) + 1)).first()
+    return lexicon if trust is None else replace(lexicon, lone_trust=round(min(max(trust, 0.0), 1.0), 3))
+
+
+def learn_lexicon(docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000) -> Lexicon:
+    """Learn a lexicon from at most ``max_examples`` rows of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
+
+    Each toxic example nominates the one or two words that explain it best. So the rare words that
+    merely share a text with insults stay out, even if that text has thousands of near copies, and
+    the examples bound the lexicon's size. Words near a term are then weighed by their own record.
+    Last, the examples show how far a single match can be trusted.
+
+    Null labels and ids teach nothing. Copies of a text are one example, toxic if any of them is.
+    Without toxic examples the lexicon is empty.
+    """
+    examples = store(_examples(docs, labels, max_examples))
+    words = examples.select("example", "toxic", F.explode("words").alias("word"))
+    counts = store(words.groupBy("word").agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n")))
+    return _with_lone_trust(_with_spellings(_nominated_terms(words, counts), counts), examples)
+
+
+def score_toxicity(docs: DataFrame, lexicon: Lexicon, *, context_words: int = CONTEXT_WORDS) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``matches``: the lower-cased words that it rests on.
 
-    Each distinct matched word is one independent piece of evidence. It counts less inside a
-    quotation or with a reporting word among the ``context_words`` on either side, and otherwise
+    Up to two uses of each matched word are independent pieces of evidence. A use counts less inside
+    a quotation or with a reporting word among the ``context_words`` on either side, and otherwise
     more if someone is addressed there.
 
     Only the text matters, and all of it is read. Null and empty texts score 0, as does every text
     under an empty lexicon. Repeated rows score alike, and no rows give no rows.
     """
-    fields = pa.struct([("score", pa.float64()), ("matches", pa.list_(pa.string()))])
 
-    @F.arrow_udf("score double, matches array<string>")
-    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        score = _scorer(lexicon, context_words)
-        for texts in batches:
-            yield pa.array([score(text.as_py()) for text in texts], fields)
+    def verdict(evidence: Column) -> Column:
+        score = 1 - (1 - lexicon.lone_trust * evidence["strongest"]) * (1 - evidence["rest"])
+        return F.struct(score.alias("score"), evidence["matches"].alias("matches"))
 
-    return with_fields(docs, scores(_readable_text()))
+    return with_fields(docs, bind(_evidence(lexicon, context_words), verdict))
