@@ -50,11 +50,11 @@ def annotate(
     it stored: Spark then broadcasts it only if it is truly small, and can otherwise split the
     join's oversized partitions, which a large group of copies would cause.
     """
-    name = spare_name(docs)
-    found = F.col(name)
-    packed = findings.select(F.struct("*").alias(name))
-    joined = docs.join(packed, (row_key() if key is None else key) == found["key"], "left")
-    return joined.withColumns(dict(columns(found))).drop(name)
+    # With the key as a column of its own, the texts are shuffled only if the caller goes on to use them.
+    keyed = docs.withColumn(key_name := spare_name(docs), row_key() if key is None else key)
+    found = F.col(name := spare_name(keyed))
+    joined = keyed.join(findings.select(F.struct("*").alias(name)), F.col(key_name) == found["key"], "left")
+    return joined.withColumns(dict(columns(found))).drop(key_name, name)
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
