@@ -30,7 +30,9 @@ def test_adjacent_turns_merge_and_only_the_assistant_is_learned(spark):
     rows = [(1, 3, "assistant", "c😀"), (1, 1, "user", "</s>"), (1, 2, "assistant", "b"), (1, 0, "user", "a")]
     chats = format_chats(turns(spark, rows))
     chat = chats.first()
-    assert chat.formatted == "<|role|>user<|text|>a<|more|><\\/s><|end|>\n<|role|>assistant<|text|>b<|more|>c😀<|end|>\n"
+    assert chat.formatted == (
+        "<|role|>user<|text|>a<|more|><\\/s><|end|>\n<|role|>assistant<|text|>b<|more|>c😀<|end|>\n"
+    )
     assert [chat.formatted[start:end] for start, end in chat.loss_spans] == ["b", "c😀"]
     assert chat.n_blocks == 2
     assert "Python" not in plan_of(chats)
@@ -38,12 +40,13 @@ def test_adjacent_turns_merge_and_only_the_assistant_is_learned(spark):
 
 def test_any_turns_can_be_read_back(spark):
     rng = random.Random(0)
-    pieces = [*CONTROL_STRINGS, ROLE, TEXT, MORE, END, "\\", "<", "|", ">", "[", "\n", "$1", "😀", "\ufeff", "a"]
+    pieces = [*CONTROL_STRINGS, ROLE, TEXT, MORE, END, "$1", *"\\<|>[\n😀\ufeffa"]
     roles = ["user", "assistant", "assistant", None, TEXT]
     texts = [None, "", *("".join(rng.choices(pieces, k=n % 8)) for n in range(200))]
     ids, numbers = [None, *range(60)], [None, *range(6)]
     rows = [tuple(map(rng.choice, (ids, numbers, roles, texts))) for _ in range(600)]
-    rows += rows[:20] + [(98, 0, "assistant", prose(1, 20_000))] + [(99, n, roles[n % 3], "ok") for n in range(5000)]
+    rows += rows[:20] + [(98, 0, "assistant", prose(1, 20_000))]
+    rows += [(99, n, roles[n % 3], "ok") for n in range(5000)]
     assert bag(row[:5] for row in chat_round_trip(turns(spark, rows)).collect()) == bag(digests(rows))
 
 

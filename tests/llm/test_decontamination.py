@@ -42,7 +42,8 @@ CASES = [
 @pytest.mark.parametrize("windows_per_pass", [1_000_000, 30])
 def test_reworded_items_are_caught_and_lookalikes_are_not(spark, large_input_plans, windows_per_pass):
     rows = [(n, f"{prose(n, 30)} {text} {prose(n + 100, 30)}") for n, (text, _) in enumerate(CASES)]
-    docs, benchmark = documents(spark, rows + rows[:1] + odd_texts()), frame(spark, ITEMS, SCHEMAS["benchmark"])
+    docs = documents(spark, rows + rows[:1] + odd_texts())
+    benchmark = frame(spark, ITEMS, SCHEMAS["benchmark"])
     found = collected(find_contamination(docs, benchmark, windows_per_pass=windows_per_pass))
     assert len(found) == docs.count()
     items = {row.doc_id: [passage.item_id for passage in row.passages] for row in found if row.contaminated}

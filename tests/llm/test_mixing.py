@@ -21,8 +21,12 @@ def test_inversion_matches_the_distribution(spark):
         masses = (math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in count())
         return next(k for k, total in enumerate(accumulate(masses)) if total > draw)
 
-    cases = [(rate, draw) for rate in (1e-9, 0.3, 1.0, 40.0, 5000.0) for draw in (1e-6, 0.2, 0.5, 0.9, 0.99999)]
-    counts = frame(spark, cases, "rate DOUBLE, draw DOUBLE").select(invert_poisson(poisson_table(F.col("rate")), F.col("draw")))
+    cases = [
+        (rate, draw) for rate in (1e-9, 0.3, 1.0, 40.0, 5000.0) for draw in (1e-6, 0.2, 0.5, 0.9, 0.99999)
+    ]
+    counts = frame(spark, cases, "rate DOUBLE, draw DOUBLE").select(
+        invert_poisson(poisson_table(F.col("rate")), F.col("draw"))
+    )
     assert [row[0] for row in counts.collect()] == [quantile(*case) for case in cases]
 
 
@@ -32,7 +36,9 @@ def test_shares_reach_their_targets_in_a_global_shuffle(spark, both_plans):
     sizes = Counter()
     for row in mixed:
         sizes[row.source] += len(row.text)
-    assert dict(sizes) == pytest.approx({"web": 16_220, "books": 32_440, None: 8110, "rare": 24_330}, rel=0.08)
+    assert dict(sizes) == pytest.approx(
+        {"web": 16_220, "books": 32_440, None: 8110, "rare": 24_330}, rel=0.08
+    )
 
     keys, appearances = [row.shuffle_key for row in mixed], Counter(row.doc_id for row in mixed)
     assert keys == sorted(keys)

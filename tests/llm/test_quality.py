@@ -43,7 +43,13 @@ def test_binomial_bounds_are_exact(spark):
 def test_signals_match_brute_force(spark, large_input_plans):
     passage = prose(1, 15)
     rows = [(1, f"{passage} {prose(2, 70)} {passage}"), (2, f"{passage} {prose(2, 69)} {passage}")]
-    rows += [(3, "a " * 8), (4, "a " * 9), (5, "x\n\nx\n \n \nx\r\nx <#>"), (6, prose(3, 19)), (7, prose(3, 20))]
+    rows += [
+        (3, "a " * 8),
+        (4, "a " * 9),
+        (5, "x\n\nx\n \n \nx\r\nx <#>"),
+        (6, prose(3, 19)),
+        (7, prose(3, 20)),
+    ]
     rows += odd_texts()
     labels = frame(spark, [(None, 1, 0), (1, None, None), (7, 1, 0), (7, 1, 0)], SCHEMAS["labels"])
     judged = collected(judge_quality(documents(spark, rows), labels))
@@ -77,6 +83,8 @@ def test_report_on_the_samples(spark, sample_tables):
     verdicts = {row.doc_id: row for row in quality_verdicts(spark, sample_tables).collect()}
     expected = [brute_force(row["doc_id"], row["text"]) for row in sample_rows(sample_tables, "documents")]
     assert bag(row[:-1] for row in verdicts.values()) == bag(expected)
-    outcomes = Counter((row["quality"], verdicts[row["doc_id"]].kept) for row in sample_rows(sample_tables, "labels"))
+    outcomes = Counter(
+        (row["quality"], verdicts[row["doc_id"]].kept) for row in sample_rows(sample_tables, "labels")
+    )
     assert outcomes[1, True] > 15 * outcomes[1, False]
     assert outcomes[0, False] > 2 * outcomes[0, True]

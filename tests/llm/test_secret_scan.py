@@ -10,7 +10,14 @@ from hypothesis import strategies as st
 from tests.llm.support import collected, documents, odd_texts, sample_rows, sha256
 from tests.support import bag
 from warmjoin.llm.reports import secret_spans
-from warmjoin.llm.secret_scan import BASE_RULES, RULES, candidates, redact_secrets, scan_secrets, trigram_index
+from warmjoin.llm.secret_scan import (
+    BASE_RULES,
+    RULES,
+    candidates,
+    redact_secrets,
+    scan_secrets,
+    trigram_index,
+)
 from warmjoin.llm.trigram_query import ANY_TEXT, trigram_query
 
 PATTERNS = st.recursive(
@@ -72,10 +79,12 @@ def test_the_index_names_only_texts_with_all_trigrams_of_an_alternative(spark):
 
 def test_matches_brute_force(spark, large_input_plans):
     rng = random.Random(0)
-    pieces = ["token", "ToKeN=", "api_key", "passwd", '"', " = ", ":", "abc", " ", "\n", "😀", "İ ", "AKIA", "Q7" * 4, "0af" * 4]
+    pieces = ["token", "ToKeN=", "api_key", "passwd", '"', " = ", ":", "abc", " ", "\n", "😀", "İ "]
+    pieces += ["AKIA", "Q7" * 4, "0af" * 4]
     rows = [(n, "".join(rng.choices(pieces, k=40))) for n in range(400)]
     rows += [(500, "token=token: abcdefg"), (501, "f" * 23), (502, "f" * 24), (503, "secret=abcdef " * 3000)]
-    rows += [(504, f"x://user:made-up@host ghp_{'Z' * 36} eyJ{'Z' * 10}.eyJ{'Z' * 10}.Z -----BEGIN PRIVATE KEY-----\nZZ")]
+    rows += [(504, f"x://user:made-up@host ghp_{'Z' * 36} eyJ{'Z' * 10}.eyJ{'Z' * 10}.Z")]
+    rows += [(505, "-----BEGIN PRIVATE KEY-----\nZZ")]
     rows += odd_texts()
     scanned = collected(scan_secrets(documents(spark, rows)))
     assert {secret.kind for row in scanned for secret in row.secrets} == {rule.kind for rule in RULES}

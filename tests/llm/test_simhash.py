@@ -39,7 +39,8 @@ def brute_force(rows):
 
 def corpus():
     original = prose(1, 400)
-    return [(n, f"{original} {prose(n, n % 7)}") for n in range(30)] + [(40, original.upper()), (41, "a b")] + odd_texts()
+    near_copies = [(n, f"{original} {prose(n, n % 7)}") for n in range(30)]
+    return [*near_copies, (40, original.upper()), (41, "a b"), *odd_texts()]
 
 
 @pytest.mark.parametrize("max_distance, shard_size", [(3, 4096), (3, 24), (0, 4096), (6, 4096)])
@@ -48,7 +49,8 @@ def test_no_link_is_lost_or_invented(spark, max_distance, shard_size):
     for _ in range(60):
         values.add(value := rng.getrandbits(64))
         for _ in range(4):
-            values.add(value := value ^ sum(1 << bit for bit in rng.sample(range(64), max_distance + rng.randrange(2))))
+            flipped = rng.sample(range(64), max_distance + rng.randrange(2))
+            values.add(value := value ^ sum(1 << bit for bit in flipped))
     crowd = rng.getrandbits(64)
     values |= {crowd ^ sum(1 << bit for bit in rng.sample(range(24, 64), 4)) for _ in range(150)}
     signed = [value - 2**64 * (value >> 63) for value in values]
@@ -58,7 +60,8 @@ def test_no_link_is_lost_or_invented(spark, max_distance, shard_size):
 
 def test_groups_match_brute_force(spark, large_input_plans):
     grouped = collected(group_near_duplicates(documents(spark, corpus())))
-    assert bag((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in grouped) == bag(brute_force(corpus()))
+    found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in grouped]
+    assert bag(found) == bag(brute_force(corpus()))
 
 
 def test_exactly_one_row_of_each_group_stays(spark):

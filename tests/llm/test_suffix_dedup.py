@@ -8,13 +8,18 @@ from warmjoin.llm.reports import repeated_bytes
 from warmjoin.llm.suffix_array import suffix_ranks
 from warmjoin.llm.suffix_dedup import remove_repeated_bytes
 
-SEVERAL_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "5"}
+SEVERAL_RANGES = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+}
 
 
 def brute_force(rows, length):
     """Each row's id, removed spans and kept bytes."""
     texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    counts = Counter(hash(text[at : at + length]) for _, text in texts for at in range(len(text) - length + 1))
+    counts = Counter(
+        hash(text[at : at + length]) for _, text in texts for at in range(len(text) - length + 1)
+    )
     for doc_id, text in texts:
         gone = bytearray(len(text))
         for at in range(len(text) - length + 1):

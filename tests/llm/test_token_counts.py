@@ -29,9 +29,10 @@ def direct_counter(file):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_counts_are_those_of_the_library(spark, large_input_plans, tmp_path, name):
     rng, file = random.Random(0), tokenizer_file(name)
-    pieces = [" ", " ", "\n", "\t", "\u00a0", "\x1c", "\x85", "it", "'s", "'", "12", "é", "!", "😀", "<|endoftext|>", "</s>"]
+    pieces = [*"  \n\t\u00a0\x1c\x85", "it", "'s", "'", "12", "é", "!", "😀", "<|endoftext|>", "</s>"]
     rows = [(n, "".join(rng.choices(pieces, k=n % 30))) for n in range(1500)] + odd_texts()
-    counted, count = collected(count_tokens(documents(spark, rows), file, str(tmp_path))), direct_counter(file)
+    counted = collected(count_tokens(documents(spark, rows), file, str(tmp_path)))
+    count = direct_counter(file)
     assert bag((row.doc_id, row.n_tokens) for row in counted) == bag((n, count(text)) for n, text in rows)
 
 
@@ -39,7 +40,9 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     cache = Log(spark, str(tmp_path), CACHE_SCHEMA)
 
     def run(texts, name="byte_bpe_50k.json", **options):
-        counted = count_tokens(documents(spark, enumerate(texts)), tokenizer_file(name), cache.path, **options)
+        counted = count_tokens(
+            documents(spark, enumerate(texts)), tokenizer_file(name), cache.path, **options
+        )
         return [row.n_tokens for row in counted.orderBy("doc_id").collect()], cache.read().count()
 
     assert run([]) == ([], 0)

@@ -27,7 +27,9 @@ def test_the_automaton_matches_brute_force():
     terms = {"".join(rng.choices("abé", k=rng.randint(3, 10))) for _ in range(30)}
     matcher = FuzzyMatcher(terms)
     for word in ("".join(rng.choices("abéx", [4, 4, 4, 1], k=rng.randrange(12))) for _ in range(600)):
-        near = [(edits, term) for term in terms if (edits := edit_distance(word, term)) <= allowed_edits(term)]
+        near = [
+            (edits, term) for term in terms if (edits := edit_distance(word, term)) <= allowed_edits(term)
+        ]
         assert matcher.closest(word) == min(near, default=None)
 
 

@@ -59,7 +59,9 @@ def _segments(block: Column, learned_role: str) -> Column:
 
 def _loss_spans(segments: Column) -> Column:
     ends = running(F.transform(segments, lambda segment: F.length(segment["text"])))
-    spans = F.zip_with(segments, ends, lambda x, end: F.when(x["learned"], span(end - F.length(x["text"]), end)))
+    spans = F.zip_with(
+        segments, ends, lambda x, end: F.when(x["learned"], span(end - F.length(x["text"]), end))
+    )
     return F.filter(spans, lambda each: each.isNotNull())
 
 
@@ -110,7 +112,9 @@ def read_turns(formatted: Column) -> Column:
         return F.transform(texts, lambda text: F.struct(role.alias("role"), unescape(text).alias("text")))
 
     blocks = F.array_remove(F.split(formatted, re.escape(END)), "")
-    return F.flatten(F.transform(F.transform(blocks, lambda block: F.split(block, re.escape(TEXT))), turns_of))
+    return F.flatten(
+        F.transform(F.transform(blocks, lambda block: F.split(block, re.escape(TEXT))), turns_of)
+    )
 
 
 def read_learned(formatted: Column, loss_spans: Column) -> Column:

@@ -70,12 +70,16 @@ def repetition_rates(
 def _shuffled_copies(docs: DataFrame, draw: Column, tasks: int, is_lopsided: bool) -> DataFrame:
     """Repeat each row as its ``draw`` of [seed, count] says, and put all copies in a random order."""
     seed, count = draw[0], draw[1]
-    lots = docs.where(count > 0).withColumn("copy", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_LOT))))
+    lots = docs.where(count > 0).withColumn(
+        "copy", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_LOT)))
+    )
     if is_lopsided:
         # The few tasks that read a small source would otherwise write all of its many copies.
         lots = lots.repartition(tasks, seed, "copy")
     first = F.col("copy")
-    copies = lots.withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_LOT, count) - 1)))
+    copies = lots.withColumn(
+        "copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_LOT, count) - 1))
+    )
     # Uniform keys fill equal ranges evenly, so the global order needs no sampling pass.
     return (
         copies.withColumn("shuffle_key", _uniform(seed, "copy"))
@@ -108,12 +112,19 @@ def mix_sources(
     rates = repetition_rates(docs, weights, smoothing=smoothing, epochs=epochs).where("rate > 0")
     key = group_key("source").alias("key")
     tables = store(rates.select(key, "rate", poisson_table(F.col("rate")).alias("table")))
-    seeded = docs.select(key, F.xxhash64(F.lit(seed), "doc_id", "text").alias("seed"), F.struct("*").alias("doc"))
+    seeded = docs.select(
+        key, F.xxhash64(F.lit(seed), "doc_id", "text").alias("seed"), F.struct("*").alias("doc")
+    )
     draw = F.array("seed", invert_poisson(F.col("table"), _uniform("seed"))).alias(name := spare_name(docs))
-    passed_on = (F.col("doc")[column].alias(column) for column in docs.columns if column.lower() not in _ADDED)
-    drawn = join_by_key(seeded, tables, "key", "inner").select("doc", "rate", draw).select(*passed_on, "rate", name)
+    passed_on = (
+        F.col("doc")[column].alias(column) for column in docs.columns if column.lower() not in _ADDED
+    )
+    drawn = join_by_key(seeded, tables, "key", "inner").select("doc", "rate", draw)
+    drawn = drawn.select(*passed_on, "rate", name)
 
     spark = docs.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, int(epochs * input_bytes(docs)) // _BYTES_PER_TASK)
     is_lopsided = not tables.where(F.col("rate") > _COPIES_PER_LOT).isEmpty()
-    return _shuffled_copies(drawn, F.col(name), min(wanted, shuffle_partitions(spark)), is_lopsided).drop(name)
+    return _shuffled_copies(
+        drawn, F.col(name), min(wanted, shuffle_partitions(spark)), is_lopsided
+    ).drop(name)

@@ -115,7 +115,9 @@ def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
 
     def add_chunk(sums: Column, chunk: Column) -> Column:
         first = chunk.cast("long") * _TERMS_PER_CHUNK + 1
-        return F.aggregate(F.sequence(first, F.least(successes, first + _TERMS_PER_CHUNK - 1)), sums, add_term)
+        return F.aggregate(
+            F.sequence(first, F.least(successes, first + _TERMS_PER_CHUNK - 1)), sums, add_term
+        )
 
     none = trials * F.log1p(F.lit(-chance))
     chunks = indexes(F.ceil(successes / _TERMS_PER_CHUNK).cast("int"))
@@ -194,7 +196,9 @@ def judge_quality(
     return annotate(docs, store(judged), verdict, key=F.concat(row_key(), group_key(*strata)))
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, *, strata: Sequence[str] = ("lang",), **options) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, labels: DataFrame, *, strata: Sequence[str] = ("lang",), **options
+) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with their columns as they were."""
     inputs, row = shielded(docs, *strata)
     return judge_quality(inputs, labels, strata=strata, **options).where("kept").select(f"{row}.*")

@@ -75,7 +75,9 @@ def _repeated(starts_group: np.ndarray, ranks: np.ndarray | None) -> np.ndarray:
 def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value for each stretch of ``values`` between two bounds."""
     offsets = (bounds * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    )
 
 
 def _unpack(packed: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +120,7 @@ class _Search:
             return
         halves = _halves(units, slots, self.length)
         prints = _mix(*halves).astype(self.print_type)
-        buckets = (_mix(*halves, _SECOND_MIX) % np.uint64(self.buckets)).astype(np.min_scalar_type(self.buckets))
+        buckets = (_mix(*halves, _SECOND_MIX) % self.buckets).astype(np.min_scalar_type(self.buckets))
         order = np.argsort(prints)
         order = order[np.argsort(buckets[order], kind="stable")]
         slots, prints, buckets = slots[order].astype(np.int32), prints[order], buckets[order]
@@ -223,4 +225,6 @@ def repeated_runs(
     questions = ordered.mapInArrow(search.ask, from_arrow_schema(_QUESTIONS)).repartitionById(tasks, "bucket")
     answers = questions.groupBy("bucket").applyInArrow(answer, from_arrow_schema(_ANSWERS))
     runs = answers.groupBy("block").applyInArrow(gather, from_arrow_schema(_RUNS))
-    return runs.groupBy("key").agg(F.sort_array(F.collect_set(span(F.col("start"), F.col("end")))).alias("runs"))
+    return runs.groupBy("key").agg(
+        F.sort_array(F.collect_set(span(F.col("start"), F.col("end")))).alias("runs")
+    )

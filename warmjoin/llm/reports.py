@@ -50,7 +50,9 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold benchmark items, which items, and how many tokens of them."""
-    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = find_contamination(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
     matched = F.aggregate("passages.n_tokens", F.lit(0).cast("long"), lambda total, tokens: total + tokens)
     items = F.array_join(F.sort_array(F.array_distinct("passages.item_id")).cast("array<string>"), ",")
     return found.select("doc_id", "contaminated", matched.alias("n_matched_tokens"), items.alias("items"))
@@ -95,7 +97,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listing(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+        return F.array_join(
+            F.transform(secrets, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ","
+        )
 
     base_kinds = [rule.kind for rule in BASE_RULES]
     return scan_secrets(read_table(spark, data_dir, "documents")).select(
@@ -121,7 +125,10 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the learned text that can be read back."""
     formatted, line_break = F.col("formatted"), F.lit("\n")
     read_back = format_chats(turns).withColumns(
-        {"turns": read_turns(formatted), "learned": F.array_join(read_learned(formatted, F.col("loss_spans")), "")}
+        {
+            "turns": read_turns(formatted),
+            "learned": F.array_join(read_learned(formatted, F.col("loss_spans")), ""),
+        }
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], line_break, turn["text"], line_break))
     return read_back.select(

@@ -103,7 +103,8 @@ def _verify(text: Column, rule: SecretRule, number: int) -> Column:
         F.regexp_extract_all(text, pattern, 0),
         F.regexp_extract_all(text, pattern, rule.group),
     )
-    return bind(parts.cast("array<struct<before: string, match: string, value: string>>"), place).cast(_FOUND_TYPE)
+    named = parts.cast("array<struct<before: string, match: string, value: string>>")
+    return bind(named, place).cast(_FOUND_TYPE)
 
 
 def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
@@ -128,7 +129,9 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
             matches.append(F.when(has_match, _verify(text, rule, number)).otherwise(nothing))
         ordered = F.sort_array(F.concat(nothing, *matches))
         fields = ("kind", "start", "end")
-        return {"secrets": F.transform(ordered, lambda x: F.struct(*(x[name].alias(name) for name in fields)))}
+        return {
+            "secrets": F.transform(ordered, lambda x: F.struct(*(x[name].alias(name) for name in fields)))
+        }
 
     return annotate(docs, store(candidates(index, indexed)), secrets)
 
@@ -150,10 +153,15 @@ def redact_secrets(
     runs = merged(F.transform("secrets", lambda secret: span(secret["start"], secret["end"])))
 
     def mask(spans: Column) -> Column:
-        return F.when(F.size(spans) > 0, F.array_join(excerpts(text, gaps(spans, F.length(text))), placeholder))
+        return F.when(
+            F.size(spans) > 0, F.array_join(excerpts(text, gaps(spans, F.length(text))), placeholder)
+        )
 
     rewritten = F.col(row).withField("text", masked)
     if length_column:
-        rewritten = rewritten.withField(length_column, F.length(masked).cast(docs.schema[length_column].dataType))
+        rewritten = rewritten.withField(
+            length_column, F.length(masked).cast(docs.schema[length_column].dataType)
+        )
     scanned = scan_secrets(inputs, rules).withColumn("masked", bind(runs, mask))
-    return scanned.select(F.when(masked.isNull(), F.col(row)).otherwise(rewritten).alias(row)).select(f"{row}.*")
+    result = F.when(masked.isNull(), F.col(row)).otherwise(rewritten)
+    return scanned.select(result.alias(row)).select(f"{row}.*")

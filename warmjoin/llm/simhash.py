@@ -71,7 +71,9 @@ def _deal_bits(bits: Column, hands: int) -> Column:
     def mask(hand: Column) -> Column:
         own = F.filter(places, lambda _, at: at % hands == hand)
         one = F.lit(1).cast("long")
-        return F.aggregate(own, one - 1, lambda held, at: held.bitwiseOR(F.call_function("shiftleft", one, at)))
+        return F.aggregate(
+            own, one - 1, lambda held, at: held.bitwiseOR(F.call_function("shiftleft", one, at))
+        )
 
     return F.transform(F.sequence(F.lit(0), F.lit(hands - 1)), mask)
 
@@ -137,7 +139,9 @@ def _spanning_links(lot: pa.Table, max_distance: int) -> pa.Table:
     return pa.table({"node": distinct[linked], "root": distinct[roots[linked]]})
 
 
-def fingerprint_components(fingerprints: DataFrame, max_distance: int = 3, shard_size: int = 4096) -> DataFrame:
+def fingerprint_components(
+    fingerprints: DataFrame, max_distance: int = 3, shard_size: int = 4096
+) -> DataFrame:
     """Map each ``fingerprint`` to ``root``, the lowest one that a chain of close ones leads to.
 
     Fingerprints that are their own root get no row. ``shard_size`` bounds the work of a task and
@@ -178,7 +182,9 @@ def group_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distan
     members = store(_members(docs, shingle_words, max_distance))
     lowest = store(members.groupBy("root").agg(F.min("doc_id").alias("component_id")))
     grouped = store(join_by_key(members, lowest, "root"))
-    return annotate(docs, grouped, lambda found: {name: found[name] for name in ("fingerprint", "component_id")})
+    return annotate(
+        docs, grouped, lambda found: {name: found[name] for name in ("fingerprint", "component_id")}
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

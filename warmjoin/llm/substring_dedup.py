@@ -50,7 +50,9 @@ def _without(words: Column, removed: Column) -> Column:
 
     def flags(gap: Column, cut: Column) -> Column:
         dropped = F.coalesce(cut["end"] - cut["start"], F.lit(0))
-        return F.concat(F.array_repeat(F.lit(True), gap["end"] - gap["start"]), F.array_repeat(F.lit(False), dropped))
+        return F.concat(
+            F.array_repeat(F.lit(True), gap["end"] - gap["start"]), F.array_repeat(F.lit(False), dropped)
+        )
 
     stays = F.flatten(F.zip_with(gaps(removed, F.size(words)), removed, flags))
     kept = bind(stays, lambda mask: F.filter(words, lambda _, at: mask[at]))

@@ -25,7 +25,9 @@ def _ahead(column: str, places: int, default: int | None = None) -> Column:
 def _sorted(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Store rows with ``place``, which rises along ``order``, and ``part``, the range that they fell in."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return store(ordered.withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
+    return store(
+        ordered.withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    )
 
 
 def _with_borders(placed: DataFrame, borders: DataFrame) -> DataFrame:
@@ -70,7 +72,9 @@ def _merge(triples: DataFrame, sample_ranks: DataFrame) -> DataFrame:
     earlier_parts = Window.partitionBy("rival").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     highest = placed.groupBy("rival", "part").agg(F.max("rank").alias("highest"))
     carried = highest.select("part", "rival", F.max("highest").over(earlier_parts).alias("carried"))
-    borders = carried.groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("rival", "carried"))).alias("carried"))
+    borders = carried.groupBy("part").agg(
+        F.map_from_entries(F.collect_list(F.struct("rival", "carried"))).alias("carried")
+    )
     so_far = Window.partitionBy("part", "rival").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     passed = _with_borders(placed, borders).withColumn(
         "passed", F.greatest(F.max("rank").over(so_far), F.col("carried")[rival])
@@ -114,12 +118,16 @@ def compare_adjacent(suffixes: DataFrame, depth: int) -> DataFrame:
         F.min_by("prefix", "place").alias("head"), F.max_by("prefix", "place").alias("tail")
     )
     parts, within = Window.orderBy("part"), Window.partitionBy("part").orderBy("place")
-    borders = ends.select("part", F.lag("tail").over(parts).alias("before"), F.lead("head").over(parts).alias("after"))
+    borders = ends.select(
+        "part", F.lag("tail").over(parts).alias("before"), F.lead("head").over(parts).alias("after")
+    )
     flanked = _with_borders(placed, borders).withColumns(
         {
             "before": F.coalesce(F.lag("prefix").over(within), "before"),
             "after": F.coalesce(F.lead("prefix").over(within), "after"),
         }
     )
-    shared = F.greatest(*(_common_length(F.col("prefix"), F.col(side), depth) for side in ("before", "after")))
+    shared = F.greatest(
+        *(_common_length(F.col("prefix"), F.col(side), depth) for side in ("before", "after"))
+    )
     return flanked.withColumn("shared", shared).drop("part", "place", "before", "after")

@@ -58,7 +58,7 @@ class _Phrasing:
     def cut(self, text: bytes) -> tuple[list[int], list[int]]:
         """The bounds of a text's phrases, and a hash of each as its name."""
         grams = np.ndarray(len(text) - self.gram + 1, "<u8", text + bytes(8), strides=1)
-        hashes = ((grams << np.uint64(64 - 8 * self.gram)) * np.uint64(_GOLDEN) >> np.uint64(32)).astype(np.uint32)
+        hashes = ((grams << 64 - 8 * self.gram) * np.uint64(_GOLDEN) >> 32).astype(np.uint32)
         margin = np.zeros(self.width - 1, np.uint32)
         lowest = np.concatenate([margin, _sliding(np.minimum, hashes, self.width), margin])
         is_cut = hashes == _sliding(np.maximum, lowest, self.width)
@@ -80,18 +80,23 @@ def _distinct_texts(docs: DataFrame, phrasing: _Phrasing) -> DataFrame:
         return pa.array([phrasing.cut(text.as_py()) for text in texts], fields)
 
     phrased = docs.where(F.octet_length("text") >= phrasing.min_length).select(
-        _digest().alias("digest"), row_key().alias("key"), phrases_of(F.col("text").cast("binary")).alias("phrases")
+        _digest().alias("digest"), row_key().alias("key"), phrases_of(
+            F.col("text").cast("binary")
+        ).alias("phrases")
     )
     distinct = phrased.groupBy("digest").agg(
         F.count("*").alias("copies"), F.min("key").alias("key"), F.first("phrases").alias("phrases")
     )
-    return distinct.select("digest", "copies", "key", "phrases.*").withColumn("size", F.element_at("cuts", -1))
+    size = F.element_at("phrases.cuts", -1).alias("size")
+    return distinct.select("digest", "copies", "key", "phrases.*", size)
 
 
 def _sequences(texts: DataFrame, phrasing: _Phrasing) -> DataFrame:
     """The runs of phrases worth sorting. No match gets past a phrase that occurs only once."""
     phrases = texts.agg(F.sum(F.size("cuts"))).first()[0] or 0
-    runs = repeated_runs(texts.select("key", F.lit(0).alias("offset"), F.col("names").alias("units")), 1, phrases)
+    runs = repeated_runs(
+        texts.select("key", F.lit(0).alias("offset"), F.col("names").alias("units")), 1, phrases
+    )
     start, end, cuts = F.col("start"), F.col("end"), F.col("cuts")
     each = texts.join(runs, "key").select("key", "cuts", "names", F.inline("runs"))
     return each.where(cuts[end] - cuts[start] >= phrasing.core).select(
@@ -104,10 +109,14 @@ def _sequences(texts: DataFrame, phrasing: _Phrasing) -> DataFrame:
 
 def _matches(sequences: DataFrame, phrasing: _Phrasing, depth: int) -> DataFrame:
     """The cuts at which a repeat's core may begin: ``key``, ``start``, ``end`` of the match, ``phrase``."""
-    ranks = suffix_ranks(sequences.select("sequence", F.posexplode("names").alias("position", "symbol")), depth)
+    ranks = suffix_ranks(
+        sequences.select("sequence", F.posexplode("names").alias("position", "symbol")), depth
+    )
     first, cuts = F.col("position") + 1, F.col("cuts")
     suffixes = ranks.join(sequences, "sequence").select(
-        *ranks.columns, "key", F.slice("names", first, depth).alias("prefix"), F.slice(cuts, first, depth + 1).alias("cuts")
+        *ranks.columns, "key", F.slice("names", first, depth).alias("prefix"), F.slice(
+            cuts, first, depth + 1
+        ).alias("cuts")
     )
 
     def may_hold_core(phrases: Column) -> Column:
@@ -120,7 +129,7 @@ def _matches(sequences: DataFrame, phrasing: _Phrasing, depth: int) -> DataFrame
 
 
 def _certain(texts: DataFrame, matches: DataFrame, min_length: int) -> DataFrame:
-    """Each text with the spans that are ``certain`` to go: its long matches, or all of it if it has a copy."""
+    """Each text with the spans ``certain`` to go: its long matches, or all of it if it has a copy."""
     match = span(F.col("start"), F.col("end"))
     long_matches = matches.where(F.col("end") - F.col("start") >= min_length)
     spans = long_matches.groupBy("key").agg(merged(F.collect_list(match)).alias("spans"))
@@ -136,7 +145,9 @@ def _frayed_ends(docs: DataFrame, matches: DataFrame, certain: DataFrame, phrasi
     is_settled = F.exists("certain", lambda known: (known["start"] <= earliest) & (latest <= known["end"]))
     in_doubt = store(matches.join(certain, "key").where(~is_settled).select("phrase").distinct())
     involved = matches.join(in_doubt, "phrase", "left_semi")
-    starts = store(involved.groupBy("key").agg(merged(F.collect_list(span(earliest, start + 1))).alias("starts")))
+    starts = store(
+        involved.groupBy("key").agg(merged(F.collect_list(span(earliest, start + 1))).alias("starts"))
+    )
     texts = docs.select(row_key().alias("key"), F.col("text").cast("binary").alias("bytes"))
     units = F.substring("bytes", start + 1, F.col("end") - start + length - 1)
     each = texts.join(starts, "key").select("key", "bytes", F.inline("starts"))
@@ -166,7 +177,9 @@ def remove_repeated_bytes(docs: DataFrame, *, min_length: int = 400, depth: int
     checked = repeated_runs(ends, min_length, ends.agg(F.sum(F.length("units"))).first()[0] or 0)
     spans = merged(F.concat("certain", F.coalesce("runs", no_spans())))
     cuts = certain.join(checked, "key", "left").select(F.col("digest").alias("key"), spans.alias("removed"))
-    marked = annotate(docs, store(cuts), lambda found: {"removed": F.coalesce(found["removed"], no_spans())}, _digest())
+    marked = annotate(
+        docs, store(cuts), lambda found: {"removed": F.coalesce(found["removed"], no_spans())}, _digest()
+    )
 
     # Casts between text and binary keep every byte, and only texts can be joined from an array.
     data, removed = whole_text().cast("binary"), F.col("removed")
@@ -177,4 +190,6 @@ def remove_repeated_bytes(docs: DataFrame, *, min_length: int = 400, depth: int
             lambda gap: F.substring(whole, gap["start"] + 1, gap["end"] - gap["start"]).cast("string"),
         ),
     )
-    return marked.withColumns({"n_removed": covered(removed), "kept_bytes": F.array_join(pieces, "").cast("binary")})
+    return marked.withColumns(
+        {"n_removed": covered(removed), "kept_bytes": F.array_join(pieces, "").cast("binary")}
+    )

@@ -114,8 +114,10 @@ def _in_context(text: str, weights: Mapping[str, float], window: int) -> list[fl
 
 
 def _evidence(lexicon: Lexicon, window: int) -> Column:
-    """Of each text, the ``strongest`` match's weight, the joint weight of the ``rest``, and the ``matches``."""
-    fields = pa.struct([("strongest", pa.float64()), ("rest", pa.float64()), ("matches", pa.list_(pa.string()))])
+    """The ``strongest`` match's weight, the joint weight of the ``rest``, and the ``matches``."""
+    fields = pa.struct(
+        [("strongest", pa.float64()), ("rest", pa.float64()), ("matches", pa.list_(pa.string()))]
+    )
 
     def weigh(text: str, matcher: FuzzyMatcher) -> tuple[float, float, list[str]]:
         near = filter(matcher.closest, set(_WORD.findall(text)))
