@@ -5,7 +5,6 @@ it was given. What becomes of nulls, repeated rows and the like is said by each
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from warmjoin.llm.decontamination import drop_contaminated
 from warmjoin.llm.mixing import mix_sources
