@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from warmjoin.operators.lookup import OK, STATUS, Resolver
 from warmjoin.operators.skew import fetch, join_by_key
-from warmjoin.sources.scratch import materialize
+from warmjoin.sources.scratch import materialize, materialize_split
 
 OUTCOME = "outcome"
 CACHE = "cache"
@@ -91,9 +91,12 @@ def answer_requests(
         looked_up = resolver(requests)
         return merge_outputs(looked_up.select(*requests.columns, *values).limit(0), looked_up)
     probed = fetch(requests, cache.select(key, F.struct(*values).alias("_entry")), key)
-    is_hit = F.col("_entry").isNotNull()
-    hits = probed.where(is_hit).select(*requests.columns, "_entry.*")
-    return merge_outputs(hits, resolver(probed.where(~is_hit).select(requests.columns)))
+    # Once the misses are stored, the resolver can see how few they are and fetch only their rows.
+    parts = materialize_split(
+        probed, F.when(F.col("_entry").isNull(), LOOKUP).otherwise(CACHE), (CACHE, LOOKUP)
+    )
+    hits = parts[CACHE].select(*requests.columns, "_entry.*")
+    return merge_outputs(hits, resolver(parts[LOOKUP].select(requests.columns)))
 
 
 def project_enriched(events: DataFrame, answers: DataFrame, key: str, values: Sequence[str]) -> DataFrame:

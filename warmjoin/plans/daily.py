@@ -1,20 +1,63 @@
 """Enriching history in scheduled runs of one day each."""
 
-from datetime import date, datetime, time
+from datetime import date
 from itertools import dropwhile
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warmjoin import geocoding, schemas
-from warmjoin.functions.times import day_of, instant
+from warmjoin.functions.times import day_of
 from warmjoin.operators import enrichment
 from warmjoin.operators.changelog import latest_by_key
 from warmjoin.schemas import ADDRESS, COORDINATES, COORDINATES_SCHEMA
 from warmjoin.sources.daily_table import DAY, DailyTable
+from warmjoin.sources.store import Log
 from warmjoin.sources.workspace import Workspace
 
 
+class _Day(NamedTuple):
+    date: date
+    first_id: int
+    last_id: int
+    is_current: bool
+
+
+class _Calendar:
+    """Which positions of the event log each day spans, and how far its output covers them.
+
+    Parquet scans can skip by ``event_id``, which follows the files' order, but not by ``ts``.
+    """
+
+    def __init__(self, ws: Workspace):
+        self.spans = ws.log("day_spans", f"{DAY} DATE, first_id BIGINT, last_id BIGINT")
+        self.finished = ws.log("finished_days", f"{DAY} DATE, covered_id BIGINT")
+
+    def update(self, events: DataFrame) -> list[_Day]:
+        """Take note of the events that are new, and return all days in order."""
+        new = events.where(self.spans.is_newer(F.col("event_id"), "last_id"))
+        bounds = F.min("event_id").alias("first_id"), F.max("event_id").alias("last_id")
+        self.spans.append(new.groupBy(DAY).agg(*bounds), self.spans.next_number())
+
+        runs = self.finished.read_batches(self.finished.numbers())
+        notes = self.spans.read().unionByName(runs, allowMissingColumns=True)
+        summary = notes.groupBy(DAY).agg(F.min("first_id"), *map(F.max, ("last_id", "covered_id", Log.label)))
+        days, newest_run = [], -1
+        for day, first_id, last_id, covered_id, run in sorted(summary.collect()):
+            # A day is also out of date if an earlier one, whose cache it starts from, ran after it.
+            days.append(_Day(day, first_id, last_id, covered_id == last_id and run >= newest_run))
+            newest_run = max(newest_run, run or 0)
+        return days
+
+    def mark_finished(self, first_day: date, last_day: date) -> None:
+        """Note that the output of these days covers all their events so far."""
+        spans = self.spans.read().where(F.col(DAY).between(first_day, last_day))
+        self.finished.append(
+            spans.groupBy(DAY).agg(F.max("last_id").alias("covered_id")), self.finished.next_number()
+        )
+
+
 def enrich_daily(
     spark: SparkSession,
     data_dir: str,
@@ -26,35 +69,31 @@ def enrich_daily(
     """Enrich a range of days, each starting from the cache that the days before it left.
 
     Naming ``first_day`` runs the days from there on again and replaces their folders. Without it
-    the job continues with the first unfinished day. Any number of days takes one pass, with the
-    same result as running them one by one. Returns the enriched events of the range.
+    the job continues with the first day that is unfinished or has gained late events. Any number
+    of days takes one pass, with the same result as running them one by one. A run reads only the
+    new events and the stretch of the log that holds its days. Returns the enriched events of the range.
     """
     ws = Workspace(spark, data_dir, out_dir)
     enriched = DailyTable(spark, ws.path("enriched"), schemas.ENRICHED)
     additions = ws.log("cache_updates", f"{ADDRESS} STRING, {COORDINATES_SCHEMA}, {DAY} DATE")
     events = ws.read("address_events").withColumn(DAY, day_of("ts"))
+    calendar = _Calendar(ws)
 
-    in_range = events.where(_within(first_day, last_day)).select(DAY).distinct()
-    days = sorted(row[DAY] for row in in_range.collect())
-    finished = set() if first_day else set(enriched.days())
-    if due := list(dropwhile(lambda day: day in finished, days)):
-        added = latest_by_key(additions.read().where(F.col(DAY) < due[0]), [ADDRESS], [DAY])
+    days = [
+        day
+        for day in calendar.update(events) if (first_day or date.min) <= day.date <= (last_day or date.max)
+    ]
+    if due := days if first_day else list(dropwhile(lambda day: day.is_current, days)):
+        added = latest_by_key(additions.read().where(F.col(DAY) < due[0].date), [ADDRESS], [DAY])
         cache = geocoding.with_updates(geocoding.cache_entries(ws), added)
-        result = enrichment.enrich_by_period(
-            events.where(_within(due[0], due[-1])), cache, geocoding.resolver(ws), ADDRESS, COORDINATES, DAY
+        in_stretch = F.col("event_id").between(
+            min(day.first_id for day in due), max(day.last_id for day in due)
         )
-        # A day is finished once its output is there, so its cache entries are stored first.
+        events = events.where(in_stretch & F.col(DAY).between(due[0].date, due[-1].date))
+        result = enrichment.enrich_by_period(events, cache, geocoding.resolver(ws), ADDRESS, COORDINATES, DAY)
         entries = result.cache_updates.withColumnRenamed(enrichment.FIRST_PERIOD, DAY)
         additions.append(entries, additions.next_number())
-        enriched.write(result.enriched, due)
-    return enriched.read(days).select("event_id", DAY, ADDRESS, "eventtype", *COORDINATES, "via")
-
-
-def _within(first_day: date | None, last_day: date | None) -> Column:
-    """A range of days as a test on ``ts`` itself, which the Parquet scan can use."""
-    inside = F.lit(True)
-    if first_day:
-        inside &= F.col("ts") >= instant(datetime.combine(first_day, time.min))
-    if last_day:
-        inside &= F.col("ts") <= instant(datetime.combine(last_day, time.max))
-    return inside
+        enriched.write(result.enriched, [day.date for day in due])
+        calendar.mark_finished(due[0].date, due[-1].date)
+    stored = enriched.read([day.date for day in days])
+    return stored.select("event_id", DAY, ADDRESS, "eventtype", *COORDINATES, "via")

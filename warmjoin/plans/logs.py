@@ -91,48 +91,51 @@ def decode_requests(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return decoded.select("seq", "record_key", ADDRESS, records.ERROR)
 
 
-def append_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_id: int = 1
-) -> DataFrame:
+def append_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append one request per uncached address to the log ``requests``, at consecutive positions.
 
-    Batch 0 of that log is a copy of the input log. Repeating a ``batch_id`` adds nothing. Returns
-    the appended records, with their frames in hexadecimal.
+    Batch 0 of that log is a copy of the input log as the first run found it. A later run appends
+    only the addresses that no earlier one did. Returns all appended records, with their frames in
+    hexadecimal.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    log = ws.log("requests")
+    log = ws.log("requests", schemas.REQUESTS)
+
+    def appended() -> DataFrame:
+        return log.read_batches(log.numbers()[1:])
+
     missing = geocoding.missing_addresses(ws, event_id=F.min("event_id"), ts=F.min_by("ts", "event_id"))
+    missing = missing.join(appended().select(F.col("record_key").alias(ADDRESS)), ADDRESS, "left_anti")
     copy_input = partial(log.append, ws.read("lookup_requests"), 0)
     missing, _ = side_by_side(spark, partial(materialize, missing), copy_input)
 
-    next_seq = log.read().agg(F.coalesce(F.max("seq") + 1, F.lit(0))).scalar()
-    numbered = with_rank(missing, ["event_id"], "rank").withColumn("seq", F.col("rank") + next_seq)
-    appended = log.append(records.encode_requests(numbered, ADDRESS, "seq"), batch_id)
-    return appended.select("seq", "ts", "record_key", F.hex("frame").alias("frame_hex"))
+    if not missing.isEmpty():
+        next_seq = log.read().agg(F.coalesce(F.max("seq") + 1, F.lit(0))).scalar()
+        numbered = with_rank(missing, ["event_id"], "rank").withColumn("seq", F.col("rank") + next_seq)
+        log.append(records.encode_requests(numbered, ADDRESS, "seq"), log.next_number())
+    return appended().select("seq", "ts", "record_key", F.hex("frame").alias("frame_hex"))
 
 
 def avro_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive events and cache records as Avro, and read both back under the wider schema.
 
-    Rows with a null in a required field are stored in ``rejected`` instead.
+    Rows with a null in a required field are stored in ``rejected`` instead. A later run archives
+    only the records that have arrived since.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    archive = ws.path("archive")
-    entries = _in_common_form(ws, "cache_log").where(~F.col(DELETED))
-    rejects = side_by_side(
-        spark,
-        partial(avro.write_avro, _in_common_form(ws, "address_events"), archive, ARCHIVED_EVENT, 0),
-        partial(avro.write_avro, entries, archive, ARCHIVED_ENRICHED, 1),
-    )
-    ws.table("rejected").write(reduce(DataFrame.union, rejects).drop(DELETED))
+    archive, rejects = ws.path("archive"), []
+    for name, schema in {"address_events": ARCHIVED_EVENT, "cache_log": ARCHIVED_ENRICHED}.items():
+        rows = _in_common_form(ws, name).where(~F.col(DELETED)).drop(DELETED)
+        rejects.append(avro.write_avro(rows, archive, schema, "seq", among=F.col("log_name") == name))
+    ws.table("rejected").write(reduce(DataFrame.union, rejects))
     return avro.read_avro(spark, archive, ARCHIVED_ENRICHED)
 
 
 def read_avro(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the responses from their Avro ``archive``, which the first run makes from the log."""
+    """Add the responses that it lacks to their Avro ``archive``, and read them all from there."""
     ws = Workspace(spark, data_dir, out_dir)
-    archive = avro.avro_log(spark, ws.path("archive"), ARCHIVED_RESPONSE)
-    return archive.append(ws.read("lookup_responses"), 0)
+    avro.write_avro(ws.read("lookup_responses"), ws.path("archive"), ARCHIVED_RESPONSE, "seq")
+    return avro.read_avro(spark, ws.path("archive"), ARCHIVED_RESPONSE)
 
 
 def compact_table(

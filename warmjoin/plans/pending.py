@@ -1,7 +1,6 @@
 """Jobs on the events that are parked to wait for their coordinates."""
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,19 +10,17 @@ from warmjoin.functions.coordinates import is_complete
 from warmjoin.functions.times import hour_of, seconds_between
 from warmjoin.operators import enrichment, parking
 from warmjoin.operators.changelog import DELETED
-from warmjoin.schemas import ADDRESS, COORDINATES
+from warmjoin.schemas import ADDRESS, COORDINATES, COORDINATES_SCHEMA, PENDING
 from warmjoin.sources.scratch import materialize
-from warmjoin.sources.store import side_by_side, write_split
+from warmjoin.sources.store import write_split
 from warmjoin.sources.workspace import Workspace
 
 
-def resolve_pending(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_id: int = 0
-) -> DataFrame:
+def resolve_pending(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Let each response release the event that was last parked under its address before it.
 
-    Appends the releases to the logs ``enriched`` and ``cache_changes`` as ``batch_id``, so that
-    repeating a run adds nothing, and returns them.
+    Appends to the logs ``enriched`` and ``cache_changes`` the releases of those responses that are
+    not in them yet. Returns all releases so far.
     """
     ws = Workspace(spark, data_dir, out_dir)
     paired = parking.resolve_pending(geocoding.complete_responses(ws), ws.read("pending_log"), ADDRESS)
@@ -35,10 +32,11 @@ def resolve_pending(
         "parked.eventtype",
         *COORDINATES,
     )
-    stored = ws.log("enriched").append(releases, batch_id)
-    changes = stored.select(F.col("response_seq").alias("seq"), "ts", ADDRESS, *COORDINATES)
-    ws.log("cache_changes").append(changes.withColumn(DELETED, F.lit(False)), batch_id)
-    return stored.drop("ts")
+    enriched = ws.log("enriched", releases.schema)
+    enriched.append_missing(releases, "response_seq")
+    changes = enriched.read().select(F.col("response_seq").alias("seq"), "ts", ADDRESS, *COORDINATES)
+    ws.log("cache_changes").append_missing(changes.withColumn(DELETED, F.lit(False)), "seq")
+    return enriched.read().drop("ts")
 
 
 def clear_resolved(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,26 +68,24 @@ def expire_pending(
     return stored["live"].union(stored["expired"])
 
 
-def redrive_pending(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_id: int = 0
-) -> DataFrame:
+def redrive_pending(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Look up again the addresses of events that no response ever answered.
 
     Events that now resolve are appended to the log ``enriched`` and their addresses to
-    ``cache_updates``; the others stay in the table ``pending``. All are written as ``batch_id``,
-    so repeating a run adds nothing. Returns each stuck event as ``released`` or ``failed``.
+    ``cache_updates``; the others stay in the table ``pending``. A later run tries those again, along
+    with any new ones. Returns each stuck event as ``released`` or ``failed``.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    stuck = parking.clear_resolved(ws.read("pending_log"), geocoding.complete_responses(ws), ADDRESS)
-    result = enrichment.enrich(materialize(stuck), None, geocoding.resolver(ws), ADDRESS, COORDINATES)
+    enriched = ws.log("enriched", f"{PENDING}, {COORDINATES_SCHEMA}, outcome STRING")
+    cache = ws.log("cache_updates", f"{ADDRESS} STRING, {COORDINATES_SCHEMA}")
+    unanswered = parking.clear_resolved(ws.read("pending_log"), geocoding.complete_responses(ws), ADDRESS)
+    stuck = materialize(unanswered.join(enriched.read(), "seq", "left_anti"))
+    result = enrichment.enrich(stuck, cache.read(), geocoding.resolver(ws), ADDRESS, COORDINATES)
+    # A released event is not looked at again, so its cache entry is stored first.
+    cache.append_missing(result.cache_updates, ADDRESS)
     events = result.events.withColumn("outcome", F.when(is_complete(), "released").otherwise("failed"))
-    targets = {"released": ws.log("enriched"), "failed": ws.table("pending")}
-    stored, _ = side_by_side(
-        spark,
-        partial(write_split, events, F.col("outcome"), targets, batch_id),
-        partial(ws.log("cache_updates").append, result.cache_updates, batch_id),
-    )
-    return stored["released"].union(stored["failed"]).drop("ts")
+    stored = write_split(events, F.col("outcome"), {"released": enriched, "failed": ws.table("pending")})
+    return enriched.read().union(stored["failed"]).drop("ts")
 
 
 def pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,10 +86,8 @@ def project_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocoding.locate(ws, ws.read("address_events")).events
 
 
-def append_log(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_id: int = 0
-) -> DataFrame:
-    """Append the cache hits to the log ``enriched`` ahead of any lookup, and return the log."""
+def append_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append to the log ``enriched`` the cache hits that it lacks, ahead of any lookup, and return it."""
     log = Workspace(spark, data_dir, out_dir).log("enriched")
-    log.append(cache_hits(spark, data_dir).withColumn("via", F.lit(enrichment.CACHE)), batch_id)
+    log.append_missing(cache_hits(spark, data_dir).withColumn("via", F.lit(enrichment.CACHE)), "event_id")
     return log.read()

@@ -3,7 +3,7 @@
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
 from warmjoin.functions.coordinates import is_complete
@@ -61,11 +61,16 @@ def avro_log(spark: SparkSession, path: str, schema: RecordSchema) -> Log:
     return Log(spark, path, schema.ddl, file_format=AVRO_FORMAT, options=options)
 
 
-def write_avro(rows: DataFrame, path: str, schema: RecordSchema, batch_id: int = 0) -> DataFrame:
-    """Append the rows that fit ``schema``, and return those with a null in a required field."""
+def write_avro(
+    rows: DataFrame, path: str, schema: RecordSchema, position: str, among: Column | None = None
+) -> DataFrame:
+    """Append the new rows that fit ``schema``, and return those with a null in a required field.
+
+    A row is new if its ``position`` is beyond all in the log, or ``among`` its records of one origin.
+    """
     fits = is_complete(schema.required)
     records = rows.where(fits).select(schema.fields)
-    avro_log(rows.sparkSession, path, schema).append(records, batch_id)
+    avro_log(rows.sparkSession, path, schema).append_newer(records, position, among)
     return rows.where(~fits)
 
 

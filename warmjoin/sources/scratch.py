@@ -1,14 +1,16 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from warmjoin.sources.files import OwnFolder
+from warmjoin.schemas import no_rows
+from warmjoin.sources.files import OwnFolder, partition_values
 
+_PART = "stored_part"
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -55,3 +57,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_split(rows: DataFrame, route: Column, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Like :func:`materialize`, with a stored part of its own for each of the names that ``route`` gives."""
+    path = scratch_folder(rows.sparkSession)
+    rows.withColumn(_PART, route).write.partitionBy(_PART).parquet(path)
+    return read_subfolders(rows, path, _PART, names)
+
+
+def read_subfolders(like: DataFrame, folder: str, column: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """The rows under ``<column>=<name>`` for each name, under the schema of ``like``. There may be none."""
+    spark, schema = like.sparkSession, like.schema
+    filled = partition_values(spark, folder, column)
+    stored = {name: spark.read.schema(schema).parquet(f"{folder}/{column}={name}") for name in filled}
+    return {name: stored[name] if name in stored else no_rows(spark, schema) for name in names}

@@ -21,6 +21,7 @@ from warmjoin.schemas import no_rows
 from warmjoin.session import activate
 from warmjoin.sources import files
 from warmjoin.sources.files import OwnFolder
+from warmjoin.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -80,7 +81,7 @@ class NumberedFolders:
         """Make a finished folder of files appear as ``number``."""
         staged.publish(self.folder(number))
         self._written[number] = staged
-        if logger.isEnabledFor(logging.INFO):
+        if self.schema and logger.isEnabledFor(logging.INFO):
             logger.info("stored %d rows in %s", self.get(number).count(), staged.path)
 
     def put(self, rows: DataFrame, number: int) -> DataFrame:
@@ -102,14 +103,20 @@ class NumberedFolders:
         for number in [number for number in self._written if number < below]:
             self._written.pop(number).remove()
 
+    def hand_over(self) -> None:
+        """Lock out the stream that has written here so far, and admit the next one that comes."""
+        for stream in files.partition_values(self.spark, f"{self.path}/_writer", "stream"):
+            files.make_folder(self.spark, f"{self.path}/_writer/former={stream}")
+
     def _admit_only_one_stream(self) -> None:
         """Another stream would count from 0 again, and its batches would be taken for repeats."""
         if stream := self.spark.sparkContext.getLocalProperty(_STREAM_ID):
-            writers = files.partition_values(self.spark, f"{self.path}/_writer", "stream")
-            if not writers:
-                files.make_folder(self.spark, f"{self.path}/_writer/stream={stream}")
-            elif writers != [stream]:
+            marked = partial(files.partition_values, self.spark, f"{self.path}/_writer")
+            writers, former = set(marked("stream")), set(marked("former"))
+            if stream in former or writers - former - {stream}:
                 raise RuntimeError(f"{self.path} is written by a stream with another checkpoint")
+            if stream not in writers:
+                files.make_folder(self.spark, f"{self.path}/_writer/stream={stream}")
 
     def _load(self, numbers: Sequence[int]) -> DataFrame:
         if not numbers:
@@ -153,12 +160,68 @@ class Log(NumberedFolders):
         """The records of some batches, with their ``batch_id``."""
         return self._load(batch_ids)
 
-    def read_stream(self, **options: str) -> DataFrame:
-        """Follow the log from its earliest record. It need not exist yet."""
+    def read_stream(self, from_batch: int | None = None, **options: str) -> DataFrame:
+        """Follow the log from its earliest record, or from a batch on. It need not exist yet."""
         reader = self.spark.readStream.format(self.file_format).options(**self.options, **options)
         if self.partition_by:
             reader = reader.option("basePath", self.path)
-        return reader.schema(self.schema).load(f"{self.path}/{self.label}=*").drop(self.label)
+        records = reader.schema(self.schema).load(f"{self.path}/{self.label}=*")
+        if from_batch is not None:
+            # A test on the path skips whole files without opening them.
+            batch = F.regexp_extract("_metadata.file_path", f".*/{self.label}=(-?[0-9]+)/", 1)
+            records = records.where(batch.cast("int") >= from_batch)
+        return records.drop(self.label)
+
+    def append_missing(self, rows: DataFrame, identity: str) -> None:
+        """Append, as the next batch, the rows whose value of ``identity`` the log does not hold yet."""
+        if self.numbers():
+            rows = rows.join(self.read(), identity, "left_anti").select(rows.columns)
+        self._append_any(rows)
+
+    def append_newer(self, rows: DataFrame, position: str, among: Column | None = None) -> None:
+        """Append the rows beyond the highest ``position`` in the log, or ``among`` some of its records."""
+        self._append_any(rows.where(self.is_newer(F.col(position), position, among)))
+
+    def is_newer(self, candidate: Column, position: str, among: Column | None = None) -> Column:
+        """Whether ``candidate`` exceeds every stored ``position``. A literal lets a scan skip older rows."""
+        stored = F.col(position) if among is None else F.when(among, F.col(position))
+        last = self.read().agg(F.max(stored)).first()[0] if self.numbers() else None
+        return F.lit(True) if last is None else candidate > last
+
+    def compact(self, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Store ``keep(records)`` to stand for all batches so far, which are then no longer needed.
+
+        They are left as they are, so readers that are under way and a stop midway do no harm.
+        """
+        end = self.next_number()
+        if not self._compacted.has(end):
+            self._compacted.write(keep(self.read_compacted(end)), end)
+
+    def compactions(self) -> list[int]:
+        """For each compaction so far, the first batch that it does not cover."""
+        return self._compacted.numbers()
+
+    def read_compacted(self, before: int | None = None) -> DataFrame:
+        """What the last compaction kept and all later records, with their ``batch_id``."""
+        versions = [number for number in self.compactions() if before is None or number <= before]
+        batches = [number for number in self.numbers() if before is None or number < before]
+        if not versions:
+            return self.read_batches(batches)
+        later = self.read_batches([number for number in batches if number >= versions[-1]])
+        return later.unionByName(self._compacted.get(versions[-1]))
+
+    def next_number(self) -> int:
+        """The number after the highest one written, even if that batch was cleared after a compaction."""
+        return max([super().next_number(), *self.compactions()])
+
+    @property
+    def _compacted(self) -> Table:
+        return Table(self.spark, f"{self.path}/_compacted")
+
+    def _append_any(self, rows: DataFrame) -> None:
+        """A first batch is written even if it is empty, so that the log has a schema."""
+        if not self.numbers() or not (rows := materialize(rows)).isEmpty():
+            self.append(rows, self.next_number())
 
 
 def write_split(
