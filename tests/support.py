@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -67,10 +68,11 @@ def deliver(file: Path, rows, schema: str) -> None:
 
 
 def write_tables(folder: Path, **rows) -> str:
-    """Write all input tables from tuples. Those not given are empty."""
+    """Write all input tables from tuples. Those not given are empty, and those given as None left out."""
     folder.mkdir(exist_ok=True)
     for name, schema in schemas.TABLES.items():
-        deliver(folder / f"{name}.parquet", rows.get(name, []), schema)
+        if (table := rows.get(name, [])) is not None:
+            deliver(folder / f"{name}.parquet", table, schema)
     return str(folder)
 
 
@@ -112,6 +114,24 @@ def largest_task_share(rows) -> float:
     return max(tasks.values()) / tasks.total()
 
 
+@contextmanager
+def rows_moved(spark):
+    """Counts, once the block has ended, the rows that its jobs ``read`` from files and ``shuffled``."""
+    context, group, moved = spark.sparkContext, uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in map(
+        core.statusStore().lastStageAttempt, {number for job in jobs for number in job.stageIds}
+    ):
+        moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 @contextmanager
 def running_ahead(request, check):
     """Futures of ``check(job)`` for each job that the calling module's selected tests name.

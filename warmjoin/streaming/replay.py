@@ -6,20 +6,49 @@ by time or by position gets them through a log that is filled one slice at a tim
 
 import math
 from collections.abc import Iterator, Mapping
-from datetime import datetime
+from contextlib import ExitStack
 from functools import partial, reduce
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from warmjoin.functions.times import instant
 from warmjoin.operators.sizes import input_bytes
+from warmjoin.operators.slices import SLICE, Point, point_literal, slice_ends, slice_number
+from warmjoin.schemas import no_rows
 from warmjoin.session import micro_batch_bytes
-from warmjoin.sources.store import Log, side_by_side
+from warmjoin.sources import files
+from warmjoin.sources.files import OwnFolder
+from warmjoin.sources.scratch import shared_folder
+from warmjoin.sources.store import STAGING, Log, side_by_side
 from warmjoin.sources.topics import Topic
 
-Point = int | datetime
+
+class _StagedSlices:
+    """The rows that a log is to get, written once with a folder per slice."""
+
+    def __init__(self, log: Log | Topic, rows: DataFrame):
+        self.log = log
+        self.rows = rows
+        spark = rows.sparkSession
+        self.folder = OwnFolder(spark, log.path if isinstance(log, Log) else shared_folder(spark), STAGING)
+
+    def write(self, number: Column) -> None:
+        writer = self.rows.withColumn(SLICE, number).write
+        if isinstance(self.log, Topic):
+            writer.parquet(self.folder.path, partitionBy=SLICE)
+        else:
+            writer = writer.format(self.log.file_format).options(**self.log.options)
+            writer.save(self.folder.path, partitionBy=[SLICE, *self.log.partition_by])
+
+    def release(self, number: int) -> None:
+        """Append one slice. To a folder that is only a rename."""
+        spark, staged = self.rows.sparkSession, self.folder.child(f"{SLICE}={number}")
+        if not files.exists(spark, staged.path):
+            self.log.append(no_rows(spark, self.rows.schema), self.log.next_number())
+        elif isinstance(self.log, Topic):
+            self.log.append(spark.read.schema(self.rows.schema).parquet(staged.path), self.log.next_number())
+        else:
+            self.log.publish(staged, self.log.next_number())
 
 
 def replay(feeds: Mapping[Log | Topic, DataFrame], order_by: str, min_batches: int) -> Iterator[None]:
@@ -35,23 +64,23 @@ def replay(feeds: Mapping[Log | Topic, DataFrame], order_by: str, min_batches: i
     points = reduce(DataFrame.union, (rows.select(order_by) for rows in backlogs))
     spark = points.sparkSession
     slices = max(min_batches, math.ceil(input_bytes(points) / micro_batch_bytes(spark)))
-    shares = [(number + 1) / slices for number in range(slices)]
-    slice_ends = points.agg(F.percentile_approx(order_by, shares)).first()[0]
-    if slice_ends is None:
+    ends = slice_ends(points, F.col(order_by), slices)
+    if not ends:
         # The stream may still have a batch to finish.
         yield
         return
 
     # A crash can leave one log ahead. The first slice must bring the others level with it.
-    cuts = {cut for cut in slice_ends[:-1] if all(end is None or cut >= end for end in log_ends)}
-    for after, up_to in pairwise([None, *sorted(cuts), None]):
-        in_slice = F.lit(True) if after is None else F.col(order_by) > _literal(after)
-        in_slice &= F.lit(True) if up_to is None else F.col(order_by) <= _literal(up_to)
-        appends = [
-            partial(log.append, rows.where(in_slice), log.next_number()) for log, rows in zip(feeds, backlogs)
-        ]
-        side_by_side(spark, *appends)
-        yield
+    cuts = sorted({cut for cut in ends[:-1] if all(end is None or cut >= end for end in log_ends)})
+    with ExitStack() as cleanup:
+        staged = [_StagedSlices(log, rows) for log, rows in zip(feeds, backlogs)]
+        for each in staged:
+            cleanup.callback(each.folder.remove)
+        side_by_side(spark, *(partial(each.write, slice_number(F.col(order_by), cuts)) for each in staged))
+        for number in range(len(cuts) + 1):
+            for each in staged:
+                each.release(number)
+            yield
 
 
 def _backlog(log: Log | Topic, rows: DataFrame, order_by: str) -> tuple[DataFrame, Point | None]:
@@ -65,8 +94,4 @@ def _backlog(log: Log | Topic, rows: DataFrame, order_by: str) -> tuple[DataFram
     end, last_position = log.read().agg(F.max(order_by), F.max(position)).first()
     if end is None:
         return rows, None
-    return rows.where((F.col(order_by) > _literal(end)) | (F.col(position) > last_position)), end
-
-
-def _literal(point: Point) -> Column:
-    return instant(point) if isinstance(point, datetime) else F.lit(point)
+    return rows.where((F.col(order_by) > point_literal(end)) | (F.col(position) > last_position)), end
