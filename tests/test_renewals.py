@@ -6,9 +6,11 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import at, bag, settings, stored_frame
+from tests.support import at, bag, frame, settings, stored_frame
+from warmjoin import Log, schemas
 from warmjoin.operators import renewals
 from warmjoin.operators.skew import HOT_KEY_ROWS_SETTING
+from warmjoin.streaming.throttle import Throttle
 
 SCHEMA = "key STRING, ts TIMESTAMP_NTZ, id BIGINT"
 LIFETIMES = [timedelta(minutes=minutes) for minutes in (1, 7, 90, 100_000)]
@@ -54,3 +56,11 @@ def test_pointer_doubling_follows_a_key_that_stays_too_large(spark, rows, large_
 def test_a_lifetime_must_be_positive(rows):
     with pytest.raises(ValueError, match="positive"):
         renewals.renewals(rows, "key", "id", [timedelta(0)])
+
+
+def test_a_throttle_keeps_its_blocks_through_an_empty_batch(spark, tmp_path):
+    source, passed = (Log(spark, str(tmp_path / name), schemas.REQUESTS) for name in ("in", "out"))
+    throttle = Throttle(source.read_stream(), timedelta(minutes=10), passed, str(tmp_path))
+    for batch_id, rows in enumerate([[(1, at(0), "a", b"")], [], [(2, at(1), "a", b"")]]):
+        throttle.process(frame(spark, rows, schemas.REQUESTS), batch_id)
+    assert [row.seq for row in passed.read().collect()] == [1]

@@ -19,29 +19,36 @@ KEY = "record_key"
 WAITS = f"{KEY} STRING, blocked_until TIMESTAMP_NTZ"
 
 
-def throttle(
-    requests: DataFrame, gap: timedelta, output: Log, state_folder: str, interval: str | None = None
-) -> StreamingQuery:
-    """Pass a request only if ``gap`` has gone by since the last one that passed for its key.
+class Throttle:
+    """Passes a request only if ``gap`` has gone by since the last one that passed for its key.
 
     Requests must come in order of ``ts``. Those without a key always pass. The state holds only
     the keys that are still blocked.
     """
-    waits = Table(requests.sparkSession, f"{state_folder}/waits", WAITS)
-    blocked_until = F.col("blocked_until")
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        earlier = waits.read(batch_id - 1)
+    def __init__(self, requests: DataFrame, gap: timedelta, output: Log, state_folder: str):
+        self.requests = requests
+        self.gap = gap
+        self.output = output
+        self.checkpoint = f"{state_folder}/checkpoint"
+        self.waits = Table(requests.sparkSession, f"{state_folder}/waits", WAITS)
+
+    def run(self, interval: str | None = None) -> StreamingQuery:
+        """Follow the request stream."""
+        return run_batches(self.requests, self.process, self.checkpoint, interval)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Pass what is due, and forget the blocks that have ended. No time goes by in an empty batch."""
+        earlier, blocked_until = self.waits.read(batch_id - 1), F.col("blocked_until")
         keyed = join_by_key(batch.where(F.col(KEY).isNotNull()), earlier, KEY)
         due = reusable(keyed.where(blocked_until.isNull() | (F.col("ts") >= blocked_until)).drop("frame"))
-        chosen = batch.join(renewals(due, KEY, "seq", [gap]).select("seq"), "seq", "left_semi")
-        passed = output.append(batch.where(F.col(KEY).isNull()).unionByName(chosen), batch_id)
-
-        blocks = earlier.union(passed.select(KEY, F.col("ts") + F.lit(gap)).dropna())
-        waits.write(blocks.where(blocked_until > batch.agg(F.max("ts")).scalar()), batch_id)
-        waits.retire(below=batch_id - 1)
+        chosen = batch.join(renewals(due, KEY, "seq", [self.gap]).select("seq"), "seq", "left_semi")
+        passed = self.output.append(batch.where(F.col(KEY).isNull()).unionByName(chosen), batch_id)
 
-    return run_batches(requests, step, f"{state_folder}/checkpoint", interval)
+        blocks = earlier.union(passed.select(KEY, F.col("ts") + F.lit(self.gap)).dropna())
+        goes_on = F.coalesce(blocked_until > batch.agg(F.max("ts")).scalar(), F.lit(True))
+        self.waits.write(blocks.where(goes_on), batch_id)
+        self.waits.retire(below=batch_id - 1)
 
 
 def stream_throttle_requests(
@@ -55,6 +62,7 @@ def stream_throttle_requests(
     """Stream the requests through a throttle of one per key and ``gap``; return those that pass."""
     ws = Workspace(spark, data_dir, out_dir)
     source, output = ws.log("requests", schemas.REQUESTS), ws.log("passed", schemas.REQUESTS)
+    throttle = Throttle(source.read_stream(), gap, output, ws.path("state"))
     for _ in replay({source: ws.read("lookup_requests")}, "ts", min_batches):
-        throttle(source.read_stream(), gap, output, ws.path("state"))
+        throttle.run()
     return output.read().drop("frame")
