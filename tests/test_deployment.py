@@ -2,19 +2,34 @@
 
 import shutil
 from datetime import UTC, date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.folder_broker import FolderBroker, records_in
-from tests.support import assert_matches_sql, at, bag, deliver, frame, request_frame, write_tables
+from tests.support import (
+    assert_matches_sql,
+    at,
+    bag,
+    crashes_before,
+    deliver,
+    frame,
+    raises_injected_crash,
+    request_frame,
+    write_tables,
+)
 from warmjoin import schemas
 from warmjoin.catalog import JOBS
 from warmjoin.cli import build_parser, main
-from warmjoin.sources.topics import Topic, from_records, to_records
+from warmjoin.sources.topics import UNREADABLE, Topic, from_records, to_records
 from warmjoin.streaming.config import FOLDER_LOGS, LAYOUTS, Config, create_config
-from warmjoin.streaming.deployments import enrich_with_live_service, lookup_rate_limited
+from warmjoin.streaming.deployments import (
+    enrich_from_text_files,
+    enrich_with_live_service,
+    lookup_rate_limited,
+)
 from warmjoin.streaming.service import EnrichmentService, run_service
 from warmjoin.streaming.worker import configured_resolver, run_worker
 
@@ -56,27 +71,34 @@ def as_received(records):
     return records.withColumns({"partition": F.lit(3), "offset": F.lit(2**33), "timestamp": arrival})
 
 
+@pytest.mark.parametrize("schema_id", [None, 5])
 @pytest.mark.parametrize(
     ("log", "values"),
     [
         ("events", ("Mühle\n1", "")),
         ("requests", ("Markt 1", request_frame("Markt 1"))),
         ("responses", ("Markt 1", 53.5, None, "markt 1")),
+        ("enriched", ("Markt 1", None, 53.0, -1e-9, None)),
+        ("outside_changes", ("Markt 1", 53.5, 10.0, False)),
+        ("outside_changes", ("Markt 1", None, None, True)),
     ],
 )
-def test_rows_survive_the_way_through_broker_records(spark, log, values):
+def test_rows_survive_the_way_through_broker_records(spark, log, values, schema_id):
     layout = LAYOUTS[log]
-    sent = to_records(frame(spark, [(0, at(0), *values)], layout.schema), layout)
-    assert bag(from_records(as_received(sent), layout)) == bag([(2**49 + 3, at(1), *values)])
+    sent = to_records(frame(spark, [(0, at(0), *values)], layout.schema), layout, schema_id)
+    received = from_records(as_received(sent), layout, schema_id).first().asDict()
+    assert received.pop(UNREADABLE, None) is None
+    assert tuple(received.values()) == (2**49 + 3, at(1), *values)
 
 
 def test_service_and_worker_talk_through_topics(spark, tmp_path):
     spark.dataSource.register(FolderBroker)
     deliver(tmp_path / "places.parquet", GAZETTEER, schemas.GAZETTEER)
+    framed = {name: {"topic": name, "schema_id": n} for name, n in (("requests", 42), ("responses", 43))}
     config_file = create_config(
         spark,
         str(tmp_path),
-        logs={name: {"topic": name} for name in LAYOUTS},
+        logs={name: {"topic": name} for name in LAYOUTS} | framed,
         broker={"connector": FolderBroker.name(), "folder": str(tmp_path)},
         worker={"gazetteer": "places.parquet"},
     )
@@ -95,12 +117,61 @@ def test_service_and_worker_talk_through_topics(spark, tmp_path):
     assert bag(enriched) == bag((kind, 53.5) for kind in ("fire", "storm", "flood"))
     assert [key for key, *_ in records_in(tmp_path / "enriched")] == [b"Markt 1"] * 3
     assert sorted(key for key, *_ in records_in(tmp_path / "requests")) == [b"Markt 1", b"nowhere"]
-    assert config.log("bad_events").read().count() == 1
+    assert {value[:5] for _, value, *_ in records_in(tmp_path / "requests")} == {b"\0\0\0\0\x2a"}
+    set_aside = config.log("bad_records").read().select("log", "frame", "reason")
+    assert bag(set_aside) == bag([("events", b"{}", "missing_field")])
+
+
+@pytest.mark.parametrize(
+    ("log", "reasons"),
+    [
+        (
+            "events",
+            {
+                None: "empty",
+                b'{"address": "\xff", "eventtype": ""}': "malformed",
+                b"{'address': 'a', 'eventtype': 'f'}": "malformed",
+                b'{"address": "a"}': "missing_field",
+                b'{"address": 12, "eventtype": true}': "wrong_type",
+            },
+        ),
+        ("responses", {b'{"address": "a", "lat": "1"}': "wrong_type", b'{"lat": 1}': "missing_field"}),
+    ],
+)
+def test_an_unreadable_broker_record_keeps_its_bytes_and_reason(spark, log, reasons):
+    records = as_received(frame(spark, [(None, value) for value in reasons], "key BINARY, value BINARY"))
+    rows = from_records(records, LAYOUTS[log]).select("address", f"{UNREADABLE}.*")
+    assert bag(rows) == bag((None, *item) for item in reasons.items())
+
+
+def test_an_event_without_a_type_passes_through_avro_logs(spark, tmp_path):
+    logs = {name: {"path": name, "format": "avro"} for name in LAYOUTS if name != "events"}
+    config = Config(spark, config_file := create_config(spark, str(tmp_path), logs=logs))
+    config.log("events").append(
+        frame(spark, [(1, at(0), "a", None), (2, at(0), None, None)], schemas.EVENTS), 0
+    )
+    config.log("responses").append(frame(spark, [(1, at(1), "a", 1.0, 2.0)], schemas.RESPONSES), 0)
+    run_service(spark, config_file)
+    assert bag(config.log("enriched").read()) == bag([(1, at(0), "a", None, 1.0, 2.0, "lookup")])
 
 
-def test_an_unreadable_broker_record_becomes_an_event_without_an_address(spark):
-    records = as_received(frame(spark, [(None, b"\xff{"), (None, None)], "key BINARY, value BINARY"))
-    assert bag(from_records(records, LAYOUTS["events"]).select("address")) == bag([(None,)] * 2)
+def test_text_files_are_fed_once_across_a_crash_and_a_later_run(spark, tmp_path):
+    tables, lines = write_tables(tmp_path, gazetteer=GAZETTEER), tmp_path / "lines"
+    lines.mkdir()
+    fire, lost = (f'{{"address": "{address}", "eventtype": "fire"}}' for address in ("Markt 1", "nowhere"))
+    run = partial(enrich_from_text_files, spark, tables, str(tmp_path / "out"), lines_dir=str(lines))
+    (lines / "a.txt").write_text(f"{fire}\n{fire}\r\n{lost}\n")
+    with crashes_before("events/batch_id=0"), raises_injected_crash():
+        run()
+    assert run().count() == 2
+    (lines / "b.txt").write_text(f"{{\n{fire}")
+    assert bag(run()) == bag([("Markt 1", "fire", 53.5, 10.0)] * 3)
+
+    config = Config(spark, str(tmp_path / "out/deployment.toml"))
+    (bad,) = config.log("bad_lines").read().collect()
+    assert (bad.line, bad.reason, Path(bad.file).name) == ("{", "malformed", "b.txt")
+    assert config.log("events").read().select("event_id").distinct().count() == 4
+    assert bag(EnrichmentService.from_config(config).parked().select("address")) == bag([("nowhere",)])
 
 
 def test_options_are_read_as_the_types_that_a_job_declares():
@@ -176,6 +247,25 @@ def test_a_rate_limited_worker_pays_once_for_a_repeated_address(spark, tmp_path)
     assert calls.value == 2
 
 
+def test_a_worker_answers_lot_by_lot_and_a_crash_repeats_only_one(spark, tmp_path):
+    requests = [(n, at(n), None, request_frame(str(n % 30))) for n in range(60)] + [(60, at(0), None, b"")]
+    tables, calls = write_tables(tmp_path, lookup_requests=requests), spark.sparkContext.accumulator(0)
+
+    def provider(query):
+        calls.add(1)
+        return [(1.0, 2.0)]
+
+    options = {"client": lambda: provider, "calls_per_second": 1000, "callers": 2, "calls_per_lot": 10}
+    run = partial(lookup_rate_limited, spark, tables, str(tmp_path / "out"), **options)
+    with crashes_before("answers/batch_id=1"), raises_injected_crash():
+        run()
+    config = Config(spark, str(tmp_path / "out/deployment.toml"))
+    assert 0 < config.log("responses").read().count() < 60
+    assert bag(run().select("request_seq")) == bag(zip(range(60)))
+    assert calls.value == 30 + config.log("responses").get(1).select("address").distinct().count()
+    assert config.log("bad_requests").read().count() == 1
+
+
 def test_the_readme_lists_every_job():
     readme = (ROOT / "README.md").read_text(encoding="utf-8")
     assert [name for name in JOBS if f"`{name}`" not in readme] == []

@@ -16,7 +16,8 @@ from warmjoin import Shape, schemas
 from warmjoin.operators.records import decode_requests
 from warmjoin.sources.store import Log
 from warmjoin.streaming.config import Config, create_config
-from warmjoin.streaming.service import KEEP_ALL, KEEP_LATEST, EnrichmentService, ServiceLogs
+from warmjoin.streaming.rules import KEEP_ALL, KEEP_LATEST
+from warmjoin.streaming.service import EnrichmentService, ServiceLogs
 
 
 class Effect(NamedTuple):
@@ -122,6 +123,16 @@ def test_retention_drops_old_entries_and_gives_up_long_waits(spark, tmp_path, ru
     assert asked == {"aged", "abandoned"} | ({"awaited"} if rule == KEEP_LATEST else set())
 
 
+def test_an_entry_stops_serving_exactly_at_its_lifetime_without_a_sweep(spark, tmp_path):
+    config = Config(spark, create_config(spark, str(tmp_path), retention={"cache_lifetime": "1h"}))
+    service = EnrichmentService.from_config(config)
+    service.load_cache(frame(spark, [("a", at(0), "old", 1.0, 1.0)], schemas.CACHE_SNAPSHOT))
+    events = frame(spark, [(1, at(59.999), "a", "in time"), (2, at(60), "a", "too late")], schemas.EVENTS)
+    service.process(events, frame(spark, [], schemas.RESPONSES), 1)
+    assert bag(config.log("enriched").read().select("eventtype")) == bag([("in time",)])
+    assert bag(service.parked().select("eventtype")) == bag([("too late",)])
+
+
 def test_a_finished_backfill_does_not_read_history_again(spark, tmp_path):
     config = Config(spark, create_config(spark, str(tmp_path)))
     events = frame(spark, [(1, at(0), "a", "fire")], schemas.EVENTS)

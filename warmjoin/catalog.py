@@ -18,7 +18,7 @@ from warmjoin.plans import (
     rounds,
     stages,
 )
-from warmjoin.streaming import closed_loop, deadlines, deployments, feed, monitors, tables, throttle
+from warmjoin.streaming import closed_loop, deadlines, deployments, feed, landing, monitors, tables, throttle
 from warmjoin.streaming import probes as stream_probes
 
 _ALL = (
@@ -94,6 +94,11 @@ _ALL = (
     deployments.enrich_stream_latest,
     deployments.enrich_stream_async,
     deployments.backfill_then_stream,
+    deployments.enrich_with_shared_cache,
+    deployments.restore_from_changelogs,
+    deployments.monitor_service,
+    deployments.enrich_from_text_files,
+    landing.ingest_topics,
     deployments.resolve_stream,
     deployments.lookup_rate_limited,
     deployments.enrich_with_worker,

@@ -18,12 +18,13 @@ from warmjoin.sources.scratch import scratch_scope
 from warmjoin.streaming.config import duration, read_log
 from warmjoin.streaming.deployments import live_system
 from warmjoin.streaming.feed import run_feed
-from warmjoin.streaming.service import redrive_service, run_service
+from warmjoin.streaming.landing import TopicSchema
+from warmjoin.streaming.service import compact_service, redrive_service, run_service
 from warmjoin.streaming.worker import run_worker
 
 _PARTS = {"feed": run_feed, "service": run_service, "worker": run_worker}
-_ONE_OFF = {"show": read_log, "redrive": redrive_service, **JOBS}
-_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+_ONE_OFF = {"show": read_log, "redrive": redrive_service, "compact": compact_service, **JOBS}
+_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, TopicSchema: TopicSchema.parse}
 
 
 def _option_for(annotation: Any) -> dict[str, Any]:

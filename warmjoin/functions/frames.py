@@ -1,26 +1,44 @@
-"""The wire format of a lookup request.
+"""The wire format of requests and of other broker records.
 
-A frame is a zero byte, a schema number in four big-endian bytes, and an Avro string: its byte
-count as a zigzag varint followed by that many bytes of UTF-8.
+A frame is a zero byte, a schema number in four big-endian bytes, and the record's fields in Avro's
+binary encoding. A string is its byte count as a zigzag varint followed by that many bytes of UTF-8.
+A double is eight little-endian bytes. An optional field starts with the byte 0 if it is null, and
+with the byte 2 if a value follows.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 REQUEST_SCHEMA_ID = 7
 HEADER_BYTES = 5
+DOUBLE_BYTES = 8
+NULL_BRANCH, VALUE_BRANCH = b"\x00", b"\x02"
 _MAX_VARINT_BYTES = 5
 _MORE = 0x80
 _DIGIT = 0x7F
 
+# The layout of an IEEE 754 double.
+_FRACTION_BITS, _EXPONENT_MASK, _EXPONENT_BIAS = 52, 0x7FF, 1023
+
 
 def frame_header(schema_id: int) -> bytes:
     """The bytes that precede every record of one schema."""
     return b"\x00" + schema_id.to_bytes(4, "big")
 
 
-def encode_frame(text: Column, schema_id: int = REQUEST_SCHEMA_ID) -> Column:
-    """The frame that carries ``text``, with the shortest possible byte count."""
+def is_text(field: StructField) -> bool:
+    """Whether a field is a string, as opposed to a double. A frame can carry no other type."""
+    if (kind := field.dataType.simpleString()) not in ("string", "double"):
+        raise ValueError(f"a frame carries strings and doubles, but {field.name} is of type {kind}")
+    return kind == "string"
+
+
+def _reversed_bytes(eight: Column) -> Column:
+    return F.concat(*(F.substring(eight, place, 1) for place in range(DOUBLE_BYTES, 0, -1)))
+
+
+def _encode_text(text: Column) -> Column:
     zigzag = F.octet_length(text).cast("long") * 2
     digits = []
     for index in range(_MAX_VARINT_BYTES):
@@ -28,41 +46,64 @@ def encode_frame(text: Column, schema_id: int = REQUEST_SCHEMA_ID) -> Column:
         byte = rest.bitwiseAND(_DIGIT) + F.when(rest > _DIGIT, _MORE).otherwise(0)
         digit = F.lpad(F.hex(byte), 2, "0")
         digits.append(F.when(rest > 0, digit) if index else digit)
-    count = F.unhex(F.concat_ws("", *digits))
-    return F.concat(F.lit(frame_header(schema_id)), count, text.cast("binary"))
+    return F.concat(F.unhex(F.concat_ws("", *digits)), text.cast("binary"))
+
+
+def _encode_double(number: Column) -> Column:
+    bits = F.reflect(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), number).cast("long")
+    return F.unhex(F.regexp_replace(F.lpad(F.hex(bits), 16, "0"), "(..)" * DOUBLE_BYTES, "$8$7$6$5$4$3$2$1"))
+
 
+def encode_frame(text: Column, schema_id: int = REQUEST_SCHEMA_ID) -> Column:
+    """The frame that carries ``text`` alone, with the shortest possible byte count."""
+    return F.concat(F.lit(frame_header(schema_id)), _encode_text(text))
+
+
+def encode_record(fields: StructType, schema_id: int) -> Column:
+    """The frame that carries the columns ``fields``; null if a required one is null."""
+    parts = [F.lit(frame_header(schema_id))]
+    for field in fields:
+        value = F.col(field.name)
+        encoded = _encode_text(value) if is_text(field) else _encode_double(value)
+        optional = F.when(value.isNull(), F.lit(NULL_BRANCH)).otherwise(
+            F.concat(F.lit(VALUE_BRANCH), encoded)
+        )
+        parts.append(optional if field.nullable else encoded)
+    return F.concat(*parts)
 
-def header_error(frame: Column, schema_id: int = REQUEST_SCHEMA_ID) -> Column:
+
+def header_error(frame: Column, schema_id: int | None = REQUEST_SCHEMA_ID) -> Column:
     """Why a frame cannot be a record of this schema, or null if its header is right."""
     size = F.coalesce(F.length(frame), F.lit(0))
+    expected = b"" if schema_id is None else frame_header(schema_id)
     return (
         F.when(size == 0, "empty")
         .when((size < HEADER_BYTES) | (F.substring(frame, 1, 1) != F.lit(b"\x00")), "bad_header")
-        .when(F.substring(frame, 1, HEADER_BYTES) != F.lit(frame_header(schema_id)), "unknown_schema")
+        .when(F.substring(frame, 1, HEADER_BYTES) != F.lit(expected), "unknown_schema")
     )
 
 
-def count_bytes(frame: Column) -> Column:
-    """The five bytes after the header as one big-endian number, for :func:`text_span`.
+def count_bytes(frame: Column, offset: Column | int = HEADER_BYTES) -> Column:
+    """The five bytes from ``offset`` on as one big-endian number, for :func:`text_span`.
 
     A short frame is padded with continuation bytes, so an unfinished count stays unfinished.
     """
     padded = F.concat(
-        F.substring(frame, HEADER_BYTES + 1, _MAX_VARINT_BYTES),
+        F.substring(frame, offset + 1, _MAX_VARINT_BYTES),
         F.lit(bytes([_MORE] * _MAX_VARINT_BYTES)),
     )
     return F.conv(F.hex(F.substring(padded, 1, _MAX_VARINT_BYTES)), 16, 10).cast("long")
 
 
-def text_span(packed: Column) -> Column:
+def text_span(packed: Column, offset: Column | int = HEADER_BYTES) -> Column:
     """Where the text lies, as ``(offset, size)``; null if its count is unfinished or negative."""
     span, zigzag = None, F.lit(0).cast("long")
     for index in range(_MAX_VARINT_BYTES):
         byte = F.shiftright(packed, 8 * (_MAX_VARINT_BYTES - 1 - index))
         zigzag = zigzag + F.shiftleft(byte.bitwiseAND(_DIGIT), 7 * index)
         is_last = byte.bitwiseAND(_MORE) == 0
-        offset, size = F.lit(HEADER_BYTES + index + 1), F.shiftright(zigzag, 1)
-        found = F.when(zigzag % 2 == 0, F.struct(offset.alias("offset"), size.alias("size")))
+        start, size = F.lit(offset + index + 1), F.shiftright(zigzag, 1)
+        found = F.when(zigzag % 2 == 0, F.struct(start.alias("offset"), size.alias("size")))
         span = F.when(is_last, found) if span is None else span.when(is_last, found)
     return span
 
@@ -72,3 +113,22 @@ def text_at(frame: Column, span: Column) -> Column:
     raw = frame.substr(span["offset"] + 1, span["size"].try_cast("int"))
     fits = span["offset"] + span["size"] <= F.length(frame)
     return F.when(fits, F.try_validate_utf8(raw.cast("string")))
+
+
+def double_bits(frame: Column, offset: Column) -> Column:
+    """The eight bytes from ``offset`` on as a long, for :func:`double_of`; null if they are cut off."""
+    digits = F.hex(_reversed_bytes(F.substring(frame, offset + 1, DOUBLE_BYTES)))
+    return F.when(offset + DOUBLE_BYTES <= F.length(frame), F.conv(digits, 16, -10).cast("long"))
+
+
+def double_of(bits: Column) -> Column:
+    """The double with these bits. Scaling by a power of two is exact."""
+    exponent = F.shiftright(bits, _FRACTION_BITS).bitwiseAND(_EXPONENT_MASK)
+    fraction = bits.bitwiseAND(2**_FRACTION_BITS - 1)
+    scale = F.pow(2.0, F.greatest(exponent, F.lit(1)) - _EXPONENT_BIAS - _FRACTION_BITS)
+    size = (
+        F.when(exponent == _EXPONENT_MASK, F.when(fraction == 0, float("inf")).otherwise(float("nan")))
+        .when(exponent == 0, fraction * scale)
+        .otherwise((fraction + 2**_FRACTION_BITS) * scale)
+    )
+    return F.when(bits < 0, -size).otherwise(size)

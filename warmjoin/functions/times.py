@@ -1,6 +1,6 @@
 """Time arithmetic on ``TIMESTAMP_NTZ`` that does not depend on the session's time zone."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,3 +26,8 @@ def hour_of(ts: str) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """The seconds from ``start`` to ``end`` as an exact decimal."""
     return (end - start).cast("decimal(18, 6)")
+
+
+def in_utc(moment: Column) -> Column:
+    """What a clock in UTC shows at a timestamp, whatever the session's time zone."""
+    return instant(EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(moment)

@@ -26,6 +26,8 @@ from warmjoin.schemas import Shape
 from warmjoin.sources.scratch import materialize
 
 MISSED = "missed"
+WAITING_SINCE = "waiting_since"
+EMITTED = "emitted_ts"
 _RESPONSE_COUNT = "response_count"
 
 
@@ -69,11 +71,11 @@ class Exchange:
         return reusable(fetch(traffic, known, key).fillna({MISSED: False}))
 
     def _with_answers(self, keys: DataFrame) -> DataFrame:
-        """Add each key's first and last accepted response, and their number as ``releases``."""
+        """Add each key's first and last accepted response, their number, and whether they disagree."""
         key, values = self.shape.key, self.shape.values
         first_miss = F.when(F.col("entry").isNull(), F.col("first_ts")).alias("first_miss")
         addressed = keys.where(F.col(_RESPONSE_COUNT) > 0).select(key, MISSED, first_miss, _RESPONSE_COUNT)
-        response = F.struct("ts", "seq", *values)
+        response, content = F.struct("ts", "seq", *values), F.struct(*values)
         answers = (
             join_by_key(self.responses, addressed, key, "inner", _RESPONSE_COUNT)
             .where(F.col(MISSED) | (F.col("ts") > F.col("first_miss")))
@@ -82,9 +84,10 @@ class Exchange:
                 F.min(response).alias("first_answer"),
                 F.max(response).alias("last_answer"),
                 F.count("*").alias("releases"),
+                (F.min(content) != F.max(content)).alias("revised"),
             )
         )
-        return keys.join(answers, key, "left").fillna({"releases": 0})
+        return keys.join(answers, key, "left").fillna({"releases": 0, "revised": False})
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -99,9 +102,13 @@ class Exchange:
         return self.keys.where(F.col("releases") > 0).select(self.shape.key, "last_answer.*")
 
     def first_answers(self) -> DataFrame:
-        """The response that ends the wait, for each key that was not cached before."""
-        newly_cached = self.keys.where(F.col("entry").isNull() & (F.col("releases") > 0))
-        return newly_cached.select(self.shape.key, "first_answer.*")
+        """Each key's first accepted response, which ends any wait."""
+        return self.keys.where(F.col("releases") > 0).select(self.shape.key, "first_answer.*")
+
+    def earlier_waits(self) -> DataFrame:
+        """The keys under which events were already waiting, and as ``emitted_ts`` when that ends."""
+        waiting = self.keys.where(F.col("entry").isNull() & F.col(MISSED))
+        return waiting.select(self.shape.key, F.col("first_answer.ts").alias(EMITTED))
 
     def newly_missed(self) -> DataFrame:
         """The keys that miss for the first time, with the ``ts`` at which they do."""
@@ -109,11 +116,11 @@ class Exchange:
         return new.select(self.shape.key, F.col("first_ts").alias("ts"))
 
     def changed_keys(self) -> DataFrame:
-        """The new state of each key that missed for the first time or was answered, and its ``ts``."""
+        """The new state of each key that missed for the first time or was answered."""
         changed = self.keys.where(_misses_first_time() | (F.col("releases") > 0))
-        values = [f"last_answer.{name}" for name in self.shape.values]
-        changed_at = F.coalesce("last_answer.ts", "first_ts").alias("ts")
-        return changed.select(self.shape.key, changed_at, *values, F.lit(True).alias(MISSED))
+        entry = [f"last_answer.{name}" for name in ("ts", *self.shape.values)]
+        waiting_since = F.when(F.col("releases") == 0, F.col("first_ts")).alias(WAITING_SINCE)
+        return changed.select(self.shape.key, *entry, F.lit(True).alias(MISSED), waiting_since)
 
     def misses(self) -> DataFrame:
         """The events that found their key uncached."""
@@ -130,25 +137,32 @@ class Exchange:
         A hit (``cache``) takes the entry of its own time. A miss takes the first accepted
         response (``lookup``) or stays ``pending``. An event without a key is ``quarantined``.
         """
-        key, values = self.shape.key, self.shape.values
-        opening = F.when(F.col("entry").isNotNull(), CACHE).when(F.col("releases") > 0, LOOKUP)
-        openings = self.keys.where(F.col(EVENT_COUNT) > 0).select(
-            key,
-            *[F.coalesce(f"entry.{name}", f"first_answer.{name}").alias(name) for name in values],
-            opening.otherwise(PENDING).alias(OUTCOME),
-            F.col("first_answer.ts").alias("answer_ts"),
+        key, values, columns = self.shape.key, self.shape.values, self.events.columns
+        summary = F.struct("entry", "first_answer", "last_answer", "revised").alias("_key")
+        summaries = self.keys.where(F.col(EVENT_COUNT) > 0).select(key, summary, EVENT_COUNT)
+        joined = join_by_key(self.events, summaries, key, row_count=EVENT_COUNT)
+        ts, entry, first, last = map(F.col, ("ts", "_key.entry", "_key.first_answer", "_key.last_answer"))
+        outcome = (
+            F.when(F.col(key).isNull(), QUARANTINED)
+            .when(entry.isNotNull() | (ts >= first["ts"]), CACHE)
+            .when(first.isNotNull(), LOOKUP)
+            .otherwise(PENDING)
         )
-        updates = self.accepted.withColumn(OUTCOME, F.lit(CACHE))
-        timeline = updates.unionByName(openings, allowMissingColumns=True)
-        seen = join_as_of(self.events, timeline, key, self.shape.event_id, "_seen")
-        outcome = F.coalesce(f"_seen.{OUTCOME}", F.lit(QUARANTINED))
-        emitted = F.when(outcome == CACHE, F.col("ts")).otherwise(F.col("_seen.answer_ts"))
-        return seen.select(
-            *self.events.columns,
-            *[f"_seen.{name}" for name in values],
-            outcome.alias(OUTCOME),
-            emitted.alias("emitted_ts"),
+
+        def value(name: str) -> Column:
+            answered = F.when(ts >= last["ts"], last[name]).when(ts >= first["ts"], first[name])
+            return F.coalesce(answered, entry[name], first[name]).alias(name)
+
+        # Only an event between two responses that disagree has to be sorted in among them.
+        is_unclear = F.coalesce(F.col("_key.revised") & (ts >= first["ts"]) & (ts < last["ts"]), F.lit(False))
+        emitted = F.when(outcome == CACHE, ts).otherwise(first["ts"]).alias(EMITTED)
+        clear = joined.where(~is_unclear).select(
+            *columns, *map(value, values), outcome.alias(OUTCOME), emitted
         )
+        revised = reusable(summaries.where("_key.revised").drop(EVENT_COUNT))
+        unclear = reusable(join_by_key(self.events, revised, key, "inner").where(is_unclear).select(columns))
+        seen = join_as_of(unclear, self.accepted, key, self.shape.event_id, "_seen")
+        return clear.union(seen.select(*columns, *(f"_seen.{name}" for name in values), F.lit(CACHE), "ts"))
 
 
 def _misses_first_time() -> Column:
@@ -166,9 +180,9 @@ def resolve_pending(responses: DataFrame, pending: DataFrame, key: str) -> DataF
     return paired.where(F.col("parked").isNotNull())
 
 
-def next_response(waiting: DataFrame, responses: DataFrame, key: str) -> DataFrame:
+def next_response(waiting: DataFrame, responses: DataFrame, key: str, row_id: str = "seq") -> DataFrame:
     """Add ``answer``: the first response for the row's key that comes strictly later, or null."""
-    return join_as_of(waiting, responses, key, "seq", "answer", forward=True, strict=True)
+    return join_as_of(waiting, responses, key, row_id, "answer", forward=True, strict=True)
 
 
 def with_resolved(pending: DataFrame, responses: DataFrame, key: str) -> DataFrame:

@@ -6,13 +6,18 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from warmjoin.functions import frames
 from warmjoin.functions.numbers import parse_double
-from warmjoin.schemas import ADDRESS
+from warmjoin.schemas import ADDRESS, as_struct
 
 ERROR = "error"
 
+# What an optional JSON member may be, in the names that Spark gives its types.
+_TEXT_KINDS = "^(VOID|STRING)"
+_NUMBER_KINDS = "^(VOID|BIGINT|DECIMAL|DOUBLE)"
+
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column. The generator keeps Spark from copying it into later filters."""
@@ -24,11 +29,14 @@ def key_by(rows: DataFrame, key: Column, name: str = "record_key") -> DataFrame:
     return rows.withColumn(name, key)
 
 
-def decode_records(lines: DataFrame, column: str, fields: Sequence[str]) -> DataFrame:
+def decode_records(
+    lines: DataFrame, column: str, fields: Sequence[str], optional: Sequence[StructField] = ()
+) -> DataFrame:
     """Parse JSON lines that must be one strict object with the string members ``fields``.
 
-    Adds those fields and ``error``: null, or the first of ``empty``, ``malformed``,
-    ``missing_field`` and ``wrong_type`` that applies. The fields of a bad line are null.
+    The ``optional`` strings and numbers may also be null or missing. Adds all these fields and
+    ``error``: null, or the first of ``empty``, ``malformed``, ``missing_field`` and ``wrong_type``
+    that applies. The fields of a bad line are null.
     """
     line = F.col(column)
     # Spark's parser stops after the first value. Parsing ``[<line>, <hash of line>]`` shows that
@@ -38,18 +46,62 @@ def decode_records(lines: DataFrame, column: str, fields: Sequence[str]) -> Data
     parsed = _computed_once(lines, "_json", F.try_parse_json(wrapped))
     is_sealed = F.try_variant_get("_json", "$[1]", "bigint").eqNullSafe(seal)
 
-    kinds = [F.schema_of_variant(F.try_variant_get("_json", f"$[0].{f}", "variant")) for f in fields]
-    typed = parsed.withColumn("_kinds", F.array(*[F.coalesce(k, F.lit("VOID")) for k in kinds]))
+    def kind_of(name: str) -> Column:
+        return F.coalesce(
+            F.schema_of_variant(F.try_variant_get("_json", f"$[0].{name}", "variant")), F.lit("VOID")
+        )
+
+    typed = parsed.withColumn("_kinds", F.array(*map(kind_of, fields)))
+    mistyped = (~kind_of(f.name).rlike(_TEXT_KINDS if frames.is_text(f) else _NUMBER_KINDS) for f in optional)
     error = (
         F.when(line.isNull() | line.rlike(r"\A[ \t\r\n]*\z"), "empty")
         .when(~(is_sealed & line.rlike(r"\A[ \t\r\n]*\{")), "malformed")
         .when(F.array_contains("_kinds", "VOID"), "missing_field")
-        .when(F.size(F.array_remove("_kinds", "STRING")) > 0, "wrong_type")
+        .when(reduce(or_, mistyped, F.size(F.array_remove("_kinds", "STRING")) > 0), "wrong_type")
     )
     is_good = F.col(ERROR).isNull()
-    members = {f: F.when(is_good, F.try_variant_get("_json", f"$[0].{f}", "string")) for f in fields}
+    types = dict.fromkeys(fields, "string") | {f.name: f.dataType.simpleString() for f in optional}
+    members = {f: F.when(is_good, F.try_variant_get("_json", f"$[0].{f}", kind)) for f, kind in types.items()}
     checked = _computed_once(typed, ERROR, error)
-    return checked.withColumns(members).select(*lines.columns, *fields, ERROR)
+    return checked.withColumns(members).select(*lines.columns, *types, ERROR)
+
+
+def _decode_field(rows: DataFrame, field: StructField) -> DataFrame:
+    """Read one field of ``frame`` at ``_at``, and move that behind it, or make it null on a fault."""
+    frame, at, value = F.col("frame"), F.col("_at"), F.col(field.name)
+    branch = F.substring(frame, at + 1, 1)
+    rows = rows.withColumn(
+        "_from", F.when(branch == F.lit(frames.VALUE_BRANCH), at + 1) if field.nullable else at
+    )
+    start = F.col("_from")
+    if frames.is_text(field):
+        rows = rows.withColumn("_raw", frames.count_bytes(frame, start))
+        rows = rows.withColumn("_raw", frames.text_span(F.col("_raw"), start))
+        decoded, end = frames.text_at(frame, F.col("_raw")), F.col("_raw.offset") + F.col("_raw.size")
+    else:
+        rows = rows.withColumn("_raw", frames.double_bits(frame, start))
+        decoded, end = frames.double_of(F.col("_raw")), start + frames.DOUBLE_BYTES
+    moved = F.when(value.isNotNull(), end.cast("int"))
+    if field.nullable:
+        moved = moved.when(branch == F.lit(frames.NULL_BRANCH), at + 1)
+    return _computed_once(rows, field.name, decoded).withColumn("_at", moved)
+
+
+def decode_frames(records: DataFrame, fields: StructType | str, schema_id: int) -> DataFrame:
+    """Add the ``fields`` in each record's ``frame``, or the ``error`` that makes all of them null.
+
+    The errors are ``empty``, ``bad_header``, ``unknown_schema`` and ``bad_value``. Bytes after a
+    complete record are ignored.
+    """
+    fields, header_error = as_struct(fields), frames.header_error(F.col("frame"), schema_id)
+    decoded = reduce(
+        _decode_field, fields, records.withColumn("_at", F.when(header_error.isNull(), frames.HEADER_BYTES))
+    )
+    is_whole = F.col("_at").isNotNull()
+    error = F.when(~is_whole, F.coalesce(header_error, F.lit("bad_value"))).alias(ERROR)
+    return decoded.select(
+        *records.columns, *(F.when(is_whole, F.col(f)).alias(f) for f in fields.names), error
+    )
 
 
 def decode_requests(requests: DataFrame, schema_id: int = frames.REQUEST_SCHEMA_ID) -> DataFrame:
@@ -66,13 +118,15 @@ def decode_requests(requests: DataFrame, schema_id: int = frames.REQUEST_SCHEMA_
     return _computed_once(located, ADDRESS, text).select(*requests.columns, ADDRESS, error.alias(ERROR))
 
 
-def encode_requests(misses: DataFrame, key: str, position: str) -> DataFrame:
+def encode_requests(
+    misses: DataFrame, key: str, position: str, schema_id: int = frames.REQUEST_SCHEMA_ID
+) -> DataFrame:
     """One record of the request log for each row. The payload is left behind."""
     return misses.select(
         F.col(position).alias("seq"),
         "ts",
         F.col(key).alias("record_key"),
-        frames.encode_frame(F.col(key)).alias("frame"),
+        frames.encode_frame(F.col(key), schema_id).alias("frame"),
     )
 
 

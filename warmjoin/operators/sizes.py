@@ -10,6 +10,8 @@ from warmjoin.session import shuffle_partitions
 from warmjoin.sources.scratch import materialize
 
 _INPUT_BYTES_PER_TASK = 16 * 2**20
+# Spark takes an unknown size for the largest long, and scales that down with the width of a row.
+_UNKNOWN_SIZE = 2**56
 
 
 def _memory_limit(spark: SparkSession) -> int:
@@ -41,6 +43,11 @@ def reads_little(rows: DataFrame) -> bool:
     return max(_input_sizes(rows)) <= _memory_limit(rows.sparkSession)
 
 
+def of_known_size(rows: DataFrame) -> DataFrame:
+    """The same rows, stored first if their source reports no size, as a broker does not."""
+    return rows if input_bytes(rows) < _UNKNOWN_SIZE else materialize(rows)
+
+
 def task_count(rows: DataFrame) -> int:
     """How many tasks to divide ``rows`` among, in a shuffle that Spark cannot resize by itself."""
     spark = rows.sparkSession

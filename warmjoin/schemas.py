@@ -42,6 +42,10 @@ TABLES = {
         "call_id BIGINT, ts TIMESTAMP_NTZ, query_text STRING, error STRING, results ARRAY<STRUCT<"
         "accuracy: STRING, geometry: STRUCT<location: STRUCT<lat: DOUBLE, lng: DOUBLE>>>>"
     ),
+    "topic_records": (
+        "record_id BIGINT, ts TIMESTAMP_NTZ, topic STRING, partition_id INT, record_offset BIGINT, "
+        "record_key STRING, frame BINARY"
+    ),
     "customer": "c_custkey BIGINT, c_name STRING, c_nationkey INT, c_acctbal DOUBLE, c_mktsegment STRING",
     "orders": (
         "o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_totalprice DOUBLE, "

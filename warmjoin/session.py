@@ -48,3 +48,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def micro_batch_bytes(spark: SparkSession) -> int:
     """How much of a backlog one micro-batch takes, so that a crash repeats only that much."""
     return _MICRO_BATCH_BYTES_PER_TASK * shuffle_partitions(spark)
+
+
+def byte_count(spark: SparkSession, size: str) -> int:
+    """Read a size as Spark's settings write it, such as ``4096`` or ``10g``."""
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(size)

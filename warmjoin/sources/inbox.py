@@ -1,15 +1,23 @@
-"""Parquet files that another system delivers. They are read and never changed."""
+"""Files that another system delivers. They are read and never changed."""
 
 import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from warmjoin.functions.times import in_utc
 from warmjoin.schemas import as_struct
 from warmjoin.session import micro_batch_bytes
 from warmjoin.sources import files
 
 
+def _with_bound(spark: SparkSession, options: dict[str, str]) -> dict[str, str]:
+    if options.keys() & {"maxFilesPerTrigger", "maxBytesPerTrigger"}:
+        return options
+    return options | {"maxBytesPerTrigger": str(micro_batch_bytes(spark))}
+
+
 @dataclass(frozen=True)
 class Inbox:
     """A single file or a folder, which may be partitioned. Only the declared columns are read."""
@@ -22,13 +30,12 @@ class Inbox:
         """Every row delivered so far."""
         return self._declared(self.spark.read.schema(self.schema).parquet(self.path))
 
-    def read_stream(self, **options: str) -> DataFrame:
+    def read_stream(self, bounded: bool = True, **options: str) -> DataFrame:
         """Follow the files in order of delivery, including those that come later.
 
-        Unless ``options`` bound a batch, a backlog is worked off in batches sized to the cluster.
+        If ``bounded``, a backlog is worked off in batches sized by ``options`` or else to the cluster.
         """
-        if not options.keys() & {"maxFilesPerTrigger", "maxBytesPerTrigger"}:
-            options["maxBytesPerTrigger"] = str(micro_batch_bytes(self.spark))
+        options = _with_bound(self.spark, options) if bounded else options
         source = self.path
         if files.is_file(self.spark, source):
             # The file source takes a plain path for a folder, but a pattern may match one file.
@@ -38,3 +45,28 @@ class Inbox:
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows.select(as_struct(self.schema).fieldNames())
+
+
+@dataclass(frozen=True)
+class TextInbox:
+    """A folder of plain text files, which must be complete when they appear in it."""
+
+    spark: SparkSession
+    path: str
+
+    def read(self) -> DataFrame:
+        """Every ``line`` delivered so far, with its ``file`` and the present time as ``ts``."""
+        return self._lines(self.spark.read.text(self.path))
+
+    def read_stream(self, **options: str) -> DataFrame:
+        """Follow the files in order of delivery. ``ts`` is the time of the batch that reads a line."""
+        return self._lines(self.spark.readStream.options(**_with_bound(self.spark, options)).text(self.path))
+
+    @staticmethod
+    def _lines(text: DataFrame) -> DataFrame:
+        columns = {
+            "ts": in_utc(F.current_timestamp()),
+            "line": F.col("value"),
+            "file": F.col("_metadata.file_path"),
+        }
+        return text.select([column.alias(name) for name, column in columns.items()])

@@ -1,22 +1,25 @@
 """Logs that live on Kafka topics instead of in folders.
 
-Needs the ``spark-sql-kafka`` package, and ``spark-avro`` for topics with a ``schema_id``. A topic
-cannot take a micro-batch atomically, so after a crash records may be sent again.
+Needs the ``spark-sql-kafka`` package. A topic cannot take a micro-batch atomically, so after a crash
+records may be sent again.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.avro.functions import from_avro, to_avro
 
-from warmjoin.functions.frames import HEADER_BYTES, frame_header, header_error
-from warmjoin.functions.times import EPOCH, instant
+from warmjoin.functions.frames import encode_record
+from warmjoin.functions.times import in_utc
+from warmjoin.operators.changelog import DELETED
+from warmjoin.operators.records import ERROR, decode_frames, decode_records
 from warmjoin.schemas import as_struct
 from warmjoin.sources.avro import RecordSchema
 
+# The column in which a record that cannot be decoded carries its bytes and the reason.
+UNREADABLE = "unreadable"
+
 # Offsets are unique only within a partition, so a position keeps this many bits for the partition.
 _PARTITION_BITS = 16
 
@@ -26,7 +29,7 @@ class Layout:
     """How the rows of a log map to broker records.
 
     ``value`` names the columns in the record's value. Without it, the log's ``frame`` column is
-    the value as it stands.
+    the value as it stands. In a changelog, a record with a key and no value is a deletion.
     """
 
     schema: str
@@ -42,32 +45,44 @@ def to_records(rows: DataFrame, layout: Layout, schema_id: int | None = None) ->
     elif schema_id is None:
         value = F.to_json(F.struct(*layout.value.fields))
     else:
-        body = to_avro(F.struct(*layout.value.fields), layout.value.to_json())
-        value = F.concat(F.lit(frame_header(schema_id)), body)
+        value = encode_record(as_struct(layout.value.ddl), schema_id)
+    if DELETED in rows.columns:
+        value = F.when(~F.col(DELETED), value)
     key = F.col(layout.key) if layout.key else F.lit(None)
     return rows.select(key.cast("binary").alias("key"), value.cast("binary").alias("value"))
 
 
+def _with_values(records: DataFrame, value: RecordSchema, schema_id: int | None) -> DataFrame:
+    if schema_id is not None:
+        return decode_frames(records, value.ddl, schema_id)
+    text = F.col("frame").cast("string")
+    lines = records.withColumn("_line", F.when(~F.is_valid_utf8(text), "not UTF-8").otherwise(text))
+    return decode_records(lines, "_line", value.required, [f for f in as_struct(value.ddl) if f.nullable])
+
+
 def from_records(records: DataFrame, layout: Layout, schema_id: int | None = None) -> DataFrame:
-    """Broker records as rows of the log. An unreadable value gives nulls instead of an error."""
-    raw = F.col("value")
-    since_epoch = F.lit(timedelta(microseconds=1)) * F.unix_micros("timestamp")
-    columns = {
-        layout.position: F.shiftleft("offset", _PARTITION_BITS) + F.col("partition"),
-        "ts": instant(EPOCH) + since_epoch,
-        "record_key": F.col("key").cast("string"),
-        "frame": raw,
-    }
-    if layout.value is not None:
-        if schema_id is None:
-            value = F.from_json(raw.cast("string"), layout.value.ddl)
-        else:
-            has_header = header_error(raw, schema_id).isNull()
-            body = F.when(has_header, raw.substr(F.lit(HEADER_BYTES + 1), F.length(raw)))
-            value = from_avro(body, layout.value.to_json(), {"mode": "PERMISSIVE"})
-        columns |= {name: value[name] for name in layout.value.fields}
+    """Broker records as rows of the log. A value that breaks its schema gives nulls and ``unreadable``."""
     fields = as_struct(layout.schema)
-    return records.select([columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
+    rows = records.select(
+        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias(layout.position),
+        in_utc(F.col("timestamp")).alias("ts"),
+        F.col("key").cast("string").alias("record_key"),
+        F.col("value").alias("frame"),
+    )
+    if layout.value is None:
+        return rows.select(fields.names)
+    rows, is_faulty = _with_values(rows, layout.value, schema_id), F.col(ERROR).isNotNull()
+    if DELETED in fields.names:
+        is_deletion = F.col("frame").isNull() & F.col("record_key").isNotNull()
+        key = F.when(is_deletion, F.col("record_key")).otherwise(F.col(layout.key))
+        rows, is_faulty = rows.withColumns({DELETED: is_deletion, layout.key: key}), is_faulty & ~is_deletion
+    columns = [
+        F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in fields
+    ]
+    return rows.select(
+        *columns, F.when(is_faulty, F.struct("frame", F.col(ERROR).alias("reason"))).alias(UNREADABLE)
+    )
 
 
 @dataclass(frozen=True)

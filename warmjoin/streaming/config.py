@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warmjoin import schemas
+from warmjoin.functions.frames import REQUEST_SCHEMA_ID
+from warmjoin.session import byte_count
 from warmjoin.sources import files
 from warmjoin.sources.avro import RecordSchema, avro_log
-from warmjoin.sources.inbox import Inbox
+from warmjoin.sources.inbox import Inbox, TextInbox
 from warmjoin.sources.store import Log
 from warmjoin.sources.topics import Layout, Topic
 from warmjoin.streaming.retention import Retention
@@ -26,7 +28,13 @@ _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 _EVENT = RecordSchema("Event", "address STRING NOT NULL, eventtype STRING NOT NULL")
 _RESPONSE = RecordSchema("Response", f"address STRING NOT NULL, {schemas.COORDINATES_SCHEMA}")
-_ENRICHED = RecordSchema("Enriched", f"{_EVENT.ddl}, {schemas.COORDINATES_SCHEMA}")
+_ENRICHED = RecordSchema(
+    "Enriched", f"address STRING NOT NULL, eventtype STRING, {schemas.COORDINATES_SCHEMA}"
+)
+_CHANGE = f"{schemas.RESPONSES}, deleted BOOLEAN"
+
+# The reader options that bound a micro-batch, in lower case.
+_BATCH_LIMITS = {"maxbytespertrigger", "maxfilespertrigger", "maxoffsetspertrigger"}
 
 # The logs that the jobs exchange. Each may be a folder or a topic.
 LAYOUTS = {
@@ -34,20 +42,23 @@ LAYOUTS = {
     "requests": Layout(schemas.REQUESTS, "seq", "record_key", None),
     "responses": Layout(f"{schemas.RESPONSES}, record_key STRING", "seq", "record_key", _RESPONSE),
     "pending": Layout(f"{schemas.EVENTS}, {schemas.COORDINATES_SCHEMA}", "event_id", "address", _ENRICHED),
-    "cache_changes": Layout(f"{schemas.RESPONSES}, deleted BOOLEAN", "seq", "address", _RESPONSE),
+    "cache_changes": Layout(f"{_CHANGE}, answered_ts TIMESTAMP_NTZ", "seq", "address", _RESPONSE),
+    "outside_changes": Layout(_CHANGE, "seq", "address", _RESPONSE),
     "enriched": Layout(schemas.ENRICHED, "event_id", "address", _ENRICHED),
 }
 
-# The raw feed and the records that were set aside. These are always Parquet files.
+# The raw feed, the records that were set aside, and the service's counts. These are never topics.
 FOLDER_LOGS = {
     "lines": schemas.EVENT_LINES,
-    "bad_lines": f"{schemas.EVENT_LINES}, reason STRING",
+    "bad_lines": f"{schemas.EVENT_LINES}, reason STRING, file STRING",
+    "bad_records": "seq BIGINT, ts TIMESTAMP_NTZ, log STRING, frame BINARY, reason STRING",
     "bad_events": schemas.EVENTS,
     "expired": schemas.EVENTS,
     "bad_requests": f"{schemas.REQUESTS}, reason STRING",
     "failed_lookups": (
         "seq BIGINT, ts TIMESTAMP_NTZ, record_key STRING, address STRING, status STRING, error STRING"
     ),
+    "stage_counts": "stage STRING, row_count BIGINT",
 }
 
 
@@ -87,12 +98,14 @@ class Config:
         limits = {name: duration(text) for name, text in settings.items() if name != "sweep_every"}
         return Retention(**settings | limits)
 
-    def log(self, name: str) -> Log | Topic | Inbox:
+    def log(self, name: str) -> Log | Topic | Inbox | TextInbox:
         """Open a log where the file puts it, by default in a folder of its own name."""
         schema = FOLDER_LOGS.get(name) or LAYOUTS[name].schema
         match entry := self._entry(name):
             case {"inbox": path}:
                 return Inbox(self.spark, self.locate(path), schema)
+            case {"text": path} if name == "lines":
+                return TextInbox(self.spark, self.locate(path))
             case {"topic": topic} if name in LAYOUTS:
                 options = dict(self.section("broker"))
                 connector = options.pop("connector", Topic.connector)
@@ -105,7 +118,29 @@ class Config:
 
     def read_stream(self, name: str) -> DataFrame:
         """Follow a log from its earliest record, with the reader ``options`` given for it."""
-        return self.log(name).read_stream(**self._entry(name).get("options", {}))
+        return self.log(name).read_stream(**self._options(name))
+
+    def read_backlog(self, name: str) -> DataFrame:
+        """Like :meth:`read_stream`, but every batch takes all that has arrived."""
+        options = {
+            key: value for key, value in self._options(name).items() if key.lower() not in _BATCH_LIMITS
+        }
+        log = self.log(name)
+        if isinstance(log, Inbox):
+            options["bounded"] = False
+        return log.read_stream(**options)
+
+    def byte_limit(self, name: str) -> int | None:
+        """The ``maxBytesPerTrigger`` among a log's reader options, if any."""
+        limit = self._options(name).get("maxBytesPerTrigger")
+        return limit and byte_count(self.spark, str(limit))
+
+    def request_schema_id(self) -> int:
+        """The schema number under which requests are framed."""
+        return self._entry("requests").get("schema_id", REQUEST_SCHEMA_ID)
+
+    def _options(self, name: str) -> dict[str, Any]:
+        return self._entry(name).get("options", {})
 
     def _entry(self, name: str) -> dict[str, Any]:
         entry = self.section("logs").get(name, name)
@@ -129,9 +164,11 @@ def _file_record(name: str) -> RecordSchema:
     return RecordSchema(name, ", ".join(fields))
 
 
-def create_config(spark: SparkSession, folder: str, **sections: Mapping[str, Any]) -> str:
+def create_config(
+    spark: SparkSession, folder: str, file_name: str = "deployment.toml", **sections: Mapping[str, Any]
+) -> str:
     """Write a configuration that keeps all logs in ``folder``, unless one is there already."""
-    path = f"{folder}/deployment.toml"
+    path = f"{folder}/{file_name}"
     if not files.exists(spark, path):
         logs = {name: name for name in (*LAYOUTS, *FOLDER_LOGS)} | dict(sections.get("logs", {}))
         lines = []

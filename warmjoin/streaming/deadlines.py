@@ -17,7 +17,7 @@ from warmjoin.schemas import ADDRESS, COORDINATES
 from warmjoin.sources.store import Log, Table, side_by_side, write_split
 from warmjoin.sources.workspace import Workspace
 from warmjoin.streaming.replay import replay
-from warmjoin.streaming.runner import merge_streams, part_of, run_batches
+from warmjoin.streaming.runner import merge_streams, parts_of, run_batches
 
 # The batch in which all deadlines pass, above any number that a stream will reach.
 END_OF_STREAM = 2**31 - 1
@@ -71,10 +71,10 @@ class Deadlines:
         if self.unsettled.has(END_OF_STREAM):
             raise RuntimeError("records arrived after the streams were declared finished")
         now = self._advance_time(batch, batch_id)
-        new_responses = part_of(batch, "responses").where(is_complete())
-        responses = self.recent_responses.read(batch_id - 1).unionByName(new_responses)
+        arrivals, new_responses = parts_of(batch).values()
+        responses = self.recent_responses.read(batch_id - 1).unionByName(new_responses.where(is_complete()))
         carried = self.unsettled.read(batch_id - 1).select(*self.columns, "requested")
-        waiting = carried.unionByName(part_of(batch, "waiting"), allowMissingColumns=True)
+        waiting = carried.unionByName(arrivals, allowMissingColumns=True)
         still_useful = responses.where(F.coalesce(F.col("ts") >= now, F.lit(True)))
         side_by_side(
             batch.sparkSession,
@@ -125,16 +125,19 @@ def stream_pending_timeout(
     out_dir: str | None = None,
     *,
     timeout: timedelta = timedelta(hours=1),
+    max_lag: timedelta | None = None,
     min_batches: int = 2,
 ) -> DataFrame:
     """Stream parked events and responses, releasing each event in time or letting it expire.
 
     Returns every parked event with its ``outcome``, when that came, and whether it had to
-    request its address because nothing else was waiting for it.
+    request its address because nothing else was waiting for it. With ``max_lag``, events expire even
+    while the responses are further behind than that.
     """
     ws = Workspace(spark, data_dir, out_dir)
     pending, responses = ws.log("pending", schemas.PENDING), ws.log("responses", schemas.RESPONSES)
-    deadlines = Deadlines(pending.read_stream(), responses.read_stream(), Patience(timeout), ws.out_dir)
+    patience = Patience(timeout, max_lag=max_lag)
+    deadlines = Deadlines(pending.read_stream(), responses.read_stream(), patience, ws.out_dir)
     feeds = {pending: ws.read("pending_log"), responses: ws.read("lookup_responses")}
     for _ in replay(feeds, "ts", min_batches):
         deadlines.run()
@@ -150,16 +153,20 @@ def stream_unanswered_requests(
     out_dir: str | None = None,
     *,
     timeout: timedelta = timedelta(minutes=15),
+    max_lag: timedelta | None = None,
     min_batches: int = 2,
 ) -> DataFrame:
     """Watch requests and responses, and return an alert for each request not answered in time.
 
-    A failed lookup sends nothing back, so silence is the only sign of it.
+    A failed lookup sends nothing back, so silence is the only sign of it. Without ``max_lag``, alerts
+    wait until some later response shows that the log has caught up. With it they come even while the
+    worker is down, once the requests are that far ahead.
     """
     ws = Workspace(spark, data_dir, out_dir)
     requests, responses = ws.log("requests", schemas.REQUESTS), ws.log("responses", schemas.RESPONSES)
     keyed = requests.read_stream().select("seq", "ts", F.col("record_key").alias(ADDRESS)).dropna()
-    deadlines = Deadlines(keyed, responses.read_stream(), Patience(timeout, inclusive=True), ws.out_dir)
+    patience = Patience(timeout, inclusive=True, max_lag=max_lag)
+    deadlines = Deadlines(keyed, responses.read_stream(), patience, ws.out_dir)
     feeds = {requests: ws.read("lookup_requests"), responses: ws.read("lookup_responses")}
     for _ in replay(feeds, "ts", min_batches):
         deadlines.run()

@@ -4,37 +4,60 @@ Each job writes a configuration file into its output folder and starts the same
 a permanent deployment uses. Given the same folder again, it resumes where it stopped.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from warmjoin import geocoding
 from warmjoin.functions.times import instant
+from warmjoin.operators.enrichment import OUTCOME, PENDING
 from warmjoin.operators.external import CallPolicy, ClientFactory, client_resolver
 from warmjoin.operators.lookup import OK, STATUS
-from warmjoin.schemas import ADDRESS, COORDINATES
+from warmjoin.schemas import ADDRESS, COORDINATES, EVENT_FIELDS
+from warmjoin.sources import files
 from warmjoin.sources.workspace import Workspace
 from warmjoin.streaming.config import Config, create_config
+from warmjoin.streaming.feed import run_feed
 from warmjoin.streaming.replay import replay
-from warmjoin.streaming.service import BACKFILL_BATCH, KEEP_ALL, KEEP_LATEST, EnrichmentService, run_service
-from warmjoin.streaming.worker import LookupWorker, WorkerLogs, run_worker
+from warmjoin.streaming.rules import KEEP_ALL, KEEP_LATEST
+from warmjoin.streaming.service import BACKFILL_BATCH, EnrichmentService, run_service, serve, stage_totals
+from warmjoin.streaming.worker import CALLS_PER_LOT, LookupWorker, WorkerLogs, run_worker
 
+_SUCCESSOR = "successor.toml"
 
-def _serve_history(ws: Workspace, rule: str, min_batches: int) -> Config:
-    settings = {"rule": rule, "starting_cache": ws.input_path("cache_snapshot")}
-    config_file = create_config(ws.spark, ws.out_dir, service=settings)
+
+def _serve_history(
+    ws: Workspace, settings: Mapping[str, Any], retention: Mapping[str, str] | None = None
+) -> EnrichmentService:
+    """Run a service with these settings straight on the input tables, from the cache snapshot."""
+    tables = {"events": "address_events", "responses": "lookup_responses", "outside_changes": "cache_log"}
+    config_file = create_config(
+        ws.spark,
+        ws.out_dir,
+        logs={name: {"inbox": ws.input_path(table)} for name, table in tables.items()},
+        service={**settings, "starting_cache": ws.input_path("cache_snapshot")},
+        retention=retention or {},
+    )
     config = Config(ws.spark, config_file)
-    feeds = {
-        config.log("events"): ws.read("address_events"),
-        config.log("responses"): ws.read("lookup_responses"),
-    }
+    service = EnrichmentService.from_config(config)
+    serve(service, config)
+    return service
+
+
+def _replay_through(
+    service: EnrichmentService, config: Config, ws: Workspace, period: Column, min_batches: int
+) -> None:
+    """Append the events and responses of a period to a service's logs, and let it keep up with them."""
+    tables = {"events": "address_events", "responses": "lookup_responses"}
+    feeds = {config.log(name): ws.read(table).where(period) for name, table in tables.items()}
     for _ in replay(feeds, "ts", min_batches):
-        run_service(ws.spark, config_file)
-    return config
+        serve(service, config)
 
 
 def enrich_stream_latest(
@@ -45,8 +68,8 @@ def enrich_stream_latest(
     Returns the enriched log. An event that was replaced while parked is missing from it, and one
     that was answered several times is in it as often.
     """
-    config = _serve_history(Workspace(spark, data_dir, out_dir), KEEP_LATEST, min_batches)
-    return config.log("enriched").read().drop("ts")
+    settings = {"rule": KEEP_LATEST, "min_batches": min_batches}
+    return _serve_history(Workspace(spark, data_dir, out_dir), settings).logs.enriched.read().drop("ts")
 
 
 def enrich_stream_async(
@@ -57,14 +80,92 @@ def enrich_stream_async(
     Returns all that it emitted by ``kind``: ``cache`` and ``lookup`` for enriched events, and
     ``request`` for the event whose miss asked for an address.
     """
-    config = _serve_history(Workspace(spark, data_dir, out_dir), KEEP_ALL, min_batches)
-    enriched = config.log("enriched").read().withColumnRenamed("via", "kind")
-    requests = config.log("requests").read().select(F.col("seq").alias("event_id"))
-    asking = config.log("pending").read().join(requests, "event_id", "left_semi")
+    settings = {"rule": KEEP_ALL, "min_batches": min_batches}
+    logs = _serve_history(Workspace(spark, data_dir, out_dir), settings).logs
+    enriched = logs.enriched.read().withColumnRenamed("via", "kind")
+    requests = logs.requests.read().select(F.col("seq").alias("event_id"))
+    asking = logs.pending.read().join(requests, "event_id", "left_semi")
     emitted = enriched.unionByName(asking.withColumn("kind", F.lit("request")))
     return emitted.select("event_id", "kind", ADDRESS, "eventtype", *COORDINATES)
 
 
+def enrich_with_shared_cache(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    lifetime: timedelta = timedelta(hours=72),
+    min_batches: int = 2,
+) -> DataFrame:
+    """Run the service while others update and delete its cache entries, and old entries stop serving.
+
+    Every miss waits for a response; an outside change releases nothing. Returns each event with
+    its ``outcome``: ``cache``, ``lookup``, or ``pending`` if it still waits.
+    """
+    settings = {"rule": KEEP_ALL, "shared_cache": True, "min_batches": min_batches}
+    retention = {"cache_lifetime": f"{lifetime // timedelta(seconds=1)}s"}
+    service = _serve_history(Workspace(spark, data_dir, out_dir), settings, retention)
+    waiting = service.parked().withColumn("via", F.lit(PENDING))
+    events = service.logs.enriched.read().unionByName(waiting, allowMissingColumns=True)
+    return events.withColumnRenamed("via", OUTCOME).drop("ts")
+
+
+def monitor_service(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_batches: int = 2
+) -> DataFrame:
+    """Run the service with one parked event per address, counting what passes each of its stages.
+
+    Each batch appends its six counts to the log ``stage_counts``. Returns their sums.
+    """
+    settings = {"rule": KEEP_LATEST, "count_stages": True, "min_batches": min_batches}
+    return stage_totals(
+        _serve_history(Workspace(spark, data_dir, out_dir), settings).logs.stage_counts.read()
+    )
+
+
+def restore_from_changelogs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    handover: datetime = datetime(2024, 4, 21),
+    min_batches: int = 1,
+) -> DataFrame:
+    """Replace a service at ``handover`` by one that has only its compacted changelogs to start from.
+
+    Both park one event per address. Returns, by ``log_name``, the compacted ``cache`` and ``pending``
+    records and what the new service added to the ``enriched`` log.
+    """
+    ws = Workspace(spark, data_dir, out_dir)
+    is_earlier = F.col("ts") < instant(handover)
+    if not files.exists(spark, successor_file := ws.path(_SUCCESSOR)):
+        config = Config(spark, create_config(spark, ws.out_dir, service={"rule": KEEP_LATEST}))
+        first = EnrichmentService.from_config(config)
+        _replay_through(first, config, ws, is_earlier, min_batches)
+        first.compact_changelogs()
+        unread = {name: {"from_batch": config.log(name).next_number()} for name in ("events", "responses")}
+        inputs = {name: {"path": name, "options": options} for name, options in unread.items()}
+        settings = {"rule": KEEP_LATEST, "state": "successor_state", "restore": True}
+        create_config(spark, ws.out_dir, _SUCCESSOR, logs=inputs, service=settings)
+
+    config = Config(spark, successor_file)
+    successor = EnrichmentService.from_config(config)
+    _replay_through(successor, config, ws, ~is_earlier, min_batches)
+
+    logs = successor.logs
+    cut = logs.pending.compactions()[0]
+    parts = {
+        "enriched": logs.enriched.read_batches(
+            [number for number in logs.enriched.numbers() if number >= cut]
+        ),
+        "pending": logs.pending.read_compacted(before=cut),
+        "cache": logs.cache_changes.read_compacted(before=cut),
+    }
+    named = [rows.withColumn("log_name", F.lit(name)) for name, rows in parts.items()]
+    records = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
+    return records.select("log_name", "event_id", ADDRESS, "eventtype", *COORDINATES)
+
+
 def backfill_then_stream(
     spark: SparkSession,
     data_dir: str,
@@ -79,21 +180,14 @@ def backfill_then_stream(
     before the cut is released after it, so moving the cut changes nothing but the phase.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    config_file = create_config(spark, ws.out_dir, service={"rule": KEEP_ALL})
-    config = Config(spark, config_file)
+    config = Config(spark, create_config(spark, ws.out_dir, service={"rule": KEEP_ALL}))
     events, responses = ws.read("address_events"), ws.read("lookup_responses")
     is_history = F.col("ts") < instant(cut)
 
     service = EnrichmentService.from_config(config)
     service.load_cache(geocoding.cache_entries(ws))
     service.backfill(events.where(is_history), responses.where(is_history))
-
-    feeds = {
-        config.log("events"): events.where(~is_history),
-        config.log("responses"): responses.where(~is_history),
-    }
-    for _ in replay(feeds, "ts", min_batches):
-        run_service(spark, config_file)
+    _replay_through(service, config, ws, ~is_history, min_batches)
 
     log = config.log("enriched")
     phase = F.when(F.col(log.label) == BACKFILL_BATCH, "backfill").otherwise("stream")
@@ -126,17 +220,20 @@ def lookup_rate_limited(
     calls_per_second: float,
     callers: int = CallPolicy.callers,
     backoff_s: float = CallPolicy.backoff_s,
+    calls_per_lot: int = CALLS_PER_LOT,
 ) -> DataFrame:
     """Work off the request log against a paid provider, within its limit on calls per second.
 
-    The limit holds for the whole cluster, and a throttled caller backs off. Returns each readable
-    request with its ``status`` and, if that is ``ok``, its coordinates.
+    The limit holds for the whole cluster, and a throttled caller backs off. Responses are stored
+    after every ``calls_per_lot`` addresses. Returns each readable request with its ``status`` and, if
+    that is ``ok``, its coordinates.
     """
     ws = Workspace(spark, data_dir, out_dir)
     config = Config(spark, create_config(spark, ws.out_dir))
     logs = WorkerLogs.from_config(config)
     resolver = client_resolver(client, CallPolicy(callers, calls_per_second, backoff_s=backoff_s))
-    LookupWorker(spark, config.state_folder("worker"), logs, resolver).run(ws.read_stream("lookup_requests"))
+    worker = LookupWorker(spark, config.state_folder("worker"), logs, resolver, calls_per_lot)
+    worker.run(ws.read_stream("lookup_requests"))
     answered = logs.responses.read().withColumn(STATUS, F.lit(OK))
     results = answered.unionByName(logs.failed_lookups.read(), allowMissingColumns=True)
     return results.select(F.col("seq").alias("request_seq"), ADDRESS, STATUS, *COORDINATES)
@@ -152,14 +249,36 @@ def enrich_with_worker(
     """
     ws = Workspace(spark, data_dir, out_dir)
     worker = {"gazetteer": ws.input_path("gazetteer")}
-    config_file = create_config(spark, ws.out_dir, service={"rule": KEEP_ALL}, worker=worker)
+    config = Config(spark, create_config(spark, ws.out_dir, service={"rule": KEEP_ALL}, worker=worker))
+    _take_turns(config, replay({config.log("events"): ws.read("address_events")}, "event_id", min_batches))
+    return config.log("enriched").read().drop("ts")
+
+
+def enrich_from_text_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, lines_dir: str
+) -> DataFrame:
+    """Take the JSON-lines files in ``lines_dir`` through the feed, the service and the worker.
+
+    The cache starts empty. Bad lines are set aside with their file and reason, and events whose
+    lookup fails stay parked. A later run feeds only the new files. Returns the enriched log.
+    """
+    ws = Workspace(spark, data_dir, out_dir)
+    logs = {"lines": {"text": files.absolute(spark, lines_dir)}}
+    worker = {"gazetteer": ws.input_path("gazetteer")}
+    config_file = create_config(spark, ws.out_dir, logs=logs, service={"rule": KEEP_ALL}, worker=worker)
     config = Config(spark, config_file)
-    for _ in replay({config.log("events"): ws.read("address_events")}, "event_id", min_batches):
-        run_service(spark, config_file)
-        run_worker(spark, config_file)
+    _take_turns(config, [run_feed(spark, config_file)])
+    return config.log("enriched").read().select(*EVENT_FIELDS, *COORDINATES)
+
+
+def _take_turns(config: Config, deliveries: Iterable[object]) -> None:
+    """After each delivery of events, let the service and then the worker catch up."""
+    service, worker = EnrichmentService.from_config(config), LookupWorker.from_config(config)
+    for _ in deliveries:
+        serve(service, config)
+        worker.run(config.read_stream("requests"))
     # Only responses are left, and those cause no further requests.
-    run_service(spark, config_file)
-    return config.log("enriched").read().drop("ts")
+    serve(service, config)
 
 
 @contextmanager

@@ -9,20 +9,45 @@ from pyspark.sql.streaming import StreamingQuery
 from warmjoin.operators.records import decode_records, quarantine
 from warmjoin.schemas import EVENT_FIELDS
 from warmjoin.sources.scratch import materialize
-from warmjoin.sources.store import Log, side_by_side
+from warmjoin.sources.store import Log, Table, side_by_side
 from warmjoin.sources.topics import Topic
 from warmjoin.sources.workspace import Workspace
 from warmjoin.streaming.config import Config, create_config
 from warmjoin.streaming.runner import run_batches
 
 
+class _Positions:
+    """Gives lines that have none a ``line_id``, above those of all earlier batches."""
+
+    def __init__(self, spark: SparkSession, state_folder: str):
+        self.numbered = Log(spark, f"{state_folder}/numbered")
+        self.last = Table(spark, f"{state_folder}/last_position", "line_id BIGINT")
+
+    def assign(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """The lines with their positions, stored so that a repeated batch gets the same ones."""
+        earlier = self.last.read(batch_id - 1)
+        first = F.coalesce(earlier.scalar() + 1, F.lit(0))
+        numbered = self.numbered.append(
+            lines.withColumn("line_id", first + F.monotonically_increasing_id()), batch_id
+        )
+        self.last.write(
+            earlier.union(numbered.select("line_id")).agg(F.max("line_id").alias("line_id")), batch_id
+        )
+        self.numbered.retire(below=batch_id)
+        self.last.retire(below=batch_id - 1)
+        return numbered
+
+
 def feed_events(
-    lines: DataFrame, event_log: Log | Topic, bad_lines: Log, checkpoint: str, interval: str | None = None
+    lines: DataFrame, event_log: Log | Topic, bad_lines: Log, state_folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each line to the event log if it fits the event schema, else to ``bad_lines``."""
+    positions = _Positions(lines.sparkSession, state_folder)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        good, bad = quarantine(materialize(decode_records(batch, "line", EVENT_FIELDS)))
+        decoded = decode_records(batch, "line", EVENT_FIELDS)
+        stored = materialize(decoded) if "line_id" in batch.columns else positions.assign(decoded, batch_id)
+        good, bad = quarantine(stored)
         events = good.select(F.col("line_id").alias("event_id"), "ts", *EVENT_FIELDS)
         side_by_side(
             batch.sparkSession,
@@ -30,14 +55,14 @@ def feed_events(
             partial(bad_lines.append, bad.drop(*EVENT_FIELDS), batch_id),
         )
 
-    return run_batches(lines, step, checkpoint, interval)
+    return run_batches(lines, step, f"{state_folder}/checkpoint", interval)
 
 
 def run_feed(spark: SparkSession, config_file: str, interval: str | None = None) -> StreamingQuery:
     """Run the feed job on the logs that a configuration file names."""
     config = Config(spark, config_file)
-    lines, checkpoint = config.read_stream("lines"), f"{config.state_folder('feed')}/checkpoint"
-    return feed_events(lines, config.log("events"), config.log("bad_lines"), checkpoint, interval)
+    logs = config.log("events"), config.log("bad_lines")
+    return feed_events(config.read_stream("lines"), *logs, config.state_folder("feed"), interval)
 
 
 def ingest_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

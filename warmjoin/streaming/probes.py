@@ -16,7 +16,7 @@ from warmjoin.sources.keyed_table import KeyedTable
 from warmjoin.sources.store import Log, side_by_side, write_split
 from warmjoin.sources.workspace import Workspace
 from warmjoin.streaming.replay import replay
-from warmjoin.streaming.runner import merge_streams, part_of, run_batches
+from warmjoin.streaming.runner import merge_streams, parts_of, run_batches
 
 PROBED = f"{schemas.EVENTS}, {COORDINATES_SCHEMA}, hit BOOLEAN"
 
@@ -58,44 +58,57 @@ def persist_through(
     return pending.read()
 
 
-def probe_aging_cache(
-    events: DataFrame,
-    changelog: DataFrame,
-    lifetime: timedelta,
-    output: Log,
-    state_folder: str,
-    shape: Shape = Shape(),
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Probe a cache that follows a changelog stream and whose entries expire.
+class AgingProbe:
+    """Probes a cache that follows a changelog stream and whose entries expire.
 
     The two streams together must come in order of ``ts``. Each batch deletes the entries that
     its latest time has outlived, whether or not their keys occur in it.
     """
-    spark, key, values = events.sparkSession, shape.key, shape.values
-    changelog = usable_changes(changelog, values).select(key, "ts", "seq", *values, DELETED)
-    cache = KeyedTable(spark, f"{state_folder}/cache", changelog.drop(DELETED).schema, [key])
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        arrivals, changes = part_of(batch, "events"), part_of(batch, "changes")
+    def __init__(
+        self,
+        events: DataFrame,
+        changelog: DataFrame,
+        lifetime: timedelta,
+        output: Log,
+        state_folder: str,
+        shape: Shape = Shape(),
+    ):
+        changelog = usable_changes(changelog, shape.values).select(
+            shape.key, "ts", "seq", *shape.values, DELETED
+        )
+        self.stream = merge_streams(events=events, changes=changelog)
+        self.lifetime = lifetime
+        self.output = output
+        self.shape = shape
+        self.checkpoint = f"{state_folder}/checkpoint"
+        entry_schema = changelog.drop(DELETED).schema
+        self.cache = KeyedTable(events.sparkSession, f"{state_folder}/cache", entry_schema, [shape.key])
+
+    def run(self, interval: str | None = None) -> StreamingQuery:
+        """Follow the two streams."""
+        return run_batches(self.stream, self.process, self.checkpoint, interval)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Probe with one batch's events, and apply its changes."""
+        key, values, lifetime, cache = self.shape.key, self.shape.values, F.lit(self.lifetime), self.cache
+        arrivals, changes = parts_of(batch).values()
         wanted = cache.read_matching(arrivals.select(key).distinct(), before=batch_id)
         history = changes.unionByName(wanted.withColumn(DELETED, F.lit(False)))
-        hit = F.coalesce(F.col("ts") < F.col("entry.ts") + F.lit(lifetime), F.lit(False))
-        probed = probe.probe_as_of(arrivals, history, key, values, shape.event_id).select(
+        hit = F.coalesce(F.col("ts") < F.col("entry.ts") + lifetime, F.lit(False))
+        probed = probe.probe_as_of(arrivals, history, key, values, self.shape.event_id).select(
             *arrivals.columns,
             *[F.when(hit, F.col("entry")[name]).alias(name) for name in values],
             hit.alias(probe.HIT),
         )
 
         now = arrivals.select("ts").union(changes.select("ts")).agg(F.max("ts")).scalar()
-        is_expired = F.col("ts") + F.lit(lifetime) <= now
+        is_expired = F.col("ts") + lifetime <= now
         expired = cache.read(before=batch_id).where(is_expired).withColumn(DELETED, F.lit(True))
         updates = latest_by_key(changes.unionByName(expired), [key], ["ts", "seq"])
         updates = updates.withColumn(DELETED, F.col(DELETED) | is_expired)
-        side_by_side(spark, partial(output.append, probed, batch_id), partial(cache.merge, updates, batch_id))
-
-    merged = merge_streams(events=events, changes=changelog)
-    return run_batches(merged, step, f"{state_folder}/checkpoint", interval)
+        writes = partial(self.output.append, probed, batch_id), partial(cache.merge, updates, batch_id)
+        side_by_side(self.output.spark, *writes)
 
 
 def stream_cache_aging(
@@ -113,6 +126,7 @@ def stream_cache_aging(
     ws = Workspace(spark, data_dir, out_dir)
     events, changes = ws.log("events", schemas.EVENTS), ws.log("changes", schemas.CACHE_CHANGES)
     output = ws.log("probed", PROBED)
+    aging = AgingProbe(events.read_stream(), changes.read_stream(), lifetime, output, ws.path("state"))
     for _ in replay({events: ws.read("address_events"), changes: ws.read("cache_log")}, "ts", min_batches):
-        probe_aging_cache(events.read_stream(), changes.read_stream(), lifetime, output, ws.path("state"))
+        aging.run()
     return output.read().drop("ts")

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from warmjoin.functions.coordinates import is_complete
+from warmjoin.operators.parking import MISSED, WAITING_SINCE
 from warmjoin.operators.sizes import reusable
 from warmjoin.operators.skew import join_by_key
 from warmjoin.schemas import Shape
@@ -18,9 +19,12 @@ from warmjoin.sources.store import Log
 class Retention:
     """How long the service remembers a key; without a limit, for ever.
 
-    An entry is dropped ``cache_lifetime`` after its answer. A key that has waited ``max_wait`` since
-    its first miss is given up, and its parked events are set aside. Either way its next event asks
-    again. The limits are applied every ``sweep_every`` batches, in place of a compaction.
+    An entry stops serving exactly ``cache_lifetime`` after it was set, since every event is checked
+    against that. A sweep, every ``sweep_every`` batches, only frees its room.
+
+    With ``max_wait``, sweeps also give up the keys that have waited so long and set their parked
+    events aside. A key left with neither an entry nor a wait is then forgotten altogether, so a
+    response for it counts only after its next miss.
     """
 
     cache_lifetime: timedelta | None = None
@@ -36,14 +40,22 @@ class Retention:
         self, keys: KeyedTable, parked: KeyedTable, expired: Log, shape: Shape, now: Column, batch_id: int
     ) -> None:
         """Remove what is outdated at ``now`` from the state that batch ``batch_id`` will find."""
-        is_cached = is_complete(shape.values)
-        limit = F.when(is_cached, F.lit(self.cache_lifetime)).otherwise(F.lit(self.max_wait))
-        is_outdated = F.coalesce(F.col("ts") + limit <= now, F.lit(False))
+
+        def is_past(start: str, limit: timedelta | None) -> Column:
+            if limit is None:
+                return F.lit(False)
+            return F.coalesce(F.col(start) + F.lit(limit) <= now, F.lit(False))
+
+        serves = is_complete(shape.values) & ~is_past("ts", self.cache_lifetime)
+        gives_up = is_past(WAITING_SINCE, self.max_wait)
+        is_needed = F.col(MISSED) if self.max_wait is None else F.col(WAITING_SINCE).isNotNull() & ~gives_up
 
         known = keys.read(before=batch_id)
-        outdated = known.where(is_outdated).select(shape.key, is_cached.alias("_answered"))
-        events = reusable(join_by_key(parked.read(before=batch_id), outdated, shape.key))
+        ended = known.where(gives_up | ~(serves | is_needed)).select(shape.key, gives_up.alias("_given_up"))
+        events = reusable(join_by_key(parked.read(before=batch_id), ended, shape.key))
+        aged = {name: F.when(serves, F.col(name)) for name in shape.values}
+        aged[WAITING_SINCE] = F.when(~gives_up, F.col(WAITING_SINCE))
         # Each write rests only on what the later ones change, so a sweep can be cut short and repeated.
-        expired.append(events.where(~F.col("_answered")).select(parked.columns), batch_id)
-        parked.replace(events.where(F.col("_answered").isNull()), before=batch_id)
-        keys.replace(known.where(~is_outdated), before=batch_id)
+        expired.append(events.where("_given_up").select(parked.columns), batch_id)
+        parked.replace(events.where(F.col("_given_up").isNull()), before=batch_id)
+        keys.replace(known.where(serves | is_needed).withColumns(aged), before=batch_id)

@@ -1,14 +1,14 @@
 """Running a function over the micro-batches of one or more streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from warmjoin.operators.sizes import reusable
-from warmjoin.sources.scratch import scratch_scope
+from warmjoin.operators.sizes import reads_little
+from warmjoin.sources.scratch import materialize_split, scratch_scope
 
 Step = Callable[[DataFrame, int], object]
 
@@ -51,9 +51,21 @@ def merge_streams(**streams: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), wrapped)
 
 
-def part_of(batch: DataFrame, name: str) -> DataFrame:
-    """The rows of one of the streams in a batch of :func:`merge_streams`.
+def stream_name(batch: DataFrame) -> Column:
+    """Which of the streams of :func:`merge_streams` a row belongs to."""
+    return F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in batch.columns))
 
-    Every use of a micro-batch reads all of its sources in full, so a large part is stored once.
+
+def unwrapped(parts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each stream's share of a merged batch under its own columns again."""
+    return {name: rows.select(f"{name}.*") for name, rows in parts.items()}
+
+
+def parts_of(batch: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each stream in a batch of :func:`merge_streams`.
+
+    Every use of a micro-batch reads all of its sources in full, so a large one is split in one pass.
     """
-    return reusable(batch.where(F.col(name).isNotNull()).select(f"{name}.*"))
+    if reads_little(batch):
+        return unwrapped({name: batch.where(F.col(name).isNotNull()) for name in batch.columns})
+    return unwrapped(materialize_split(batch, stream_name(batch), batch.columns))

@@ -4,9 +4,9 @@ It emits hits at once, parks misses, requests their keys and releases them when
 *rule* decides what happens when a key misses again before its answer is in.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass, fields
-from functools import partial
-from typing import NamedTuple
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,90 +14,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from warmjoin import schemas
 from warmjoin.functions.coordinates import is_complete
-from warmjoin.operators.changelog import DELETED
-from warmjoin.operators.enrichment import CACHE, LOOKUP, enriched_only
-from warmjoin.operators.parking import MISSED, Exchange, last_parked
+from warmjoin.functions.frames import REQUEST_SCHEMA_ID
+from warmjoin.operators.changelog import DELETED, usable_changes
+from warmjoin.operators.changing_cache import ChangingExchange
+from warmjoin.operators.enrichment import CACHE, LOOKUP, OUTCOME, PENDING, QUARANTINED
+from warmjoin.operators.parking import MISSED, WAITING_SINCE, Exchange, last_parked
 from warmjoin.operators.probe import to_pending
 from warmjoin.operators.records import encode_requests
-from warmjoin.operators.sizes import reusable
-from warmjoin.operators.skew import fetch, join_by_key
+from warmjoin.operators.skew import fetch
 from warmjoin.schemas import Shape
 from warmjoin.sources import files
 from warmjoin.sources.inbox import Inbox
 from warmjoin.sources.keyed_table import KeyedTable
+from warmjoin.sources.scratch import materialize_split
 from warmjoin.sources.store import Log, side_by_side
-from warmjoin.sources.topics import Topic
+from warmjoin.sources.topics import UNREADABLE, Topic
 from warmjoin.streaming.config import Config
-from warmjoin.streaming.parked import ParkedEvents
 from warmjoin.streaming.retention import Retention
-from warmjoin.streaming.runner import merge_streams, part_of, run_batches
-
-KEEP_ALL = "all"
-KEEP_LATEST = "latest"
+from warmjoin.streaming.rules import KEEP_ALL, RULES, misses_in
+from warmjoin.streaming.runner import merge_streams, run_batches
+from warmjoin.streaming.steps import Backlog
 
 # The batch that holds the output of a backfill. A stream numbers its own from 0.
 BACKFILL_BATCH = -1
 
-
-class Decision(NamedTuple):
-    """What a rule makes of one batch."""
-
-    emitted: DataFrame
-    parked_changes: DataFrame
-    requesting: DataFrame
-
-
-def _enriched_in(exchange: Exchange) -> DataFrame:
-    """The batch's own events that hit the cache or are answered within the batch."""
-    return enriched_only(exchange.outcomes()).drop("emitted_ts")
-
-
-class KeepAll:
-    """Every miss waits, and its key is requested once. No event is lost or enriched twice."""
-
-    def __init__(self, spark: SparkSession, path: str, event_schema: str, shape: Shape):
-        self.shape = shape
-        self.parked = ParkedEvents(spark, path, event_schema, shape)
-
-    def decide(self, exchange: Exchange, misses: DataFrame, batch_id: int) -> Decision:
-        """Release all that wait for an answered key, and park the other misses."""
-        key, answers = self.shape.key, exchange.first_answers()
-        released = self.parked.released_by(answers, batch_id)
-        unanswered = join_by_key(misses, answers.select(key), key, "left_anti")
-        earliest = misses.groupBy(key).agg(F.min(F.struct("ts", self.shape.event_id)).alias("miss"))
-        return Decision(
-            emitted=_enriched_in(exchange).unionByName(released),
-            parked_changes=self.parked.turnover(unanswered, released),
-            requesting=earliest.join(exchange.newly_missed(), key, "left_semi").select(key, "miss.*"),
-        )
-
-
-class KeepLatest:
-    """Each miss replaces the parked event and is requested; every answer emits that event again.
-
-    The state stays at one event per key, at the price that events can be lost or repeated.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, event_schema: str, shape: Shape):
-        self.shape = shape
-        self.parked = KeyedTable(spark, path, event_schema, [shape.key])
-
-    def decide(self, exchange: Exchange, misses: DataFrame, batch_id: int) -> Decision:
-        """Emit each key's last miss once per answer, and leave it parked."""
-        key, values = self.shape.key, self.shape.values
-        latest = reusable(last_parked(misses, self.shape))
-        earlier = self.parked.read_matching(exchange.cache_updates().select(key), before=batch_id)
-        parked = latest.unionByName(earlier.join(latest, key, "left_anti"))
-        released = join_by_key(exchange.accepted.select(key, *values), parked, key, "inner")
-        hits = _enriched_in(exchange).where(F.col("via") == CACHE)
-        return Decision(
-            emitted=hits.unionByName(released.withColumn("via", F.lit(LOOKUP))),
-            parked_changes=latest,
-            requesting=misses,
-        )
-
-
-RULES = {KEEP_ALL: KeepAll, KEEP_LATEST: KeepLatest}
+STAGES = ("probes", "hits", "misses", "requests", "pending", "resolved")
 
 
 @dataclass(frozen=True)
@@ -109,13 +50,32 @@ class ServiceLogs:
     requests: Log | Topic
     cache_changes: Log | Topic
     bad_events: Log
+    bad_records: Log
     expired: Log
+    stage_counts: Log
 
     @classmethod
     def from_config(cls, config: Config) -> "ServiceLogs":
         """The logs of these names in a configuration."""
         return cls(**{field.name: config.log(field.name) for field in fields(cls)})
 
+    def folders(self) -> list[Log]:
+        """The logs that are not topics."""
+        return [log for log in vars(self).values() if isinstance(log, Log)]
+
+
+@dataclass(frozen=True)
+class ServiceOptions:
+    """Settings that change how the service works, but not what becomes of any event.
+
+    A backlog is worked off in batches of about ``batch_bytes``, and at least ``min_batches`` of them.
+    """
+
+    batch_bytes: int | None = None
+    min_batches: int = 1
+    count_stages: bool = False
+    request_schema_id: int = REQUEST_SCHEMA_ID
+
 
 class EnrichmentService:
     """Keeps its checkpoint, its cache and its parked events under ``state_folder``.
@@ -134,6 +94,7 @@ class EnrichmentService:
         event_schema: str = schemas.EVENTS,
         value_schema: str = schemas.COORDINATES_SCHEMA,
         retention: Retention = Retention(),
+        options: ServiceOptions = ServiceOptions(),
     ):
         if rule not in RULES:
             raise ValueError(f"the rule must be one of {sorted(RULES)}, not {rule!r}")
@@ -142,22 +103,38 @@ class EnrichmentService:
         self.shape = shape
         self.value_schema = value_schema
         self.retention = retention
+        self.options = options
+        self.state_folder = state_folder
         self.checkpoint = f"{state_folder}/checkpoint"
-        self._backfill_marker = f"{state_folder}/backfilled"
+        self.backlog = Backlog(spark, state_folder, options.batch_bytes, options.min_batches)
         self.rule = RULES[rule](spark, f"{state_folder}/parked", event_schema, shape)
-        key_schema = f"{shape.key} STRING, ts TIMESTAMP_NTZ, {value_schema}, {MISSED} BOOLEAN"
+        entry_schema = f"{shape.key} STRING, ts TIMESTAMP_NTZ, {value_schema}"
+        key_schema = f"{entry_schema}, {MISSED} BOOLEAN, {WAITING_SINCE} TIMESTAMP_NTZ"
         self.keys = KeyedTable(spark, f"{state_folder}/keys", key_schema, [shape.key])
 
     @classmethod
     def from_config(cls, config: Config) -> "EnrichmentService":
         """The service for address events that a configuration describes."""
-        rule = config.section("service").get("rule", KEEP_ALL)
-        logs = ServiceLogs.from_config(config)
-        return cls(config.spark, config.state_folder("service"), logs, rule, retention=config.retention())
+        settings = config.section("service")
+        named = {
+            field.name: settings[field.name] for field in fields(ServiceOptions) if field.name in settings
+        }
+        implied = {
+            "batch_bytes": config.byte_limit("events"),
+            "request_schema_id": config.request_schema_id(),
+        }
+        return cls(
+            config.spark,
+            config.state_folder("service"),
+            ServiceLogs.from_config(config),
+            settings.get("rule", KEEP_ALL),
+            retention=config.retention(),
+            options=ServiceOptions(**implied | named),
+        )
 
     def cache(self) -> DataFrame:
-        """The current cache."""
-        return self.keys.read().where(is_complete(self.shape.values)).drop(MISSED)
+        """The stored cache. An entry in it may have expired since the last sweep."""
+        return self.keys.read().where(is_complete(self.shape.values)).drop(MISSED, WAITING_SINCE)
 
     def parked(self) -> DataFrame:
         """The events that are parked now."""
@@ -165,69 +142,206 @@ class EnrichmentService:
 
     def load_cache(self, cache: DataFrame) -> None:
         """Start from these entries, which age only if they have a ``ts``. A used service keeps its own."""
-        if "ts" not in cache.columns:
-            cache = cache.withColumn("ts", F.lit(None).cast("timestamp_ntz"))
-        self.keys.seed(cache.where(is_complete(self.shape.values)).withColumn(MISSED, F.lit(False)))
+        never = F.lit(None).cast("timestamp_ntz")
+        self.keys.seed(self._entries(cache).withColumns({MISSED: F.lit(False), WAITING_SINCE: never}))
 
     def backfill(self, events: DataFrame, responses: DataFrame) -> None:
         """Work off history in batch, once. The stream then starts from the state that this leaves."""
-        if not files.exists(self.spark, self._backfill_marker):
+        if not files.exists(self.spark, marker := f"{self.state_folder}/backfilled"):
             self.process(events, responses, BACKFILL_BATCH)
-            files.make_folder(self.spark, self._backfill_marker)
+            files.make_folder(self.spark, marker)
 
-    def run(self, events: DataFrame, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Serve two streams. Within a batch ``ts`` orders the records; across batches, arrival."""
+    def run(
+        self,
+        events: DataFrame,
+        responses: DataFrame,
+        interval: str | None = None,
+        outside_changes: DataFrame | None = None,
+    ) -> StreamingQuery:
+        """Serve the streams. All that has arrived by a trigger takes effect in order of ``ts``."""
+        streams = {"events": events, "responses": responses, "outside_changes": outside_changes}
+        merged = merge_streams(**{name: rows for name, rows in streams.items() if rows is not None})
 
-        def step(batch: DataFrame, batch_id: int) -> None:
-            self.process(part_of(batch, "events"), part_of(batch, "responses"), batch_id)
+        def step(parts: Mapping[str, DataFrame], batch_id: int) -> None:
+            self.process(**self._readable(parts, batch_id), batch_id=batch_id)
 
-        return run_batches(merge_streams(events=events, responses=responses), step, self.checkpoint, interval)
+        return run_batches(merged, partial(self.backlog.run, step=step), self.checkpoint, interval)
 
     def redrive(self) -> DataFrame:
         """Request again each key that has parked events and no answer, and return the requests."""
         key, requests = self.shape.key, self.logs.requests
-        waiting = fetch(last_parked(self.parked(), self.shape), self.cache().select(key), key, "left_anti")
+        unanswered = self.keys.read().where(F.col(WAITING_SINCE).isNotNull()).select(key)
+        waiting = fetch(last_parked(self.parked(), self.shape), unanswered, key, "left_semi")
         # These batches count downwards, out of the way of the running stream's.
         taken = requests.numbers() if isinstance(requests, Log) else []
-        batch_id = min([BACKFILL_BATCH, *taken]) - 1
-        return requests.append(encode_requests(waiting, key, self.shape.event_id), batch_id)
+        return requests.append(self._requests(waiting), min([BACKFILL_BATCH, *taken]) - 1)
 
-    def process(self, events: DataFrame, responses: DataFrame, batch_id: int) -> None:
-        """Apply one batch of events and responses."""
-        key, event_id, logs = self.shape.key, self.shape.event_id, self.logs
+    def process(
+        self, events: DataFrame, responses: DataFrame, batch_id: int, outside_changes: DataFrame | None = None
+    ) -> None:
+        """Apply one batch of events, responses and changes that others made to the cache."""
+        logs, columns = self.logs, events.columns
         if self.retention.is_due(batch_id):
             # By the batch's earliest time, nothing goes that one of its records could still use.
             now = events.select("ts").union(responses.select("ts")).agg(F.min("ts")).scalar()
             self.retention.sweep(self.keys, self.rule.parked, logs.expired, self.shape, now, batch_id)
 
-        exchange = Exchange(events, responses, partial(self.keys.read_matching, before=batch_id), self.shape)
-        pending, *_ = side_by_side(
+        exchange = self._exchange(events, responses, outside_changes, batch_id)
+        routed, *_ = side_by_side(
             self.spark,
-            lambda: logs.pending.append(to_pending(exchange.misses(), self.value_schema), batch_id),
-            lambda: logs.bad_events.append(events.where(F.col(key).isNull()), batch_id),
-            lambda: logs.cache_changes.append(exchange.accepted.withColumn(DELETED, F.lit(False)), batch_id),
+            lambda: materialize_split(
+                exchange.outcomes(), F.col(OUTCOME), (CACHE, LOOKUP, PENDING, QUARANTINED)
+            ),
+            lambda: logs.cache_changes.append(
+                self._cache_changes(exchange.accepted, outside_changes), batch_id
+            ),
             lambda: self.keys.merge(exchange.changed_keys(), batch_id),
         )
-        # No answer can overtake its event: requests go out only once the misses are in the pending
-        # log, and answers are read by a later batch, which starts when this one is complete.
-        decision = self.rule.decide(exchange, pending.select(events.columns), batch_id)
-        side_by_side(
+        # No answer can overtake its event: it is read by a later batch, which starts after this one.
+        decision, misses = self.rule.decide(exchange, routed, batch_id), misses_in(routed).select(columns)
+        enriched, requests, pending, *_ = side_by_side(
             self.spark,
             lambda: logs.enriched.append(decision.emitted, batch_id),
+            lambda: logs.requests.append(self._requests(decision.requesting), batch_id),
+            lambda: logs.pending.append(to_pending(misses, self.value_schema), batch_id),
+            lambda: logs.bad_events.append(routed[QUARANTINED].select(columns), batch_id),
             lambda: self.rule.parked.merge(decision.parked_changes, batch_id),
-            lambda: logs.requests.append(encode_requests(decision.requesting, key, event_id), batch_id),
         )
+        if self.options.count_stages:
+            probes, resolved = events.dropna(subset=self.shape.key), enriched.where(F.col("via") == LOOKUP)
+            logs.stage_counts.append(
+                _row_counts(probes, routed[CACHE], misses, requests, pending, resolved), batch_id
+            )
+
+    def compact_changelogs(self) -> None:
+        """Reduce the logs ``cache_changes`` and ``pending`` to what :meth:`restore` needs of them."""
+        self._changelog("cache_changes").compact(self._last_changes)
+        self._changelog("pending").compact(self._still_parked)
+
+    def restore(self, starting_cache: DataFrame | None = None) -> None:
+        """Take over, once, from a stopped service whose logs these are and whose state is lost.
+
+        The cache and the parked events come from the changelogs, on top of the ``starting_cache``
+        that the other service had. This one then continues all logs, and the other is locked out.
+        """
+        if files.exists(self.spark, marker := f"{self.state_folder}/restored"):
+            return
+        key, values = self.shape.key, self.shape.values
+        self.rule.parked.seed(self._still_parked(self._changelog("pending").read_compacted()))
+        entries = self._last_changes(self._changelog("cache_changes").read_compacted())
+        entries = entries.select(key, "ts", *values, "answered_ts")
+        if starting_cache is not None:
+            untouched = self._entries(starting_cache).join(entries, key, "left_anti")
+            entries = entries.unionByName(untouched, allowMissingColumns=True)
+        parked = self.parked().groupBy(key).agg(F.min("ts").alias("parked_ts"))
+        history = {
+            MISSED: F.coalesce("parked_ts", "answered_ts").isNotNull(),
+            WAITING_SINCE: self.rule.waiting_since(F.col("parked_ts"), F.col("answered_ts")),
+        }
+        self.keys.seed(entries.join(parked, key, "outer").withColumns(history))
+        self.backlog.steps.start_at(max(log.next_number() for log in self.logs.folders()))
+        for log in self.logs.folders():
+            log.hand_over()
+        files.make_folder(self.spark, marker)
+
+    def _entries(self, cache: DataFrame) -> DataFrame:
+        ts = F.col("ts") if "ts" in cache.columns else F.lit(None).cast("timestamp_ntz")
+        return cache.where(is_complete(self.shape.values)).select(
+            self.shape.key, ts.alias("ts"), *self.shape.values
+        )
+
+    def _readable(self, parts: Mapping[str, DataFrame], batch_id: int) -> dict[str, DataFrame]:
+        """Set aside the records of topics that could not be decoded, and return the others."""
+        from_topics = {name: rows for name, rows in parts.items() if UNREADABLE in rows.columns}
+        is_readable = F.col(UNREADABLE).isNull()
+        bad = [
+            rows.where(~is_readable).select(
+                rows[0].alias("seq"), "ts", F.lit(name).alias("log"), f"{UNREADABLE}.*"
+            )
+            for name, rows in from_topics.items()
+        ]
+        if bad:
+            self.logs.bad_records.append(reduce(DataFrame.union, bad), batch_id)
+        return {
+            **parts,
+            **{name: rows.where(is_readable).drop(UNREADABLE) for name, rows in from_topics.items()},
+        }
+
+    def _exchange(
+        self, events: DataFrame, responses: DataFrame, changes: DataFrame | None, batch_id: int
+    ) -> Exchange | ChangingExchange:
+        state_of, lifetime = partial(self.keys.read_matching, before=batch_id), self.retention.cache_lifetime
+        if changes is None and lifetime is None:
+            return Exchange(events, responses, state_of, self.shape)
+        return ChangingExchange(events, responses, changes, state_of, lifetime, self.shape)
+
+    def _requests(self, misses: DataFrame) -> DataFrame:
+        return encode_requests(misses, self.shape.key, self.shape.event_id, self.options.request_schema_id)
+
+    def _cache_changes(self, accepted: DataFrame, outside_changes: DataFrame | None) -> DataFrame:
+        """All that touched the cache. Only the records of responses have an ``answered_ts``."""
+        answers = accepted.withColumns({DELETED: F.lit(False), "answered_ts": F.col("ts")})
+        if outside_changes is None:
+            return answers
+        values = self.shape.values
+        cleared = {name: F.when(~F.col(DELETED), F.col(name)) for name in values}
+        applied = usable_changes(outside_changes, values).dropna(subset=self.shape.key).withColumns(cleared)
+        return answers.unionByName(applied.select(*accepted.columns, DELETED), allowMissingColumns=True)
+
+    def _changelog(self, name: str) -> Log:
+        if not isinstance(log := getattr(self.logs, name), Log):
+            raise ValueError(f"the log {name} must be a folder to be compacted or restored from")
+        return log
+
+    def _last_changes(self, changes: DataFrame) -> DataFrame:
+        """Each key's last record, which also takes over when the key was last answered."""
+        record = F.struct(*(name for name in changes.columns if name != "answered_ts"))
+        order = F.struct(Log.label, "ts", F.col("answered_ts").isNotNull(), "seq")
+        last = F.max_by(record, order).alias("last"), F.max("answered_ts").alias("answered_ts")
+        return changes.groupBy(self.shape.key).agg(*last).select("last.*", "answered_ts")
+
+    def _still_parked(self, pending: DataFrame) -> DataFrame:
+        return self.rule.still_parked(pending, self.logs.enriched.read())
+
+
+def _row_counts(*passing: DataFrame) -> DataFrame:
+    """The number of rows ``passing`` each of the stages."""
+    tagged = (rows.select(F.lit(stage).alias("stage")) for stage, rows in zip(STAGES, passing, strict=True))
+    return stage_totals(reduce(DataFrame.union, tagged).withColumn("row_count", F.lit(1)))
+
+
+def stage_totals(counts: DataFrame) -> DataFrame:
+    """One row for each stage with the sum of its ``row_count``, which is 0 if it has none."""
+    totals = (F.sum(F.when(F.col("stage") == stage, F.col("row_count"))).alias(stage) for stage in STAGES)
+    return counts.agg(*totals).fillna(0).unpivot([], list(STAGES), "stage", "row_count")
+
+
+def serve(service: EnrichmentService, config: Config, interval: str | None = None) -> StreamingQuery:
+    """Give a service the starting state that its configuration names, and run it on its logs."""
+    settings, cache = config.section("service"), None
+    if "starting_cache" in settings:
+        cache = Inbox(config.spark, config.locate(settings["starting_cache"]), schemas.CACHE_SNAPSHOT).read()
+    if settings.get("restore"):
+        service.restore(cache)
+    elif cache is not None:
+        service.load_cache(cache)
+    changes = config.read_backlog("outside_changes") if settings.get("shared_cache") else None
+    return service.run(config.read_backlog("events"), config.read_backlog("responses"), interval, changes)
 
 
 def run_service(spark: SparkSession, config_file: str, interval: str | None = None) -> StreamingQuery:
     """Run the enrichment service on the logs that a configuration file names."""
     config = Config(spark, config_file)
-    service = EnrichmentService.from_config(config)
-    if starting_cache := config.section("service").get("starting_cache"):
-        service.load_cache(Inbox(spark, config.locate(starting_cache), schemas.CACHE_SNAPSHOT).read())
-    return service.run(config.read_stream("events"), config.read_stream("responses"), interval)
+    return serve(EnrichmentService.from_config(config), config, interval)
 
 
 def redrive_service(spark: SparkSession, config_file: str) -> DataFrame:
     """Request again all that a deployment still waits for, as after an outage of the provider."""
     return EnrichmentService.from_config(Config(spark, config_file)).redrive()
+
+
+def compact_service(spark: SparkSession, config_file: str) -> DataFrame:
+    """Compact a deployment's cache and pending changelogs, and return the cache's."""
+    service = EnrichmentService.from_config(Config(spark, config_file))
+    service.compact_changelogs()
+    return service.logs.cache_changes.read_compacted()

@@ -1,5 +1,6 @@
 """The lookup worker: turns a stream of encoded requests into a stream of responses."""
 
+import math
 from dataclasses import dataclass, fields
 from datetime import timedelta
 from functools import partial
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from warmjoin.functions.frames import REQUEST_SCHEMA_ID
+from warmjoin.functions.keys import shard_of
 from warmjoin.operators.enrichment import EVENT_COUNT, to_requests
 from warmjoin.operators.external import CallPolicy, client_resolver
 from warmjoin.operators.lookup import Resolver, gazetteer_resolver, split_failures, to_responses
@@ -17,12 +20,18 @@ from warmjoin.operators.sizes import reusable
 from warmjoin.operators.skew import join_by_key
 from warmjoin.schemas import ADDRESS, COORDINATES, GAZETTEER
 from warmjoin.sources.inbox import Inbox
+from warmjoin.sources.scratch import materialize
 from warmjoin.sources.store import Log, side_by_side
 from warmjoin.sources.topics import Topic
 from warmjoin.streaming.config import Config
 from warmjoin.streaming.runner import run_batches
+from warmjoin.streaming.steps import Steps
 
 DEFAULT_CLIENT = "warmjoin.sources.geocoder:HttpGeocoder"
+CALLS_PER_LOT = 10_000
+
+_SHARD = "_shard"
+_SHARDS = 2**30
 
 # A response is stamped just after its request. That orders it behind the miss that caused it
 # when the logs are worked off again, and unlike the wall clock it is the same in every attempt.
@@ -46,16 +55,41 @@ class WorkerLogs:
 class LookupWorker:
     """Answers every readable request, asking the resolver once per address and batch.
 
-    The resolver's answers are stored before anything is sent, so a batch that is run again after
-    a crash pays for no lookup twice and sends the same responses.
+    With ``calls_per_lot``, a batch's addresses are divided into lots of about that size, and each
+    lot's responses are sent before the next lot begins. The resolver's answers are stored before
+    anything is sent, so a crash pays for at most one lot twice and changes no response.
     """
 
-    def __init__(self, spark: SparkSession, state_folder: str, logs: WorkerLogs, resolver: Resolver):
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_folder: str,
+        logs: WorkerLogs,
+        resolver: Resolver,
+        calls_per_lot: int | None = None,
+        schema_id: int = REQUEST_SCHEMA_ID,
+    ):
         self.spark = spark
         self.logs = logs
         self.resolver = resolver
+        self.calls_per_lot = calls_per_lot
+        self.schema_id = schema_id
         self.checkpoint = f"{state_folder}/checkpoint"
         self.answers = Log(spark, f"{state_folder}/answers")
+        self.steps = Steps(spark, f"{state_folder}/steps")
+
+    @classmethod
+    def from_config(cls, config: Config) -> "LookupWorker":
+        """The worker that a configuration describes. By default only a client is asked in lots."""
+        settings = config.section("worker")
+        return cls(
+            config.spark,
+            config.state_folder("worker"),
+            WorkerLogs.from_config(config),
+            configured_resolver(config),
+            settings.get("calls_per_lot", None if "gazetteer" in settings else CALLS_PER_LOT),
+            config.request_schema_id(),
+        )
 
     def run(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Serve a stream of requests."""
@@ -63,21 +97,34 @@ class LookupWorker:
 
     def process(self, requests: DataFrame, batch_id: int) -> None:
         """Answer one batch. Unreadable requests and failed lookups are set aside."""
-        if requests.isEmpty():
-            # An empty reply would wake the service, whose empty requests would wake the worker.
-            return
-        readable, unreadable = quarantine(decode_requests(requests))
-        answers = self.answers.append(self.resolver(to_requests(readable, ADDRESS)), batch_id)
+        decoded = decode_requests(requests, self.schema_id).withColumn(_SHARD, shard_of(ADDRESS, _SHARDS))
+        # An empty reply would wake the service, whose empty requests would wake the worker.
+        lots = 0 if requests.isEmpty() else 1
+        if lots and self.calls_per_lot:
+            # In order of their shards, each lot reads only its own pages.
+            decoded = materialize(decoded.sortWithinPartitions(_SHARD))
+            lots = math.ceil(decoded.select(ADDRESS).distinct().count() / self.calls_per_lot)
+
+        def answer_lot(numbers: range, number: int) -> None:
+            first, end = (_SHARDS * (numbers.index(number) + side) // len(numbers) for side in (0, 1))
+            lot = decoded.where(F.col(_SHARD).between(first, end - 1)) if len(numbers) > 1 else decoded
+            self._answer(lot.drop(_SHARD), number)
+
+        self.steps.run(batch_id, lots, answer_lot)
+
+    def _answer(self, decoded: DataFrame, number: int) -> None:
+        readable, unreadable = quarantine(decoded)
+        answers = self.answers.append(self.resolver(to_requests(readable, ADDRESS)), number)
         results = join_by_key(readable.drop("frame"), answers, ADDRESS, "inner", EVENT_COUNT)
         answered, failed = split_failures(reusable(results))
         responses = to_responses(answered.withColumn("ts", F.col("ts") + F.lit(_RESPONSE_DELAY)), "seq")
         side_by_side(
             self.spark,
-            partial(self.logs.responses.append, responses, batch_id),
-            partial(self.logs.failed_lookups.append, failed.drop(*COORDINATES), batch_id),
-            partial(self.logs.bad_requests.append, unreadable.drop(ADDRESS), batch_id),
+            partial(self.logs.responses.append, responses, number),
+            partial(self.logs.failed_lookups.append, failed.drop(*COORDINATES), number),
+            partial(self.logs.bad_requests.append, unreadable.drop(ADDRESS), number),
         )
-        self.answers.retire(below=batch_id)
+        self.answers.retire(below=number)
 
 
 def configured_resolver(config: Config) -> Resolver:
@@ -92,6 +139,4 @@ def configured_resolver(config: Config) -> Resolver:
 def run_worker(spark: SparkSession, config_file: str, interval: str | None = None) -> StreamingQuery:
     """Run the lookup worker on the logs that a configuration file names."""
     config = Config(spark, config_file)
-    logs = WorkerLogs.from_config(config)
-    worker = LookupWorker(spark, config.state_folder("worker"), logs, configured_resolver(config))
-    return worker.run(config.read_stream("requests"), interval)
+    return LookupWorker.from_config(config).run(config.read_stream("requests"), interval)
