@@ -4,6 +4,7 @@ import math
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from os.path import commonprefix
 from statistics import fmean
 
 import pyarrow as pa
@@ -36,8 +37,16 @@ _MIN_TOXIC_EXAMPLES = 2
 _USES_PER_WORD = 2
 # Clean examples imagined for every word, so that much evidence outranks a little flawless evidence.
 _DOUBT = 4
-# The share of the best word's merit that an example's second word needs to be nominated too.
-_RUNNER_UP = 0.8
+# An example nominates so many words at most, each with at least this share of its best word's merit.
+_NOMINATIONS, _RUNNER_UP = 3, 0.8
+# The letters at the end of a term that an inflection may change.
+_ENDING = 2
+
+
+def _neighbourhood(word: str, distance: int, term: str) -> tuple[int, str]:
+    """What a near word is judged with: the words of its stem, or else those as far from its term."""
+    stem = commonprefix([word, term])
+    return (0, stem) if len(stem) >= len(term) - _ENDING else (distance, term)
 
 
 @dataclass(frozen=True)
@@ -46,7 +55,7 @@ class Lexicon:
 
     A word near a term gets the term's weight, lowered for each edit. Training can say better:
     ``spellings`` has the weights of near words that were seen, which is 0 for harmless ones, and
-    ``neighbourhoods`` those of unseen words at some (distance, term). ``lone_trust`` scales a text's
+    ``neighbourhoods`` those that unseen words inherit from them. ``lone_trust`` scales a text's
     strongest match: below 1, a match needs others to back it up.
     """
 
@@ -57,7 +66,9 @@ class Lexicon:
 
     def weight(self, word: str, distance: int, term: str) -> float:
         """The weight of a word that lies so far from a term."""
-        assumed = self.neighbourhoods.get((distance, term), self.terms[term] * _PER_EDIT**distance)
+        assumed = self.terms[term] * _PER_EDIT**distance
+        if distance:
+            assumed = self.neighbourhoods.get(_neighbourhood(word, distance, term), assumed)
         return self.spellings.get(word, assumed)
 
 
@@ -141,17 +152,24 @@ def _nominated_terms(words: DataFrame, counts: DataFrame) -> Lexicon:
     best_first = Window.partitionBy("example").orderBy(merit.desc(), "word")
     standing = {"place": F.row_number().over(best_first), "best": F.max(merit).over(best_first)}
     ranked = words.where("toxic").join(store(telling), "word").withColumns(standing)
-    nominated = ranked.where((F.col("place") <= 2) & (merit >= _RUNNER_UP * F.col("best")))
+    nominated = ranked.where((F.col("place") <= _NOMINATIONS) & (merit >= _RUNNER_UP * F.col("best")))
     return Lexicon(dict(nominated.select("word", precision).distinct().collect()))
 
 
 def _with_spellings(plain: Lexicon, counts: DataFrame) -> Lexicon:
-    spellings, records = {}, {}
-    for word, n_toxic, n, distance, term in _near_words(counts, list(plain.terms)).collect():
-        assumed = plain.weight(word, distance, term)
-        spellings[word] = n_toxic / (n + 1) if (n_toxic + assumed) / (n + 1) >= _MIN_PRECISION else 0.0
-        records.setdefault((distance, term), [assumed]).append(spellings[word])
-    return Lexicon(plain.terms, spellings, {place: fmean(weights) for place, weights in records.items()})
+    """Weigh each near word by its own record, plus one imagined example that follows its neighbourhood's."""
+    near, records = sorted(_near_words(counts, list(plain.terms)).collect()), {}
+    for word, n_toxic, n, *match in near:
+        records.setdefault(_neighbourhood(word, *match), [plain.weight(word, *match)]).append(n_toxic / n)
+    typical = {place: fmean(shares) for place, shares in records.items()}
+    spellings = {
+        word: (n_toxic + typical[_neighbourhood(word, *match)]) / (n + 1) for word, n_toxic, n, *match in near
+    }
+
+    def telling(weights: dict) -> dict:
+        return {key: weight if weight >= _MIN_PRECISION else 0.0 for key, weight in weights.items()}
+
+    return Lexicon(plain.terms, telling(spellings), telling(typical))
 
 
 def _with_lone_trust(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
@@ -165,7 +183,7 @@ def _with_lone_trust(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
 def learn_lexicon(docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000) -> Lexicon:
     """Learn a lexicon from at most ``max_examples`` rows of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    Each toxic example nominates the one or two words that explain it best. So the rare words that
+    Each toxic example nominates the few words that explain it best. So the rare words that
     merely share a text with insults stay out, even if that text has thousands of near copies, and
     the examples bound the lexicon's size. Words near a term are then weighed by their own record.
     Last, the examples show how far a single match can be trusted.
