@@ -1,5 +1,6 @@
 """Enriching history in scheduled runs of one day each."""
 
+import math
 from datetime import date
 from itertools import dropwhile
 from typing import NamedTuple
@@ -13,7 +14,6 @@ from warmjoin.operators import enrichment
 from warmjoin.operators.changelog import latest_by_key
 from warmjoin.schemas import ADDRESS, COORDINATES, COORDINATES_SCHEMA
 from warmjoin.sources.daily_table import DAY, DailyTable
-from warmjoin.sources.store import Log
 from warmjoin.sources.workspace import Workspace
 
 
@@ -40,22 +40,21 @@ class _Calendar:
         bounds = F.min("event_id").alias("first_id"), F.max("event_id").alias("last_id")
         self.spans.append(new.groupBy(DAY).agg(*bounds), self.spans.next_number())
 
-        runs = self.finished.read_batches(self.finished.numbers())
-        notes = self.spans.read().unionByName(runs, allowMissingColumns=True)
-        summary = notes.groupBy(DAY).agg(F.min("first_id"), *map(F.max, ("last_id", "covered_id", Log.label)))
-        days, newest_run = [], -1
-        for day, first_id, last_id, covered_id, run in sorted(summary.collect()):
-            # A day is also out of date if an earlier one, whose cache it starts from, ran after it.
-            days.append(_Day(day, first_id, last_id, covered_id == last_id and run >= newest_run))
-            newest_run = max(newest_run, run or 0)
+        notes = self.spans.read().unionByName(self.finished.read(), allowMissingColumns=True)
+        summary = notes.groupBy(DAY).agg(F.min("first_id"), F.max("last_id"), F.max("covered_id"))
+        days, needed_id = [], -math.inf
+        for day, first_id, last_id, covered_id in sorted(summary.collect()):
+            # A late event also changes the cache that all later days start from.
+            needed_id = max(needed_id, last_id)
+            days.append(_Day(day, first_id, last_id, covered_id is not None and covered_id >= needed_id))
         return days
 
     def mark_finished(self, first_day: date, last_day: date) -> None:
-        """Note that the output of these days covers all their events so far."""
-        spans = self.spans.read().where(F.col(DAY).between(first_day, last_day))
-        self.finished.append(
-            spans.groupBy(DAY).agg(F.max("last_id").alias("covered_id")), self.finished.next_number()
-        )
+        """Note that the output of these days takes all events so far into account."""
+        spans = self.spans.read()
+        days = spans.where(F.col(DAY).between(first_day, last_day)).select(DAY).distinct()
+        covered = days.withColumn("covered_id", spans.agg(F.max("last_id")).scalar())
+        self.finished.append(covered, self.finished.next_number())
 
 
 def enrich_daily(

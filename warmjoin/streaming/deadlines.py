@@ -87,6 +87,7 @@ class Deadlines:
     def finish(self) -> None:
         """Declare that no more records will come, which lets all deadlines pass."""
         self._settle(self.unsettled.read(END_OF_STREAM - 1), F.lit(True), END_OF_STREAM)
+        self.unsettled.retire(below=END_OF_STREAM)
 
     def _advance_time(self, batch: DataFrame, batch_id: int) -> Column:
         """Record how far each stream has come; return the time before which all is known."""
