@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 # Terms of so many letters tolerate one edit, and two. Shorter ones are too close to other words.
 _ONE_EDIT_FROM, _TWO_EDITS_FROM = 5, 8
 _REMEMBERED_STATES = 50_000
+_REMEMBERED_WORDS = 500_000
 
 
 def allowed_edits(term: str) -> int:
@@ -46,8 +47,18 @@ class FuzzyMatcher:
                 node = node.children.setdefault(letter, _Node())
                 node.budget = max(node.budget, allowed_edits(term))
             node.term = term
+        self._unmatched: set[str] = set()
         self._forget()
 
+    def matches(self, words: Iterable[str]) -> dict[str, tuple[int, str]]:
+        """The :meth:`closest` term of each word that has one. Most words are known not to."""
+        if len(self._unmatched) > _REMEMBERED_WORDS:
+            self._unmatched.clear()
+        open_words = set(words) - self._unmatched
+        found = {word: match for word in open_words if (match := self.closest(word))}
+        self._unmatched |= open_words.difference(found)
+        return found
+
     def closest(self, word: str) -> tuple[int, str] | None:
         """The nearest term within its allowed edits as (distance, term), the first in order at a tie."""
         if len(self._states) > _REMEMBERED_STATES:

@@ -131,8 +131,8 @@ def _evidence(lexicon: Lexicon, window: int) -> Column:
     )
 
     def weigh(text: str, matcher: FuzzyMatcher) -> tuple[float, float, list[str]]:
-        near = filter(matcher.closest, set(_WORD.findall(text)))
-        weights = {word: weight for word in near if (weight := lexicon.weight(word, *matcher.closest(word)))}
+        near = matcher.matches(_WORD.findall(text))
+        weights = {word: weight for word, match in near.items() if (weight := lexicon.weight(word, *match))}
         *rest, strongest = _in_context(text, weights, window) if weights else [0.0]
         return strongest, 1.0 - math.prod(1 - weight for weight in rest), sorted(weights)
 
