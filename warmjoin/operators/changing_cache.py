@@ -77,7 +77,8 @@ class ChangingExchange:
 
     def _accept(self, events: DataFrame, responses: DataFrame, changes: DataFrame) -> DataFrame:
         key = self.shape.key
-        in_question = reusable(self.known.where(~F.col(MISSED)).select(key).join(responses, key, "left_semi"))
+        answered = responses.select(key).distinct()
+        in_question = reusable(answered.join(self.known.where(~F.col(MISSED)), key, "left_semi"))
         visits = join_by_key(events.select(key, "ts", self.shape.event_id), in_question, key, "left_semi")
         misses = self._probe(reusable(visits), changes).where(F.col(_ENTRY).isNull())
         first_misses = misses.groupBy(key).agg(F.min("ts").alias("_first_miss"))

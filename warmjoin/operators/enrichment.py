@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warmjoin.operators.lookup import OK, STATUS, Resolver
+from warmjoin.operators.sizes import reusable_split
 from warmjoin.operators.skew import fetch, join_by_key
-from warmjoin.sources.scratch import materialize, materialize_split
+from warmjoin.sources.scratch import materialize
 
 OUTCOME = "outcome"
 CACHE = "cache"
@@ -92,9 +93,8 @@ def answer_requests(
         return merge_outputs(looked_up.select(*requests.columns, *values).limit(0), looked_up)
     probed = fetch(requests, cache.select(key, F.struct(*values).alias("_entry")), key)
     # Once the misses are stored, the resolver can see how few they are and fetch only their rows.
-    parts = materialize_split(
-        probed, F.when(F.col("_entry").isNull(), LOOKUP).otherwise(CACHE), (CACHE, LOOKUP)
-    )
+    route = F.when(F.col("_entry").isNull(), LOOKUP).otherwise(CACHE)
+    parts = reusable_split(probed, route, (CACHE, LOOKUP))
     hits = parts[CACHE].select(*requests.columns, "_entry.*")
     return merge_outputs(hits, resolver(parts[LOOKUP].select(requests.columns)))
 

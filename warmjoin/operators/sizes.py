@@ -4,10 +4,12 @@ All are relative to ``spark.sql.autoBroadcastJoinThreshold``. Setting that to -1
 every operator take the plan it would take on huge inputs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from warmjoin.session import shuffle_partitions
-from warmjoin.sources.scratch import materialize
+from warmjoin.sources.scratch import materialize, materialize_split
 
 _INPUT_BYTES_PER_TASK = 16 * 2**20
 # Spark takes an unknown size for the largest long, and scales that down with the width of a row.
@@ -58,3 +60,10 @@ def task_count(rows: DataFrame) -> int:
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare a derived result for several passes: store it, unless redoing it is cheaper."""
     return rows if reads_little(rows) else materialize(rows)
+
+
+def reusable_split(rows: DataFrame, route: Column, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Like :func:`reusable`, with the rows apart for each of the names that ``route`` gives."""
+    if reads_little(rows):
+        return {name: rows.where(route == name) for name in names}
+    return materialize_split(rows, route, names)

@@ -57,7 +57,7 @@ def fetch(keys: DataFrame, table: DataFrame, key: str, how: str = "left") -> Dat
     """
     if fits_in_memory(table):
         table = F.broadcast(table)
-    elif not reads_little(table) and fits_in_memory(wanted := keys.select(key)):
+    elif not reads_little(table) and (fits_in_memory(wanted := keys.select(key)) or reads_little(keys)):
         table = table.join(F.broadcast(wanted), key, "left_semi")
     return keys.join(table, key, how)
 

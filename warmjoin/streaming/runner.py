@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from warmjoin.operators.sizes import reads_little
-from warmjoin.sources.scratch import materialize_split, scratch_scope
+from warmjoin.operators.sizes import reusable_split
+from warmjoin.sources.scratch import scratch_scope
 
 Step = Callable[[DataFrame, int], object]
 
@@ -66,6 +66,4 @@ def parts_of(batch: DataFrame) -> dict[str, DataFrame]:
 
     Every use of a micro-batch reads all of its sources in full, so a large one is split in one pass.
     """
-    if reads_little(batch):
-        return unwrapped({name: batch.where(F.col(name).isNotNull()) for name in batch.columns})
-    return unwrapped(materialize_split(batch, stream_name(batch), batch.columns))
+    return unwrapped(reusable_split(batch, stream_name(batch), batch.columns))
