@@ -125,6 +125,5 @@ def mix_sources(
     spark = docs.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, int(epochs * input_bytes(docs)) // _BYTES_PER_TASK)
     is_lopsided = not tables.where(F.col("rate") > _COPIES_PER_LOT).isEmpty()
-    return _shuffled_copies(
-        drawn, F.col(name), min(wanted, shuffle_partitions(spark)), is_lopsided
-    ).drop(name)
+    tasks = min(wanted, shuffle_partitions(spark))
+    return _shuffled_copies(drawn, F.col(name), tasks, is_lopsided).drop(name)

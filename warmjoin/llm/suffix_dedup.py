@@ -79,11 +79,9 @@ def _distinct_texts(docs: DataFrame, phrasing: _Phrasing) -> DataFrame:
     def phrases_of(texts: pa.Array) -> pa.Array:
         return pa.array([phrasing.cut(text.as_py()) for text in texts], fields)
 
-    phrased = docs.where(F.octet_length("text") >= phrasing.min_length).select(
-        _digest().alias("digest"), row_key().alias("key"), phrases_of(
-            F.col("text").cast("binary")
-        ).alias("phrases")
-    )
+    phrases = phrases_of(F.col("text").cast("binary")).alias("phrases")
+    long_enough = docs.where(F.octet_length("text") >= phrasing.min_length)
+    phrased = long_enough.select(_digest().alias("digest"), row_key().alias("key"), phrases)
     distinct = phrased.groupBy("digest").agg(
         F.count("*").alias("copies"), F.min("key").alias("key"), F.first("phrases").alias("phrases")
     )
@@ -114,9 +112,10 @@ def _matches(sequences: DataFrame, phrasing: _Phrasing, depth: int) -> DataFrame
     )
     first, cuts = F.col("position") + 1, F.col("cuts")
     suffixes = ranks.join(sequences, "sequence").select(
-        *ranks.columns, "key", F.slice("names", first, depth).alias("prefix"), F.slice(
-            cuts, first, depth + 1
-        ).alias("cuts")
+        *ranks.columns,
+        "key",
+        F.slice("names", first, depth).alias("prefix"),
+        F.slice(cuts, first, depth + 1).alias("cuts"),
     )
 
     def may_hold_core(phrases: Column) -> Column:
