@@ -126,12 +126,11 @@ class ChangingExchange:
         )
         last = self.settings.groupBy(key).agg(F.max_by(F.struct(*fields), "ts").alias("_last"))
         was_set, has_missed = F.col("_last").isNotNull(), F.col("_misses").isNotNull()
+        earlier_wait = F.when(F.col("_answered").isNull(), F.col(WAITING_SINCE))
         joined = self.known.join(last, key, "left").join(last_answers, key, "left").join(misses, key, "left")
         return joined.where(was_set | has_missed).select(
             key,
             *(F.when(was_set, F.col("_last")[name]).otherwise(F.col(name)).alias(name) for name in fields),
             (F.col(MISSED) | has_missed).alias(MISSED),
-            F.coalesce(
-                F.when(F.col("_answered").isNull(), F.col(WAITING_SINCE)), "_since"
-            ).alias(WAITING_SINCE),
+            F.coalesce(earlier_wait, "_since").alias(WAITING_SINCE),
         )

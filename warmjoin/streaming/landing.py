@@ -50,9 +50,8 @@ class Landing:
         self.origin = schemas.as_struct(_ORIGIN).fieldNames()
         self.quarantine = Log(spark, f"{folder}/quarantine", f"{_ORIGIN}, frame BINARY, reason STRING")
         self.tables: Mapping[TopicSchema, Log] = {
-            schema: Log(
-                spark, f"{folder}/topics/{schema.topic}", f"{_ORIGIN}, {schema.fields}"
-            ) for schema in topics
+            schema: Log(spark, f"{folder}/topics/{schema.topic}", f"{_ORIGIN}, {schema.fields}")
+            for schema in topics
         }
 
     def run(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:

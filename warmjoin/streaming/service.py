@@ -40,6 +40,8 @@ BACKFILL_BATCH = -1
 
 STAGES = ("probes", "hits", "misses", "requests", "pending", "resolved")
 
+_OUTCOMES = (CACHE, LOOKUP, PENDING, QUARANTINED)
+
 
 @dataclass(frozen=True)
 class ServiceLogs:
@@ -187,31 +189,32 @@ class EnrichmentService:
             self.retention.sweep(self.keys, self.rule.parked, logs.expired, self.shape, now, batch_id)
 
         exchange = self._exchange(events, responses, outside_changes, batch_id)
+        cache_changes = self._cache_changes(exchange.accepted, outside_changes)
         routed, *_ = side_by_side(
             self.spark,
-            lambda: materialize_split(
-                exchange.outcomes(), F.col(OUTCOME), (CACHE, LOOKUP, PENDING, QUARANTINED)
-            ),
-            lambda: logs.cache_changes.append(
-                self._cache_changes(exchange.accepted, outside_changes), batch_id
-            ),
+            lambda: materialize_split(exchange.outcomes(), F.col(OUTCOME), _OUTCOMES),
+            lambda: logs.cache_changes.append(cache_changes, batch_id),
             lambda: self.keys.merge(exchange.changed_keys(), batch_id),
         )
-        # No answer can overtake its event: it is read by a later batch, which starts after this one.
         decision, misses = self.rule.decide(exchange, routed, batch_id), misses_in(routed).select(columns)
-        enriched, requests, pending, *_ = side_by_side(
+
+        def park_then_request() -> tuple[DataFrame, DataFrame]:
+            # No answer can overtake its event: requests go out only once the misses are in the pending
+            # log, and answers are read by a later batch, which starts when this one is complete.
+            parked = logs.pending.append(to_pending(misses, self.value_schema), batch_id)
+            return parked, logs.requests.append(self._requests(decision.requesting), batch_id)
+
+        (pending, requests), enriched, *_ = side_by_side(
             self.spark,
+            park_then_request,
             lambda: logs.enriched.append(decision.emitted, batch_id),
-            lambda: logs.requests.append(self._requests(decision.requesting), batch_id),
-            lambda: logs.pending.append(to_pending(misses, self.value_schema), batch_id),
             lambda: logs.bad_events.append(routed[QUARANTINED].select(columns), batch_id),
             lambda: self.rule.parked.merge(decision.parked_changes, batch_id),
         )
         if self.options.count_stages:
             probes, resolved = events.dropna(subset=self.shape.key), enriched.where(F.col("via") == LOOKUP)
-            logs.stage_counts.append(
-                _row_counts(probes, routed[CACHE], misses, requests, pending, resolved), batch_id
-            )
+            counts = _row_counts(probes, routed[CACHE], misses, requests, pending, resolved)
+            logs.stage_counts.append(counts, batch_id)
 
     def compact_changelogs(self) -> None:
         """Reduce the logs ``cache_changes`` and ``pending`` to what :meth:`restore` needs of them."""
