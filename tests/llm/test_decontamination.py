@@ -51,6 +51,12 @@ def test_reworded_items_are_caught_and_lookalikes_are_not(spark, large_input_pla
     assert [tuple(row.passages[0]) for row in found if row.doc_id == 0] == [(30, 50, 20, 1)] * 2
 
 
+def test_a_long_text_made_of_nothing_but_items(spark):
+    docs = documents(spark, [(1, f"{GIFT.format('Kim', 'Lou', 'Kim')} " * 10_000)])
+    (row,) = collected(find_contamination(docs, frame(spark, ITEMS, SCHEMAS["benchmark"])))
+    assert list(map(tuple, row.passages)) == [(0, 160_000, 160_000, 2)]
+
+
 def test_empty_tables(spark):
     some, none = frame(spark, ITEMS, SCHEMAS["benchmark"]), frame(spark, [], SCHEMAS["benchmark"])
     assert find_contamination(documents(spark, []), some).isEmpty()

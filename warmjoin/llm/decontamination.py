@@ -102,17 +102,21 @@ def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 def _hits(docs: DataFrame, known: DataFrame, window: int) -> DataFrame:
     """The windows of the documents that fit a known template with consistent slots."""
     windows = _windows(docs.select(row_key().alias("key"), "text"), window)
-    consistent = F.filter("readings", lambda reading: ~F.exists(reading["ties"], _is_broken))
-    matches = windows.join(F.broadcast(known), "hash")
-    fitting = F.when(F.col("shape") == F.col("item_shape"), F.slice(consistent, 1, 1))
-    return matches.select("key", "start", F.inline(fitting)).drop("ties")
+    matches = windows.join(F.broadcast(known), "hash").where(F.col("shape") == F.col("item_shape"))
+    # Generators see a text's tokens in place. An array function here would copy them for every hit.
+    readings = matches.select("key", "start", "tokens", "template", F.inline("readings"))
+    ties = readings.withColumn("tie", F.explode_outer("ties")).withColumn("broken", _is_broken(F.col("tie")))
+    item = "item_tokens", "item_id"
+    judged = ties.groupBy("key", "start", "ties", *item).agg(F.bool_or("broken").alias("broken"))
+    consistent = judged.where("NOT broken").groupBy("key", "start").agg(F.min(F.struct(*item)).alias("item"))
+    return consistent.select("key", "start", "item.*")
 
 
 def _passages(hits: DataFrame, window: int, min_tokens: int) -> DataFrame:
     """Join hits that are at most a window apart into passages, and keep those that are long enough."""
     in_order = Window.partitionBy("key").orderBy("start")
     step = F.col("start") - F.lag("start").over(in_order)
-    stepped = hits.distinct().withColumn("step", step)
+    stepped = hits.withColumn("step", step)
     numbered = stepped.withColumn("passage", F.count_if(F.col("step") > 2 * window).over(in_order))
     passages = numbered.groupBy("key", "passage").agg(
         F.min("start").alias("start"),
@@ -141,7 +145,7 @@ def find_contamination(
     is slots, and what is one value in the item is one value in the document. A passage counts if
     its hits cover ``min_tokens`` tokens, or the whole of a shorter item. It is given by ``start``
     and ``end`` in tokens, the ``n_tokens`` covered, and the ``item_id`` with the most hits. Of
-    items that share a window, the lowest id gets the hit.
+    items that share a window and tie its slots alike, the lowest id gets the hit.
 
     The corpus is never shuffled: the benchmark's windows are counted and broadcast, in several
     passes if they exceed ``windows_per_pass``.
