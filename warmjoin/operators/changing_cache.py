@@ -98,8 +98,8 @@ class ChangingExchange:
         ends = self.first_answers().select(key, F.col("ts").alias(EMITTED))
         return self.known.where(F.col(WAITING_SINCE).isNotNull()).select(key).join(ends, key, "left")
 
-    def outcomes(self) -> DataFrame:
-        """Every event with its values, ``outcome`` and ``emitted_ts``."""
+    def by_outcome(self) -> dict[str, DataFrame]:
+        """The events with their values, ``outcome`` and ``emitted_ts``, stored apart by outcome."""
         values, answer = self.shape.values, F.col("answer")
         missed = self.probed[PENDING].drop(_ENTRY)
         misses = next_response(missed, self.accepted, self.shape.key, self.shape.event_id).select(
@@ -108,11 +108,12 @@ class ChangingExchange:
             F.when(answer.isNull(), PENDING).otherwise(LOOKUP).alias(OUTCOME),
             answer["ts"].alias(EMITTED),
         )
+        parts = materialize_split(misses, F.col(OUTCOME), (LOOKUP, PENDING))
         entry = [F.col(_ENTRY)[name] for name in values]
-        hits = self.probed[CACHE].select(*self.columns, *entry, F.lit(CACHE), "ts")
-        return misses.union(hits).union(
-            self.probed[QUARANTINED].select(*self.columns, *entry, F.lit(QUARANTINED), F.lit(None))
-        )
+        for outcome, emitted in ((CACHE, F.col("ts")), (QUARANTINED, F.lit(None).cast("timestamp_ntz"))):
+            settled = self.probed[outcome].select(*self.columns, *entry, F.lit(outcome), emitted)
+            parts[outcome] = settled.toDF(*misses.columns)
+        return parts
 
     def changed_keys(self) -> DataFrame:
         """The new state of each key that missed, or whose entry was set or deleted."""

@@ -23,11 +23,13 @@ from warmjoin.operators.ordered import join_as_of
 from warmjoin.operators.sizes import reusable
 from warmjoin.operators.skew import fetch, join_by_key
 from warmjoin.schemas import Shape
-from warmjoin.sources.scratch import materialize
+from warmjoin.sources.scratch import materialize, materialize_split
 
 MISSED = "missed"
 WAITING_SINCE = "waiting_since"
 EMITTED = "emitted_ts"
+OUTCOMES = (CACHE, LOOKUP, PENDING, QUARANTINED)
+_UNCLEAR = "unclear"
 _RESPONSE_COUNT = "response_count"
 
 
@@ -95,7 +97,7 @@ class Exchange:
         key = self.shape.key
         starts = self.keys.select(key, F.col("first_answer.ts").alias("_from"), _RESPONSE_COUNT)
         joined = join_by_key(self.responses, starts, key, "inner", _RESPONSE_COUNT)
-        return reusable(joined.where(F.col("ts") >= F.col("_from")).drop("_from"))
+        return materialize(joined.where(F.col("ts") >= F.col("_from")).drop("_from"))
 
     def cache_updates(self) -> DataFrame:
         """The final entry of every key that was answered."""
@@ -137,13 +139,28 @@ class Exchange:
         A hit (``cache``) takes the entry of its own time. A miss takes the first accepted
         response (``lookup``) or stays ``pending``. An event without a key is ``quarantined``.
         """
-        key, values, columns = self.shape.key, self.shape.values, self.events.columns
+        revised = reusable(self._summaries().where("_key.revised").drop(EVENT_COUNT))
+        unclear = join_by_key(self.events, revised, self.shape.key, "inner").where(_is_unclear())
+        clear = self._by_summary().where(F.col(OUTCOME) != _UNCLEAR)
+        return clear.union(self._sorted_in(reusable(unclear.drop("_key"))))
+
+    def by_outcome(self) -> dict[str, DataFrame]:
+        """The :meth:`outcomes`, stored apart from each other in one pass over the events."""
+        parts = materialize_split(self._by_summary(), F.col(OUTCOME), (*OUTCOMES, _UNCLEAR))
+        parts[CACHE] = parts[CACHE].union(self._sorted_in(parts.pop(_UNCLEAR)))
+        return parts
+
+    def _summaries(self) -> DataFrame:
         summary = F.struct("entry", "first_answer", "last_answer", "revised").alias("_key")
-        summaries = self.keys.where(F.col(EVENT_COUNT) > 0).select(key, summary, EVENT_COUNT)
-        joined = join_by_key(self.events, summaries, key, row_count=EVENT_COUNT)
+        return self.keys.where(F.col(EVENT_COUNT) > 0).select(self.shape.key, summary, EVENT_COUNT)
+
+    def _by_summary(self) -> DataFrame:
+        """The outcomes as far as each key's first and last response tell them."""
+        joined = join_by_key(self.events, self._summaries(), self.shape.key, row_count=EVENT_COUNT)
         ts, entry, first, last = map(F.col, ("ts", "_key.entry", "_key.first_answer", "_key.last_answer"))
         outcome = (
-            F.when(F.col(key).isNull(), QUARANTINED)
+            F.when(F.col(self.shape.key).isNull(), QUARANTINED)
+            .when(_is_unclear(), _UNCLEAR)
             .when(entry.isNotNull() | (ts >= first["ts"]), CACHE)
             .when(first.isNotNull(), LOOKUP)
             .otherwise(PENDING)
@@ -153,16 +170,21 @@ class Exchange:
             answered = F.when(ts >= last["ts"], last[name]).when(ts >= first["ts"], first[name])
             return F.coalesce(answered, entry[name], first[name]).alias(name)
 
-        # Only an event between two responses that disagree has to be sorted in among them.
-        is_unclear = F.coalesce(F.col("_key.revised") & (ts >= first["ts"]) & (ts < last["ts"]), F.lit(False))
         emitted = F.when(outcome == CACHE, ts).otherwise(first["ts"]).alias(EMITTED)
-        clear = joined.where(~is_unclear).select(
-            *columns, *map(value, values), outcome.alias(OUTCOME), emitted
-        )
-        revised = reusable(summaries.where("_key.revised").drop(EVENT_COUNT))
-        unclear = reusable(join_by_key(self.events, revised, key, "inner").where(is_unclear).select(columns))
-        seen = join_as_of(unclear, self.accepted, key, self.shape.event_id, "_seen")
-        return clear.union(seen.select(*columns, *(f"_seen.{name}" for name in values), F.lit(CACHE), "ts"))
+        values = map(value, self.shape.values)
+        return joined.select(*self.events.columns, *values, outcome.alias(OUTCOME), emitted)
+
+    def _sorted_in(self, hits: DataFrame) -> DataFrame:
+        """The outcomes of some hits, each from the last response before it."""
+        columns, shape = self.events.columns, self.shape
+        seen = join_as_of(hits.select(columns), self.accepted, shape.key, shape.event_id, "_seen")
+        return seen.select(*columns, *(f"_seen.{name}" for name in shape.values), F.lit(CACHE), "ts")
+
+
+def _is_unclear() -> Column:
+    """Only an event between two responses that disagree has to be sorted in among them."""
+    is_between = (F.col("ts") >= F.col("_key.first_answer.ts")) & (F.col("ts") < F.col("_key.last_answer.ts"))
+    return F.col("_key.revised") & is_between
 
 
 def _misses_first_time() -> Column:

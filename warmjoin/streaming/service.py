@@ -17,7 +17,7 @@ from warmjoin.functions.coordinates import is_complete
 from warmjoin.functions.frames import REQUEST_SCHEMA_ID
 from warmjoin.operators.changelog import DELETED, usable_changes
 from warmjoin.operators.changing_cache import ChangingExchange
-from warmjoin.operators.enrichment import CACHE, LOOKUP, OUTCOME, PENDING, QUARANTINED
+from warmjoin.operators.enrichment import CACHE, LOOKUP, QUARANTINED
 from warmjoin.operators.parking import MISSED, WAITING_SINCE, Exchange, last_parked
 from warmjoin.operators.probe import to_pending
 from warmjoin.operators.records import encode_requests
@@ -26,7 +26,6 @@ from warmjoin.schemas import Shape
 from warmjoin.sources import files
 from warmjoin.sources.inbox import Inbox
 from warmjoin.sources.keyed_table import KeyedTable
-from warmjoin.sources.scratch import materialize_split
 from warmjoin.sources.store import Log, side_by_side
 from warmjoin.sources.topics import UNREADABLE, Topic
 from warmjoin.streaming.config import Config
@@ -40,8 +39,6 @@ BACKFILL_BATCH = -1
 
 STAGES = ("probes", "hits", "misses", "requests", "pending", "resolved")
 
-_OUTCOMES = (CACHE, LOOKUP, PENDING, QUARANTINED)
-
 
 @dataclass(frozen=True)
 class ServiceLogs:
@@ -192,7 +189,7 @@ class EnrichmentService:
         cache_changes = self._cache_changes(exchange.accepted, outside_changes)
         routed, *_ = side_by_side(
             self.spark,
-            lambda: materialize_split(exchange.outcomes(), F.col(OUTCOME), _OUTCOMES),
+            exchange.by_outcome,
             lambda: logs.cache_changes.append(cache_changes, batch_id),
             lambda: self.keys.merge(exchange.changed_keys(), batch_id),
         )
