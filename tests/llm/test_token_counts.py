@@ -53,6 +53,14 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     assert cache.numbers() == [0, 1, 2]
 
 
+def test_a_count_that_two_runs_appended_does_not_repeat_its_document(spark, tmp_path):
+    docs, cache = documents(spark, [(1, "a b"), (2, "c")]), Log(spark, str(tmp_path), CACHE_SCHEMA)
+    count_tokens(docs, tokenizer_file(), cache.path)
+    cache.append(cache.read(), cache.next_number())
+    counted = count_tokens(docs, tokenizer_file(), cache.path)
+    assert bag(counted.select("doc_id", "n_tokens")) == bag([(1, 2), (2, 1)])
+
+
 def test_report_on_the_samples(spark, sample_tables):
     count, rows = direct_counter(tokenizer_file()), sample_rows(sample_tables, "documents")
     expected = [(row["doc_id"], len(row["text"].encode()), n := count(row["text"]), n > 512) for row in rows]

@@ -84,7 +84,8 @@ def count_tokens(
 
     ``tokenizer_file`` is a ``.json`` or ``.model`` file on the submitting machine. ``cache_dir`` is a
     log of counts under two SHA-256 digests: of that file with its library's version, and of the
-    normalized text. Only distinct texts that it lacks are encoded, and then appended to it.
+    normalized text. Only distinct texts that it lacks are encoded, and then appended to it. Runs
+    that overlap may each append the same count, which does no harm.
 
     Normalizing makes a null text empty and repairs invalid UTF-8. ``normalize`` may do more, and
     its result is what gets counted. Empty texts have no tokens, texts of any length are counted
@@ -107,20 +108,21 @@ def count_tokens(
     content = F.coalesce(normalize(content), F.lit("")) if normalize else content
     digest = F.unhex(F.sha2(content, 256))
     cache = Log(spark, cache_dir, CACHE_SCHEMA)
-
-    def cached() -> DataFrame:
-        return cache.read().where(F.col("tokenizer_digest") == tokenizer_digest)
+    cached = cache.read().where(F.col("tokenizer_digest") == tokenizer_digest)
+    cached = cached.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
 
     # Only digests meet the cache. Texts move after that, and on a warm cache only the few misses do.
     digests = docs.groupBy(digest.alias("content_digest")).agg(F.min(row_key()).alias("key"))
-    misses = store(digests.join(cached(), "content_digest", "left_anti"))
+    probed = store(digests.join(cached, "content_digest", "left"))
+    counts = probed.where(F.col("n_tokens").isNotNull()).select("content_digest", "n_tokens")
+    misses = probed.where(F.col("n_tokens").isNull())
     if not misses.isEmpty():
         texts = docs.select(row_key().alias("key"), "text").dropDuplicates(["key"])
-        counts = texts.join(misses, "key", "left_semi").select(
+        encoded = texts.join(misses, "key", "left_semi").select(
             F.lit(tokenizer_digest).alias("tokenizer_digest"),
             digest.alias("content_digest"),
             encoded_length(content).alias("n_tokens"),
         )
-        cache.append(store(counts), cache.next_number())
-    counts = cached().withColumnRenamed("content_digest", "key")
+        counts = counts.union(cache.append(store(encoded), cache.next_number()).select(counts.columns))
+    counts = counts.withColumnRenamed("content_digest", "key")
     return annotate(docs, counts, lambda found: {"n_tokens": found["n_tokens"]}, key=digest)
