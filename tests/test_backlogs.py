@@ -10,14 +10,15 @@ from tests.support import at, bag, crashes_before, deliver, frame, raises_inject
 from warmjoin import schemas
 from warmjoin.streaming.config import Config, create_config
 from warmjoin.streaming.rules import KEEP_ALL, KEEP_LATEST
-from warmjoin.streaming.service import compact_service, run_service
+from warmjoin.streaming.service import EnrichmentService, compact_service, run_service
 
 ROWS = awkward_rows(seed=2)
 TABLES = {"outside_changes": "cache_log", "responses": "lookup_responses", "events": "address_events"}
 LIFETIME = timedelta(hours=72)
+EVENT_TIMES = {event_id: ts for event_id, ts, *_ in ROWS["address_events"]}
 
 
-def model(rule: str, is_shared: bool) -> tuple[list, list]:
+def model(rule: str, is_shared: bool, max_wait: timedelta = timedelta.max) -> tuple[list, list]:
     """The enriched events and the positions of the requests."""
     logs = [ROWS[table] if is_shared or table != "cache_log" else [] for table in TABLES.values()]
     records = sorted(
@@ -25,6 +26,8 @@ def model(rule: str, is_shared: bool) -> tuple[list, list]:
     )
     cache, parked, enriched, requests = {}, defaultdict(list), [], []
     for ts, side, position, _, address, *rest in records:
+        if address in parked:
+            parked[address] = [event for event in parked[address] if ts - EVENT_TIMES[event] < max_wait]
         if side == 0 and rest[3]:
             cache.pop(address, None)
         elif side == 0 and None not in rest[1:]:
@@ -77,6 +80,30 @@ def work_off_a_backlog(spark, folder, rule, is_shared, files_per_trigger):
     assert_follows_the_model(Config(spark, config_file), rule, is_shared)
 
 
+def give_up_waiting(spark, folder, rule, batches, sweep_every):
+    """No batch, sweep or crash decides which events are released or requested."""
+    retention = {"max_wait": "1h", "sweep_every": sweep_every}
+    service = {"rule": rule, "min_batches": batches}
+    config_file = create_config(spark, str(folder), service=service, retention=retention)
+    config = Config(spark, config_file)
+    for name in ("events", "responses"):
+        config.log(name).append(frame(spark, ROWS[TABLES[name]], schemas.TABLES[TABLES[name]]), 0)
+    if batches > 2:
+        with raises_injected_crash():
+            run_service(spark, config_file)
+    run_service(spark, config_file)
+
+    enriched, requests = model(rule, False, timedelta(hours=1))
+    assert enriched != model(rule, False)[0]
+    assert bag(config.log("enriched").read().select("event_id", "lat", "lng", "via")) == bag(enriched)
+    assert bag(config.log("requests").read().select("seq")) == bag(requests)
+    if rule == KEEP_ALL:
+        parked = EnrichmentService.from_config(config).parked()
+        fates = config.log("enriched").read(), config.log("expired").read(), parked
+        keyed = [(event_id,) for event_id, _, address, _ in ROWS["address_events"] if address is not None]
+        assert bag(row for rows in fates for row in rows.select("event_id").collect()) == bag(keyed)
+
+
 def hand_over(spark, folder, rule, is_shared):
     """The successor has no state but the changelogs, and the earlier input is made unreadable."""
     first = configure(spark, folder, rule, is_shared)
@@ -115,6 +142,9 @@ SCENARIOS = {
     "latest_by_1_file": (work_off_a_backlog, KEEP_LATEST, False, 1),
     "all_shared": (work_off_a_backlog, KEEP_ALL, True, 3),
     "latest_shared": (work_off_a_backlog, KEEP_LATEST, True, 3),
+    "all_give_up_at_once": (give_up_waiting, KEEP_ALL, 1, 20),
+    "all_give_up_between_sweeps": (give_up_waiting, KEEP_ALL, 4, 2),
+    "latest_give_up_between_sweeps": (give_up_waiting, KEEP_LATEST, 3, 2),
     "all_shared_handover": (hand_over, KEEP_ALL, True),
     "latest_handover": (hand_over, KEEP_LATEST, False),
 }
@@ -128,7 +158,11 @@ def runs(request, spark, tmp_path_factory):
         scenario, *arguments = SCENARIOS[job]
         scenario(spark, root / job, *arguments)
 
-    outputs = {work_off_a_backlog: "enriched/batch_id=1", hand_over: "pending/_compacted/version=1"}
+    outputs = {
+        work_off_a_backlog: "enriched/batch_id=1",
+        give_up_waiting: "enriched/batch_id=2",
+        hand_over: "pending/_compacted/version=1",
+    }
     crash_points = [f"/{job}/{outputs[scenario]}" for job, (scenario, *_) in SCENARIOS.items()]
     with crashes_before(*crash_points), running_ahead(request, play) as futures:
         yield futures

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, bag, crashes_before, frame, raises_injected_crash
 from warmjoin import Shape, schemas
+from warmjoin.functions.times import instant
 from warmjoin.operators.records import decode_requests
 from warmjoin.sources.store import Log
 from warmjoin.streaming.config import Config, create_config
@@ -123,6 +124,24 @@ def test_retention_drops_old_entries_and_gives_up_long_waits(spark, tmp_path, ru
     assert asked == {"aged", "abandoned"} | ({"awaited"} if rule == KEEP_LATEST else set())
 
 
+@pytest.mark.parametrize("forget_idle_keys", [False, True])
+def test_a_sweep_forgets_idle_keys_only_if_told_to(spark, tmp_path, forget_idle_keys):
+    limits = {"max_wait": "1h", "forget_idle_keys": forget_idle_keys}
+    config = Config(spark, create_config(spark, str(tmp_path), retention=limits))
+    service = EnrichmentService.from_config(config)
+    waits = {"abandoned": at(0), "awaited": at(1), "answered late": None}
+    keys = [(address, None, None, None, True, since) for address, since in waits.items()]
+    parked = [(n, since or at(0), address, "fire") for n, (address, since) in enumerate(waits.items())]
+    service.keys.seed(spark.createDataFrame(keys, service.keys.read().schema))
+    service.rule.parked.seed(frame(spark, parked, schemas.EVENTS))
+
+    service.retention.sweep(service.keys, service.rule, service.logs.expired, instant(at(60)), 0)
+
+    assert bag(service.logs.expired.read().select("address")) == bag([("abandoned",), ("answered late",)])
+    idle = {} if forget_idle_keys else {"abandoned": None, "answered late": None}
+    assert dict(service.keys.read().select("address", "waiting_since").collect()) == {"awaited": at(1)} | idle
+
+
 def test_an_entry_stops_serving_exactly_at_its_lifetime_without_a_sweep(spark, tmp_path):
     config = Config(spark, create_config(spark, str(tmp_path), retention={"cache_lifetime": "1h"}))
     service = EnrichmentService.from_config(config)

@@ -28,6 +28,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18, 6)")
 
 
+def has_run_out(start: Column, limit: timedelta | None, now: Column) -> Column:
+    """Whether ``limit`` or more has passed since ``start``. Never, if any of the three is missing."""
+    return F.lit(False) if limit is None else F.coalesce(start + F.lit(limit) <= now, F.lit(False))
+
+
 def in_utc(moment: Column) -> Column:
     """What a clock in UTC shows at a timestamp, whatever the session's time zone."""
     return instant(EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(moment)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warmjoin.functions.coordinates import is_complete
+from warmjoin.functions.times import has_run_out
 from warmjoin.operators.changelog import DELETED, latest_by_key, usable_changes
 from warmjoin.operators.enrichment import CACHE, LOOKUP, OUTCOME, PENDING, QUARANTINED
 from warmjoin.operators.ordered import join_as_of
@@ -68,10 +69,8 @@ class ChangingExchange:
         key, values = self.shape.key, self.shape.values
         openings = self.known.select(key, F.col("ts").alias("set_ts"), *values)
         timeline = settings.withColumn("set_ts", F.col("ts")).unionByName(openings, allowMissingColumns=True)
-        is_expired = F.col("ts") >= F.col(_ENTRY)["set_ts"] + F.lit(self.lifetime).cast(
-            "interval day to second"
-        )
-        serves = is_complete([f"{_ENTRY}.{name}" for name in values]) & ~F.coalesce(is_expired, F.lit(False))
+        is_expired = has_run_out(F.col(_ENTRY)["set_ts"], self.lifetime, F.col("ts"))
+        serves = is_complete([f"{_ENTRY}.{name}" for name in values]) & ~is_expired
         seen = join_as_of(events, timeline, key, self.shape.event_id, _ENTRY)
         return seen.withColumn(_ENTRY, F.when(serves, F.col(_ENTRY)))
 

@@ -95,7 +95,7 @@ class Config:
     def retention(self) -> Retention:
         """The limits on the service's state."""
         settings = self.section("retention")
-        limits = {name: duration(text) for name, text in settings.items() if name != "sweep_every"}
+        limits = {name: duration(value) for name, value in settings.items() if isinstance(value, str)}
         return Retention(**settings | limits)
 
     def log(self, name: str) -> Log | Topic | Inbox | TextInbox:

@@ -1,9 +1,12 @@
 """The stored events that wait for their key to be answered."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from warmjoin.functions.times import has_run_out
 from warmjoin.operators.changelog import DELETED
 from warmjoin.operators.enrichment import LOOKUP
 from warmjoin.operators.sizes import reusable
@@ -19,11 +22,16 @@ class ParkedEvents(KeyedTable):
         super().__init__(spark, path, schema, [shape.key, shape.event_id])
         self.shape = shape
 
-    def released_by(self, answers: DataFrame, batch_id: int) -> DataFrame:
-        """The events from earlier batches that one answer per key sets free, now enriched."""
+    def released_by(self, answers: DataFrame, batch_id: int, max_wait: timedelta | None = None) -> DataFrame:
+        """The events from earlier batches that one answer per key sets free, now enriched.
+
+        With ``max_wait``, answers need a ``ts``, and pass over the events that have waited so long.
+        """
         key, values = self.shape.key, self.shape.values
         waiting = reusable(self.read_matching(answers.select(key), before=batch_id))
-        released = join_by_key(waiting, answers.select(key, *values), key, "inner")
+        answered = [] if max_wait is None else [F.col("ts").alias("_answered")]
+        paired = join_by_key(waiting, answers.select(key, *values, *answered), key, "inner")
+        released = paired.where(~has_run_out(F.col("ts"), max_wait, F.col("_answered")))
         return released.select(*self.columns, *values, F.lit(LOOKUP).alias("via"))
 
     def turnover(self, parked: DataFrame, released: DataFrame) -> DataFrame:

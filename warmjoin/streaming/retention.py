@@ -7,55 +7,56 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from warmjoin.functions.coordinates import is_complete
+from warmjoin.functions.times import has_run_out
 from warmjoin.operators.parking import MISSED, WAITING_SINCE
 from warmjoin.operators.sizes import reusable
-from warmjoin.operators.skew import join_by_key
-from warmjoin.schemas import Shape
 from warmjoin.sources.keyed_table import COMPACT_EVERY, KeyedTable
 from warmjoin.sources.store import Log
+from warmjoin.streaming.rules import Rule
 
 
 @dataclass(frozen=True)
 class Retention:
-    """How long the service remembers a key; without a limit, for ever.
+    """How long the service's entries serve and its events wait; without a limit, for ever.
 
-    An entry stops serving exactly ``cache_lifetime`` after it was set, since every event is checked
-    against that. A sweep, every ``sweep_every`` batches, only frees its room.
+    An entry stops serving exactly ``cache_lifetime`` after it was set, and an event stops waiting
+    exactly ``max_wait`` after its own time, since every record is checked against both. A sweep,
+    every ``sweep_every`` batches, only frees their room and sets the abandoned events aside.
 
-    With ``max_wait``, sweeps also give up the keys that have waited so long and set their parked
-    events aside. A key left with neither an entry nor a wait is then forgotten altogether, so a
-    response for it counts only after its next miss.
+    What remains of a key is one row, which says that responses for it count. With
+    ``forget_idle_keys`` sweeps remove that too, and a stray response then counts only if it
+    comes before the sweep or after the key's next miss.
     """
 
     cache_lifetime: timedelta | None = None
     max_wait: timedelta | None = None
     sweep_every: int = COMPACT_EVERY
+    forget_idle_keys: bool = False
+
+    @property
+    def has_limit(self) -> bool:
+        """Whether anything ever runs out."""
+        return self.cache_lifetime is not None or self.max_wait is not None
 
     def is_due(self, batch_id: int) -> bool:
         """Whether a sweep comes before this batch."""
-        has_limit = self.cache_lifetime is not None or self.max_wait is not None
-        return has_limit and batch_id >= 0 and batch_id % self.sweep_every == 0
+        return self.has_limit and batch_id >= 0 and batch_id % self.sweep_every == 0
 
-    def sweep(
-        self, keys: KeyedTable, parked: KeyedTable, expired: Log, shape: Shape, now: Column, batch_id: int
-    ) -> None:
+    def sweep(self, keys: KeyedTable, rule: Rule, expired: Log, now: Column, batch_id: int) -> None:
         """Remove what is outdated at ``now`` from the state that batch ``batch_id`` will find."""
-
-        def is_past(start: str, limit: timedelta | None) -> Column:
-            if limit is None:
-                return F.lit(False)
-            return F.coalesce(F.col(start) + F.lit(limit) <= now, F.lit(False))
-
-        serves = is_complete(shape.values) & ~is_past("ts", self.cache_lifetime)
-        gives_up = is_past(WAITING_SINCE, self.max_wait)
-        is_needed = F.col(MISSED) if self.max_wait is None else F.col(WAITING_SINCE).isNotNull() & ~gives_up
-
-        known = keys.read(before=batch_id)
-        ended = known.where(gives_up | ~(serves | is_needed)).select(shape.key, gives_up.alias("_given_up"))
-        events = reusable(join_by_key(parked.read(before=batch_id), ended, shape.key))
-        aged = {name: F.when(serves, F.col(name)) for name in shape.values}
-        aged[WAITING_SINCE] = F.when(~gives_up, F.col(WAITING_SINCE))
-        # Each write rests only on what the later ones change, so a sweep can be cut short and repeated.
-        expired.append(events.where("_given_up").select(parked.columns), batch_id)
-        parked.replace(events.where(F.col("_given_up").isNull()), before=batch_id)
+        key, values, parked = rule.shape.key, rule.shape.values, rule.parked
+        known, is_waiting = keys.read(before=batch_id), F.col(WAITING_SINCE).isNotNull()
+        if self.max_wait is not None:
+            known, events = reusable(known), reusable(parked.read(before=batch_id))
+            is_overdue = has_run_out(F.col("ts"), self.max_wait, now)
+            # Each write rests only on what the later ones change, so a sweep can be cut short and repeated.
+            expired.append(rule.abandoned(events.where(is_overdue), known.where(is_waiting)), batch_id)
+            parked.replace(events.where(~is_overdue), before=batch_id)
+            oldest = parked.read(before=batch_id).groupBy(key).agg(F.min("ts").alias("_oldest"))
+            since = F.when(is_waiting, F.col("_oldest"))
+            known = known.join(oldest, key, "left").withColumn(WAITING_SINCE, since)
+
+        serves = is_complete(values) & ~has_run_out(F.col("ts"), self.cache_lifetime, now)
+        is_needed = is_waiting if self.forget_idle_keys else F.col(MISSED)
+        aged = {name: F.when(serves, F.col(name)) for name in values}
         keys.replace(known.where(serves | is_needed).withColumns(aged), before=batch_id)

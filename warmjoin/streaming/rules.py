@@ -1,11 +1,13 @@
 """What the enrichment service does when a key misses again before its answer is in."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from warmjoin.functions.times import EPOCH, has_run_out, instant
 from warmjoin.operators.changelog import latest_by_key
 from warmjoin.operators.changing_cache import ChangingExchange
 from warmjoin.operators.enrichment import CACHE, LOOKUP, PENDING, enriched_only
@@ -37,28 +39,56 @@ def misses_in(routed: Routed) -> DataFrame:
 
 
 class KeepAll:
-    """Every miss waits, and its key is requested once per wait. No event is lost or enriched twice."""
+    """Every miss waits, and its key is requested once per wait. No event is lost or enriched twice.
 
-    def __init__(self, spark: SparkSession, path: str, event_schema: str, shape: Shape):
+    After ``max_wait`` an event no longer waits: it is neither released nor holds back a request.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, event_schema: str, shape: Shape, max_wait: timedelta | None
+    ):
         self.shape = shape
+        self.max_wait = max_wait
         self.parked = ParkedEvents(spark, path, event_schema, shape)
 
     def decide(self, exchange: Exchange | ChangingExchange, routed: Routed, batch_id: int) -> Decision:
         """Release all that wait for an answered key, and park the other misses."""
-        key = self.shape.key
-        released = self.parked.released_by(exchange.first_answers(), batch_id)
+        released = self.parked.released_by(exchange.first_answers(), batch_id, self.max_wait)
+        is_overdue = has_run_out(F.col("ts"), self.max_wait, F.col(EMITTED))
+        served = routed[CACHE].union(routed[LOOKUP].where(~is_overdue))
+        unserved = routed[PENDING].union(routed[LOOKUP].where(is_overdue))
+        openers = self._openers(misses_in(routed), exchange.earlier_waits(), batch_id)
+        return Decision(
+            emitted=enriched_only(served).drop(EMITTED).unionByName(released),
+            parked_changes=self.parked.turnover(unserved, released),
+            requesting=openers.select(f"wait.{self.shape.key}", "miss.*"),
+        )
+
+    def _openers(self, misses: DataFrame, earlier_waits: DataFrame, batch_id: int) -> DataFrame:
+        """Each ``miss`` that finds no event waiting under its key."""
+        key, ts = self.shape.key, F.col("ts")
         # The misses that one response releases, or that none does, share a wait.
         wait = F.struct(key, EMITTED).alias("wait")
-        openers = misses_in(routed).groupBy(wait).agg(
-            F.min(F.struct("ts", self.shape.event_id)).alias("miss")
-        )
-        new_waits = openers.join(exchange.earlier_waits().select(wait), "wait", "left_anti")
-        return Decision(
-            emitted=enriched_only(routed[CACHE].union(routed[LOOKUP])).drop(EMITTED).unionByName(released),
-            parked_changes=self.parked.turnover(routed[PENDING], released),
-            requesting=new_waits.select(f"wait.{key}", "miss.*"),
+        first, last = F.min(F.struct(ts, self.shape.event_id)).alias("miss"), F.max(ts).alias("last")
+        if self.max_wait is None:
+            return misses.groupBy(wait).agg(first).join(earlier_waits.select(wait), "wait", "left_anti")
+
+        # Within a period of max_wait only the first miss can be alone, so a hot key is one row per period.
+        period = F.call_function("div", ts - instant(EPOCH), F.lit(self.max_wait)).alias("period")
+        parked = self.parked.read_matching(earlier_waits.select(key), before=batch_id)
+        carried = parked.groupBy(key).agg(last).join(earlier_waits, key).select(wait, "last")
+        periods = misses.groupBy(wait, period).agg(first, last).unionByName(carried, allowMissingColumns=True)
+        before = Window.partitionBy("wait").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+        previous = F.col("previous")
+        return periods.withColumn("previous", F.max("last").over(before)).where(
+            F.col("miss").isNotNull()
+            & (previous.isNull() | has_run_out(previous, self.max_wait, F.col("miss.ts")))
         )
 
+    def abandoned(self, overdue: DataFrame, unanswered: DataFrame) -> DataFrame:
+        """All overdue events, also those whose answer came too late: none of them was emitted."""
+        return overdue
+
     def still_parked(self, pending: DataFrame, enriched: DataFrame) -> DataFrame:
         """The records of the pending log that were never released."""
         return pending.join(enriched, self.shape.event_id, "left_anti")
@@ -71,11 +101,15 @@ class KeepAll:
 class KeepLatest:
     """Each miss replaces the parked event and is requested; every answer emits that event again.
 
-    The state stays at one event per key, at the price that events can be lost or repeated.
+    The state stays at one event per key, at the price that events can be lost or repeated. After
+    ``max_wait``, answers no longer emit the event.
     """
 
-    def __init__(self, spark: SparkSession, path: str, event_schema: str, shape: Shape):
+    def __init__(
+        self, spark: SparkSession, path: str, event_schema: str, shape: Shape, max_wait: timedelta | None
+    ):
         self.shape = shape
+        self.max_wait = max_wait
         self.parked = KeyedTable(spark, path, event_schema, [shape.key])
 
     def decide(self, exchange: Exchange | ChangingExchange, routed: Routed, batch_id: int) -> Decision:
@@ -90,13 +124,18 @@ class KeepLatest:
             earlier.select(key, event), allowMissingColumns=True
         )
         paired = resolve_pending(exchange.accepted, reusable(timeline), key)
-        released = paired.select("parked.event.*", *self.shape.values, F.lit(LOOKUP).alias("via"))
+        in_time = paired.where(~has_run_out(F.col("parked.event.ts"), self.max_wait, F.col("ts")))
+        released = in_time.select("parked.event.*", *self.shape.values, F.lit(LOOKUP).alias("via"))
         return Decision(
             emitted=enriched_only(routed[CACHE]).drop(EMITTED).unionByName(released),
             parked_changes=last_parked(closers, self.shape),
             requesting=misses_in(routed),
         )
 
+    def abandoned(self, overdue: DataFrame, unanswered: DataFrame) -> DataFrame:
+        """The overdue events of ``unanswered`` keys. Any other may have been emitted."""
+        return overdue.join(unanswered, self.shape.key, "left_semi").select(overdue.columns)
+
     def still_parked(self, pending: DataFrame, enriched: DataFrame) -> DataFrame:
         """The last record of each key in the pending log, released or not."""
         return latest_by_key(pending, [self.shape.key], [Log.label, "ts", self.shape.event_id])
@@ -106,4 +145,5 @@ class KeepLatest:
         return F.when(answered_ts.isNull() | (parked_ts >= answered_ts), parked_ts)
 
 
+Rule = KeepAll | KeepLatest
 RULES = {KEEP_ALL: KeepAll, KEEP_LATEST: KeepLatest}

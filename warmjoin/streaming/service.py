@@ -106,7 +106,7 @@ class EnrichmentService:
         self.state_folder = state_folder
         self.checkpoint = f"{state_folder}/checkpoint"
         self.backlog = Backlog(spark, state_folder, options.batch_bytes, options.min_batches)
-        self.rule = RULES[rule](spark, f"{state_folder}/parked", event_schema, shape)
+        self.rule = RULES[rule](spark, f"{state_folder}/parked", event_schema, shape, retention.max_wait)
         entry_schema = f"{shape.key} STRING, ts TIMESTAMP_NTZ, {value_schema}"
         key_schema = f"{entry_schema}, {MISSED} BOOLEAN, {WAITING_SINCE} TIMESTAMP_NTZ"
         self.keys = KeyedTable(spark, f"{state_folder}/keys", key_schema, [shape.key])
@@ -136,7 +136,7 @@ class EnrichmentService:
         return self.keys.read().where(is_complete(self.shape.values)).drop(MISSED, WAITING_SINCE)
 
     def parked(self) -> DataFrame:
-        """The events that are parked now."""
+        """The events that are parked now. One may have run out of time since the last sweep."""
         return self.rule.parked.read()
 
     def load_cache(self, cache: DataFrame) -> None:
@@ -183,7 +183,7 @@ class EnrichmentService:
         if self.retention.is_due(batch_id):
             # By the batch's earliest time, nothing goes that one of its records could still use.
             now = events.select("ts").union(responses.select("ts")).agg(F.min("ts")).scalar()
-            self.retention.sweep(self.keys, self.rule.parked, logs.expired, self.shape, now, batch_id)
+            self.retention.sweep(self.keys, self.rule, logs.expired, now, batch_id)
 
         exchange = self._exchange(events, responses, outside_changes, batch_id)
         cache_changes = self._cache_changes(exchange.accepted, outside_changes)
@@ -271,7 +271,7 @@ class EnrichmentService:
         self, events: DataFrame, responses: DataFrame, changes: DataFrame | None, batch_id: int
     ) -> Exchange | ChangingExchange:
         state_of, lifetime = partial(self.keys.read_matching, before=batch_id), self.retention.cache_lifetime
-        if changes is None and lifetime is None:
+        if changes is None and not self.retention.has_limit:
             return Exchange(events, responses, state_of, self.shape)
         return ChangingExchange(events, responses, changes, state_of, lifetime, self.shape)
 
@@ -301,7 +301,10 @@ class EnrichmentService:
         return changes.groupBy(self.shape.key).agg(*last).select("last.*", "answered_ts")
 
     def _still_parked(self, pending: DataFrame) -> DataFrame:
-        return self.rule.still_parked(pending, self.logs.enriched.read())
+        parked = self.rule.still_parked(pending, self.logs.enriched.read())
+        if not self.logs.expired.numbers():
+            return parked
+        return parked.join(self.logs.expired.read(), self.shape.event_id, "left_anti")
 
 
 def _row_counts(*passing: DataFrame) -> DataFrame:
