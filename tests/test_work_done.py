@@ -2,10 +2,24 @@
 
 from datetime import date
 
-from tests.support import at, deliver, frame, rows_moved, settings, stored_frame, write_tables
+from pyspark.sql import functions as F
+
+from tests.support import (
+    at,
+    bag,
+    deliver,
+    frame,
+    request_frame,
+    rows_moved,
+    settings,
+    stored_frame,
+    write_tables,
+)
 from warmjoin import Log, enrich, gazetteer_resolver, schemas
 from warmjoin.plans.daily import enrich_daily
+from warmjoin.streaming.config import Config, create_config
 from warmjoin.streaming.replay import replay
+from warmjoin.streaming.worker import LookupWorker, WorkerLogs
 
 
 def test_a_replay_reads_no_more_for_more_slices(spark, tmp_path):
@@ -52,3 +66,23 @@ def test_a_few_misses_shuffle_only_their_own_gazetteer_rows(spark, tmp_path):
         result = enrich(events, cache, gazetteer_resolver(gazetteer), "address", schemas.COORDINATES)
     assert moved["shuffled"] < 1100
     assert result.cache_updates.count() == 10
+
+
+def test_a_worker_reads_no_more_for_more_lots(spark, tmp_path):
+    rows = [(n, at(n), None, request_frame(str(n % 300))) for n in range(900)]
+    requests = stored_frame(spark, tmp_path / "in", rows, schemas.REQUESTS)
+
+    def resolver(wanted):
+        return wanted.withColumns({"lat": F.lit(1.0), "lng": F.lit(2.0), "status": F.lit("ok")})
+
+    reads = []
+    for lots in (2, 6):
+        config = Config(spark, create_config(spark, str(tmp_path / str(lots))))
+        logs = WorkerLogs.from_config(config)
+        worker = LookupWorker(spark, config.state_folder("worker"), logs, resolver, 300 // lots)
+        with rows_moved(spark) as moved:
+            worker.process(requests, 0)
+        reads.append(moved["read"])
+        assert logs.responses.numbers() == list(range(lots))
+        assert bag(logs.responses.read().select("seq")) == bag(zip(range(900)))
+    assert reads[1] < 1.25 * reads[0]

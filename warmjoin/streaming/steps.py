@@ -29,6 +29,10 @@ class Steps:
         """Give a new stream's first step this number, to continue logs that another one began."""
         self._plan(-1, range(number, number))
 
+    def count(self, batch_id: int, wanted: int) -> int:
+        """How many steps a batch gets: as many as in its first attempt, or else as ``wanted``."""
+        return len(self._numbers(batch_id)) if self.plans.has(batch_id) else wanted
+
     def run(self, batch_id: int, count: int, step: Callable[[range, int], object]) -> None:
         """Call ``step(numbers, number)`` for each unfinished one of a batch's ``count`` steps.
 

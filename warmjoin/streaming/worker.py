@@ -18,9 +18,10 @@ from warmjoin.operators.lookup import Resolver, gazetteer_resolver, split_failur
 from warmjoin.operators.records import decode_requests, quarantine
 from warmjoin.operators.sizes import reusable
 from warmjoin.operators.skew import join_by_key
-from warmjoin.schemas import ADDRESS, COORDINATES, GAZETTEER
+from warmjoin.schemas import ADDRESS, COORDINATES, GAZETTEER, no_rows
+from warmjoin.sources import files
 from warmjoin.sources.inbox import Inbox
-from warmjoin.sources.scratch import materialize
+from warmjoin.sources.scratch import materialize, scratch_folder
 from warmjoin.sources.store import Log, side_by_side
 from warmjoin.sources.topics import Topic
 from warmjoin.streaming.config import Config
@@ -30,8 +31,8 @@ from warmjoin.streaming.steps import Steps
 DEFAULT_CLIENT = "warmjoin.sources.geocoder:HttpGeocoder"
 CALLS_PER_LOT = 10_000
 
-_SHARD = "_shard"
-_SHARDS = 2**30
+_LOT = "lot"
+_SHARD_BITS = 30
 
 # A response is stamped just after its request. That orders it behind the miss that caused it
 # when the logs are worked off again, and unlike the wall clock it is the same in every attempt.
@@ -52,12 +53,36 @@ class WorkerLogs:
         return cls(**{field.name: config.log(field.name) for field in fields(cls)})
 
 
+class _Lots:
+    """Rows divided by address. Each lot is stored apart, so reading it costs the same in any backlog.
+
+    A lot with very many rows is written by several tasks, which share it by the column ``order``.
+    """
+
+    def __init__(self, rows: DataFrame, count: int, order: str):
+        self.rows = rows
+        self.folder = scratch_folder(rows.sparkSession) if count > 1 else None
+        if self.folder:
+            shard = shard_of(ADDRESS, 2**_SHARD_BITS).cast("long")
+            numbered = rows.withColumn(_LOT, F.shiftright((shard + 1) * count - 1, _SHARD_BITS))
+            numbered.repartitionByRange(_LOT, order).write.parquet(self.folder, partitionBy=_LOT)
+
+    def read(self, lot: int) -> DataFrame:
+        """The rows of one lot, counted from 0. There may be none."""
+        if not self.folder:
+            return self.rows
+        spark, schema, path = self.rows.sparkSession, self.rows.schema, f"{self.folder}/{_LOT}={lot}"
+        if not files.exists(spark, path):
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).parquet(path)
+
+
 class LookupWorker:
     """Answers every readable request, asking the resolver once per address and batch.
 
-    With ``calls_per_lot``, a batch's addresses are divided into lots of about that size, and each
-    lot's responses are sent before the next lot begins. The resolver's answers are stored before
-    anything is sent, so a crash pays for at most one lot twice and changes no response.
+    With ``calls_per_lot``, a batch's addresses are divided into lots of about that size. The resolver
+    gets one lot at a time, and a lot's responses are sent while it works on the next. Its answers are
+    stored before anything is sent, so a crash pays for at most one lot twice and changes no response.
     """
 
     def __init__(
@@ -97,24 +122,35 @@ class LookupWorker:
 
     def process(self, requests: DataFrame, batch_id: int) -> None:
         """Answer one batch. Unreadable requests and failed lookups are set aside."""
-        decoded = decode_requests(requests, self.schema_id).withColumn(_SHARD, shard_of(ADDRESS, _SHARDS))
+        decoded = decode_requests(requests, self.schema_id)
+        wanted = to_requests(decoded, ADDRESS)
         # An empty reply would wake the service, whose empty requests would wake the worker.
         lots = 0 if requests.isEmpty() else 1
         if lots and self.calls_per_lot:
-            # In order of their shards, each lot reads only its own pages.
-            decoded = materialize(decoded.sortWithinPartitions(_SHARD))
-            lots = math.ceil(decoded.select(ADDRESS).distinct().count() / self.calls_per_lot)
+            decoded = materialize(decoded)
+            wanted = materialize(to_requests(decoded, ADDRESS))
+            lots = max(1, math.ceil(wanted.count() / self.calls_per_lot))
+        lots = self.steps.count(batch_id, lots)
+        addresses, records = _Lots(wanted, lots, ADDRESS), _Lots(decoded, lots, "seq")
+        answers: dict[int, DataFrame] = {}
+
+        def ask(lot: int, number: int) -> None:
+            if lot < lots and lot not in answers:
+                answers[lot] = self.answers.append(self.resolver(addresses.read(lot)), number)
 
         def answer_lot(numbers: range, number: int) -> None:
-            first, end = (_SHARDS * (numbers.index(number) + side) // len(numbers) for side in (0, 1))
-            lot = decoded.where(F.col(_SHARD).between(first, end - 1)) if len(numbers) > 1 else decoded
-            self._answer(lot.drop(_SHARD), number)
+            ask(lot := numbers.index(number), number)
+            side_by_side(
+                self.spark,
+                lambda: ask(lot + 1, number + 1),
+                lambda: self._respond(records.read(lot), answers.pop(lot), number),
+            )
+            self.answers.retire(below=number)
 
         self.steps.run(batch_id, lots, answer_lot)
 
-    def _answer(self, decoded: DataFrame, number: int) -> None:
+    def _respond(self, decoded: DataFrame, answers: DataFrame, number: int) -> None:
         readable, unreadable = quarantine(decoded)
-        answers = self.answers.append(self.resolver(to_requests(readable, ADDRESS)), number)
         results = join_by_key(readable.drop("frame"), answers, ADDRESS, "inner", EVENT_COUNT)
         answered, failed = split_failures(reusable(results))
         responses = to_responses(answered.withColumn("ts", F.col("ts") + F.lit(_RESPONSE_DELAY)), "seq")
@@ -124,7 +160,6 @@ class LookupWorker:
             partial(self.logs.failed_lookups.append, failed.drop(*COORDINATES), number),
             partial(self.logs.bad_requests.append, unreadable.drop(ADDRESS), number),
         )
-        self.answers.retire(below=number)
 
 
 def configured_resolver(config: Config) -> Resolver:
