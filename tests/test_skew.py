@@ -1,11 +1,14 @@
 """Joins give the plain result whichever plan they take, and spread hot keys."""
 
+from hashlib import sha256
+
 import pytest
 
 from tests.support import at, bag, frame, largest_task_share, plan_of, settings, stored_frame
 from warmjoin import gazetteer_resolver, schemas
 from warmjoin.operators.parking import Exchange
 from warmjoin.operators.skew import fetch, hot_keys, join_by_key
+from warmjoin.streaming.runner import run_batches
 
 # The rows of the hot key are identical copies, which no hash of their content could separate.
 ROWS = [("hot", 0)] * 400 + [(None, n) for n in range(400)] + [(f"k{n % 100}", n) for n in range(400)]
@@ -87,3 +90,24 @@ def test_a_large_gazetteer_is_filtered_before_its_candidates_are_ranked(spark):
     gazetteer = spark.range(10**9).selectExpr("string(id) query_text", "int(id) pos", "1d lat", "2d lng")
     plan = plan_of(gazetteer_resolver(gazetteer)(spark.range(3).selectExpr("string(id) address")))
     assert plan.index("partial_min") < plan.index("LeftSemi, BuildRight")
+
+
+def test_only_hashes_of_a_few_keys_are_broadcast(spark):
+    table = spark.range(3_000_000).selectExpr("string(id) AS key", "id AS value")
+    found = fetch(spark.range(-1, 2).selectExpr("string(id) AS key"), table, "key")
+    assert "HashedRelationBroadcastMode(List(input[0, string" not in plan_of(found)
+    assert bag(found) == bag([("-1", None), ("0", 0), ("1", 1)])
+
+
+def test_a_stream_does_not_broadcast_a_table_as_large_as_its_batch(spark, tmp_path):
+    entries = [(sha256(str(n).encode()).hexdigest(), n) for n in range(5000)]
+    table = stored_frame(spark, tmp_path / "in", entries, "key STRING, value INT")
+    seen = []
+
+    def step(batch, batch_id):
+        joined = join_by_key(batch.select("key"), table, "key")
+        seen.append(("Broadcast" in plan_of(joined), bag(joined)))
+
+    stream = spark.readStream.schema(table.schema).parquet(str(tmp_path / "in"))
+    run_batches(stream, step, str(tmp_path / "checkpoint"))
+    assert seen == [(False, bag(entries))]

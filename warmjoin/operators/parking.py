@@ -21,7 +21,7 @@ from warmjoin.operators.changelog import latest_by_key, with_expiry
 from warmjoin.operators.enrichment import CACHE, EVENT_COUNT, LOOKUP, OUTCOME, PENDING, QUARANTINED
 from warmjoin.operators.ordered import join_as_of
 from warmjoin.operators.sizes import reusable
-from warmjoin.operators.skew import fetch, join_by_key
+from warmjoin.operators.skew import fetch, join_by_key, shuffled_in_streams
 from warmjoin.schemas import Shape
 from warmjoin.sources.scratch import materialize, materialize_split
 
@@ -89,7 +89,7 @@ class Exchange:
                 (F.min(content) != F.max(content)).alias("revised"),
             )
         )
-        return keys.join(answers, key, "left").fillna({"releases": 0, "revised": False})
+        return keys.join(shuffled_in_streams(answers), key, "left").fillna({"releases": 0, "revised": False})
 
     @cached_property
     def accepted(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from warmjoin.operators.changelog import DELETED, latest_by_key
 from warmjoin.operators.sizes import fits_in_memory
-from warmjoin.operators.skew import fetch, join_by_key
+from warmjoin.operators.skew import keep_matching
 from warmjoin.schemas import as_struct
 from warmjoin.sources.store import Log, Table
 
@@ -87,8 +87,7 @@ class KeyedTable:
         if not fits_in_memory(history):
             (column,) = keys.columns
             # Only a part of the key can be shared by many rows.
-            join = fetch if self.key == [column] else join_by_key
-            history = join(history, keys, column, "left_semi")
+            history = keep_matching(history, keys, column, skewed=self.key != [column])
         return self._fold(history) if batch_ids else history.select(self.columns)
 
     def _layers(self, before: int | None) -> tuple[int, list[int]]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from warmjoin.schemas import no_rows
-from warmjoin.session import activate
+from warmjoin.session import activate, running_stream
 from warmjoin.sources import files
 from warmjoin.sources.files import OwnFolder
 from warmjoin.sources.scratch import materialize
@@ -27,8 +27,6 @@ logger = logging.getLogger(__name__)
 
 STAGING = "_staged"
 _ROUTE = "route_to"
-# The job property in which Spark names the running stream. It lasts as long as the checkpoint.
-_STREAM_ID = "sql.streaming.queryId"
 
 
 class NumberedFolders:
@@ -110,7 +108,7 @@ class NumberedFolders:
 
     def _admit_only_one_stream(self) -> None:
         """Another stream would count from 0 again, and its batches would be taken for repeats."""
-        if stream := self.spark.sparkContext.getLocalProperty(_STREAM_ID):
+        if stream := running_stream(self.spark):
             marked = partial(files.partition_values, self.spark, f"{self.path}/_writer")
             writers, former = set(marked("stream")), set(marked("former"))
             if stream in former or writers - former - {stream}:

@@ -13,6 +13,7 @@ from warmjoin.operators.changing_cache import ChangingExchange
 from warmjoin.operators.enrichment import CACHE, LOOKUP, PENDING, enriched_only
 from warmjoin.operators.parking import EMITTED, Exchange, last_parked, resolve_pending
 from warmjoin.operators.sizes import reusable
+from warmjoin.operators.skew import shuffled_in_streams
 from warmjoin.schemas import Shape
 from warmjoin.sources.keyed_table import KeyedTable
 from warmjoin.sources.store import Log
@@ -71,7 +72,8 @@ class KeepAll:
         wait = F.struct(key, EMITTED).alias("wait")
         first, last = F.min(F.struct(ts, self.shape.event_id)).alias("miss"), F.max(ts).alias("last")
         if self.max_wait is None:
-            return misses.groupBy(wait).agg(first).join(earlier_waits.select(wait), "wait", "left_anti")
+            open_already = shuffled_in_streams(earlier_waits.select(wait))
+            return misses.groupBy(wait).agg(first).join(open_already, "wait", "left_anti")
 
         # Within a period of max_wait only the first miss can be alone, so a hot key is one row per period.
         period = F.call_function("div", ts - instant(EPOCH), F.lit(self.max_wait)).alias("period")
