@@ -15,12 +15,21 @@ from tests.support import (
     stored_frame,
     write_tables,
 )
-from warmjoin import Log, enrich, gazetteer_resolver, schemas
+from warmjoin import Log, Shape, enrich, gazetteer_resolver, schemas
+from warmjoin.operators.parking import Exchange
 from warmjoin.plans.daily import enrich_daily
 from warmjoin.streaming.config import Config, create_config
+from warmjoin.streaming.parked import ParkedEvents
 from warmjoin.streaming.replay import replay
 from warmjoin.streaming.worker import LookupWorker, WorkerLogs
 
+# Every other event is for one hot address.
+VISITS = [(n, at(n), str(n % 400) if n % 2 else "hot", "") for n in range(4000)]
+KEY_STATE = (
+    f"address STRING, ts TIMESTAMP_NTZ, {schemas.COORDINATES_SCHEMA}, "
+    "missed BOOLEAN, waiting_since TIMESTAMP_NTZ"
+)
+
 
 def test_a_replay_reads_no_more_for_more_slices(spark, tmp_path):
     events = stored_frame(
@@ -86,3 +95,26 @@ def test_a_worker_reads_no_more_for_more_lots(spark, tmp_path):
         assert logs.responses.numbers() == list(range(lots))
         assert bag(logs.responses.read().select("seq")) == bag(zip(range(900)))
     assert reads[1] < 1.25 * reads[0]
+
+
+def test_parked_events_are_shuffled_once_on_their_release(spark, tmp_path, large_input_plans):
+    parked = ParkedEvents(spark, str(tmp_path / "parked"), schemas.EVENTS, Shape())
+    parked.merge(frame(spark, VISITS, schemas.EVENTS), 0)
+    found = [(address, 1.0, 2.0) for address in {address for _, _, address, _ in VISITS} - {"1"}]
+    answers = frame(spark, found, f"address STRING, {schemas.COORDINATES_SCHEMA}")
+    with rows_moved(spark) as moved:
+        released = parked.released_by(answers, 1)
+        parked.merge(parked.turnover(frame(spark, [], schemas.EVENTS), released), 1)
+        assert bag(released) == bag((*event, 1.0, 2.0, "lookup") for event in VISITS if event[2] != "1")
+    assert moved["shuffled"] < 2 * len(VISITS)
+    assert bag(parked.read()) == bag(event for event in VISITS if event[2] == "1")
+    assert parked.released_by(answers, 2).isEmpty()
+
+
+def test_a_cold_cache_parks_events_without_shuffling_them(spark, tmp_path, large_input_plans):
+    events = stored_frame(spark, tmp_path / "events", VISITS, schemas.EVENTS)
+    exchange = Exchange(events, frame(spark, [], schemas.RESPONSES), lambda keys: frame(spark, [], KEY_STATE))
+    with rows_moved(spark) as moved:
+        routed = exchange.by_outcome()
+    assert moved["shuffled"] == 0
+    assert bag(routed["pending"].select(events.columns)) == bag(VISITS)

@@ -20,7 +20,7 @@ from warmjoin.functions.coordinates import is_complete
 from warmjoin.operators.changelog import latest_by_key, with_expiry
 from warmjoin.operators.enrichment import CACHE, EVENT_COUNT, LOOKUP, OUTCOME, PENDING, QUARANTINED
 from warmjoin.operators.ordered import join_as_of
-from warmjoin.operators.sizes import reusable
+from warmjoin.operators.sizes import reads_little, reusable
 from warmjoin.operators.skew import fetch, join_by_key, shuffled_in_streams
 from warmjoin.schemas import Shape
 from warmjoin.sources.scratch import materialize, materialize_split
@@ -147,12 +147,18 @@ class Exchange:
     def by_outcome(self) -> dict[str, DataFrame]:
         """The :meth:`outcomes`, stored apart from each other in one pass over the events."""
         parts = materialize_split(self._by_summary(), F.col(OUTCOME), (*OUTCOMES, _UNCLEAR))
-        parts[CACHE] = parts[CACHE].union(self._sorted_in(parts.pop(_UNCLEAR)))
+        if not (unclear := parts.pop(_UNCLEAR)).isEmpty():
+            parts[CACHE] = parts[CACHE].union(self._sorted_in(unclear))
         return parts
 
     def _summaries(self) -> DataFrame:
         summary = F.struct("entry", "first_answer", "last_answer", "revised").alias("_key")
-        return self.keys.where(F.col(EVENT_COUNT) > 0).select(self.shape.key, summary, EVENT_COUNT)
+        visited = self.keys.where(F.col(EVENT_COUNT) > 0)
+        is_served = F.col("entry").isNotNull() | (F.col("releases") > 0)
+        if not reads_little(self.events) and visited.where(is_served).isEmpty():
+            # On a cold cache every event waits, and none has to be shuffled to learn that.
+            visited = visited.limit(0)
+        return visited.select(self.shape.key, summary, EVENT_COUNT)
 
     def _by_summary(self) -> DataFrame:
         """The outcomes as far as each key's first and last response tell them."""

@@ -81,9 +81,7 @@ class KeyedTable:
         A large table drops the other rows at the scan, so a small batch does not shuffle it.
         """
         version, batch_ids = self._layers(before)
-        before_all_changes = {DELETED: F.lit(False), Log.label: F.lit(version - 1)}
-        base = self.snapshots.read(version).withColumns(before_all_changes)
-        history = base.unionByName(self.changes.read_batches(batch_ids))
+        history = self._history(version, batch_ids)
         if not fits_in_memory(history):
             (column,) = keys.columns
             # Only a part of the key can be shared by many rows.
@@ -97,6 +95,12 @@ class KeyedTable:
         later = [b for b in self.changes.numbers() if b >= version]
         return version, [b for b in later if before is None or b < before]
 
+    def _history(self, version: int, batch_ids: Sequence[int]) -> DataFrame:
+        """A snapshot and the batches after it as one changelog."""
+        before_all_changes = {DELETED: F.lit(False), Log.label: F.lit(version - 1)}
+        base = self.snapshots.read(version).withColumns(before_all_changes)
+        return base.unionByName(self.changes.read_batches(batch_ids))
+
     def _fold(self, history: DataFrame) -> DataFrame:
         latest = latest_by_key(history, self.key, [Log.label])
         return latest.where(~F.col(DELETED)).select(self.columns)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from warmjoin.functions.times import has_run_out
-from warmjoin.operators.changelog import DELETED
+from warmjoin.operators.changelog import DELETED, latest_by_key
 from warmjoin.operators.enrichment import LOOKUP
-from warmjoin.operators.sizes import reusable
-from warmjoin.operators.skew import join_by_key
+from warmjoin.operators.sizes import fits_in_memory, reusable
+from warmjoin.operators.skew import SALT, join_salted, narrow
 from warmjoin.schemas import Shape
 from warmjoin.sources.keyed_table import KeyedTable
+from warmjoin.sources.store import Log
 
 
 class ParkedEvents(KeyedTable):
@@ -27,15 +28,20 @@ class ParkedEvents(KeyedTable):
 
         With ``max_wait``, answers need a ``ts``, and pass over the events that have waited so long.
         """
-        key, values = self.shape.key, self.shape.values
-        waiting = reusable(self.read_matching(answers.select(key), before=batch_id))
+        key, values, event_id = self.shape.key, self.shape.values, self.shape.event_id
+        history = self._history(*self._layers(batch_id))
+        if not fits_in_memory(history):
+            history = narrow(history, answers, key)
         answered = [] if max_wait is None else [F.col("ts").alias("_answered")]
-        paired = join_by_key(waiting, answers.select(key, *values, *answered), key, "inner")
-        released = paired.where(~has_run_out(F.col("ts"), max_wait, F.col("_answered")))
-        return released.select(*self.columns, *values, F.lit(LOOKUP).alias("via"))
+        answers = answers.select(key, *values, *answered)
+        # One shuffle brings an event together with its answer, and with its removal if it has left.
+        paired = join_salted(history, answers, key, "inner", together=event_id)
+        waiting = latest_by_key(paired, [key, SALT, event_id], [Log.label]).where(~F.col(DELETED))
+        released = waiting.where(~has_run_out(F.col("ts"), max_wait, F.col("_answered")))
+        return reusable(released.select(*self.columns, *values, F.lit(LOOKUP).alias("via")))
 
     def turnover(self, parked: DataFrame, released: DataFrame) -> DataFrame:
         """The changes that add the events which start waiting and drop the released ones."""
         arrivals = parked.select(*self.columns, F.lit(False).alias(DELETED))
-        departures = released.select(*self.columns, F.lit(True).alias(DELETED))
-        return arrivals.union(departures)
+        departures = released.select(*self.key, F.lit(True).alias(DELETED))
+        return arrivals.unionByName(departures, allowMissingColumns=True)
