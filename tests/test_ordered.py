@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, bag, largest_task_share, stored_frame
-from warmjoin.operators.ordered import join_as_of, running, with_rank
+from warmjoin.operators.ordered import fill_both_ways, join_as_of, running, with_rank
 
 SCHEMA = "key STRING, ts TIMESTAMP_NTZ, seq BIGINT"
 
@@ -42,6 +42,19 @@ def test_running_sum_covers_the_strictly_earlier_rows(rows, both_plans, descendi
     assert bag(result) == bag((*row, total_before(row)) for row in ROWS)
 
 
+def test_one_sort_finds_the_marks_on_both_sides(rows, both_plans):
+    def around(key, *place):
+        marked = [other[1:] for other in ROWS if other[0] == key and other[2] % 23 == 0]
+        before = max((mark for mark in marked if mark < place), default=(None, None))
+        after = min((mark for mark in marked if mark > place), default=(None, None))
+        return place[1], before[1], after[1]
+
+    mark = F.when(F.col("seq") % 23 == 0, F.struct("ts", "seq"))
+    marked = rows.withColumns({"before": mark, "after": mark})
+    filled = fill_both_ways(marked, "key", ["ts", "seq"], "before", "after")
+    assert bag(filled.select("seq", "before.seq", "after.seq")) == bag(around(*row) for row in ROWS)
+
+
 def test_ranks_have_no_gaps(rows, both_plans):
     ranked = with_rank(rows, ["ts", "seq"], "rank")
     in_order = sorted(ROWS, key=lambda row: row[1:])

@@ -1,6 +1,6 @@
 """How many rows jobs read and shuffle, which decides what they cost on large inputs."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
@@ -16,6 +16,7 @@ from tests.support import (
     write_tables,
 )
 from warmjoin import Log, Shape, enrich, gazetteer_resolver, schemas
+from warmjoin.operators.changing_cache import ChangingExchange
 from warmjoin.operators.parking import Exchange
 from warmjoin.plans.daily import enrich_daily
 from warmjoin.streaming.config import Config, create_config
@@ -118,3 +119,15 @@ def test_a_cold_cache_parks_events_without_shuffling_them(spark, tmp_path, large
         routed = exchange.by_outcome()
     assert moved["shuffled"] == 0
     assert bag(routed["pending"].select(events.columns)) == bag(VISITS)
+
+
+def test_a_changing_cache_shuffles_its_events_once(spark, tmp_path):
+    events = stored_frame(spark, tmp_path / "events", VISITS, schemas.EVENTS, files=1)
+    answers = [(n, at(2000), address, 1.0, 2.0) for n, address in enumerate(["hot", *map(str, range(400))])]
+    responses, state = frame(spark, answers, schemas.RESPONSES), frame(spark, [], KEY_STATE)
+    with rows_moved(spark) as moved:
+        exchange = ChangingExchange(events, responses, None, lambda keys: state, timedelta(minutes=1500))
+        routed = exchange.by_outcome()
+    assert moved["shuffled"] < 2 * len(VISITS)
+    counts = {outcome: rows.count() for outcome, rows in routed.items()}
+    assert counts == {"lookup": 2000, "cache": 1500, "pending": 500, "quarantined": 0}

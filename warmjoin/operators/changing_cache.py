@@ -8,21 +8,27 @@ count, and after that each event needs only the last entry before it and the nex
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warmjoin.functions.coordinates import is_complete
 from warmjoin.functions.times import has_run_out
-from warmjoin.operators.changelog import DELETED, latest_by_key, usable_changes
+from warmjoin.operators.changelog import DELETED, usable_changes
 from warmjoin.operators.enrichment import CACHE, LOOKUP, OUTCOME, PENDING, QUARANTINED
-from warmjoin.operators.ordered import join_as_of
-from warmjoin.operators.parking import EMITTED, MISSED, WAITING_SINCE, next_response
+from warmjoin.operators.ordered import fill_both_ways, join_as_of
+from warmjoin.operators.parking import EMITTED, MISSED, OUTCOMES, WAITING_SINCE
 from warmjoin.operators.sizes import reusable
-from warmjoin.operators.skew import fetch, join_by_key
+from warmjoin.operators.skew import fetch, join_by_key, keep_matching, shuffled_in_streams
 from warmjoin.schemas import Shape
 from warmjoin.sources.scratch import materialize, materialize_split
 
 _ENTRY = "_entry"
+_ANSWER = "_answer"
+_FIRST_EVENT, _FIRST_CHANGE, _LAST_RESPONSE = "_first_event", "_first_change", "_last_response"
+
+# The kinds of records, in the order in which they take effect at equal times.
+_KIND = "_kind"
+_CHANGE, _RESPONSE, _EVENT = range(3)
 
 
 class ChangingExchange:
@@ -45,46 +51,94 @@ class ChangingExchange:
         key, values = shape.key, shape.values
         self.shape = shape
         self.lifetime = lifetime
-        self.columns = events.columns
         responses = responses.where(is_complete([key, *values])).select(key, "ts", "seq", *values)
         if changes is None:
             changes = responses.limit(0)
         else:
             cleared = (F.when(~F.col(DELETED), F.col(name)).alias(name) for name in values)
             changes = usable_changes(changes, values).select(key, "ts", "seq", *cleared)
-        keys = events.select(key).union(responses.select(key)).union(changes.select(key))
-        keys = reusable(keys.dropna().distinct())
-        self.known = materialize(fetch(keys, state_of(keys), key).fillna({MISSED: False}))
+        changes = changes.dropna(subset=key)
+        traffic = reusable(self._traffic(events, responses, changes))
+        self.known = materialize(fetch(traffic, state_of(traffic.select(key)), key).fillna({MISSED: False}))
         self.accepted = materialize(self._accept(events, responses, changes))
-
-        both = changes.withColumn("_side", F.lit(0)).union(self.accepted.withColumn("_side", F.lit(1)))
-        self.settings = reusable(latest_by_key(both, [key, "ts"], ["_side", "seq"]).drop("_side"))
-        found = F.when(F.col(key).isNull(), QUARANTINED).when(F.col(_ENTRY).isNotNull(), CACHE)
-        self.probed = materialize_split(
-            self._probe(events, self.settings), found.otherwise(PENDING), (QUARANTINED, CACHE, PENDING)
+        self.settings = _of_kind(changes, _CHANGE).union(_of_kind(self.accepted, _RESPONSE))
+        self.routed = materialize_split(self._outcomes(events), F.col(OUTCOME), OUTCOMES)
+
+    def _traffic(self, events: DataFrame, responses: DataFrame, changes: DataFrame) -> DataFrame:
+        """Each key that occurs, with the times of its first event, first change and last response."""
+        key, ts = self.shape.key, F.col("ts")
+        times = (
+            events.select(key, ts.alias(_FIRST_EVENT))
+            .unionByName(changes.select(key, ts.alias(_FIRST_CHANGE)), allowMissingColumns=True)
+            .unionByName(responses.select(key, ts.alias(_LAST_RESPONSE)), allowMissingColumns=True)
         )
+        firsts = (F.min(name).alias(name) for name in (_FIRST_EVENT, _FIRST_CHANGE))
+        return times.dropna(subset=key).groupBy(key).agg(*firsts, F.max(_LAST_RESPONSE).alias(_LAST_RESPONSE))
 
-    def _probe(self, events: DataFrame, settings: DataFrame) -> DataFrame:
-        """Add the entry that serves each event, or null."""
-        key, values = self.shape.key, self.shape.values
-        openings = self.known.select(key, F.col("ts").alias("set_ts"), *values)
-        timeline = settings.withColumn("set_ts", F.col("ts")).unionByName(openings, allowMissingColumns=True)
-        is_expired = has_run_out(F.col(_ENTRY)["set_ts"], self.lifetime, F.col("ts"))
-        serves = is_complete([f"{_ENTRY}.{name}" for name in values]) & ~is_expired
-        seen = join_as_of(events, timeline, key, self.shape.event_id, _ENTRY)
-        return seen.withColumn(_ENTRY, F.when(serves, F.col(_ENTRY)))
+    def _serves(self, prefix: str, set_ts: str, ts: str) -> Column:
+        """Whether the values under ``prefix``, set at the one time, serve an event at the other."""
+        is_expired = has_run_out(F.col(prefix + set_ts), self.lifetime, F.col(ts))
+        return is_complete([prefix + name for name in self.shape.values]) & ~is_expired
+
+    def _timeline(self, settings: DataFrame, known: DataFrame) -> DataFrame:
+        """The ``settings`` and, before all time, each earlier entry that lasts until an event comes."""
+        lasting = known.where(F.col(_FIRST_EVENT).isNotNull() & self._serves("", "ts", _FIRST_EVENT))
+        openings = lasting.select(self.shape.key, F.col("ts").alias("set_ts"), *self.shape.values)
+        return settings.withColumn("set_ts", F.col("ts")).unionByName(openings, allowMissingColumns=True)
 
     def _accept(self, events: DataFrame, responses: DataFrame, changes: DataFrame) -> DataFrame:
-        key = self.shape.key
-        answered = responses.select(key).distinct()
-        in_question = reusable(answered.join(self.known.where(~F.col(MISSED)), key, "left_semi"))
-        visits = join_by_key(events.select(key, "ts", self.shape.event_id), in_question, key, "left_semi")
-        misses = self._probe(reusable(visits), changes).where(F.col(_ENTRY).isNull())
-        first_misses = misses.groupBy(key).agg(F.min("ts").alias("_first_miss"))
-        asked = first_misses.unionByName(self.known.where(MISSED).select(key), allowMissingColumns=True)
+        """Events are searched for the first miss only where a key's first event may be a hit."""
+        key, first_event = self.shape.key, F.col(_FIRST_EVENT)
+        undecided = self.known.where(~F.col(MISSED) & (first_event < F.col(_LAST_RESPONSE)))
+        is_changed_before = F.coalesce(F.col(_FIRST_CHANGE) <= first_event, F.lit(False))
+        may_hit = self._serves("", "ts", _FIRST_EVENT) | is_changed_before
+        missed_earlier = self.known.where(F.col(MISSED) & F.col(_LAST_RESPONSE).isNotNull())
+        asked = (
+            reusable(self._first_misses(events, changes, materialize(undecided.where(may_hit))))
+            .union(undecided.where(~may_hit).select(key, first_event))
+            .unionByName(missed_earlier.select(key), allowMissingColumns=True)
+        )
         is_late_enough = F.col("_first_miss").isNull() | (F.col("ts") > F.col("_first_miss"))
-        addressed = join_by_key(responses, reusable(asked), key, "inner")
-        return addressed.where(is_late_enough).select(responses.columns)
+        return join_by_key(responses, asked, key, "inner").where(is_late_enough).select(responses.columns)
+
+    def _first_misses(self, events: DataFrame, changes: DataFrame, in_question: DataFrame) -> DataFrame:
+        """When some of the ``known`` keys first miss, if they do."""
+        key, event_id = self.shape.key, self.shape.event_id
+        visits = reusable(keep_matching(events.select(key, "ts", event_id), in_question, key))
+        timeline = self._timeline(reusable(keep_matching(changes, in_question, key)), in_question)
+        seen = join_as_of(visits, timeline, key, event_id, _ENTRY)
+        misses = seen.where(~self._serves(f"{_ENTRY}.", "set_ts", "ts"))
+        first_misses = misses.groupBy(key).agg(F.min("ts").alias("_first_miss"))
+        return first_misses.join(shuffled_in_streams(in_question), key, "left_semi")
+
+    def _outcomes(self, events: DataFrame) -> DataFrame:
+        """One sort gives each event both the entry before it and the response after it."""
+        key, values, ts = self.shape.key, self.shape.values, F.col("ts")
+        marks = self._timeline(self.settings, self.known).select(
+            key,
+            ts,
+            _KIND,
+            F.col("seq").alias("_tie"),
+            F.struct(ts, _KIND, "seq", "set_ts", *values).alias(_ENTRY),
+            F.when(F.col(_KIND) == _RESPONSE, F.struct(ts, "seq", *values)).alias(_ANSWER),
+        )
+        visits = _of_kind(events, _EVENT).withColumn("_tie", F.col(self.shape.event_id))
+        merged = visits.unionByName(marks, allowMissingColumns=True)
+        seen = fill_both_ways(merged, key, ["ts", _KIND, "_tie"], _ENTRY, _ANSWER)
+
+        entry, answer, is_hit = F.col(_ENTRY), F.col(_ANSWER), self._serves(f"{_ENTRY}.", "set_ts", "ts")
+        outcome = (
+            F.when(F.col(key).isNull(), QUARANTINED)
+            .when(is_hit, CACHE)
+            .when(answer.isNotNull(), LOOKUP)
+            .otherwise(PENDING)
+        )
+        return seen.where(F.col(_KIND) == _EVENT).select(
+            *events.columns,
+            *(F.when(is_hit, entry[name]).otherwise(answer[name]).alias(name) for name in values),
+            outcome.alias(OUTCOME),
+            F.when(is_hit, ts).otherwise(answer["ts"]).alias(EMITTED),
+        )
 
     def first_answers(self) -> DataFrame:
         """Each key's first accepted response, which ends any wait from earlier."""
@@ -94,43 +148,34 @@ class ChangingExchange:
     def earlier_waits(self) -> DataFrame:
         """The keys under which events were already waiting, and as ``emitted_ts`` when that ends."""
         key = self.shape.key
-        ends = self.first_answers().select(key, F.col("ts").alias(EMITTED))
+        ends = shuffled_in_streams(self.accepted.groupBy(key).agg(F.min("ts").alias(EMITTED)))
         return self.known.where(F.col(WAITING_SINCE).isNotNull()).select(key).join(ends, key, "left")
 
     def by_outcome(self) -> dict[str, DataFrame]:
         """The events with their values, ``outcome`` and ``emitted_ts``, stored apart by outcome."""
-        values, answer = self.shape.values, F.col("answer")
-        missed = self.probed[PENDING].drop(_ENTRY)
-        misses = next_response(missed, self.accepted, self.shape.key, self.shape.event_id).select(
-            *self.columns,
-            *(answer[name].alias(name) for name in values),
-            F.when(answer.isNull(), PENDING).otherwise(LOOKUP).alias(OUTCOME),
-            answer["ts"].alias(EMITTED),
-        )
-        parts = materialize_split(misses, F.col(OUTCOME), (LOOKUP, PENDING))
-        entry = [F.col(_ENTRY)[name] for name in values]
-        for outcome, emitted in ((CACHE, F.col("ts")), (QUARANTINED, F.lit(None).cast("timestamp_ntz"))):
-            settled = self.probed[outcome].select(*self.columns, *entry, F.lit(outcome), emitted)
-            parts[outcome] = settled.toDF(*misses.columns)
-        return parts
+        return self.routed
 
     def changed_keys(self) -> DataFrame:
         """The new state of each key that missed, or whose entry was set or deleted."""
         key, fields = self.shape.key, ("ts", *self.shape.values)
-        last_answers = reusable(self.accepted.groupBy(key).agg(F.max("ts").alias("_answered")))
-        goes_on = F.col("_answered").isNull() | (F.col("ts") >= F.col("_answered"))
-        misses = (
-            join_by_key(self.probed[PENDING].select(key, "ts"), last_answers, key)
-            .groupBy(key)
-            .agg(F.count("*").alias("_misses"), F.min(F.when(goes_on, F.col("ts"))).alias("_since"))
+        waits = self.routed[PENDING].groupBy(key).agg(F.min("ts").alias("_since"))
+        last = self.settings.groupBy(key).agg(
+            F.max_by(F.struct(*fields), F.struct("ts", _KIND, "seq")).alias("_last"),
+            F.max(_KIND).alias(_KIND),
         )
-        last = self.settings.groupBy(key).agg(F.max_by(F.struct(*fields), "ts").alias("_last"))
-        was_set, has_missed = F.col("_last").isNotNull(), F.col("_misses").isNotNull()
-        earlier_wait = F.when(F.col("_answered").isNull(), F.col(WAITING_SINCE))
-        joined = self.known.join(last, key, "left").join(last_answers, key, "left").join(misses, key, "left")
+        was_set, was_answered = F.col("_last").isNotNull(), F.col(_KIND).eqNullSafe(_RESPONSE)
+        # A miss either still waits or was answered, and no response counts without a miss.
+        has_missed = was_answered | F.col("_since").isNotNull()
+        earlier_wait = F.when(~was_answered, F.col(WAITING_SINCE))
+        joined = self.known.join(shuffled_in_streams(last), key, "left")
+        joined = joined.join(shuffled_in_streams(waits), key, "left")
         return joined.where(was_set | has_missed).select(
             key,
             *(F.when(was_set, F.col("_last")[name]).otherwise(F.col(name)).alias(name) for name in fields),
             (F.col(MISSED) | has_missed).alias(MISSED),
             F.coalesce(earlier_wait, "_since").alias(WAITING_SINCE),
         )
+
+
+def _of_kind(records: DataFrame, kind: int) -> DataFrame:
+    return records.withColumn(_KIND, F.lit(kind))

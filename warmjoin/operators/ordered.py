@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from warmjoin.functions.keys import shard_of
 from warmjoin.operators import skew
 from warmjoin.operators.sizes import task_count
 from warmjoin.sources.scratch import materialize
@@ -66,6 +67,34 @@ def running(
     )
 
 
+def fill_both_ways(rows: DataFrame, key: str, order: Sequence[str], earlier: str, later: str) -> DataFrame:
+    """Set ``earlier`` to its last value before each row of a key, and ``later`` to its first after it.
+
+    Nulls are skipped, and the other values of both columns must rise along ``order``. This gives
+    what :func:`running` would in two sorts, in one. Large ``rows`` are read more than once here too.
+    """
+    group = [_KEY_HASH, key]
+    rows = rows.withColumns({_KEY_HASH: F.xxhash64(key), _RANGE: F.lit(0), _CARRIED: F.lit(0)})
+    if (hot := skew.hot_keys(rows, key)) is not None:
+        tasks = task_count(rows)
+        rows = _cut_into_ranges(rows, [_KEY_HASH, *order], hot, tasks)
+        backwards = {_RANGE: tasks - 1 - F.col(_RANGE)}
+        openings = _carry_over(rows.where(hot), group, earlier, F.max, tasks)
+        closings = _carry_over(rows.where(hot).withColumns(backwards), group, later, F.min, tasks)
+        rows = (
+            rows.withColumn(_RANGE, F.when(hot, F.col(_RANGE)).otherwise(shard_of(key, tasks)))
+            .unionByName(openings.withColumn(_CARRIED, F.lit(-1)), allowMissingColumns=True)
+            .unionByName(closings.withColumns({**backwards, _CARRIED: F.lit(1)}), allowMissingColumns=True)
+            .repartitionById(tasks, _RANGE)
+        )
+    window = Window.partitionBy(*group, _RANGE).orderBy(_CARRIED, *order)
+    nearest = {
+        earlier: F.max(earlier).over(window.rowsBetween(*_EARLIER_ROWS)),
+        later: F.expr(f"lead(`{later}`) IGNORE NULLS").over(window),
+    }
+    return rows.withColumns(nearest).where(F.col(_CARRIED) == 0).drop(_KEY_HASH, _RANGE, _CARRIED)
+
+
 def _cut_into_ranges(rows: DataFrame, order: Sequence[str], hot: Column, ranges: int) -> DataFrame:
     """Number about equally large, consecutive ranges of the hot rows from 0. Other rows get 0.
 

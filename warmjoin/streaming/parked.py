@@ -20,7 +20,8 @@ class ParkedEvents(KeyedTable):
     """One row per waiting event, so a key with any number of them fills no list or task."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, shape: Shape):
-        super().__init__(spark, path, schema, [shape.key, shape.event_id])
+        # Folding the changes sorts them, which is fastest with the distinctive number first.
+        super().__init__(spark, path, schema, [shape.event_id, shape.key])
         self.shape = shape
 
     def released_by(self, answers: DataFrame, batch_id: int, max_wait: timedelta | None = None) -> DataFrame:

@@ -72,8 +72,10 @@ class KeepAll:
         wait = F.struct(key, EMITTED).alias("wait")
         first, last = F.min(F.struct(ts, self.shape.event_id)).alias("miss"), F.max(ts).alias("last")
         if self.max_wait is None:
-            open_already = shuffled_in_streams(earlier_waits.select(wait))
-            return misses.groupBy(wait).agg(first).join(open_already, "wait", "left_anti")
+            # Spark sorts by plain columns much faster than by a struct.
+            begun = shuffled_in_streams(earlier_waits.select(key, EMITTED).toDF("_key", "_end"))
+            is_same = (F.col(key) == F.col("_key")) & F.col(EMITTED).eqNullSafe(F.col("_end"))
+            return misses.groupBy(key, EMITTED).agg(first).join(begun, is_same, "anti").select(wait, "miss")
 
         # Within a period of max_wait only the first miss can be alone, so a hot key is one row per period.
         period = F.call_function("div", ts - instant(EPOCH), F.lit(self.max_wait)).alias("period")
