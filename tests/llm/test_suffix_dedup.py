@@ -1,11 +1,12 @@
 import random
 import re
 from collections import Counter
+from os.path import commonprefix
 
 from tests.llm.support import collected, documents, odd_texts, prose, sample_rows, sha256
-from tests.support import bag, frame, settings
+from tests.support import bag, frame, plan_of, settings
 from warmjoin.llm.reports import repeated_bytes
-from warmjoin.llm.suffix_array import suffix_ranks
+from warmjoin.llm.suffix_array import compare_adjacent, suffix_ranks
 from warmjoin.llm.suffix_dedup import remove_repeated_bytes
 
 SEVERAL_RANGES = {
@@ -41,6 +42,28 @@ def test_ranks_sort_the_suffixes(spark):
     assert prefixes == sorted(prefixes)
 
 
+def test_neighbours_are_compared_once_however_often_the_result_is_used(spark):
+    rng = random.Random(4)
+    prefixes = sorted(rng.choices([1, 2], k=rng.randrange(1, 10)) for _ in range(120))
+    rows = [(number, 0, number, prefix) for number, prefix in enumerate(prefixes)]
+    suffixes = frame(spark, rows, "sequence BIGINT, position INT, rank BIGINT, prefix ARRAY<BIGINT>")
+    best = [
+        (at, max(len(commonprefix([prefix, other])) for other in prefixes[:at] + prefixes[at + 1 :]))
+        for at, prefix in enumerate(prefixes)
+    ]
+    with settings(spark, SEVERAL_RANGES):
+        compared = compare_adjacent(suffixes).where("shared = 2 OR shared > 3").select("sequence", "shared")
+        assert plan_of(compared).count("greatest(") == 1
+        assert bag(compared) == bag(row for row in best if row[1] == 2 or row[1] > 3)
+
+
+def test_a_shared_passage_goes_by_its_bytes_and_not_by_its_words(spark):
+    short, long = (" ".join(f"{letter}{n:03}" for n in range(80)) for letter in "ab")
+    rows = [(1, f"<{short}>"), (2, f"[{short}]"), (3, f"<{long}.>"), (4, f"[{long}.]")]
+    cut = remove_repeated_bytes(documents(spark, rows)).select("doc_id", "n_removed")
+    assert bag(cut) == bag([(1, 0), (2, 0), (3, 400), (4, 400)])
+
+
 def test_matches_brute_force(spark, large_input_plans):
     rng, original = random.Random(5), prose(1, 60)
     rows = [(n, "".join(rng.choices("aé", [9, 1], k=rng.randrange(120)))) for n in range(40)]
