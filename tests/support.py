@@ -125,10 +125,13 @@ def rows_moved(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     core, tracker = context._jsc.sc(), context.statusTracker()
     core.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage in map(
-        core.statusStore().lastStageAttempt, {number for job in jobs for number in job.stageIds}
-    ):
+    store, kept = core.statusStore(), set()
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        # Late in a long session Spark forgets skipped stages at once. They moved no rows.
+        forgotten = {number for number in job.stageIds if tracker.getStageInfo(number) is None}
+        assert len(forgotten) <= store.job(job.jobId).numSkippedStages()
+        kept |= set(job.stageIds) - forgotten
+    for stage in map(store.lastStageAttempt, kept):
         moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
 
 
