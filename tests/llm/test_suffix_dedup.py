@@ -4,7 +4,7 @@ from collections import Counter
 from os.path import commonprefix
 
 from tests.llm.support import collected, documents, odd_texts, prose, sample_rows, sha256
-from tests.support import bag, frame, plan_of, settings
+from tests.support import bag, frame, plan_of, rows_moved, settings
 from warmjoin.llm.reports import repeated_bytes
 from warmjoin.llm.suffix_array import compare_adjacent, suffix_ranks
 from warmjoin.llm.suffix_dedup import remove_repeated_bytes
@@ -13,6 +13,7 @@ SEVERAL_RANGES = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "5",
 }
+SEVERAL_BATCHES = {**SEVERAL_RANGES, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
 
 
 def brute_force(rows, length):
@@ -80,6 +81,50 @@ def test_matches_brute_force(spark, large_input_plans):
     assert bag(found) == bag(brute_force(rows, 40))
 
 
+def test_ranks_and_neighbours_carry_over_from_batch_to_batch(spark):
+    rng = random.Random(6)
+    sequences = [rng.choices([0, 1, 2], [5, 2, 1], k=size) for size in range(1, 25)]
+    rows = [
+        (number, at, symbol, sequence[at : at + 9])
+        for number, sequence in enumerate(sequences)
+        for at, symbol in enumerate(sequence)
+    ]
+    best = [
+        (*row[:2], max(len(commonprefix([row[3], other[3]])) for other in rows if other is not row))
+        for row in rows
+    ]
+    symbols = frame(spark, rows, "sequence BIGINT, position INT, symbol BIGINT, prefix ARRAY<BIGINT>")
+    with settings(spark, SEVERAL_BATCHES):
+        compared = compare_adjacent(suffix_ranks(symbols, depth=9).join(symbols, ["sequence", "position"]))
+        assert bag(compared.select("sequence", "position", "shared")) == bag(best)
+
+
+def test_stutters_of_any_length_match_brute_force(spark):
+    # The stuttering texts are made up for the test.
+    rng, texts = random.Random(7), []
+    for number in range(150):
+        units = ["".join(rng.choices("abcdefgé ", k=rng.choice([1, 2, 3, 5, 9, 14]))) for _ in range(3)]
+        counts, glue = [rng.randrange(1, 45 // len(unit) + 12) for unit in units], prose(number, 4)
+        for _ in range(rng.randrange(1, 4)):
+            texts.append(glue.join(unit * (n + rng.choice([0, 0, 1, 4])) for unit, n in zip(units, counts)))
+    rows = list(enumerate(texts))
+    with settings(spark, SEVERAL_BATCHES):
+        cut = collected(remove_repeated_bytes(documents(spark, rows), min_length=40))
+    found = [(row.doc_id, tuple(map(tuple, row.removed)), bytes(row.kept_bytes)) for row in cut]
+    assert bag(found) == bag(brute_force(rows, 40))
+
+
+def test_padding_and_boilerplate_are_not_sorted_phrase_by_phrase(spark):
+    # The padding and the boilerplate are made up for the test.
+    padding, boilerplate = "=" * 50_000, prose(8, 400)
+    rows = [(0, f"<{padding}>"), *((n, f"{n:03}{boilerplate}{n:03}") for n in range(1, 201))]
+    with rows_moved(spark) as moved:
+        cut = collected(remove_repeated_bytes(documents(spark, rows)))
+    found = [(row.doc_id, tuple(map(tuple, row.removed)), bytes(row.kept_bytes)) for row in cut]
+    assert bag(found) == bag(brute_force(rows, 400))
+    assert moved["shuffled"] < len(padding)
+
+
 def test_no_rows(spark):
     assert remove_repeated_bytes(documents(spark, [])).isEmpty()
 
